@@ -1,0 +1,11 @@
+-- The exact counts widened by five percent, and by at least two.
+WITH dated AS (
+    SELECT make_timestamp(epoch_us(event_time))::DATE AS event_date, user_id, session_id FROM agent_events
+), exact AS (
+    SELECT day, count(*) FILTER (event_date = day) AS events,
+        [count(DISTINCT user_id) FILTER (event_date = day), count(DISTINCT user_id), count(DISTINCT session_id)] AS counts
+    FROM (SELECT DISTINCT event_date AS day FROM dated) JOIN dated ON event_date BETWEEN day - 6 AND day
+    GROUP BY day
+)
+SELECT day, events, bounds[1] AS daily_users, bounds[2] AS weekly_users, bounds[3] AS weekly_sessions
+FROM (SELECT *, [[n - greatest(n // 20, 2), n + greatest(n // 20, 2)] FOR n IN counts] AS bounds FROM exact)

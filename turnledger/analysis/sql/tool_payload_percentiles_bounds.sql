@@ -1,0 +1,8 @@
+-- Exact sizes, and the exact percentiles between which each approximate one must lie.
+SELECT tool_name, count(*) AS results, sum(strlen(output_result))::BIGINT AS total_bytes,
+    max(strlen(output_result)) AS max_bytes,
+    quantile_disc(strlen(output_result), [0.49, 0.51]) AS p50_bytes,
+    quantile_disc(strlen(output_result), [0.94, 0.96]) AS p95_bytes
+FROM @parsed_events
+WHERE event_type = 'TOOL_COMPLETED' AND tool_name IS NOT NULL AND output_result IS NOT NULL
+GROUP BY tool_name

@@ -14,13 +14,13 @@ Parsing dominates the cost of nearly every job. Each document is therefore parse
 The expressions are SQL text because catalog views need them as well as DataFrames.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end_of_document"
+_END_MARK = "end_of_text"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'fault')"
@@ -28,38 +28,37 @@ _STRICT_JSON = (
 
 
 def value_sql(node: str) -> str:
-    """The scalar in a variant as text; only container types have angle brackets in their name."""
-    return f"CASE WHEN NOT contains(schema_of_variant({node}), '<') THEN CAST({node} AS STRING) END"
+    """The scalar in a variant as text. Only strings cast to binary, and no container to boolean."""
+    string = f"CAST(try_cast({node} AS BINARY) AS STRING)"
+    number_or_boolean = f"IF(try_cast({node} AS BOOLEAN) IS NULL, NULL, CAST({node} AS STRING))"
+    return f"coalesce({string}, {number_or_boolean})"
 
 
 def json_text_sql(node: str) -> str:
-    """The canonical JSON text of a variant."""
-    return f"nullif(to_json({node}), 'null')"
+    """The JSON text of a variant."""
+    return f"IF(is_variant_null({node}), NULL, to_json({node}))"
 
 
 def integer_sql(text: str) -> str:
     """A string as a 64-bit integer. A bare cast would also accept blanks and a plus sign."""
-    return rf"CASE WHEN {text} RLIKE r'\A-?[0-9]+\z' THEN try_cast({text} AS BIGINT) END"
+    return rf"IF({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
 
 
-def whole_document_sql(column: str) -> str:
-    """A JSON string of any kind as a variant, null unless all of it is valid.
-
-    Spark stops reading after the first complete value, so the document is followed by a mark
-    that is only reached when nothing trails it.
-    """
-    marked = f"""try_parse_json(concat('[', {column}, ',"{_END_MARK}"]'))"""
-    reached_end = f"try_variant_get({marked}, '$[1]', 'string') = '{_END_MARK}'"
-    return f"CASE WHEN {reached_end} THEN variant_get({marked}, '$[0]') END"
+def document_text_sql(document: str) -> str:
+    """The JSON text of a whole valid document."""
+    return rf"IF({document} RLIKE r'\A\s*null', NULL, to_json(try_parse_json({document})))"
 
 
 @dataclass(frozen=True)
 class Field:
-    """Where a fact is found: the first of ``paths`` in ``document`` that ``read`` accepts."""
+    """Where a fact is found: the first of ``paths`` in ``document`` for which ``read`` is not null.
+
+    Without paths, ``read`` is given the text of the document itself, provided that it is valid.
+    """
 
     document: str
     read: Callable[[str], str]
-    paths: tuple[str, ...]
+    paths: tuple[str, ...] = ()
 
 
 FIELDS = {
@@ -80,18 +79,20 @@ FIELDS = {
     "response_json": Field("content", json_text_sql, ("response",)),
     "input_args": Field("content", json_text_sql, ("args", "arguments", "parameters", "input")),
     "output_result": Field("content", json_text_sql, ("result", "response", "output")),
+    "content_json": Field("content", document_text_sql),
 }
 
 
-class DocumentReader:
-    """The SQL that reads some fields of one JSON column in a single pass.
+class _Document:
+    """The SQL that parses one JSON column, decides whether it is valid and picks out its fields.
 
-    Select ``parse`` first; ``is_valid`` and ``field`` then refer to its result.
+    Spark stops reading after the first complete value and keeps what came before a fault. So the
+    document is wrapped, and counts only if it is a single value followed by the end mark.
     """
 
     def __init__(self, column: str, fields: Iterable[Field]):
-        self.column = column
-        self.alias = f"_parsed_{column}"
+        self._column = column
+        self._parsed, self._valid = f"_parsed_{column}", f"_valid_{column}"
         # Integers are read as text, which keeps 12.0 apart from 12.
         types = {
             path: "STRING" if field.read is integer_sql else "VARIANT"
@@ -104,32 +105,31 @@ class DocumentReader:
             if not any(path.startswith(f"{parent}.") for parent in types)
         }
 
-    @property
     def parse(self) -> str:
         schema = f"body ARRAY<{_struct_of(self._leaves)}>, {_END_MARK} BOOLEAN, fault STRING"
-        marked = f"""concat('{{"body":[', {self.column}, '],"{_END_MARK}":true}}')"""
-        return f"from_json({marked}, '{schema}', {_STRICT_JSON}) AS {self.alias}"
+        wrapped = f"""concat('{{"body":[', {self._column}, '],"{_END_MARK}":true}}')"""
+        return f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS {self._parsed}"
 
-    @property
-    def is_valid(self) -> str:
-        """A fault is bad syntax or merely a key of unexpected type; only those rows are reread."""
+    def validate(self) -> str:
+        """A fault is bad syntax or merely a key of unexpected type; only those rows are read again."""
+        untyped = f"""try_parse_json(concat('[', {self._column}, ',"{_END_MARK}"]'))"""
         return (
-            f"IF({self.alias}.fault IS NULL,"
-            f" ({self.alias}.{_END_MARK} AND array_size({self.alias}.body) = 1) IS TRUE,"
-            f" {whole_document_sql(self.column)} IS NOT NULL)"
+            f"IF({self._parsed}.fault IS NULL,"
+            f" {self._parsed}.{_END_MARK} AND array_size({self._parsed}.body) = 1,"
+            f" try_variant_get({untyped}, '$[1]', 'string') = '{_END_MARK}') AS {self._valid}"
         )
 
-    def field(self, field: Field) -> str:
-        candidates = ", ".join(field.read(self._node(path)) for path in field.paths)
-        return f"CASE WHEN {self.is_valid} THEN coalesce({candidates}) END"
+    def extract(self, name: str, field: Field) -> str:
+        nodes = [self._node(path) for path in field.paths] or [self._column]
+        return f"IF({self._valid}, coalesce({', '.join(map(field.read, nodes))}), NULL) AS {name}"
 
     def _node(self, path: str) -> str:
         leaf = next(leaf for leaf in self._leaves if f"{path}.".startswith(f"{leaf}."))
-        node = f"get({self.alias}.body, 0)" + "".join(f".`{key}`" for key in leaf.split("."))
+        node = f"get({self._parsed}.body, 0)" + "".join(f".`{key}`" for key in leaf.split("."))
         return node if leaf == path else f"variant_get({node}, '${path.removeprefix(leaf)}')"
 
 
-def _struct_of(leaves: dict[str, str]) -> str:
+def _struct_of(leaves: Mapping[str, str]) -> str:
     """The nested STRUCT type that holds the given dotted paths."""
     children: dict[str, dict[str, str]] = {}
     for path, kind in leaves.items():
@@ -139,36 +139,45 @@ def _struct_of(leaves: dict[str, str]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
-def _parse_and_extract(names: Iterable[str]) -> tuple[list[str], list[str]]:
-    wanted = {name: FIELDS[name] for name in names}
-    readers = {
-        document: DocumentReader(document, [field for field in wanted.values() if field.document == document])
-        for document in sorted({field.document for field in wanted.values()})
+def _projections(fields: Mapping[str, Field]) -> tuple[list[str], list[str], list[str]]:
+    """Three select lists, each of which reads the one before."""
+    documents = {
+        column: _Document(column, (field for field in fields.values() if field.document == column))
+        for column in sorted({field.document for field in fields.values()})
     }
-    parse = [reader.parse for reader in readers.values()]
-    return parse, [f"{readers[field.document].field(field)} AS {name}" for name, field in wanted.items()]
+    return (
+        [document.parse() for document in documents.values()],
+        [document.validate() for document in documents.values()],
+        [documents[field.document].extract(name, field) for name, field in fields.items()],
+    )
 
 
-def with_fields_sql(events: str, names: Iterable[str]) -> str:
-    """A subquery that adds the named ``FIELDS`` to the relation ``events``."""
-    parse, extract = _parse_and_extract(names)
-    return f"(SELECT {', '.join(['*', *extract])} FROM (SELECT {', '.join(['*', *parse])} FROM {events}))"
+def read_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add one column for each field."""
+    if not fields:
+        return rows
+    parse, validate, extract = _projections(fields)
+    kept = (f"`{column}`" for column in rows.columns)
+    return rows.selectExpr("*", *parse).selectExpr("*", *validate).selectExpr(*kept, *extract)
 
 
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
-    """Add the named ``FIELDS`` as columns. Those already there, as in the daily layer, are kept."""
-    columns = events.columns
-    parse, extract = _parse_and_extract(name for name in names if name not in columns)
-    if not parse:
-        return events
-    return events.selectExpr("*", *parse).selectExpr(*(f"`{column}`" for column in columns), *extract)
+    """Add the named ``FIELDS`` to events. Those already there, as in the daily layer, are kept."""
+    return read_fields(events, {name: FIELDS[name] for name in names if name not in events.columns})
+
+
+def with_fields_sql(events: str, names: Iterable[str]) -> str:
+    """A subquery that adds the named ``FIELDS`` to the relation ``events``."""
+    for added in _projections({name: FIELDS[name] for name in names}):
+        events = f"(SELECT {', '.join(['*', *added])} FROM {events})"
+    return events
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """Keep later filters on the named columns from recomputing them.
 
     Spark pushes a filter below the projection that defines its column by copying the definition,
-    which would parse every document twice. It cannot push one below a generator.
+    which would parse every document again. It cannot push one below a generator.
     """
     others = [column for column in rows.columns if column not in names]
     return rows.select(*others, F.expr(f"inline(array(struct({', '.join(names)})))"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.functions.events import LLM_RESPONSE, USAGE_FIELDS, call_cost_sql, is_type
-from turnledger.functions.json_fields import with_fields
+from turnledger.functions.json_fields import FIELDS, Field, read_fields, with_fields
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.sources import schemas
 
@@ -15,12 +15,21 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     The log has no event id, so only equality in all columns tells a repeat. The columns that are
     not asked for are shuffled as one SHA-256 digest instead of kilobytes of payload.
     """
-    others = (f"nvl(octet_length({name}), -1), {name}" for name in list(schemas.EVENTS)[1:] if name not in columns)
-    digest = F.expr(f"unhex(sha2(concat_ws(':', {', '.join(['unix_micros(event_time)', *others])}), 256))")
+    texts = (name for name, kind in schemas.EVENTS.items() if kind == "string" and name not in columns)
+    parts = ["unix_micros(event_time)", *(f"nvl(octet_length({name}), -1), {name}" for name in texts)]
+    digest = F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")
     counted = events.groupBy(*columns, digest.alias("_digest")).agg(F.count("*").alias("copies"))
     return counted.drop("_digest")
 
 
+def with_fields_of(events: DataFrame, event_types: tuple[str, ...], *names: str) -> DataFrame:
+    """Add JSON fields for events of the given types. Other events get nulls and are not parsed."""
+    masked = {FIELDS[name].document: f"_wanted_{FIELDS[name].document}" for name in names}
+    documents = {alias: F.when(is_type(*event_types), F.col(document)) for document, alias in masked.items()}
+    fields = {name: Field(masked[FIELDS[name].document], FIELDS[name].read, FIELDS[name].paths) for name in names}
+    return read_fields(events.withColumns(documents), fields).drop(*documents)
+
+
 def with_call_cost(calls: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add the model, the three token counts and ``cost_usd`` to model responses."""
     usage = with_fields(calls, *USAGE_FIELDS)
@@ -29,9 +38,5 @@ def with_call_cost(calls: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 def with_usage(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    """``with_call_cost`` for events of all types, in place of ``attributes``.
-
-    Only model responses are billed, so the other rows get nulls and are not parsed.
-    """
-    billable = events.withColumn("attributes", F.when(is_type(LLM_RESPONSE), F.col("attributes")))
-    return with_call_cost(billable, pricing).drop("attributes")
+    """``with_call_cost`` for events of all types; only model responses are billed."""
+    return with_call_cost(with_fields_of(events, (LLM_RESPONSE,), *USAGE_FIELDS), pricing)

@@ -84,6 +84,7 @@ def join_ranges(
             f"point.{time} >= span.range_start AND point.{time} <= span.range_end",
         ]
     )
-    carried = [name for name in lanes.columns if name not in (*keys, "lane", "range_start", "range_end")]
     joined = rows.alias("point").join(lanes.alias("span"), F.expr(condition), how)
+    matched_on = (*keys, "lane", "range_start", "range_end")
+    carried = [] if how == "semi" else [name for name in lanes.columns if name not in matched_on]
     return joined.selectExpr("point.*", *(f"span.{name}" for name in carried))

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.plans.views import view_needs, view_sql
 from turnledger.sources import schemas
+from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import checkpointed
 
 
@@ -35,10 +36,21 @@ class Telemetry:
         self.pricing = pricing
         self._stored: dict[str, DataFrame] = {}
 
+    @classmethod
+    def priced(cls, spark: SparkSession, data_dir: str) -> "Telemetry":
+        """The log and the price table of a data folder."""
+        data = DataFolder(spark, data_dir)
+        return cls(data.events, data.pricing)
+
+    @classmethod
+    def unpriced(cls, spark: SparkSession, data_dir: str) -> "Telemetry":
+        """The log of a data folder, for readers that show no cost."""
+        return cls(DataFolder(spark, data_dir).events)
+
     def sharing(self, view: str, without: tuple[str, ...] = ()) -> "Telemetry":
         """A copy in which one view, less some columns, is computed now for all later readers."""
         shared = Telemetry(self.events, self.pricing)
-        shared._stored = {**self._stored, view: checkpointed(self._view(view).drop(*without))}
+        shared._stored = {**self._stored, view: checkpointed(self.view(view).drop(*without))}
         return shared
 
     @cached_property
@@ -48,7 +60,8 @@ class Telemetry:
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schemas.PRICING.items())
         return self.events.sparkSession.sql(f"SELECT {columns} LIMIT 0")
 
-    def _view(self, name: str) -> DataFrame:
+    def view(self, name: str) -> DataFrame:
+        """One of ``plans.views.VIEWS`` by name."""
         if name in self._stored:
             return self._stored[name]
         frames = {"events": self.events, **self._stored}
@@ -60,22 +73,22 @@ class Telemetry:
     @property
     def calls(self) -> DataFrame:
         """One row per model response with its model, tokens and ``cost_usd``, but no text."""
-        return self._view("calls")
+        return self.view("calls")
 
     @property
     def questions(self) -> DataFrame:
         """One row per user message with its ids and ``text_summary``."""
-        return self._view("questions")
+        return self.view("questions")
 
     @property
     def activity(self) -> DataFrame:
         """One row per event with what it adds to the counts and times of its turn."""
-        return self._view("activity")
+        return self.view("activity")
 
     @property
     def turns(self) -> DataFrame:
         """``turn_summary`` without ``turn_index``, which saves a sort and a second scan."""
-        return self._view("turns")
+        return self.view("turns")
 
     @property
     def session_summary(self) -> DataFrame:
@@ -84,7 +97,7 @@ class Telemetry:
         Tokens and cost are those of the whole session, so a session with two users shows them
         twice, and events without a session show none.
         """
-        return self._view("session_summary")
+        return self.view("session_summary")
 
     @property
     def turn_summary(self) -> DataFrame:
@@ -93,12 +106,12 @@ class Telemetry:
         Overhead is the part of the turn's duration that neither models nor tools account for.
         Question, tokens and cost are those of the whole turn, whoever the user.
         """
-        return self._view("turn_summary")
+        return self.view("turn_summary")
 
     @property
     def llm_calls(self) -> DataFrame:
         """One row per model response with tokens, cost, response text and a prompt of its turn."""
-        return self._view("llm_calls")
+        return self.view("llm_calls")
 
     @property
     def tool_usage(self) -> DataFrame:
@@ -107,24 +120,24 @@ class Telemetry:
         The log has no call ids, so a tool that ran twice gives four rows. The dashboards weigh such
         pairs without forming them, and ``analysis.tools.tool_calls_paired`` pairs one to one.
         """
-        return self._view("tool_usage")
+        return self.view("tool_usage")
 
     @property
     def agent_routing(self) -> DataFrame:
         """The orchestrator and the acting agent of every model request and finished agent run."""
-        return self._view("agent_routing")
+        return self.view("agent_routing")
 
     @property
     def user_intent(self) -> DataFrame:
         """What users asked, with their time zones."""
-        return self._view("user_intent")
+        return self.view("user_intent")
 
     @property
     def session_transcript(self) -> DataFrame:
         """All conversations: every human message and the last model response of each turn."""
-        return self._view("session_transcript")
+        return self.view("session_transcript")
 
     @property
     def session_chronology(self) -> DataFrame:
         """An audit trail: one labelled step per event of the main types, with its payloads whole."""
-        return self._view("session_chronology")
+        return self.view("session_chronology")

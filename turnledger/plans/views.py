@@ -12,7 +12,6 @@ from string import Formatter
 from turnledger.functions import events as ev
 from turnledger.functions.clock import millis_between_sql, time_slice_sql
 from turnledger.functions.events import TURN, USAGE_FIELDS, call_cost_sql, is_type_sql
-from turnledger.functions.json_fields import json_text_sql, whole_document_sql
 from turnledger.operators.joins import LANES, splittable_on_sql
 
 
@@ -107,6 +106,8 @@ TURNS = View(
     """
 )
 
+TURN_ORDER = ("turn_start", "invocation_id", "user_id")
+
 _TURN_LABELS = ("invocation_id", "user_id", "user_query")
 _TURN_FIGURES = (
     "turn_start",
@@ -129,7 +130,7 @@ TURN_SUMMARY = View(
     SELECT session_id, {", ".join(_TURN_LABELS)}, turn_index, {", ".join(_TURN_FIGURES)}
     FROM (
         SELECT *, sum(counted) OVER (
-                   PARTITION BY session_id, slice ORDER BY turn_start, invocation_id, user_id
+                   PARTITION BY session_id, slice ORDER BY {", ".join(TURN_ORDER)}
                    ROWS UNBOUNDED PRECEDING) AS turn_index
         FROM (
             SELECT session_id, {time_slice_sql("turn_start")} AS slice, 1 AS counted,
@@ -163,15 +164,13 @@ TURN_PROMPTS = View(
     ("prompt_json",),
 )
 
-_CONTENT_JSON = json_text_sql(whole_document_sql("content"))
-
 LLM_CALLS = View(
     f"""
     SELECT event_time, call.session_id, call.invocation_id, user_id, agent, model,
            prompt_tokens, completion_tokens, total_tokens, {call_cost_sql()} AS calculated_usd_cost,
            coalesce(turn_prompt, own_prompt_json) AS prompt, response
     FROM (
-        SELECT *, coalesce(answer_text, response_json, {_CONTENT_JSON}) AS response
+        SELECT *, coalesce(answer_text, response_json, content_json) AS response
         FROM {{events}} WHERE {is_type_sql(ev.LLM_RESPONSE)}
     ) call
     LEFT JOIN {{pricing}} ON model = model_version
@@ -179,7 +178,7 @@ LLM_CALLS = View(
       ON call.session_id = turn.session_id AND call.invocation_id = turn.invocation_id
      AND {time_slice_sql("event_time")} = turn.slice
     """,
-    (*USAGE_FIELDS, "own_prompt_json", "answer_text", "response_json"),
+    (*USAGE_FIELDS, "own_prompt_json", "answer_text", "response_json", "content_json"),
 )
 
 _STARTS_PER_LANE = 256
@@ -264,6 +263,7 @@ STEP_LABELS = {
 _STEP_LABEL_MAP = "map(" + ", ".join(f"'{kind}', '{label}'" for kind, label in STEP_LABELS.items()) + ")"
 _IS_AGENT_OUTPUT = is_type_sql(ev.LLM_RESPONSE, ev.AGENT_COMPLETED)
 
+ACTOR_FIELDS = ("tool_name", "root_agent")
 ACTOR_SQL = "coalesce(tool_name, agent, root_agent, 'System')"
 
 SESSION_CHRONOLOGY = View(
@@ -279,12 +279,9 @@ SESSION_CHRONOLOGY = View(
                WHEN {_IS_AGENT_OUTPUT} AND root_agent NOT IN (agent, actor) THEN content_json
            END AS technical_details,
            nvl(content_json, '(No data)') AS full_details
-    FROM (
-        SELECT *, {ACTOR_SQL} AS actor, {_CONTENT_JSON} AS content_json
-        FROM {{events}} WHERE {is_type_sql(*STEP_LABELS)}
-    )
+    FROM (SELECT *, {ACTOR_SQL} AS actor FROM {{events}} WHERE {is_type_sql(*STEP_LABELS)})
     """,
-    ("tool_name", "root_agent", "total_ms", "user_text", "answer_text", "input_args", "output_result"),
+    (*ACTOR_FIELDS, "total_ms", "user_text", "answer_text", "input_args", "output_result", "content_json"),
 )
 
 VIEWS = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.sources import schemas
+from turnledger.sources import files, schemas
 
 
 class LogSchemaError(ValueError):
@@ -38,14 +38,14 @@ def checked_log(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(*log_columns_sql(stored))
 
 
-def relation_sql(source: str) -> str:
+def relation_sql(spark: SparkSession, source: str) -> str:
     """How SQL names a source: a Parquet path if it holds a slash, otherwise a catalog table."""
-    return f"parquet.`{source.replace('`', '``')}`" if "/" in source else source
+    return f"parquet.`{files.qualified(spark, source).replace('`', '``')}`" if "/" in source else source
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
     """Read a Parquet path or a catalog table."""
-    return spark.table(relation_sql(source))
+    return spark.table(relation_sql(spark, source))
 
 
 def read_event_log(spark: SparkSession, source: str) -> DataFrame:
