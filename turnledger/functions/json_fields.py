@@ -6,8 +6,8 @@ can be cut off. The rules that every job shares:
 * A document that is not valid JSON as a whole, or not an object, has no fields.
 * A *value* is a decoded string, or a number or boolean as text. Objects and arrays have none.
 * An *integer* is digits with an optional minus, quoted or not, within 64 bits.
-* *JSON text* is compact with sorted keys, so equal payloads compare equal however they were
-  spelled. JSON null counts as missing.
+* *JSON text* is compact, with sorted keys and no trailing zeros in fractions, so equal payloads
+  compare equal however they were spelled. JSON null counts as missing.
 
 Parsing dominates the cost of nearly every job. Each document is therefore parsed once, by
 ``from_json`` with a schema of just the requested keys, and everything else in it is skipped.

@@ -61,7 +61,8 @@ def _with_topic(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_TERMS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=topics, weightCol="turns", maxIter=10, seed=seed),
+            # Unlike the block solver, the row solver copes with fewer distinct wordings than topics.
+            KMeans(k=topics, weightCol="turns", maxIter=10, seed=seed, solver="row"),
         ]
     )
     clustered = clustering.fit(described.where(has_words)).transform(described)

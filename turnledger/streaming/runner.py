@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Stream:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _unless_configured(self.spark, _STATE_SETTINGS):
+        with _STARTING, _unless_configured(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def start_batches(self, rows: DataFrame, apply: Callable[[str, DataFrame], None]) -> StreamingQuery:
