@@ -20,7 +20,8 @@ from turnledger.functions.events import (
 )
 from turnledger.functions.json_fields import computed_once, with_fields
 from turnledger.operators.event_rows import distinct_events, with_call_cost
-from turnledger.operators.joins import broadcast_if_small, join_ranges, ranges_by_lane
+from turnledger.operators.joins import broadcast_if_small
+from turnledger.operators.range_join import FINE_LANES
 from turnledger.operators.ranking import top_k
 from turnledger.operators.running import in_sorted_blocks, row_number, sum_before, with_running
 from turnledger.plans.pricing import edition_prices, next_pricing
@@ -99,7 +100,8 @@ def cost_at_historical_prices(events: DataFrame, price_lists: DataFrame) -> Data
         .withColumn("range_start", F.col("saved_at"))
         .withColumn("range_end", F.nvl(F.timestamp_micros(next_saved - 1), F.expr(_END_OF_TIME)))
     )
-    dated = join_ranges(_responses(events), broadcast_if_small(ranges_by_lane(in_force)), "event_time", how="left")
+    editions = broadcast_if_small(FINE_LANES.spread(in_force))
+    dated = FINE_LANES.join(_responses(events), editions, "event_time", how="left")
     prices = edition_prices(price_lists).withColumnRenamed("model_version", "model")
     return (
         _billable_tokens(dated, "saved_at")

@@ -10,10 +10,10 @@ from turnledger.functions.events import TURN, in_turn, is_error, is_type
 from turnledger.functions.health import Thresholds, graded
 from turnledger.functions.json_fields import with_fields
 from turnledger.functions.text import error_signature
-from turnledger.operators.event_rows import distinct_events, with_fields_of
+from turnledger.operators.event_rows import distinct_events, with_fields_if
 from turnledger.operators.markov import absorption_probability
 from turnledger.operators.running import last_before, sum_before, with_running
-from turnledger.plans.views import ACTOR_FIELDS, ACTOR_SQL
+from turnledger.plans.views import ACTOR_SQL
 from turnledger.sources.workspace import checkpointed
 
 # The event types that start and end each kind of operation.
@@ -72,7 +72,7 @@ def unfinished_operations(events: DataFrame) -> DataFrame:
     starts, ends = zip(*OPERATIONS.values())
     kind = F.coalesce(*(F.when(is_type(*types), name) for name, types in OPERATIONS.items()))
     steps = (
-        with_fields_of(events.where(in_turn() & is_type(*starts, *ends)), OPERATIONS["tool"], "tool_name")
+        with_fields_if(events.where(in_turn() & is_type(*starts, *ends)), kind == "tool", "tool_name")
         .withColumn("kind", kind)
         .withColumns({"name": F.expr("IF(kind = 'tool', tool_name, agent)"), "is_start": is_type(*starts)})
     )
@@ -95,7 +95,8 @@ def unfinished_operations(events: DataFrame) -> DataFrame:
 
 def session_health_scorecard(events: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
     """Five figures for every session, each graded green, yellow or red."""
-    measured = with_fields_of(events.where("session_id IS NOT NULL"), (ev.LLM_RESPONSE,), "ttft_ms", "total_tokens")
+    in_session = events.where("session_id IS NOT NULL")
+    measured = with_fields_if(in_session, is_type(ev.LLM_RESPONSE), "ttft_ms", "total_tokens")
     turns = measured.groupBy(*TURN, "user_id").agg(
         F.count_if(is_error()).alias("errors"),
         F.max("ttft_ms").alias("ttft_ms"),
@@ -130,9 +131,10 @@ def error_risk_by_step(events: DataFrame) -> DataFrame:
     Turns are read, up to their first error, as walks of a Markov chain over (event type, actor) that
     end in failure or success.
     """
-    typed = with_fields(events.where(in_turn() & F.isnotnull("event_type")), *ACTOR_FIELDS)
+    typed = with_fields(events.where(in_turn() & F.isnotnull("event_type")), "tool_name")
+    named = with_fields_if(typed, F.isnull("agent"), "root_agent").withColumn("actor", F.expr(ACTOR_SQL))
     order = ["event_time", "event_type", "actor", "ok"]
-    steps = distinct_events(typed.withColumns({"actor": F.expr(ACTOR_SQL), "ok": ~is_error()}), *TURN, *order)
+    steps = distinct_events(named.withColumn("ok", ~is_error()), *TURN, *order)
     # The length in front keeps the joined name unambiguous.
     state = F.expr("concat(length(event_type), ':', event_type, actor)")
     walks = with_running(

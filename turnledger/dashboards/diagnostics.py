@@ -12,7 +12,7 @@ from turnledger.dashboards.selections import AGENT, SESSION, TOOL, USER, WANTED,
 from turnledger.functions.events import LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, TOOL_STARTING, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
 from turnledger.operators.frames import stacked
-from turnledger.operators.ranking import top_k, with_position
+from turnledger.operators.ranking import sorted_once, top_k, with_position
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
 
@@ -129,11 +129,8 @@ def latency_split_trend(log: Telemetry, selections: Selections) -> DataFrame:
 
 def ttft_trend(log: Telemetry, selections: Selections) -> DataFrame:
     """The time to first token of every model call, oldest first."""
-    return (
-        _selected_events(_timed_responses(log), selections)
-        .select("selection_id", "event_time", "ttft_ms")
-        .orderBy("selection_id", "event_time")
-    )
+    calls = _selected_events(_timed_responses(log), selections)
+    return sorted_once(calls.select("selection_id", "event_time", "ttft_ms"), "selection_id", "event_time")
 
 
 def orchestrator_handoffs(log: Telemetry, selections: Selections) -> DataFrame:
@@ -148,12 +145,10 @@ def orchestrator_handoffs(log: Telemetry, selections: Selections) -> DataFrame:
 
 def error_details(log: Telemetry, selections: Selections) -> DataFrame:
     """Every failed event with its context, newest first."""
-    context = ("event_time", "event_type", "session_id", "invocation_id", "agent", "tool_name", "error_message")
-    return (
-        _selected_events(with_fields(log.events.where(is_error()), "tool_name"), selections)
-        .select("selection_id", *context)
-        .orderBy("selection_id", F.desc("event_time"))
-    )
+    context = ("event_type", "session_id", "invocation_id", "agent", "tool_name", "error_message")
+    errors = _selected_events(with_fields(log.events.where(is_error()), "tool_name"), selections)
+    listed = errors.select("selection_id", "event_time", *context)
+    return sorted_once(listed, "selection_id", F.desc("event_time"))
 
 
 def tool_pair_totals(log: Telemetry, selections: Selections) -> DataFrame:

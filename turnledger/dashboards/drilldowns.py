@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.selections import ALL, DEFAULT_RANGE, NO_SESSION, NO_USER
 from turnledger.operators.frames import literal_frame
-from turnledger.operators.joins import broadcast_if_small, is_small, join_ranges, ranges_by_lane
+from turnledger.operators.joins import broadcast_if_small, is_small
+from turnledger.operators.range_join import COARSE_LANES
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources import schemas
 
@@ -54,7 +55,7 @@ class Drilldowns:
     @cached_property
     def _by_lane(self) -> DataFrame:
         ranges = self.requests.select("request_id", "session_id", "range_start", "range_end")
-        return broadcast_if_small(ranges_by_lane(ranges))
+        return broadcast_if_small(COARSE_LANES.spread(ranges))
 
     def narrow(self, log: Telemetry) -> Telemetry:
         """Spare the views the sessions that nobody asked for, if that can be done without a shuffle."""
@@ -64,7 +65,8 @@ class Drilldowns:
 
     def narrow_to_ranges(self, log: Telemetry) -> Telemetry:
         """Only the events that some request covers; for views that treat each event by itself."""
-        return Telemetry(join_ranges(log.events, self._by_lane, "event_time", ["session_id"], "semi"), log.pricing)
+        covered = COARSE_LANES.join(log.events, self._by_lane, "event_time", ["session_id"], "semi")
+        return Telemetry(covered, log.pricing)
 
     def match_session(self, rows: DataFrame) -> DataFrame:
         """Each row once for every request for its session, whatever the range. Adds ``request_id``."""
@@ -72,4 +74,4 @@ class Drilldowns:
 
     def match_range(self, rows: DataFrame) -> DataFrame:
         """Each row once for every request for its session whose range holds its ``event_time``."""
-        return join_ranges(rows, self._by_lane, "event_time", ["session_id"])
+        return COARSE_LANES.join(rows, self._by_lane, "event_time", ["session_id"])

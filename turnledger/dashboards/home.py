@@ -13,7 +13,7 @@ from turnledger.dashboards.selections import SESSION, USER, Selections
 from turnledger.functions.clock import utc_date
 from turnledger.functions.events import MAIN_EVENT_TYPES, comparable_cost, is_error, is_type
 from turnledger.operators.frames import stacked
-from turnledger.operators.ranking import top_k
+from turnledger.operators.ranking import sorted_once, top_k
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
 
@@ -69,11 +69,9 @@ def daily_usage_trends(log: Telemetry, selections: Selections) -> DataFrame:
 
 def user_questions(log: Telemetry, selections: Selections) -> DataFrame:
     """The questions of the selected user and session, newest first."""
-    return (
-        selections.match(log.user_intent, "event_time", USER, SESSION)
-        .select("selection_id", "event_time", "raw_user_prompt")
-        .orderBy("selection_id", F.desc("event_time"))
-    )
+    asked = selections.match(log.user_intent, "event_time", USER, SESSION)
+    listed = asked.select("selection_id", "event_time", "raw_user_prompt")
+    return sorted_once(listed, "selection_id", F.desc("event_time"))
 
 
 def recent_sessions(log: Telemetry, selections: Selections, limit: int = 20) -> DataFrame:

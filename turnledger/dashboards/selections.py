@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.operators.frames import literal_frame
-from turnledger.operators.joins import broadcast_if_small, join_ranges, ranges_by_lane
+from turnledger.operators.joins import broadcast_if_small
+from turnledger.operators.range_join import FINE_LANES
 from turnledger.sources import schemas
 
 USER, SESSION, AGENT, TOOL = "user_id", "session_id", "agent", "tool_name"
@@ -47,7 +48,7 @@ class Selections:
         bounds = ("unix_micros(range_start) AS first", "unix_micros(range_end) AS last")
         first_rows = settings.selectExpr(*bounds, *WANTED.values()).head(MAX_PUSHED_SELECTIONS + 1)
         self._few = first_rows if len(first_rows) <= MAX_PUSHED_SELECTIONS else None
-        lanes = ranges_by_lane(settings)
+        lanes = FINE_LANES.spread(settings)
         self._lanes = broadcast_if_small(lanes) if self._few is None else F.broadcast(lanes)
 
     @classmethod
@@ -77,7 +78,7 @@ class Selections:
                 if row.first <= row.last
             )
             rows = self.candidates(rows, *filters).where(" OR ".join(spans) or "false")
-        return join_ranges(rows, self._lanes, time).where(passes(*filters))
+        return FINE_LANES.join(rows, self._lanes, time).where(passes(*filters))
 
     def candidates(self, rows: DataFrame, *filters: str) -> DataFrame:
         """Drop early the rows whose value no selection wants, where that is known without a join."""

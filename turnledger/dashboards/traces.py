@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
+from turnledger.operators.ranking import sorted_once
 from turnledger.operators.running import in_sorted_blocks, row_number, with_running
 from turnledger.plans.telemetry import Telemetry
 
@@ -54,8 +55,5 @@ def session_profile(log: Telemetry, requests: Drilldowns) -> DataFrame:
 def drilldown_chronology(log: Telemetry, requests: Drilldowns) -> DataFrame:
     """The session's steps inside the range, oldest first."""
     details = ("step_type", "actor", "duration_ms", "message", "technical_details", "status", "error_message")
-    return (
-        requests.match_range(requests.narrow_to_ranges(log).session_chronology)
-        .select("request_id", "event_time", *details)
-        .orderBy("request_id", "event_time")
-    )
+    steps = requests.match_range(requests.narrow_to_ranges(log).session_chronology)
+    return sorted_once(steps.select("request_id", "event_time", *details), "request_id", "event_time")

@@ -14,7 +14,7 @@ Parsing dominates the cost of nearly every job. Each document is therefore parse
 The expressions are SQL text because catalog views need them as well as DataFrames.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,10 +28,9 @@ _STRICT_JSON = (
 
 
 def value_sql(node: str) -> str:
-    """The scalar in a variant as text. Only strings cast to binary, and no container to boolean."""
-    string = f"CAST(try_cast({node} AS BINARY) AS STRING)"
-    number_or_boolean = f"IF(try_cast({node} AS BOOLEAN) IS NULL, NULL, CAST({node} AS STRING))"
-    return f"coalesce({string}, {number_or_boolean})"
+    """The scalar in a variant as text. Text that opens with a bracket counts only if it is a string."""
+    text, only_string = f"CAST({node} AS STRING)", f"CAST(try_cast({node} AS BINARY) AS STRING)"
+    return f"IF(ascii({text}) IN ({ord('[')}, {ord('{')}), {only_string}, {text})"
 
 
 def json_text_sql(node: str) -> str:
@@ -90,9 +89,10 @@ class _Document:
     document is wrapped, and counts only if it is a single value followed by the end mark.
     """
 
-    def __init__(self, column: str, fields: Iterable[Field]):
+    def __init__(self, column: str, fields: Collection[Field]):
         self._column = column
-        self._parsed, self._valid = f"_parsed_{column}", f"_valid_{column}"
+        self._wrapper, self._body = f"_wrapper_{column}", f"_body_{column}"
+        self._needs_whole = not all(field.paths for field in fields)
         # Integers are read as text, which keeps 12.0 apart from 12.
         types = {
             path: "STRING" if field.read is integer_sql else "VARIANT"
@@ -106,26 +106,38 @@ class _Document:
         }
 
     def parse(self) -> str:
+        """The wrapper, or null if the document is invalid.
+
+        A fault is bad syntax or merely a key of unexpected type; only such rows are read a second time.
+        """
         schema = f"body ARRAY<{_struct_of(self._leaves)}>, {_END_MARK} BOOLEAN, fault STRING"
         wrapped = f"""concat('{{"body":[', {self._column}, '],"{_END_MARK}":true}}')"""
-        return f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS {self._parsed}"
-
-    def validate(self) -> str:
-        """A fault is bad syntax or merely a key of unexpected type; only those rows are read again."""
+        typed = f"from_json(IF({self._worth_parsing()}, {wrapped}, NULL), '{schema}', {_STRICT_JSON})"
         untyped = f"""try_parse_json(concat('[', {self._column}, ',"{_END_MARK}"]'))"""
-        return (
-            f"IF({self._parsed}.fault IS NULL,"
-            f" {self._parsed}.{_END_MARK} AND array_size({self._parsed}.body) = 1,"
-            f" try_variant_get({untyped}, '$[1]', 'string') = '{_END_MARK}') AS {self._valid}"
+        is_valid = (
+            f"IF(wrapper.fault IS NULL, wrapper.{_END_MARK} AND array_size(wrapper.body) = 1,"
+            f" try_variant_get({untyped}, '$[1]', 'string') = '{_END_MARK}')"
         )
+        return f"get(filter(array({typed}), wrapper -> {is_valid}), 0) AS {self._wrapper}"
+
+    def _worth_parsing(self) -> str:
+        """A text that has none of the wanted keys, nor an escape that could spell one, has no fields."""
+        if self._needs_whole:
+            return "true"
+        signs = sorted({f'"{path.partition(".")[0]}"' for path in self._leaves})
+        return " OR ".join(f"contains({self._column}, r'{sign}')" for sign in (*signs, r"\u00"))
+
+    def unwrap(self) -> str:
+        return f"get({self._wrapper}.body, 0) AS {self._body}"
 
     def extract(self, name: str, field: Field) -> str:
-        nodes = [self._node(path) for path in field.paths] or [self._column]
-        return f"IF({self._valid}, coalesce({', '.join(map(field.read, nodes))}), NULL) AS {name}"
+        if not field.paths:
+            return f"IF({self._wrapper} IS NULL, NULL, {field.read(self._column)}) AS {name}"
+        return f"coalesce({', '.join(field.read(self._node(path)) for path in field.paths)}) AS {name}"
 
     def _node(self, path: str) -> str:
         leaf = next(leaf for leaf in self._leaves if f"{path}.".startswith(f"{leaf}."))
-        node = f"get({self._parsed}.body, 0)" + "".join(f".`{key}`" for key in leaf.split("."))
+        node = self._body + "".join(f".`{key}`" for key in leaf.split("."))
         return node if leaf == path else f"variant_get({node}, '${path.removeprefix(leaf)}')"
 
 
@@ -139,15 +151,15 @@ def _struct_of(leaves: Mapping[str, str]) -> str:
     return f"STRUCT<{', '.join(members)}>"
 
 
-def _projections(fields: Mapping[str, Field]) -> tuple[list[str], list[str], list[str]]:
-    """Three select lists, each of which reads the one before."""
+def _projections(fields: Mapping[str, Field]) -> tuple[list[str], ...]:
+    """Select lists that each read the ones before; the last gives the fields."""
     documents = {
-        column: _Document(column, (field for field in fields.values() if field.document == column))
+        column: _Document(column, [field for field in fields.values() if field.document == column])
         for column in sorted({field.document for field in fields.values()})
     }
     return (
         [document.parse() for document in documents.values()],
-        [document.validate() for document in documents.values()],
+        [document.unwrap() for document in documents.values()],
         [documents[field.document].extract(name, field) for name, field in fields.items()],
     )
 
@@ -156,9 +168,11 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add one column for each field."""
     if not fields:
         return rows
-    parse, validate, extract = _projections(fields)
-    kept = (f"`{column}`" for column in rows.columns)
-    return rows.selectExpr("*", *parse).selectExpr("*", *validate).selectExpr(*kept, *extract)
+    *steps, extract = _projections(fields)
+    kept = [f"`{column}`" for column in rows.columns]
+    for added in steps:
+        rows = rows.selectExpr("*", *added)
+    return rows.selectExpr(*kept, *extract)
 
 
 def with_fields(events: DataFrame, *names: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnledger.functions.clock import millis_between
 from turnledger.functions.events import LLM_RESPONSE, TOOL_COMPLETED, is_error, is_type
-from turnledger.operators.event_rows import with_fields_of, with_usage
+from turnledger.operators.event_rows import with_fields_if, with_usage
 from turnledger.operators.ranking import top_k
 from turnledger.sources.workspace import checkpointed
 
@@ -62,7 +62,8 @@ def anomalous_sessions(events: DataFrame, pricing: DataFrame, limit: int = 100)
 
 
 def _session_figures(events: DataFrame, pricing: DataFrame) -> DataFrame:
-    timed = with_fields_of(events.where("session_id IS NOT NULL"), (LLM_RESPONSE, TOOL_COMPLETED), "total_ms")
+    in_session = events.where("session_id IS NOT NULL")
+    timed = with_fields_if(in_session, is_type(LLM_RESPONSE, TOOL_COMPLETED), "total_ms")
     return (
         with_usage(timed, pricing)
         .groupBy("session_id")

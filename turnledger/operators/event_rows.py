@@ -1,10 +1,12 @@
 """Operators on rows of the event log: collapsing repeats and pricing calls."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.functions.events import LLM_RESPONSE, USAGE_FIELDS, call_cost_sql, is_type
-from turnledger.functions.json_fields import FIELDS, Field, read_fields, with_fields
+from turnledger.functions.json_fields import FIELDS, read_fields, with_fields
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.sources import schemas
 
@@ -22,11 +24,11 @@ def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     return counted.drop("_digest")
 
 
-def with_fields_of(events: DataFrame, event_types: tuple[str, ...], *names: str) -> DataFrame:
-    """Add JSON fields for events of the given types. Other events get nulls and are not parsed."""
+def with_fields_if(events: DataFrame, wanted: Column, *names: str) -> DataFrame:
+    """Add JSON fields to the ``wanted`` events. The others get nulls and are not parsed."""
     masked = {FIELDS[name].document: f"_wanted_{FIELDS[name].document}" for name in names}
-    documents = {alias: F.when(is_type(*event_types), F.col(document)) for document, alias in masked.items()}
-    fields = {name: Field(masked[FIELDS[name].document], FIELDS[name].read, FIELDS[name].paths) for name in names}
+    documents = {alias: F.when(wanted, F.col(document)) for document, alias in masked.items()}
+    fields = {name: replace(FIELDS[name], document=masked[FIELDS[name].document]) for name in names}
     return read_fields(events.withColumns(documents), fields).drop(*documents)
 
 
@@ -39,4 +41,4 @@ def with_call_cost(calls: DataFrame, pricing: DataFrame) -> DataFrame:
 
 def with_usage(events: DataFrame, pricing: DataFrame) -> DataFrame:
     """``with_call_cost`` for events of all types; only model responses are billed."""
-    return with_call_cost(with_fields_of(events, (LLM_RESPONSE,), *USAGE_FIELDS), pricing)
+    return with_call_cost(with_fields_if(events, is_type(LLM_RESPONSE), *USAGE_FIELDS), pricing)

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnledger.functions.clock import HOUR, time_slice_sql
-
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 32 * 2**20
 
-# Hours are folded onto this many lanes, so a range of any length takes at most this many rows.
-LANES = 1024
-
 
 def is_small(frame: DataFrame) -> bool:
     """Whether a frame of plain columns fits a broadcast. Reading stops at the row limit."""
@@ -59,32 +54,3 @@ def with_keys_not_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     condition = " AND ".join(f"candidate.{name} <=> wanted.{name}" for name in keys.columns)
     return rows.alias("candidate").join(keys.alias("wanted"), F.expr(condition), how)
-
-
-def ranges_by_lane(ranges: DataFrame) -> DataFrame:
-    """Repeat each time range for every lane that it touches. Reversed ranges are dropped."""
-    first, last = time_slice_sql("range_start", HOUR), time_slice_sql("range_end", HOUR)
-    hours = F.expr(f"explode(sequence({first}, least({last}, {first} + {LANES - 1})))")
-    by_hour = ranges.where("range_start <= range_end").withColumn("lane", hours)
-    return by_hour.withColumn("lane", F.expr(f"pmod(lane, {LANES})"))
-
-
-def join_ranges(
-    rows: DataFrame, lanes: DataFrame, time: str, keys: Sequence[str] = (), how: str = "inner"
-) -> DataFrame:
-    """Pair rows with the ranges that hold their ``time``, both ends included, and share ``keys``.
-
-    ``lanes`` comes from ``ranges_by_lane``. With the lane among the keys this is a hash join in
-    which a row meets only the ranges near its own hour, and a hot key is spread over the lanes.
-    """
-    condition = " AND ".join(
-        [
-            f"pmod({time_slice_sql(f'point.{time}', HOUR)}, {LANES}) = span.lane",
-            *(f"point.{key} = span.{key}" for key in keys),
-            f"point.{time} >= span.range_start AND point.{time} <= span.range_end",
-        ]
-    )
-    joined = rows.alias("point").join(lanes.alias("span"), F.expr(condition), how)
-    matched_on = (*keys, "lane", "range_start", "range_end")
-    carried = [] if how == "semi" else [name for name in lanes.columns if name not in matched_on]
-    return joined.selectExpr("point.*", *(f"span.{name}" for name in carried))

@@ -1,4 +1,4 @@
-"""Positions in ordered reports."""
+"""Order and positions in reports."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,14 @@ _MAP_SIDE_LIMIT = 1000
 _SALTS = 256
 
 
+def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` for rows that come straight from parsing the log.
+
+    A sort runs its input twice, first to sample it. Behind a shuffle that rereads only the result.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the rows of each group from 1.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnledger.operators.frames import on_all_cores
 from turnledger.plans import catalog
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.data_folder import DataFolder
@@ -62,4 +63,4 @@ def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
     """A step-by-step audit trail of all sessions."""
-    return Telemetry.unpriced(spark, data_dir).session_chronology
+    return Telemetry(on_all_cores(DataFolder(spark, data_dir).events)).session_chronology

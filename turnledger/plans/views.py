@@ -12,7 +12,7 @@ from string import Formatter
 from turnledger.functions import events as ev
 from turnledger.functions.clock import millis_between_sql, time_slice_sql
 from turnledger.functions.events import TURN, USAGE_FIELDS, call_cost_sql, is_type_sql
-from turnledger.operators.joins import LANES, splittable_on_sql
+from turnledger.operators.joins import splittable_on_sql
 
 
 @dataclass(frozen=True)
@@ -182,13 +182,14 @@ LLM_CALLS = View(
 )
 
 _STARTS_PER_LANE = 256
+_MAX_LANES = 1024
 _MAX_LOOPING_TURNS = 10_000
 
 # Turns that start tools so often that their pairs are worth spreading over several tasks. The
 # limit bounds the broadcast; a turn beyond it is paired just the same, in one lane.
 LOOPING_TURNS = View(
     f"""
-    SELECT invocation_id, least(ceil(count(*) / {_STARTS_PER_LANE}), {LANES}) AS lanes
+    SELECT invocation_id, least(ceil(count(*) / {_STARTS_PER_LANE}), {_MAX_LANES}) AS lanes
     FROM {{events}} WHERE {is_type_sql(ev.TOOL_STARTING)} AND invocation_id IS NOT NULL
     GROUP BY invocation_id HAVING count(*) > {_STARTS_PER_LANE}
     ORDER BY lanes DESC, invocation_id LIMIT {_MAX_LOOPING_TURNS}
@@ -263,7 +264,7 @@ STEP_LABELS = {
 _STEP_LABEL_MAP = "map(" + ", ".join(f"'{kind}', '{label}'" for kind, label in STEP_LABELS.items()) + ")"
 _IS_AGENT_OUTPUT = is_type_sql(ev.LLM_RESPONSE, ev.AGENT_COMPLETED)
 
-ACTOR_FIELDS = ("tool_name", "root_agent")
+_ACTOR_FIELDS = ("tool_name", "root_agent")
 ACTOR_SQL = "coalesce(tool_name, agent, root_agent, 'System')"
 
 SESSION_CHRONOLOGY = View(
@@ -276,12 +277,12 @@ SESSION_CHRONOLOGY = View(
                WHEN {is_type_sql(ev.TOOL_STARTING)} THEN nvl(input_args, content_json)
                WHEN {is_type_sql(ev.TOOL_COMPLETED)} THEN nvl(output_result, content_json)
                WHEN {is_type_sql(ev.LLM_REQUEST)} THEN '🧠 Inference started (' || actor || ')'
-               WHEN {_IS_AGENT_OUTPUT} AND root_agent NOT IN (agent, actor) THEN content_json
+               WHEN {_IS_AGENT_OUTPUT} AND root_agent <> agent AND root_agent <> actor THEN content_json
            END AS technical_details,
            nvl(content_json, '(No data)') AS full_details
     FROM (SELECT *, {ACTOR_SQL} AS actor FROM {{events}} WHERE {is_type_sql(*STEP_LABELS)})
     """,
-    (*ACTOR_FIELDS, "total_ms", "user_text", "answer_text", "input_args", "output_result", "content_json"),
+    (*_ACTOR_FIELDS, "total_ms", "user_text", "answer_text", "input_args", "output_result", "content_json"),
 )
 
 VIEWS = {

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A dashboard refresh generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so Spark should not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parsing costs far more than reading, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from turnledger.functions.clock import utc_date, utc_hour
 from turnledger.functions.events import LLM_RESPONSE, USER_MESSAGE, is_error, is_type
 from turnledger.functions.health import Thresholds
-from turnledger.operators.event_rows import with_call_cost, with_fields_of, with_usage
+from turnledger.operators.event_rows import with_call_cost, with_fields_if, with_usage
 from turnledger.operators.frames import stacked
 from turnledger.streaming.runner import Stream, first_sightings
 
@@ -60,7 +60,7 @@ def start_health_alerts(stream: Stream, limits: Thresholds = Thresholds()) -> St
         slowest >= limits.ttft_yellow_ms, "yellow"
     )
     alerts = (
-        with_fields_of(stream.read(), (LLM_RESPONSE,), "ttft_ms")
+        with_fields_if(stream.read(), is_type(LLM_RESPONSE), "ttft_ms")
         .groupBy(utc_hour("event_time").alias("hour_start"), "agent")
         .agg(
             F.count("*").alias("events"),
