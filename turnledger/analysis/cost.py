@@ -195,6 +195,8 @@ def most_expensive_calls(events: DataFrame, pricing: DataFrame, limit: int = 20)
     """The dearest calls of each model with a prompt of their turn. Only their prompts are parsed."""
     details = ("event_time", *TURN, "agent", "prompt_tokens", "completion_tokens")
     calls = computed_once(with_call_cost(_responses(events), pricing), "cost_usd").where("cost_usd > 0")
+    # Only a call outside any turn falls back on its own prompt, so the others are ranked without payload.
+    calls = calls.withColumn("content", F.when(~in_turn(), F.col("content")))
     ranked = top_k(calls, ["model"], [comparable_cost("cost_usd").desc(), *details], limit)
     dearest = checkpointed(ranked.select("model", "position", *details, "cost_usd", "content"))
 

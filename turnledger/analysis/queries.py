@@ -176,5 +176,6 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day active users, estimated from stored daily sketches."""
-    days = users.store_daily_audience(DataFolder(spark, data_dir).events, new_work_folder(spark, "audience"))
-    return users.rolling_active_users(days)
+    path = new_work_folder(spark, "audience")
+    users.store_daily_audience(DataFolder(spark, data_dir).events, path)
+    return users.rolling_active_users(users.read_daily_audience(spark, path))

@@ -2,22 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.functions.clock import utc_date
 from turnledger.operators.graphs import connected_components
 from turnledger.operators.joins import join_totals
-from turnledger.sources.files import read_stored, replace_days
+from turnledger.sources.batch_tables import DayTable
 from turnledger.sources.workspace import checkpointed
 
 # A sketch keeps the 2**14 smallest hashes: at most 128 KiB, exact below that many ids, and with a
 # standard error of 0.8 percent above. It depends only on the set of ids, not on their order.
 _SKETCH_BITS = 14
 
+_AUDIENCE = {"event_date": "date", "events": "bigint", "users": "binary", "sessions": "binary"}
 
-def store_daily_audience(events: DataFrame, path: str) -> DataFrame:
-    """Store each day's event count with theta sketches of its users and sessions; gives the whole table.
+
+def store_daily_audience(events: DataFrame, path: str) -> None:
+    """Store each day's event count with theta sketches of its users and sessions.
 
     ``events`` must hold whole days. Those days are replaced and the other stored days stay.
     """
@@ -29,8 +31,11 @@ def store_daily_audience(events: DataFrame, path: str) -> DataFrame:
     days = events.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("events"), sketch("user_id").alias("users"), sketch("session_id").alias("sessions")
     )
-    replace_days(days, path)
-    return read_stored(events.sparkSession, path, days.schema)
+    DayTable(events.sparkSession, path, _AUDIENCE).replace_days("days", days)
+
+
+def read_daily_audience(spark: SparkSession, path: str) -> DataFrame:
+    return DayTable(spark, path, _AUDIENCE).read()
 
 
 def _distinct(sketches: Column | str) -> Column:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from turnledger.analysis.context import turn_context
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
-from turnledger.operators.frames import stacked
-from turnledger.operators.joins import join_totals
 from turnledger.plans.telemetry import Telemetry
+from turnledger.sources.workspace import checkpointed
 
 _OLDEST_FIRST = ("request_id", "event_time")
 
@@ -23,20 +22,24 @@ def refresh(log: Telemetry, requests: Drilldowns, output: str) -> DataFrame:
     return stored["audited_calls"].orderBy(*_OLDEST_FIRST)
 
 
+def _with_token_total(log: Telemetry, requests: Drilldowns) -> DataFrame:
+    calls = requests.match_range(requests.narrow_to_ranges(log).calls)
+    totals = calls.groupBy("request_id").agg(F.sum("total_tokens").alias("session_tokens"))
+    return requests.requests.join(totals, "request_id", "left")
+
+
 def session_token_totals(log: Telemetry, requests: Drilldowns) -> DataFrame:
     """The tokens billed to the session inside the range, for every request; null without any."""
-    calls = requests.match_range(requests.narrow_to_ranges(log).calls)
-    return (
-        stacked(calls, requests.requests.select("request_id"))
-        .groupBy("request_id")
-        .agg(F.sum("total_tokens").alias("session_tokens"))
-    )
+    return _with_token_total(log, requests).select("request_id", "session_tokens")
 
 
 def audited_calls(log: Telemetry, requests: Drilldowns) -> DataFrame:
-    """The session's calls inside the range, each with the token total of its request."""
-    calls = requests.match_range(requests.narrow(log).llm_calls)
-    return join_totals(calls, session_token_totals(log, requests), ["request_id"], "left").select(
+    """The session's calls inside the range, each with the token total of its request.
+
+    The total travels with the request, so the calls of a hot session never meet in one task to get it.
+    """
+    totalled = Drilldowns(checkpointed(_with_token_total(log, requests)))
+    return totalled.match_range(requests.narrow(log).llm_calls).select(
         *_OLDEST_FIRST,
         "agent",
         "model",

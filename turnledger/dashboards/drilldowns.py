@@ -54,8 +54,7 @@ class Drilldowns:
 
     @cached_property
     def _by_lane(self) -> DataFrame:
-        ranges = self.requests.select("request_id", "session_id", "range_start", "range_end")
-        return broadcast_if_small(COARSE_LANES.spread(ranges))
+        return broadcast_if_small(COARSE_LANES.spread(self.requests.drop("user_id")))
 
     def narrow(self, log: Telemetry) -> Telemetry:
         """Spare the views the sessions that nobody asked for, if that can be done without a shuffle."""
@@ -73,5 +72,8 @@ class Drilldowns:
         return rows.join(self._by_session, "session_id")
 
     def match_range(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every request for its session whose range holds its ``event_time``."""
+        """Each row once for every request for its session whose range holds its ``event_time``.
+
+        Adds ``request_id`` and any further columns that the requests carry.
+        """
         return COARSE_LANES.join(rows, self._by_lane, "event_time", ["session_id"])

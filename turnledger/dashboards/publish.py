@@ -1,17 +1,26 @@
 """Writing a dashboard's panels for a front end to read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.operators.frames import concurrently
+from turnledger.sources.batch_tables import Batches
 from turnledger.sources.files import read_stored
 
 
 def publish_panels(output: str, **panels: DataFrame) -> dict[str, DataFrame]:
-    """Write each panel as Parquet to ``output/<name>``, replacing its earlier output; gives them as stored."""
+    """Write the panels as Parquet, replacing the earlier refresh under ``output``; gives them as stored.
+
+    Readers switch to all new panels at once. Until then, and if a panel fails, they keep the old ones.
+    """
     spark = next(iter(panels.values())).sparkSession
+    with Batches(spark, output).adding("refresh") as folder:
+        concurrently(spark, lambda name: panels[name].write.parquet(f"{folder}/{name}"), panels)
+    return {name: read_stored(spark, f"{folder}/{name}", panel.schema) for name, panel in panels.items()}
 
-    def publish(name: str) -> DataFrame:
-        panels[name].write.mode("overwrite").parquet(f"{output}/{name}")
-        return read_stored(spark, f"{output}/{name}", panels[name].schema)
 
-    return dict(zip(panels, concurrently(spark, publish, panels)))
+def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A panel of the latest complete refresh under ``output``."""
+    refreshes = Batches(spark, output).folders
+    if not refreshes:
+        raise FileNotFoundError(f"No refresh has been published to {output}")
+    return spark.read.parquet(f"{refreshes[-1]}/{name}")

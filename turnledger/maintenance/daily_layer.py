@@ -9,7 +9,8 @@ from turnledger.functions.clock import utc_date
 from turnledger.functions.events import LLM_RESPONSE, is_error, is_type
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.event_rows import with_call_cost
-from turnledger.sources import files, schemas
+from turnledger.sources import schemas
+from turnledger.sources.batch_tables import DayTable
 
 _COPIED = {"event_time": "timestamp", **dict.fromkeys(schemas.ID_AND_STATUS_COLUMNS, "string")}
 _EXTRACTED = {
@@ -27,9 +28,10 @@ def flatten_event_log(events: DataFrame) -> DataFrame:
 def materialize_daily_layer(
     events: DataFrame, pricing: DataFrame, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> None:
-    """Store the given UTC days, by default all. They are replaced whole, so a stopped run is simply repeated.
+    """Store the given UTC days, by default all, replacing those days and leaving the others.
 
-    Each day is sorted by session and time, which lets a reader of one session skip most row groups.
+    The days change together at the very end, so a stopped run is simply repeated. Each is sorted by
+    session and time, which lets a reader of one session skip most row groups.
     """
     if first_day is not None:
         events = events.where(f"event_time >= TIMESTAMP '{first_day} 00:00:00Z'")
@@ -37,19 +39,14 @@ def materialize_daily_layer(
         events = events.where(f"event_time <= TIMESTAMP '{last_day} 23:59:59.999999Z'")
     priced = with_call_cost(flatten_event_log(events), pricing)
     dated = priced.withColumns({"cost_usd": _of_calls("cost_usd"), "event_date": utc_date("event_time")})
-    files.replace_days(dated, path, sort_by=("session_id", "event_time"))
+    DayTable(events.sparkSession, path, _STORED).replace_days("days", dated, ["session_id", "event_time"])
 
 
 def read_daily_layer(
     spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The stored days. ``Telemetry`` takes them in place of the log for views that show no payloads."""
-    layer = files.read_stored(spark, path, schemas.ddl(_STORED))
-    if first_day is not None:
-        layer = layer.where(F.col("event_date") >= first_day)
-    if last_day is not None:
-        layer = layer.where(F.col("event_date") <= last_day)
-    return layer
+    return DayTable(spark, path, _STORED).read(first_day, last_day)
 
 
 def daily_layer_totals(layer: DataFrame) -> DataFrame:

@@ -74,8 +74,9 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame | str, target: str)
     rejected_text = F.expr("IF(outcome = 'accepted', NULL, raw_line)")
     parsed = checkpointed(parse_lines(new_lines).withColumn("raw_line", rejected_text))
     accepted = parsed.where("outcome = 'accepted'").withColumn("event_date", utc_date("event_time"))
-    files.append_days(accepted.select(*_ACCEPTED), events_path, sort_by=("event_time",))
-    parsed.where("outcome <> 'accepted'").select(*_QUARANTINED).write.mode("append").parquet(quarantine_path)
+    by_day = files.arranged_by_day(accepted.select(*_ACCEPTED), ["event_time"])
+    files.append_load(by_day, events_path, "event_date")
+    files.append_load(parsed.where("outcome <> 'accepted'").select(*_QUARANTINED), quarantine_path)
 
     everything = stacked(stored(events_path).withColumn("outcome", F.lit("accepted")), stored(quarantine_path))
     return everything.select("line_id", "outcome", *schemas.EVENTS)

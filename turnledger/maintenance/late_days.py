@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from turnledger.functions.clock import utc_date
 from turnledger.maintenance.deliveries import log_then_deliveries
 from turnledger.operators.event_rows import with_usage
-from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import BatchLog
+from turnledger.sources.batch_tables import BatchLog, DayTable
 
 _DAYS = {
     "event_date": "date",
@@ -28,27 +27,28 @@ class DailyFigures:
     """
 
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
-        self._spark, self._days, self._pricing = spark, f"{path}/days", pricing
+        self.days = DayTable(spark, f"{path}/days", _DAYS)
         self._session_days = BatchLog(spark, f"{path}/session_days")
+        self._pricing = pricing
 
     def apply(self, name: str, events: DataFrame) -> None:
         """Add a batch of events once, rewriting only its days.
 
-        The batch is recorded last. After a stop it is staged again and gives the same days.
+        ``added_events`` and ``rewrites`` count what the batches after the first did to a day.
         """
-        if name in self._session_days.applied:
+        if name in self.days.names:
             return
         sums = [F.sum(column).alias(column) for column in ("total_tokens", "cost_usd")]
-        number = self._session_days.stage(
+        session_days = (
             with_usage(events, self._pricing)
             .groupBy(utc_date("event_time").alias("event_date"), "session_id")
             .agg(F.count("*").alias("events"), *sums)
-            .sortWithinPartitions("event_date")
         )
-        touched = [day for (day,) in self._session_days.read([number]).select("event_date").distinct().collect()]
-        days = (
-            self._session_days.read(range(number + 1))
-            .where(F.col("event_date").isin(touched))
+        number = self._session_days.append(name, session_days.sortWithinPartitions("event_date"))
+        touched = self._session_days.read([number]).select("event_date").distinct().collect()
+        figures = (
+            self._session_days.read()
+            .where(F.col("event_date").isin([row.event_date for row in touched]))
             .groupBy("event_date")
             .agg(
                 F.sum("events").alias("events"),
@@ -58,12 +58,7 @@ class DailyFigures:
                 F.expr("count(DISTINCT nullif(batch, 0)) AS rewrites"),
             )
         )
-        files.replace_days(days, self._days)
-        self._session_days.commit(name)
-
-    def read(self) -> DataFrame:
-        """The figures, with the events and the number of batches that changed each day after the first."""
-        return files.read_stored(self._spark, self._days, schemas.ddl(_DAYS)).select(*_DAYS)
+        self.days.replace_days(name, figures)
 
 
 def refresh_late_days(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
@@ -71,4 +66,4 @@ def refresh_late_days(events: DataFrame, deliveries: DataFrame, pricing: DataFra
     figures = DailyFigures(events.sparkSession, path, pricing)
     for name, batch in log_then_deliveries(events, deliveries):
         figures.apply(name, batch)
-    return figures.read()
+    return figures.days.read()

@@ -55,16 +55,16 @@ def offending_rows(events: DataFrame) -> DataFrame:
     return computed_once(judged, "rules").where("size(rules) > 0")
 
 
-def validate_event_log(stored_log: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Count the violations of every rule per UTC day, and copy the offenders to ``output/quarantine``.
+def validate_event_log(stored_log: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+    """Count the violations of every rule per UTC day, and copy the offenders to the new path ``quarantine``.
 
     Wrong columns raise ``LogSchemaError``. In strict mode a blocking rule raises ``BlockingRuleError``,
     after the quarantine has been written. The log itself is only read.
     """
-    events, quarantine = checked_log(stored_log), f"{output}/quarantine"
+    events = checked_log(stored_log)
     event_date = utc_date("event_time").alias("event_date")
     offenders = offending_rows(events)
-    offenders.write.mode("overwrite").parquet(quarantine)
+    offenders.write.parquet(quarantine)
 
     violations = (
         read_stored(events.sparkSession, quarantine, offenders.schema)

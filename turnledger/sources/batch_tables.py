@@ -1,65 +1,111 @@
 """Parquet tables that change batch by batch, for one writer and any number of readers.
 
-A batch is written to ``batch=<number>`` and counts only once an empty marker under ``_applied`` names
+Every batch is written to a new folder and counts only once an empty marker under ``_applied`` names
 it. Readers therefore never see half a batch, and after a stop the markers say what is left to do.
+No file is overwritten or deleted; ``superseded`` lists the folders that a retention job may remove.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnledger.operators.frames import stacked
+from turnledger.operators.frames import literal_frame, stacked
 from turnledger.operators.joins import with_keys_not_in
 from turnledger.operators.ranking import top_k
-from turnledger.sources import files
+from turnledger.sources import files, schemas
+from turnledger.sources.workspace import unique_name
 
 
-class BatchLog:
-    """A table that grows by named batches, each applied at most once."""
+class Batches:
+    """The batches applied under a path, oldest first: their ``names`` and their ``folders``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.applied = [marker.partition("_")[2] for marker in files.list_names(spark, f"{path}/_applied")]
-        self._schema: StructType | None = None
+        self.names: list[str] = []
+        self.folders: list[str] = []
+        for marker in files.list_names(spark, f"{path}/_applied"):
+            _, attempt, name = marker.split(".", 2)
+            self._record(name, attempt)
+
+    @contextmanager
+    def adding(self, name: str) -> Iterator[str]:
+        """Give a new folder to fill. It becomes the next batch if the block ends without an error."""
+        attempt = unique_name("try")
+        yield self._next_folder(attempt)
+        files.create_marker(self.spark, f"{self.path}/_applied/{len(self.names):010d}.{attempt}.{name}")
+        self._record(name, attempt)
+
+    def _next_folder(self, attempt: str) -> str:
+        return f"{self.path}/batch={len(self.names)}/attempt={attempt}"
+
+    def _record(self, name: str, attempt: str) -> None:
+        self.folders.append(self._next_folder(attempt))
+        self.names.append(name)
 
-    def stage(self, rows: DataFrame) -> int:
-        """Write the next batch, over any unfinished attempt at it, and give its number."""
-        number = len(self.applied)
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
-        self._schema = rows.schema
-        return number
 
-    def commit(self, name: str) -> None:
-        """Show the staged batch to readers."""
-        files.create_marker(self.spark, f"{self.path}/_applied/{len(self.applied):010d}_{name}")
-        self.applied.append(name)
+class BatchLog(Batches):
+    """A table that only grows."""
+
+    _schema: StructType | None = None
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add a batch unless one of that name is there, and give its number."""
-        if name not in self.applied:
-            self.stage(rows)
-            self.commit(name)
-        return self.applied.index(name)
+        if name not in self.names:
+            with self.adding(name) as folder:
+                rows.write.parquet(folder)
+        self._schema = rows.schema
+        return self.names.index(name)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all applied ones, with their number as ``batch``."""
-        numbers = range(len(self.applied)) if numbers is None else numbers
-        if not numbers:
+        """The rows of the given batches, by default all, with their number as ``batch``."""
+        folders = self.folders if numbers is None else [self.folders[number] for number in numbers]
+        if not folders:
             raise FileNotFoundError(f"No batch has been applied to {self.path}")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*(f"{self.path}/batch={number}" for number in numbers))
+        return reader.parquet(*folders).drop("attempt")
+
+
+class DayTable(Batches):
+    """A table divided by ``event_date``, in which a batch replaces the days that it holds."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
+        super().__init__(spark, path)
+        self._columns = columns
+
+    def replace_days(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        with self.adding(name) as folder:
+            arranged = files.arranged_by_day(rows.select(*self._columns), sort_by)
+            arranged.write.partitionBy("event_date").parquet(folder)
+
+    def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The rows of a run of days, by default all. The files of other days are not even listed."""
+        first, last = first_day or date.min, last_day or date.max
+        folders = [folder for day, folder in dict(self._day_folders()).items() if first <= day <= last]
+        if not folders:
+            return literal_frame(self.spark, [], self._columns)
+        reader = self.spark.read.option("basePath", self.path).schema(schemas.ddl(self._columns))
+        return reader.parquet(*folders).select(*self._columns)
+
+    def superseded(self) -> list[str]:
+        written = self._day_folders()
+        current = dict(written)
+        return [folder for day, folder in written if folder != current[day]]
+
+    def _day_folders(self) -> list[tuple[date, str]]:
+        return [entry for folder in self.folders for entry in files.day_folders(self.spark, folder).items()]
 
 
 class KeyedTable:
     """A table with one row per key, null being a value, that takes upserts.
 
     A batch writes only its own rows, and ``read`` lays the batches over the last full copy. Every
-    ``compact_every`` batches a new full copy is written, which bounds the work of reading. Nothing is
-    deleted here; folders numbered below the last full copy can be left to a retention policy.
+    ``compact_every`` batches a new full copy is written, which bounds the work of reading.
     """
 
     _FULL_COPY = "full-copy"
@@ -71,10 +117,10 @@ class KeyedTable:
 
     @property
     def is_new(self) -> bool:
-        return not self._log.applied
+        return not self._log.names
 
     def has_applied(self, name: str) -> bool:
-        return name in self._log.applied
+        return name in self._log.names
 
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Apply a batch once. The keys of ``replacing`` are removed unless ``rows`` has them again."""
@@ -82,14 +128,12 @@ class KeyedTable:
         if replacing is not None:
             changes = stacked(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
         self._log.append(name, changes)
-        if len(self._current_batches(len(self._log.applied))) > self._compact_every:
-            self._log.stage(self.read().withColumn("_removed", F.lit(False)))
-            self._log.commit(self._FULL_COPY)
+        if len(self._batches_in_force()) > self._compact_every:
+            self._log.append(f"{self._FULL_COPY}-{name}", self.read().withColumn("_removed", F.lit(False)))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was after the named batch."""
-        applied = self._log.applied
-        numbers = self._current_batches(len(applied) if as_of is None else applied.index(as_of) + 1)
+        numbers = self._batches_in_force(as_of)
         rows = self._log.read(numbers[:1])
         if len(numbers) > 1:
             changes = self._log.read(numbers[1:])
@@ -97,6 +141,12 @@ class KeyedTable:
             rows = with_keys_not_in(rows, changes.select(*self.keys)).unionByName(newest)
         return rows.where("NOT _removed").drop("_removed", "batch")
 
-    def _current_batches(self, count: int) -> range:
-        copies = (number for number, name in enumerate(self._log.applied[:count]) if name == self._FULL_COPY)
+    def superseded(self) -> list[str]:
+        """The folders before the last full copy, which only ``as_of`` still reads."""
+        return self._log.folders[: self._batches_in_force().start]
+
+    def _batches_in_force(self, as_of: str | None = None) -> range:
+        names = self._log.names
+        count = len(names) if as_of is None else names.index(as_of) + 1
+        copies = (number for number in range(count) if names[number].startswith(self._FULL_COPY))
         return range(max(copies, default=0), count)

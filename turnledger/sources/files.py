@@ -1,8 +1,14 @@
-"""File system calls and the day-partitioned writer, on any file system that Spark can reach."""
+"""File system calls and Parquet helpers, for any file system that Spark can reach."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from turnledger.sources.workspace import unique_name
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,20 +45,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def _day_writer(rows: DataFrame, sort_by: tuple[str, ...]):
-    # Rebalancing gives a quiet day one file and still spreads a busy day over many tasks.
-    arranged = rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
-    return arranged.write.partitionBy("event_date")
+def day_folders(spark: SparkSession, table: str) -> dict[date, str]:
+    """The folder of each day of a table that is divided by ``event_date``."""
+    days = (name.partition("event_date=")[2] for name in list_names(spark, table))
+    return {date.fromisoformat(day): f"{table}/event_date={day}" for day in days if day}
+
 
+def arranged_by_day(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Rows laid out for writing by day: a quiet day gets one file, a busy one is spread over many tasks."""
+    return rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", *sort_by)
 
-def append_days(rows: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
-    """Add rows to a Parquet table divided by ``event_date``."""
-    _day_writer(rows, sort_by).mode("append").parquet(path)
 
+def append_load(rows: DataFrame, path: str, *divided_by: str) -> None:
+    """Add rows to a plain Parquet table, in a ``load`` folder of their own within each partition.
 
-def replace_days(rows: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> None:
-    """Replace the days that occur in ``rows`` and leave the table's other days as they are."""
-    _day_writer(rows, sort_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    Spark's append mode would also publish whatever a killed job left in the table's shared staging
+    folder. Writing dynamic partitions stages each job apart, and a new load never meets an old one.
+    """
+    writer = rows.withColumn("load", F.lit(unique_name("load"))).write.partitionBy(*divided_by, "load")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -22,11 +22,8 @@ def start_ingest_deliveries(stream: Stream, late_after: timedelta = timedelta(ho
     """
 
     def append(_: str, delivered: DataFrame) -> None:
-        messages = delivered.distinct()
-        if files.exists(stream.spark, stream.target):
-            messages = checkpointed(messages)
-            messages = messages.join(_stored_ids_near(stream, messages), "message_id", "anti")
-        files.append_days(messages, stream.target, sort_by=("message_id",))
+        messages = _not_yet_stored(stream, delivered.distinct())
+        files.append_load(files.arranged_by_day(messages, ["message_id"]), stream.target, "event_date")
 
     deliveries = (
         stream.read(schemas.DELIVERIES)
@@ -40,8 +37,16 @@ def read_ingested_deliveries(stream: Stream) -> DataFrame:
     return files.read_stored(stream.spark, stream.target, schemas.ddl(_STORED)).select(*_STORED)
 
 
-def _stored_ids_near(stream: Stream, messages: DataFrame) -> DataFrame:
-    """Copies are equal in all columns, so only the batch's days and range of ids need to be read."""
-    days, least, greatest = messages.agg(F.collect_set("event_date"), F.min("message_id"), F.max("message_id")).first()
-    nearby = F.col("event_date").isin(days) & F.col("message_id").between(least, greatest)
-    return read_ingested_deliveries(stream).where(nearby).select("message_id")
+def _not_yet_stored(stream: Stream, messages: DataFrame) -> DataFrame:
+    """Copies are equal in all columns, so only the batch's days and range of ids are looked up."""
+    stored_days = files.day_folders(stream.spark, stream.target)
+    if not stored_days:
+        return messages
+    messages = checkpointed(messages)
+    extent = messages.agg(F.collect_set("event_date"), F.min("message_id"), F.max("message_id"))
+    days, least, greatest = extent.first()
+    folders = [stored_days[day] for day in days if day in stored_days]
+    if not folders:
+        return messages
+    stored = stream.spark.read.option("basePath", stream.target).schema("message_id bigint").parquet(*folders)
+    return messages.join(stored.where(F.col("message_id").between(least, greatest)), "message_id", "anti")

@@ -19,7 +19,8 @@ from turnledger.functions.events import (
 )
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.frames import stacked
-from turnledger.operators.joins import broadcast_if_small, join_totals, with_keys_in
+from turnledger.operators.joins import broadcast_if_small, with_keys_in
+from turnledger.operators.running import sum_before, with_running
 from turnledger.plans.views import FINAL_ANSWER_SQL
 from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable
@@ -121,6 +122,16 @@ def read_unanswered_turns(stream: Stream) -> DataFrame:
 
 def _first_responses(marks: DataFrame) -> DataFrame:
     """Each turn's first question and the first response that did not come before it."""
-    asked = marks.where(is_type(USER_MESSAGE)).groupBy(*TURN).agg(F.min("event_time").alias("asked_at"))
-    responses = join_totals(marks.where(is_type(LLM_RESPONSE)), asked, TURN).where("event_time >= asked_at")
-    return stacked(asked, responses).groupBy(*TURN, "asked_at").agg(F.min("event_time").alias("first_response_at"))
+    exchanges = marks.where(in_turn()).withColumns(
+        {"is_response": is_type(LLM_RESPONSE), "questions": is_type(USER_MESSAGE).cast("int")}
+    )
+    order = ["event_time", "is_response"]
+    return (
+        with_running(exchanges, TURN, order, time_slice("event_time"), asked_before=sum_before("questions"))
+        .groupBy(*TURN)
+        .agg(
+            F.expr("min(event_time) FILTER (WHERE NOT is_response) AS asked_at"),
+            F.expr("min(event_time) FILTER (WHERE is_response AND asked_before > 0) AS first_response_at"),
+        )
+        .where("asked_at IS NOT NULL")
+    )
