@@ -58,7 +58,8 @@ def test_a_cached_result_is_fresh_for_exactly_its_lifetime(spark):
     def run(start, turn, status="ERROR"):
         return [tool_start(start, args="x", turn=turn), tool_end(start + 1, ms=10, turn=turn, status=status)]
 
-    runs = run(50, "stores", "OK") + run(51, "same instant") + run(52, "hit") + run(111, "last hit") + run(111.001, "stale")
+    hits, misses = run(52, "hit") + run(111, "last hit"), run(51, "same instant") + run(111.001, "stale")
+    runs = run(50, "stores", "OK") + hits + misses
     savings = tools.tool_cache_savings(frame(spark, runs), lifetime=timedelta(minutes=1))
     assert rows_of(savings) == [("search", 5, 1, 2, 50, 20)]
 

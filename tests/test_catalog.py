@@ -1,10 +1,11 @@
 """The analytics layer in the catalog, and publishing prices to it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.logs import PRICES, at, call, frame, write_file
-from turnledger import DataFolder
+from turnledger import DataFolder, read_event_log
 from turnledger.plans.catalog import PUBLISHED_VIEWS, build_analytics_layer, replace_model_pricing
 from turnledger.sources import schemas
 from turnledger.sources.event_log import LogSchemaError
@@ -71,6 +72,12 @@ def test_a_warehouse_table_works_as_the_log_and_a_failing_view_stops_no_other(sp
     assert costs(spark, namespace) == pytest.approx([11.25, 11.25])
 
 
+def test_times_without_a_zone_are_read_as_utc(spark, tmp_path):
+    local = F.expr("TIMESTAMP_NTZ '2025-03-31 12:00:00.000001'")
+    frame(spark, [call(0)]).withColumn("event_time", local).write.parquet(f"{tmp_path}/log")
+    assert rows_of(read_event_log(spark, f"{tmp_path}/log")) == [call(1e-6)]
+
+
 def test_a_table_with_wrong_columns_is_refused(spark, namespace, tmp_path):
     frame(spark, [call(0)]).selectExpr("* EXCEPT (agent, user_id)", "7 AS user_id").write.parquet(f"{tmp_path}/log")
     with pytest.raises(LogSchemaError, match="user_id is int, not string; agent is missing"):

@@ -41,3 +41,18 @@ def test_a_job_prints_its_result(data, tmp_path, capsys, command):
     tables = f"--events {data}/agent_events.parquet --pricing {data}/model_pricing.parquet --target {tmp_path}/out"
     main(f"{command.format(data=data)} {tables}".split())
     assert "44.0" in capsys.readouterr().out
+
+
+def test_a_stream_prints_its_table_once_it_has_caught_up(data, tmp_path, capsys):
+    places = f"--source {data}/agent_events.parquet --target {tmp_path}/table --progress {tmp_path}/progress"
+    main(f"stream daily-totals --pricing {data}/model_pricing.parquet {places}".split())
+    assert "44.0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("table", "message"),
+    [("agent_events", "bad_number"), ("model_pricing", "event_time is missing"), ("absent", "does not exist")],
+)
+def test_bad_input_ends_with_a_message(data, tmp_path, table, message):
+    with pytest.raises(SystemExit, match=message):
+        main(f"validate --strict --events {data}/{table}.parquet --quarantine {tmp_path}/quarantine".split())

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, rows_of
 from tests.logs import ask, at, call, telemetry
 from turnledger import DataFolder, Telemetry
-from turnledger.dashboards import audit, diagnostics, finops, home, selections, traces, transcript
+from turnledger.dashboards import audit, diagnostics, finops, home, traces, transcript
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels, read_panel
 from turnledger.dashboards.selections import Selections
-from turnledger.operators import joins
+from turnledger.operators import joins, range_join
 from turnledger.registry import QUERIES
 
 FURTHER_PANELS = {
@@ -67,7 +67,7 @@ def test_a_rerun_replaces_the_panels_and_a_failed_one_leaves_them(spark, tmp_pat
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, unruly_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
-    monkeypatch.setattr(selections, "MAX_PUSHED_SELECTIONS", 1)
+    monkeypatch.setattr(range_join, "MAX_PUSHED_RANGES", 1)
     assert_matches_sql(QUERIES[name](spark, unruly_dir), name, unruly_dir)
 
 
@@ -107,4 +107,5 @@ def test_a_single_selection_covers_six_hours_and_filters_exactly(spark):
 def test_a_replay_starts_afresh_at_its_range_and_shows_no_superseded_answer(spark):
     log = telemetry(spark, ask(-5, turn="a"), ask(0, "hello"), ask(1.5, "again"), call(2), call(60))
     lines = transcript.chat_replay(log, Drilldowns.single(spark, "s", range_start=at(0), range_end=at(10)))
-    assert sorted(rows_of(lines.select("line_no", "message", "duration_ms"))) == [(1, "hello", None), (2, "again", 1500)]
+    shown = sorted(rows_of(lines.select("line_no", "message", "duration_ms")))
+    assert shown == [(1, "hello", None), (2, "again", 1500)]

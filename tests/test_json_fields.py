@@ -17,7 +17,7 @@ def read(spark, column, field, documents):
 
 def test_a_value_is_a_decoded_scalar(spark):
     cases = {
-        r'"a\né\/"': "a\né/",
+        r'"a\n\u00e9\/"': "a\né/",
         '""': "",
         "7": "7",
         "true": "true",
@@ -38,7 +38,7 @@ def test_an_integer_is_digits_within_64_bits(spark):
 
 
 def test_json_text_does_not_depend_on_spelling(spark):
-    documents = ['{"args":{"a":"é","b":[1,null]}}', r'{ "args": { "b": [1, null], "a": "é" } }']
+    documents = ['{"args":{"a":"é","b":[1,null]}}', r'{ "args": { "b": [1, null], "a": "\u00e9" } }']
     assert read(spark, "content", "input_args", documents) == ['{"a":"é","b":[1,null]}'] * 2
 
 
@@ -55,7 +55,7 @@ def test_fallbacks_skip_missing_null_and_container_values(spark):
 
 
 def test_keys_match_exactly_however_they_are_escaped(spark):
-    documents = [r'{"tool": "a"}', '{"Tool": "a"}', '{"x": {"tool": "a"}}', '[{"tool": "a"}]']
+    documents = [r'{"\u0074ool": "a"}', '{"Tool": "a"}', '{"x": {"tool": "a"}}', '[{"tool": "a"}]']
     assert read(spark, "content", "tool_name", documents) == ["a", None, None, None]
 
 
@@ -78,7 +78,8 @@ def test_randomly_damaged_documents_read_as_python_reads_them(spark):
         text = intact
         for _ in range(random.randint(1, 3)):
             place = random.randrange(len(text) + 1)
-            text = text[:place] + random.choice(['"', "\\", "\t", "", *"{}[],: x7-"]) + text[place + random.randint(0, 2) :]
+            stray = random.choice(['"', "\\", "\t", "", *"{}[],: x7-"])
+            text = text[:place] + stray + text[place + random.randint(0, 2) :]
         return text
 
     def expected(text):
@@ -89,7 +90,8 @@ def test_randomly_damaged_documents_read_as_python_reads_them(spark):
         members = document if isinstance(document, dict) else {}
         model, usage = members.get("model_version"), members.get("usage_metadata")
         count = str(usage.get("total_token_count")) if isinstance(usage, dict) else ""
-        return str(model) if isinstance(model, str | int) else None, int(count) if re.fullmatch(r"-?\d+", count) else None
+        name = str(model) if isinstance(model, str | int) else None
+        return name, int(count) if re.fullmatch(r"-?\d+", count) else None
 
     documents = frame(spark, [(damaged(),) for _ in range(30_000)], {"attributes": "string"})
     for text, *fields in rows_of(with_fields(documents.repartition(8), "model", "total_tokens")):

@@ -99,7 +99,8 @@ def test_the_latency_fit_equals_least_squares_and_knows_when_there_is_none(spark
 def test_the_forecast_beats_weekday_means_on_the_last_week(spark, request, folder):
     week = forecast.daily_token_forecast(DataFolder(spark, request.getfixturevalue(folder)).events).toPandas()
     assert len(week) == 7 * week.root_agent.nunique()
-    assert (week.forecast_tokens - week.actual_tokens).abs().sum() < (week.baseline_tokens - week.actual_tokens).abs().sum()
+    errors = week[["forecast_tokens", "baseline_tokens"]].sub(week.actual_tokens, axis=0).abs().sum()
+    assert errors.forecast_tokens < errors.baseline_tokens
 
 
 def forecast_of(spark, daily_tokens):
@@ -137,7 +138,8 @@ def test_planted_anomalies_come_first_with_their_cause(spark):
         return [*steps, *failed, tool_end(2, ms=tool_ms or random.randrange(500), session=name)]
 
     usual = [row for number in range(200) for row in session(f"s{number}")]
-    events = frame(spark, [*usual, *session("stuck", tool_ms=10**7), *session("failing", failures=4), ask(0, session=None)])
+    planted = session("stuck", tool_ms=10**7) + session("failing", failures=4)
+    events = frame(spark, [*usual, *planted, ask(0, session=None)])
     ranked = anomalies.anomalous_sessions(events, frame(spark, PRICES, schemas.PRICING), limit=2)
     causes = ranked.select("session_id", "unusual_figure")
     assert_same_rows(rows_of(causes), [("stuck", "slowest_step_ms"), ("failing", "errors")])

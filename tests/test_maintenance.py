@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.logs import PRICES, ask, call, frame, write_file
 from turnledger import DataFolder, Telemetry, read_event_log
+from turnledger.dashboards import finops, home, traces
+from turnledger.dashboards.drilldowns import Drilldowns
+from turnledger.dashboards.selections import Selections
 from turnledger.maintenance import daily_layer, ingest, late_days, summaries, validation
 from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import KeyedTable
+from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
 
 DAY = 86_400
 
@@ -81,6 +84,17 @@ def test_a_stored_summary_does_not_depend_on_batch_boundaries(spark, unruly_dir,
     assert_matches_sql(summary.table.read().drop("written_by"), view, unruly_dir)
 
 
+def test_panels_can_read_stored_summaries_instead_of_the_log(spark, unruly_dir, tmp_path):
+    data, stored = DataFolder(spark, unruly_dir), {}
+    for view in summaries.SUMMARY_KEYS:
+        summaries.StoredSummary(spark, view, f"{tmp_path}/{view}", data.pricing).apply("log", data.events)
+        stored[view] = read_keyed_table(spark, f"{tmp_path}/{view}")
+    log = Telemetry(data.events.limit(0), **stored)
+    for panel in (home.recent_sessions, finops.turn_token_trend):
+        assert_matches_sql(panel(log, Selections(data.selections)), panel.__name__, unruly_dir)
+    assert_matches_sql(traces.session_profile(log, Drilldowns(data.drilldowns)), "session_profile", unruly_dir)
+
+
 def test_a_late_batch_rewrites_only_its_days(spark, tmp_path):
     figures = late_days.DailyFigures(spark, str(tmp_path), frame(spark, PRICES, schemas.PRICING))
     figures.apply("log", frame(spark, [call(0), call(DAY)]))

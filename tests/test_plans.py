@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.logs import at
 from turnledger import DataFolder, Telemetry
-from turnledger.dashboards import finops
+from turnledger.dashboards import finops, traces
+from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.selections import Selections
 from turnledger.operators import joins
 from turnledger.operators.running import in_sorted_blocks
@@ -52,6 +53,18 @@ def test_a_selection_is_pushed_down_and_only_needed_columns_are_read(spark, samp
     assert plan.count("from_json") == 1
 
 
+def test_a_single_request_is_pushed_down(spark, sample_dir):
+    session = session_with(spark)
+    request = Drilldowns.single(session, "wanted", at(0))
+    plan = plan_of(traces.drilldown_chronology(Telemetry.unpriced(session, sample_dir), request))
+    assert "EqualTo(session_id,wanted)" in plan and "LessThanOrEqual(event_time" in plan
+
+
+def test_a_placeholder_request_reads_nothing(spark, sample_dir):
+    request = Drilldowns.single(spark, "Select_Session", at(0))
+    assert "FileScan" not in plan_of(traces.trace_totals(Telemetry.unpriced(spark, sample_dir), request))
+
+
 @pytest.mark.parametrize(
     ("name", "parses"),
     [

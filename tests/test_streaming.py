@@ -8,25 +8,20 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.logs import TABLES, ask, at, call, event, write_file
 from tests.unruly import unruly_tables
 from turnledger import DataFolder
-from turnledger.functions.events import TURN
+from turnledger.sources.batch_tables import read_keyed_table
 from turnledger.streaming import ingest, sessions, totals, turns
 from turnledger.streaming.runner import Stream
 
-
-def keyed(keys):
-    return lambda stream: stream.table(keys).read()
-
-
 # For each statement: how its job starts, whether that needs prices, and how its table is read.
 JOBS = {
     "stream_ingest_deliveries": (ingest.start_ingest_deliveries, False, ingest.read_ingested_deliveries),
-    "stream_daily_totals": (totals.start_daily_totals, True, keyed(totals.DAILY_TOTALS_KEYS)),
-    "stream_rolling_model_cost": (totals.start_rolling_model_cost, True, keyed(totals.MODEL_COST_KEYS)),
-    "stream_health_alerts": (totals.start_health_alerts, False, keyed(totals.ALERT_KEYS)),
-    "stream_live_sessions": (sessions.start_live_sessions, True, keyed(sessions.SESSION_KEYS)),
-    "stream_activity_bursts": (sessions.start_activity_bursts, False, keyed(sessions.BURST_KEYS)),
+    "stream_daily_totals": (totals.start_daily_totals, True, read_keyed_table),
+    "stream_rolling_model_cost": (totals.start_rolling_model_cost, True, read_keyed_table),
+    "stream_health_alerts": (totals.start_health_alerts, False, read_keyed_table),
+    "stream_live_sessions": (sessions.start_live_sessions, True, read_keyed_table),
+    "stream_activity_bursts": (sessions.start_activity_bursts, False, read_keyed_table),
     "stream_tool_usage": (turns.start_tool_usage, False, turns.read_tool_usage),
-    "stream_final_answers": (turns.start_final_answers, False, keyed(TURN)),
+    "stream_final_answers": (turns.start_final_answers, False, read_keyed_table),
     "stream_unanswered_turns": (turns.start_unanswered_turns, False, turns.read_unanswered_turns),
 }
 
@@ -53,14 +48,14 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, unruly_dir
     for record in (tmp_path / "progress/commits").glob("*1*"):
         record.unlink()
     deliver(third=rows[-10:])
-    assert_matches_sql(read(stream), name, unruly_dir)
+    assert_matches_sql(read(spark, stream.target), name, unruly_dir)
 
 
 def test_an_overdue_turn_is_inserted_updated_and_withdrawn(tmp_path, stream):
     def overdue_after(file, *events):
         write_file(tmp_path / f"source/{file}.parquet", events)
         turns.start_unanswered_turns(stream).awaitTermination()
-        return rows_of(turns.read_unanswered_turns(stream).select("first_response_at", "state"))
+        return rows_of(turns.read_unanswered_turns(stream.spark, stream.target).select("first_response_at", "state"))
 
     assert overdue_after("asked", ask(0), call(-1), event(10, None, session="other")) == []
     assert overdue_after("deadline", event(10.000001, None, session="other")) == [(None, "never")]
@@ -72,7 +67,7 @@ def test_a_late_event_joins_two_bursts(tmp_path, stream):
     def bursts_after(file, *times):
         write_file(tmp_path / f"source/{file}.parquet", map(ask, times))
         sessions.start_activity_bursts(stream).awaitTermination()
-        return rows_of(stream.table(sessions.BURST_KEYS).read().select("burst_start", "burst_end", "events"))
+        return rows_of(read_keyed_table(stream.spark, stream.target).select("burst_start", "burst_end", "events"))
 
     assert_same_rows(bursts_after("apart", 0, 3_600), [(at(0), at(0), 1), (at(3_600), at(3_600), 1)])
     assert bursts_after("bridge", 1_800, -1) == [(at(-1), at(3_600), 4)]
@@ -82,7 +77,7 @@ def test_an_alert_is_stored_by_the_batch_that_causes_it(tmp_path, stream):
     def alerts_after(file, *events):
         write_file(tmp_path / f"source/{file}.parquet", events)
         totals.start_health_alerts(stream).awaitTermination()
-        return rows_of(stream.table(totals.ALERT_KEYS).read().select("events", "level"))
+        return rows_of(read_keyed_table(stream.spark, stream.target).select("events", "level"))
 
     assert alerts_after("fine", call(0, latency={"time_to_first_token_ms": 2_999})) == []
     assert alerts_after("slow", call(1, latency={"time_to_first_token_ms": 3_000})) == [(2, "yellow")]

@@ -85,10 +85,12 @@ def _documents(random: Random) -> list[dict]:
 
 
 def _spelled(random: Random, document: object) -> str:
-    text = json.dumps(document, ensure_ascii=random.random() < 0.5, separators=random.choice([(",", ":"), (", ", ": ")]))
+    escaped, separators = random.random() < 0.5, random.choice([(",", ":"), (", ", ": ")])
+    text = json.dumps(document, ensure_ascii=escaped, separators=separators)
     if random.random() < 0.9:
         return text
-    return random.choice([text[: random.randrange(len(text))], f"{text} x", text * 2, f" {text} ", "", "null", "[]", '"x"'])
+    cut_off = text[: random.randrange(len(text))]
+    return random.choice([cut_off, f"{text} x", text * 2, f" {text} ", "", "null", "[]", '"x"'])
 
 
 def _columns(random: Random) -> tuple:
@@ -124,7 +126,8 @@ def _line(random: Random) -> str:
         1_743_465_600,
         None,
     ]
-    members = dict(zip(["timestamp", *list(schemas.EVENTS)[1:]], [random.choice(times), *_columns(random), *_documents(random)]))
+    keys = ["timestamp", *list(schemas.EVENTS)[1:]]
+    members = dict(zip(keys, [random.choice(times), *_columns(random), *_documents(random)]))
     members |= _some(random, 0.1, user_id=42, status=True, agent=["a"], content='{"sent": "as text"}', extra={})
     # Whole documents are compared as JSON text, in which Spark spells 12.0 as 12 and DuckDB does not.
     line = _spelled(random, _some(random, 0.95, **members)).replace("12.0", "12.5")
@@ -145,6 +148,7 @@ def unruly_tables(seed: int = 1, size: int = 3_000) -> dict[str, list[tuple]]:
     """Rows for all seven tables, with about ``size`` events in the log."""
     random = Random(seed)
     all_time = (at(-900 * _DAY), at(900 * _DAY))
+    editions = [at(-7 * _DAY), at(0), at(_HOUR)]
     quotes = [0.0, 0.5, 1.5, 3.0, 3.0, None, -1.0, math.inf, math.nan]
 
     def either(placeholders: list[str], values: list) -> str:
@@ -162,7 +166,7 @@ def unruly_tables(seed: int = 1, size: int = 3_000) -> dict[str, list[tuple]]:
         "event_lines": [(number, f"export-{number % 3}.jsonl", _line(random)) for number in range(size // 10)],
         "model_pricing": [("small", 5e-7, 1.5e-6), ("large", 3e-6, 9e-6), ("free", 0.0, 0.0), ("unused", 0.0, 0.0)],
         "price_lists": [
-            (number, at(random.choice([-7 * _DAY, 0, _HOUR])), random.choice([*MODELS[:-1], " "]), *random.choices(quotes, k=2))
+            (number, random.choice(editions), random.choice([*MODELS[:-1], " "]), *random.choices(quotes, k=2))
             for number in range(50)
         ],
         "saved_selections": [(0, *all_time, "All", "All", "All", "All")]

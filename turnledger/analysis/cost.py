@@ -4,6 +4,8 @@ A call is one model response. An unlisted model costs nothing, and a call that l
 has no cost at all; ``unpriced_models`` and ``cost_reconciliation`` show how much that hides.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from turnledger.functions.events import (
     in_turn,
     is_type,
 )
-from turnledger.functions.json_fields import computed_once, with_fields
+from turnledger.functions.json_fields import computed_once, where_present, with_fields
 from turnledger.operators.event_rows import distinct_events, with_call_cost
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.operators.range_join import FINE_LANES
@@ -232,3 +234,20 @@ def routing_model_savings(events: DataFrame, pricing: DataFrame) -> DataFrame:
             f"{call_cost_sql('cheapest.')} AS cheapest_cost_usd",
         )
     )
+
+
+def output_limit_savings(events: DataFrame, pricing: DataFrame, limits: Sequence[int] = (256, 512, 1_024)) -> DataFrame:
+    """For each model and limit on output tokens: the responses that it would cut off and what that saves."""
+    calls = where_present(with_fields(_responses(events), "model", "completion_tokens"), "completion_tokens")
+    excess = F.greatest(F.col("completion_tokens") - F.col("output_limit"), F.lit(0))
+    savings = (
+        calls.withColumn("output_limit", F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")))
+        .groupBy("model", "output_limit")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if(excess > 0).alias("cut_calls"),
+            F.sum(excess).alias("saved_tokens"),
+        )
+    )
+    priced = savings.join(pricing, F.expr("model = model_version"), "left")
+    return priced.selectExpr(*savings.columns, "saved_tokens * nvl(output_cost_per_token, 0) AS saved_usd")

@@ -1,27 +1,30 @@
-"""Why users wait: model latency, cold starts and load."""
+"""Why users wait: model latency, orchestration, cold starts and load."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnledger.functions import events as ev
 from turnledger.functions.clock import HOUR, micros, millis_between, time_slice, utc_date
-from turnledger.functions.events import LLM_RESPONSE, TURN, in_turn, is_type
+from turnledger.functions.events import TURN, in_turn, is_type
 from turnledger.functions.json_fields import with_fields
-from turnledger.operators.running import max_before, with_running
+from turnledger.functions.percentiles import percentiles
+from turnledger.operators.running import last_before, max_before, with_running
 from turnledger.plans.telemetry import Telemetry
 from turnledger.plans.views import TURN_ORDER
 
-# Percentiles may be off by one part in this many ranks.
-_PERCENTILE_ACCURACY = 2_000
-
 # A response whose first token came at most this long before its last was not streamed.
 _BLOCKING_GAP_MS = 1
 
+# The events after which the framework is in charge, and those with which it hands work out again.
+_WORK_ENDS = (ev.USER_MESSAGE, ev.LLM_RESPONSE, ev.TOOL_COMPLETED, ev.TOOL_ERROR)
+_WORK_STARTS = (ev.LLM_REQUEST, ev.TOOL_STARTING)
+
 
 def model_latency_percentiles(events: DataFrame) -> DataFrame:
     """Approximate median and tails of each model's latencies, per UTC week and (null week) overall."""
-    calls = with_fields(events.where(is_type(LLM_RESPONSE)), "model", "ttft_ms", "total_ms")
+    calls = with_fields(events.where(is_type(ev.LLM_RESPONSE)), "model", "ttft_ms", "total_ms")
     return (
         calls.withColumn("week_start", F.trunc(utc_date("event_time"), "week"))
         .selectExpr("model", "week_start", "stack(2, 'ttft', ttft_ms, 'total', total_ms) AS (metric, ms)")
@@ -30,7 +33,7 @@ def model_latency_percentiles(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("calls"),
             F.max("ms").alias("max_ms"),
-            F.approx_percentile("ms", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("ranks"),
+            percentiles("ms", 0.5, 0.95, 0.99).alias("ranks"),
         )
         .selectExpr("* EXCEPT (ranks)", "ranks[0] AS p50_ms", "ranks[1] AS p95_ms", "ranks[2] AS p99_ms")
     )
@@ -38,7 +41,7 @@ def model_latency_percentiles(events: DataFrame) -> DataFrame:
 
 def ttft_by_call_phase(events: DataFrame) -> DataFrame:
     """Time to first token per model for the calls that open a session, end a turn, or lie between."""
-    responses = events.where(is_type(LLM_RESPONSE) & in_turn())
+    responses = events.where(is_type(ev.LLM_RESPONSE) & in_turn())
     opening = responses.groupBy("session_id").agg(F.min("event_time").alias("event_time"), F.lit(True).alias("opens"))
     closing = responses.groupBy(*TURN).agg(F.max("event_time").alias("event_time"), F.lit(True).alias("closes"))
     phase = F.expr("CASE WHEN opens THEN 'initial' WHEN closes THEN 'final' ELSE 'orchestration' END")
@@ -59,6 +62,34 @@ def ttft_by_call_phase(events: DataFrame) -> DataFrame:
     )
 
 
+def orchestration_gaps(events: DataFrame) -> DataFrame:
+    """Where a turn's overhead arises: the waits between one piece of work and the next, per agent.
+
+    A gap runs from a user message, response or tool outcome to a model request or tool start that
+    follows it directly, and is charged to the agent that starts the new work. On a tie ends come first.
+    """
+    order = ["event_time", "is_start", "event_type", "agent"]
+    steps = (
+        events.where(in_turn() & is_type(*_WORK_ENDS, *_WORK_STARTS))
+        .withColumn("is_start", is_type(*_WORK_STARTS))
+        .select(*TURN, *order)
+        .distinct()
+    )
+    before = {"after_event": last_before("event_type"), "idle_since": max_before("event_time")}
+    return (
+        with_running(steps, TURN, order, time_slice("event_time"), **before)
+        .where(F.col("is_start") & F.col("after_event").isin(*_WORK_ENDS))
+        .withColumn("gap_us", F.unix_micros("event_time") - F.unix_micros("idle_since"))
+        .groupBy("agent", "after_event", F.col("event_type").alias("before_event"))
+        .agg(
+            F.count("*").alias("gaps"),
+            F.expr("sum(gap_us) DIV 1000 AS total_ms"),
+            F.expr("avg(gap_us) / 1000 AS avg_ms"),
+            F.expr("max(gap_us) DIV 1000 AS max_ms"),
+        )
+    )
+
+
 def cold_start_overhead(log: Telemetry, cold_after: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Overhead per day of turns that open a session, overlap another, or follow a short or long pause."""
     turns = with_running(
@@ -89,7 +120,8 @@ def peak_concurrent_turns(events: DataFrame) -> DataFrame:
     A sweep over starts and ends, done in levels: instants are summed up within their time slice and
     slices within their hour. Only one row per hour is left for the final, unpartitioned window.
     """
-    turns = events.where(in_turn()).groupBy(*TURN).agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+    extent = F.min("event_time").alias("start"), F.max("event_time").alias("end")
+    turns = events.where(in_turn()).groupBy(*TURN).agg(*extent)
     # A turn still runs at its last instant, so the level rises by all starts before any end counts.
     instants = (
         turns.selectExpr("stack(2, start, 1, 1, end, 0, -1) AS (at, started, change)")

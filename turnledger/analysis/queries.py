@@ -59,6 +59,12 @@ def routing_model_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.routing_model_savings(data.events, data.pricing)
 
 
+def output_limit_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What limits of 256, 512 and 1,024 output tokens would cut off and save, per model."""
+    data = DataFolder(spark, data_dir)
+    return cost.output_limit_savings(data.events, data.pricing)
+
+
 def context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context size against billed tokens through all sessions."""
     return context.context_growth(Telemetry.unpriced(spark, data_dir))
@@ -79,6 +85,11 @@ def ttft_by_call_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.ttft_by_call_phase(DataFolder(spark, data_dir).events)
 
 
+def orchestration_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each agent takes to start the next model or tool call once it could."""
+    return latency.orchestration_gaps(DataFolder(spark, data_dir).events)
+
+
 def cold_start_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overhead of turns that open a session or follow a long pause."""
     return latency.cold_start_overhead(Telemetry.unpriced(spark, data_dir))

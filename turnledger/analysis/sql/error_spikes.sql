@@ -12,5 +12,6 @@ WITH hours AS (
     WHERE now.errors > 0
     GROUP BY ALL
 )
-SELECT *, errors >= 2 AND baseline_attempts >= 10 AND errors * baseline_attempts >= 3 * baseline_errors * attempts AS spike
+SELECT *,
+    errors >= 2 AND baseline_attempts >= 10 AND errors * baseline_attempts >= 3 * baseline_errors * attempts AS spike
 FROM compared

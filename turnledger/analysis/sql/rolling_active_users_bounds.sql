@@ -3,7 +3,8 @@ WITH dated AS (
     SELECT make_timestamp(epoch_us(event_time))::DATE AS event_date, user_id, session_id FROM agent_events
 ), exact AS (
     SELECT day, count(*) FILTER (event_date = day) AS events,
-        [count(DISTINCT user_id) FILTER (event_date = day), count(DISTINCT user_id), count(DISTINCT session_id)] AS counts
+        [count(DISTINCT user_id) FILTER (event_date = day), count(DISTINCT user_id), count(DISTINCT session_id)]
+            AS counts
     FROM (SELECT DISTINCT event_date AS day FROM dated) JOIN dated ON event_date BETWEEN day - 6 AND day
     GROUP BY day
 )

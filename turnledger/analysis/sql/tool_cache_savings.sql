@@ -1,6 +1,6 @@
 WITH calls AS (
     SELECT * FROM @tool_calls_paired WHERE input_args IS NOT NULL
-), judged AS (
+), looked_up AS (
     SELECT *, EXISTS (
         FROM calls earlier
         WHERE earlier.tool_name = later.tool_name AND earlier.input_args = later.input_args AND earlier.status = 'OK'
@@ -10,5 +10,5 @@ WITH calls AS (
 SELECT tool_name, count(*) AS calls, count(DISTINCT input_args) AS distinct_inputs,
     count(*) FILTER (avoidable) AS avoidable_calls, ifnull(sum(latency_ms), 0)::BIGINT AS total_ms,
     ifnull(sum(latency_ms) FILTER (avoidable), 0)::BIGINT AS avoidable_ms
-FROM judged
+FROM looked_up
 GROUP BY tool_name

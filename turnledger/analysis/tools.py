@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnledger.functions.clock import millis_between, shifted, time_slice
 from turnledger.functions.events import TOOL_COMPLETED, TOOL_ERROR, TOOL_STARTING, TURN, in_turn, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
+from turnledger.functions.percentiles import percentiles
 from turnledger.operators.event_rows import distinct_events
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import join_totals
@@ -16,9 +17,6 @@ from turnledger.sources.workspace import checkpointed
 
 TOOL_IN_TURN = (*TURN, "tool_name")
 
-# Percentiles may be off by one part in this many ranks.
-_PERCENTILE_ACCURACY = 2_000
-
 
 def tool_events(events: DataFrame, event_types: tuple[str, ...], *fields: str) -> DataFrame:
     """The events of the given types that name their tool, with ``tool_name`` and more JSON fields."""
@@ -132,14 +130,15 @@ def tool_retry_recovery(events: DataFrame) -> DataFrame:
 def tool_payload_percentiles(events: DataFrame) -> DataFrame:
     """The size of each tool's results as compact JSON; large ones swell the context of later calls."""
     results = with_fields(events.where(is_type(TOOL_COMPLETED)), "tool_name", "output_result")
-    sizes = where_present(results.selectExpr("tool_name", "bigint(octet_length(output_result)) AS bytes"), "tool_name", "bytes")
+    sizes = results.selectExpr("tool_name", "bigint(octet_length(output_result)) AS bytes")
     return (
-        sizes.groupBy("tool_name")
+        where_present(sizes, "tool_name", "bytes")
+        .groupBy("tool_name")
         .agg(
             F.count("*").alias("results"),
             F.sum("bytes").alias("total_bytes"),
             F.max("bytes").alias("max_bytes"),
-            F.approx_percentile("bytes", [0.5, 0.95], _PERCENTILE_ACCURACY).alias("ranks"),
+            percentiles("bytes", 0.5, 0.95).alias("ranks"),
         )
         .selectExpr("* EXCEPT (ranks)", "ranks[0] AS p50_bytes", "ranks[1] AS p95_bytes")
     )

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.dashboards import audit, diagnostics, finops, home, traces, transcript
@@ -16,11 +17,14 @@ from turnledger.plans.pricing import default_pricing
 from turnledger.plans.telemetry import Telemetry
 from turnledger.registry import QUERIES
 from turnledger.session import build_session
-from turnledger.sources.event_log import read_event_log, read_source
+from turnledger.sources.batch_tables import read_keyed_table
+from turnledger.sources.event_log import LogSchemaError, read_event_log, read_source
 from turnledger.streaming import ingest as stream_ingest
 from turnledger.streaming import sessions, totals, turns
 from turnledger.streaming.runner import Stream
 
+logger = logging.getLogger(__name__)
+
 DASHBOARDS = {
     "home": (home.refresh, Selections),
     "finops": (finops.refresh, Selections),
@@ -47,6 +51,14 @@ OTHER_STREAMS = {
     "final-answers": turns.start_final_answers,
     "unanswered-turns": turns.start_unanswered_turns,
 }
+STREAM_READERS = {
+    "deliveries": stream_ingest.read_ingested_deliveries,
+    "tool-usage": turns.read_tool_usage,
+    "unanswered-turns": turns.read_unanswered_turns,
+}
+
+# Mistakes in the input, which need a message rather than a stack trace.
+_INPUT_ERRORS = (AnalysisException, FileNotFoundError, LogSchemaError, validation.BlockingRuleError)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -66,6 +78,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
 
 def _build_layer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Create the price table and the eight views in a catalog namespace."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and "." not in options.namespace:
+        logger.warning("This session has no metastore, so the layer will be gone when the command ends")
     pricing = _pricing(spark, options)
     report = catalog.build_analytics_layer(spark, options.namespace, options.events, pricing, options.location)
     if failed := [row.object_name for row in report.collect() if row.outcome == "failed"]:
@@ -110,13 +124,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return MERGES[options.summary](events, deliveries, _pricing(spark, options), options.target)
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a live table current from a folder of Parquet files."""
     stream = Stream(spark, options.source, options.target, options.progress, options.every)
     if options.job in PRICED_STREAMS:
         PRICED_STREAMS[options.job](stream, _pricing(spark, options)).awaitTermination()
     else:
         OTHER_STREAMS[options.job](stream).awaitTermination()
+    return STREAM_READERS.get(options.job, read_keyed_table)(spark, options.target)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,6 +184,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("turnledger").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    result = options.command(spark, options)
+    try:
+        result = options.command(spark, options)
+    except _INPUT_ERRORS as error:
+        raise SystemExit(f"turnledger: {error}") from error
     if result is not None:
         result.show(options.rows, truncate=60)

@@ -11,6 +11,7 @@ from turnledger.dashboards.publish import publish_panels
 from turnledger.dashboards.selections import AGENT, SESSION, TOOL, USER, WANTED, Selections, passes
 from turnledger.functions.events import LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, TOOL_STARTING, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
+from turnledger.functions.percentiles import percentiles
 from turnledger.operators.frames import stacked
 from turnledger.operators.ranking import sorted_once, top_k, with_position
 from turnledger.plans.telemetry import Telemetry
@@ -23,9 +24,6 @@ LATENCY_PARTS = {
     "Agent Overhead": "turn_overhead_ms",
 }
 
-# Percentiles may be off by one part in this many ranks.
-_PERCENTILE_ACCURACY = 2_000
-
 
 def refresh(log: Telemetry, selections: Selections, output: str) -> DataFrame:
     """Write the dashboard's panels under ``output`` and return its four health figures."""
@@ -81,7 +79,7 @@ def latency_attribution(log: Telemetry, selections: Selections) -> DataFrame:
         F.struct(
             F.lit(caption).alias("metric"),
             F.round(F.try_divide(F.sum(column), F.count(column))).alias("avg_ms"),
-            F.approx_percentile(column, 0.95, _PERCENTILE_ACCURACY).alias("p95_ms"),
+            percentiles(column, 0.95)[0].alias("p95_ms"),
         )
         for caption, column in LATENCY_PARTS.items()
     )

@@ -3,13 +3,13 @@
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.dashboards.selections import ALL, DEFAULT_RANGE, NO_SESSION, NO_USER
 from turnledger.operators.frames import literal_frame
 from turnledger.operators.joins import broadcast_if_small, is_small
-from turnledger.operators.range_join import COARSE_LANES
+from turnledger.operators.range_join import COARSE_LANES, few_ranges, in_any_range
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources import schemas
 
@@ -20,7 +20,8 @@ _UNCHOSEN = {"user_id": (NO_USER, "--", ALL), "session_id": (NO_SESSION, "--", A
 class Drilldowns:
     """Requests, each with a session, a user and a time range that includes both ends.
 
-    Their number grows with the log, so they are broadcast only when measured to be small.
+    A handful of requests become plain filters that reach the files. In general their number grows with
+    the log, so they are joined, and broadcast only when measured to be small.
     """
 
     def __init__(self, requests: DataFrame):
@@ -44,7 +45,11 @@ class Drilldowns:
         return self.requests.where(~F.col(column).isin(*_UNCHOSEN[column]))
 
     @cached_property
-    def _few_sessions(self) -> DataFrame | None:
+    def _few(self) -> list[Row] | None:
+        return few_ranges(self.requests)
+
+    @cached_property
+    def _broadcast_sessions(self) -> DataFrame | None:
         sessions = self.requests.select("session_id")
         return F.broadcast(sessions) if is_small(sessions) else None
 
@@ -58,13 +63,19 @@ class Drilldowns:
 
     def narrow(self, log: Telemetry) -> Telemetry:
         """Spare the views the sessions that nobody asked for, if that can be done without a shuffle."""
-        if self._few_sessions is None:
-            return log
-        return Telemetry(log.events.join(self._few_sessions, "session_id", "semi"), log.pricing)
+        if self._few is not None:
+            requested = F.col("session_id").isin(sorted({row.session_id for row in self._few}))
+            return log.restricted(lambda rows: rows.where(requested))
+        if self._broadcast_sessions is not None:
+            return log.restricted(lambda rows: rows.join(self._broadcast_sessions, "session_id", "semi"))
+        return log
 
     def narrow_to_ranges(self, log: Telemetry) -> Telemetry:
         """Only the events that some request covers; for views that treat each event by itself."""
-        covered = COARSE_LANES.join(log.events, self._by_lane, "event_time", ["session_id"], "semi")
+        if self._few is not None:
+            covered = self.narrow(log).events.where(in_any_range("event_time", self._few))
+        else:
+            covered = COARSE_LANES.join(log.events, self._by_lane, "event_time", ["session_id"], "semi")
         return Telemetry(covered, log.pricing)
 
     def match_session(self, rows: DataFrame) -> DataFrame:

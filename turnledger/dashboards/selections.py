@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnledger.operators.frames import literal_frame
 from turnledger.operators.joins import broadcast_if_small
-from turnledger.operators.range_join import FINE_LANES
+from turnledger.operators.range_join import FINE_LANES, few_ranges, in_any_range
 from turnledger.sources import schemas
 
 USER, SESSION, AGENT, TOOL = "user_id", "session_id", "agent", "tool_name"
@@ -26,8 +26,6 @@ _FILTERS = {
 }
 WANTED = {column: f"wanted_{column}" for column in _FILTERS}
 
-MAX_PUSHED_SELECTIONS = 64
-
 
 class Selections:
     """Saved selections: a time range, ends included, and optionally a user, session, agent and tool.
@@ -45,9 +43,7 @@ class Selections:
         self.ranges = saved.select("selection_id", "range_start", "range_end")
         self.ids = saved.select("selection_id")
 
-        bounds = ("unix_micros(range_start) AS first", "unix_micros(range_end) AS last")
-        first_rows = settings.selectExpr(*bounds, *WANTED.values()).head(MAX_PUSHED_SELECTIONS + 1)
-        self._few = first_rows if len(first_rows) <= MAX_PUSHED_SELECTIONS else None
+        self._few = few_ranges(settings)
         lanes = FINE_LANES.spread(settings)
         self._lanes = broadcast_if_small(lanes) if self._few is None else F.broadcast(lanes)
 
@@ -72,12 +68,7 @@ class Selections:
         Adds ``selection_id`` and the ``WANTED`` columns, by which ``passes`` can apply more filters later.
         """
         if self._few is not None:
-            spans = (
-                f"({time} >= timestamp_micros({row.first}) AND {time} <= timestamp_micros({row.last}))"
-                for row in self._few
-                if row.first <= row.last
-            )
-            rows = self.candidates(rows, *filters).where(" OR ".join(spans) or "false")
+            rows = self.candidates(rows, *filters).where(in_any_range(time, self._few))
         return FINE_LANES.join(rows, self._lanes, time).where(passes(*filters))
 
     def candidates(self, rows: DataFrame, *filters: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
-from turnledger.functions.clock import millis_between, time_slice
-from turnledger.operators.running import max_before, row_number, with_running
+from turnledger.functions.clock import millis_between
+from turnledger.operators.running import in_sorted_blocks, max_before, row_number, with_running
 from turnledger.plans.telemetry import Telemetry
 
 
@@ -21,11 +21,13 @@ def chat_replay(log: Telemetry, requests: Drilldowns) -> DataFrame:
     A turn's answer is its last response in the whole log, so a range that ends mid-turn shows none.
     """
     messages = requests.match_range(requests.narrow(log).session_transcript)
+    order = ["event_time", "is_answer", "message"]
+    spoken = messages.selectExpr("request_id", "event_time", "speaker", "speaker = 'Agent' AS is_answer", "message")
     lines = with_running(
-        messages.withColumn("is_answer", F.col("speaker") == "Agent"),
+        in_sorted_blocks(spoken, "request_id", *order),
         keys=["request_id"],
-        order=["event_time", "is_answer", "message"],
-        block=time_slice("event_time"),
+        order=order,
+        block=F.col("block"),
         line_no=row_number(),
         previous_at=max_before("event_time"),
     )

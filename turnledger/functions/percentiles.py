@@ -1,0 +1,12 @@
+"""Percentiles from mergeable summaries, so that no group's values have to meet in one place."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A result may be off by one part in this many ranks: a twentieth of a percentile.
+_ACCURACY = 2_000
+
+
+def percentiles(column: str, *fractions: float) -> Column:
+    """An array with an actual value of the column near each of the given ranks; null without values."""
+    return F.approx_percentile(column, list(fractions), _ACCURACY)

@@ -27,7 +27,8 @@ def daily_token_forecast(events: DataFrame) -> DataFrame:
         return F.sum(F.expr(column)).over(agent)
 
     explained = F.zeroifnull(F.try_divide(total("comovement") ** 2, total("day_spread")))
-    noise = F.zeroifnull(F.try_divide(total("spread") - explained, F.greatest(total("greatest(days - 1, 0)") - 1, F.lit(0))))
+    degrees_of_freedom = F.greatest(total("days - sign(days)") - 1, F.lit(0))
+    noise = F.zeroifnull(F.try_divide(total("spread") - explained, degrees_of_freedom))
     slope = F.try_divide(total("comovement"), total("day_spread")) * _signal_share(explained, _TREND_EVIDENCE * noise)
     trended = _weekday_history(_daily_tokens(events)).withColumns(
         {"noise": noise, "own": F.col("level") + F.zeroifnull(slope) * (F.unix_date("day") - F.col("mean_day"))}
@@ -55,7 +56,8 @@ def _daily_tokens(events: DataFrame) -> DataFrame:
     )
     first, last = (F.lit(day).cast("date") for day in active.agg(F.min("day"), F.max("day")).first())
     in_history = F.date_diff(last, "day") >= WEEK
-    calendar = active.where(in_history).select("root_agent").distinct().withColumn("day", F.explode(F.sequence(first, last)))
+    orchestrators = active.where(in_history).select("root_agent").distinct()
+    calendar = orchestrators.withColumn("day", F.explode(F.sequence(first, last)))
     return calendar.join(active, ["root_agent", "day"], "left").fillna({"tokens": 0}).withColumn("known", in_history)
 
 

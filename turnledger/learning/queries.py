@@ -18,7 +18,7 @@ def llm_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def turn_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each turn after the training cutoff fails, judged by its question alone."""
+    """The chance that each turn after the training cutoff fails, going by its question alone."""
     model_path = new_work_folder(spark, "failure_model")
     return classifiers.turn_failure_risk(DataFolder(spark, data_dir).events, TRAINING_CUTOFF, model_path)
 

@@ -20,15 +20,15 @@ _DAYS = {
 
 
 class DailyFigures:
-    """One row per UTC day in ``path/days``, divided by ``event_date``.
+    """One row per UTC day in ``path``, divided by ``event_date``.
 
-    Distinct sessions cannot be added up, so ``path/session_days`` keeps what each batch held per day
+    Distinct sessions cannot be added up, so ``path/_session_days`` keeps what each batch held per day
     and session. A touched day is recomputed from those few rows, never from the log.
     """
 
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
-        self.days = DayTable(spark, f"{path}/days", _DAYS)
-        self._session_days = BatchLog(spark, f"{path}/session_days")
+        self.days = DayTable(spark, path, _DAYS)
+        self._session_days = BatchLog(spark, f"{path}/_session_days")
         self._pricing = pricing
 
     def apply(self, name: str, events: DataFrame) -> None:
@@ -61,9 +61,13 @@ class DailyFigures:
         self.days.replace_days(name, figures)
 
 
+def read_daily_figures(spark: SparkSession, path: str) -> DataFrame:
+    return DayTable(spark, path, _DAYS).read()
+
+
 def refresh_late_days(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
     """Build the daily figures from the log, unless that is done, and add the feed's outstanding days."""
     figures = DailyFigures(events.sparkSession, path, pricing)
     for name, batch in log_then_deliveries(events, deliveries):
         figures.apply(name, batch)
-    return figures.days.read()
+    return read_daily_figures(events.sparkSession, path)

@@ -4,7 +4,7 @@ WITH timed AS (
                 '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-](0\d|1[0-8]):[0-5]\d)')
             THEN try_cast(line ->> '$.timestamp' AS TIMESTAMPTZ) END AS event_time
     FROM event_lines
-), judged AS (
+), classified AS (
     SELECT line_id, event_time, CASE WHEN event_time IS NOT NULL THEN line END AS event,
         CASE WHEN replace(raw_line, ' ', '') = '' THEN 'blank'
              WHEN json_type(line) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
@@ -17,7 +17,7 @@ WITH timed AS (
         ] AS scalars,
         [nullif(json_normalize(node)::VARCHAR, 'null') FOR node IN json_extract(event,
             ['$.content', '$.attributes', '$.latency_ms'])] AS texts
-    FROM judged
+    FROM classified
 )
 SELECT line_id, outcome, event_time, scalars[1] AS event_type, scalars[2] AS session_id, scalars[3] AS invocation_id,
     scalars[4] AS user_id, scalars[5] AS agent, scalars[6] AS status, scalars[7] AS error_message,

@@ -27,9 +27,9 @@ _BLOCKS = {
 
 
 class StoredSummary:
-    """``session_summary`` or ``turn_summary`` as a table in ``path/summary``.
+    """``session_summary`` or ``turn_summary`` as a keyed table in ``path``.
 
-    ``path/parts`` keeps each batch's partial totals per turn and user. The sessions that a batch touches
+    ``path/_parts`` keeps each batch's partial totals per turn and user. The sessions that a batch touches
     are summarised again from their parts, by the very SQL of the view, so a late event can move a start,
     finish a turn or renumber its successors without the log being read again.
     """
@@ -37,8 +37,8 @@ class StoredSummary:
     def __init__(self, spark: SparkSession, view: str, path: str, pricing: DataFrame):
         self._view, self._pricing = view, pricing
         self._blocks = sorted(view_needs(view, _BLOCKS)[0])
-        self._parts = BatchLog(spark, f"{path}/parts")
-        self.table = KeyedTable(spark, f"{path}/summary", SUMMARY_KEYS[view])
+        self._parts = BatchLog(spark, f"{path}/_parts")
+        self.table = KeyedTable(spark, path, SUMMARY_KEYS[view])
 
     def apply(self, name: str, events: DataFrame) -> None:
         """Add a batch of events once. Every row records in ``written_by`` the last batch that touched it."""

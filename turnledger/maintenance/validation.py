@@ -49,17 +49,18 @@ def offending_rows(events: DataFrame) -> DataFrame:
     """Each distinct event that breaks a rule, with the number of its ``copies`` and the list of ``rules``."""
     distinct = events.groupBy(*schemas.EVENTS).agg(F.count("*").alias("copies"))
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
-    judged = read_fields(distinct, _VALID | _BAD_NUMBERS).selectExpr(
+    checked = read_fields(distinct, _VALID | _BAD_NUMBERS).selectExpr(
         *distinct.columns, f"array_compact(array({broken})) AS rules"
     )
-    return computed_once(judged, "rules").where("size(rules) > 0")
+    return computed_once(checked, "rules").where("size(rules) > 0")
 
 
 def validate_event_log(stored_log: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Count the violations of every rule per UTC day, and copy the offenders to the new path ``quarantine``.
 
     Wrong columns raise ``LogSchemaError``. In strict mode a blocking rule raises ``BlockingRuleError``,
-    after the quarantine has been written. The log itself is only read.
+    after the quarantine has been written. The log itself is only read. Finding repeats shuffles whole
+    rows, but copies share their time, so it is enough to pass the days that are about to be published.
     """
     events = checked_log(stored_log)
     event_date = utc_date("event_time").alias("event_date")
@@ -81,5 +82,5 @@ def validate_event_log(stored_log: DataFrame, quarantine: str, strict: bool = Fa
         .withColumn("blocking", F.col("rule").isin(*BLOCKING_RULES) & (F.col("violations") > 0))
     )
     if strict and (blocked := violations.where(F.col("rule").isin(*BLOCKING_RULES)).first()):
-        raise BlockingRuleError(f"{blocked.violations} rows of {blocked.event_date} break {blocked.rule}; see {quarantine}")
+        raise BlockingRuleError(f"The log breaks the rule {blocked.rule}; the rows are in {quarantine}")
     return report

@@ -1,14 +1,33 @@
 """Joining rows to the time ranges that hold them, without a nested loop."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from turnledger.functions.clock import HOUR, time_slice_sql
 
+MAX_PUSHED_RANGES = 64
+
+
+def few_ranges(ranges: DataFrame) -> list[Row] | None:
+    """The ranges, with their ends in epoch microseconds, if there are few enough to spell out as a filter."""
+    ends = {end: F.unix_micros(end) for end in ("range_start", "range_end")}
+    rows = ranges.withColumns(ends).head(MAX_PUSHED_RANGES + 1)
+    return rows if len(rows) <= MAX_PUSHED_RANGES else None
+
+
+def in_any_range(time: str, ranges: Iterable[Row]) -> Column:
+    """Whether ``time`` lies in one of ``few_ranges``. Unlike a join, Spark pushes this down to the files."""
+    tests = (
+        f"({time} >= timestamp_micros({row.range_start}) AND {time} <= timestamp_micros({row.range_end}))"
+        for row in ranges
+        if row.range_start <= row.range_end
+    )
+    return F.expr(" OR ".join(tests) or "false")
+
 
 @dataclass(frozen=True)
 class Lanes:

@@ -46,10 +46,9 @@ def with_rejection(price_lists: DataFrame) -> DataFrame:
     )
     flaw = f"""CASE WHEN nvl(trim(model_version), '') = '' THEN 'blank_model'
                     WHEN ({usable_prices}) IS NOT TRUE THEN 'bad_price' END"""
-    entries = price_lists.withColumn("rejection", F.expr(flaw))
-    winners = entries.where("rejection IS NULL").groupBy("saved_at", "model_version").agg(F.max("entry_id").alias("won"))
-    contested = entries.join(winners.select("won"), F.expr("entry_id = won"), "left")
-    return contested.withColumn("rejection", F.expr("nvl(rejection, nvl2(won, NULL, 'overruled'))")).drop("won")
+    last_typed = "max(entry_id) OVER (PARTITION BY saved_at, model_version, rejection)"
+    flawed = price_lists.withColumn("rejection", F.expr(flaw))
+    return flawed.withColumn("rejection", F.expr(f"nvl(rejection, IF(entry_id < {last_typed}, 'overruled', NULL))"))
 
 
 def edition_prices(price_lists: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The analytic views as DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +29,18 @@ class Telemetry:
     The views are lazy and store nothing; Spark drops the joins and the JSON parsing of columns that
     a reader leaves out. Repeated rows count in all of them. Without ``pricing`` every model is
     unlisted and costs nothing.
+
+    A summary cannot be limited to a time range before it is computed, since a session may have begun
+    earlier. On a long log, pass the tables of ``maintenance.summaries`` as ``session_summary=`` and
+    ``turn_summary=``; whatever builds on those views then reads them instead of the events.
     """
 
-    def __init__(self, events: DataFrame, pricing: DataFrame | None = None):
+    def __init__(self, events: DataFrame, pricing: DataFrame | None = None, **stored_views: DataFrame):
         self.events = events
         self.pricing = pricing
-        self._stored: dict[str, DataFrame] = {}
+        self._stored = stored_views
+        if "turn_summary" in stored_views:
+            self._stored.setdefault("turns", stored_views["turn_summary"].drop("turn_index"))
 
     @classmethod
     def priced(cls, spark: SparkSession, data_dir: str) -> "Telemetry":
@@ -49,9 +55,15 @@ class Telemetry:
 
     def sharing(self, view: str, without: tuple[str, ...] = ()) -> "Telemetry":
         """A copy in which one view, less some columns, is computed now for all later readers."""
-        shared = Telemetry(self.events, self.pricing)
-        shared._stored = {**self._stored, view: checkpointed(self.view(view).drop(*without))}
-        return shared
+        if view in self._stored:
+            return self
+        computed = {view: checkpointed(self.view(view).drop(*without))}
+        return Telemetry(self.events, self.pricing, **self._stored, **computed)
+
+    def restricted(self, keep_sessions: Callable[[DataFrame], DataFrame]) -> "Telemetry":
+        """A copy with only the whole sessions that a filter on ``session_id`` keeps."""
+        stored = {name: keep_sessions(rows) for name, rows in self._stored.items()}
+        return Telemetry(keep_sessions(self.events), self.pricing, **stored)
 
     @cached_property
     def _prices(self) -> DataFrame:
@@ -80,11 +92,6 @@ class Telemetry:
         """One row per user message with its ids and ``text_summary``."""
         return self.view("questions")
 
-    @property
-    def activity(self) -> DataFrame:
-        """One row per event with what it adds to the counts and times of its turn."""
-        return self.view("activity")
-
     @property
     def turns(self) -> DataFrame:
         """``turn_summary`` without ``turn_index``, which saves a sort and a second scan."""

@@ -124,12 +124,12 @@ class KeyedTable:
 
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Apply a batch once. The keys of ``replacing`` are removed unless ``rows`` has them again."""
-        changes = rows.withColumn("_removed", F.lit(False))
+        changes = self._present(rows)
         if replacing is not None:
             changes = stacked(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
         self._log.append(name, changes)
         if len(self._batches_in_force()) > self._compact_every:
-            self._log.append(f"{self._FULL_COPY}-{name}", self.read().withColumn("_removed", F.lit(False)))
+            self._log.append(f"{self._FULL_COPY}-{name}", self._present(self.read()))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was after the named batch."""
@@ -145,8 +145,18 @@ class KeyedTable:
         """The folders before the last full copy, which only ``as_of`` still reads."""
         return self._log.folders[: self._batches_in_force().start]
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.lit(False).alias("_removed", metadata={"keys": self.keys}))
+
     def _batches_in_force(self, as_of: str | None = None) -> range:
         names = self._log.names
         count = len(names) if as_of is None else names.index(as_of) + 1
         copies = (number for number in range(count) if names[number].startswith(self._FULL_COPY))
         return range(max(copies, default=0), count)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``KeyedTable``, whose files record its keys."""
+    log = BatchLog(spark, path)
+    newest = log.read(range(len(log.names))[-1:])
+    return KeyedTable(spark, path, newest.schema["_removed"].metadata["keys"]).read()

@@ -12,8 +12,8 @@ class LogSchemaError(ValueError):
 def log_columns_sql(stored: DataFrame) -> list[str]:
     """Expressions that give the log's eleven columns from a stored table.
 
-    Warehouse exports call the time column ``timestamp`` and may hold the documents as variants or
-    structs; both are accepted.
+    Warehouse exports may call the time column ``timestamp``, store it as UTC without a zone, and hold
+    the documents as variants or structs; all that is accepted.
     """
     found = dict(stored.dtypes)
     columns, problems = [], []
@@ -24,6 +24,9 @@ def log_columns_sql(stored: DataFrame) -> list[str]:
             problems.append(f"{name} is missing")
         elif kind == expected:
             columns.append(f"`{source}` AS {name}")
+        elif kind == "timestamp_ntz" and expected == "timestamp":
+            since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', `{source}`)"
+            columns.append(f"timestamp_micros({since_epoch}) AS {name}")
         elif name in schemas.DOCUMENT_COLUMNS and kind.startswith(("variant", "struct", "map")):
             columns.append(f"to_json({name}) AS {name}")
         else:

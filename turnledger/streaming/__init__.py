@@ -3,4 +3,6 @@
 Events can be days late and none may be lost, so no job uses a watermark: arrival order, batch sizes
 and restarts do not change a result. The price is state that grows with the keys, which is kept in
 RocksDB or in Parquet rather than on the heap.
+
+A job without a reader of its own keeps a table for ``sources.batch_tables.read_keyed_table``.
 """

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,8 +33,8 @@ def start_ingest_deliveries(stream: Stream, late_after: timedelta = timedelta(ho
     return stream.start_batches(deliveries, append)
 
 
-def read_ingested_deliveries(stream: Stream) -> DataFrame:
-    return files.read_stored(stream.spark, stream.target, schemas.ddl(_STORED)).select(*_STORED)
+def read_ingested_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    return files.read_stored(spark, target, schemas.ddl(_STORED)).select(*_STORED)
 
 
 def _not_yet_stored(stream: Stream, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ with a ``Stream`` of your own to keep one place up to date.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.functions.events import TURN
+from turnledger.sources.batch_tables import read_keyed_table
 from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import new_work_folder
 from turnledger.streaming import ingest, sessions, totals, turns
@@ -22,60 +22,60 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the message feed to an event table exactly once, marking late events."""
     stream = _stream(spark, data_dir, "event_deliveries")
     ingest.start_ingest_deliveries(stream).awaitTermination()
-    return ingest.read_ingested_deliveries(stream)
+    return ingest.read_ingested_deliveries(spark, stream.target)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sessions, questions, tokens and cost current."""
     stream = _stream(spark, data_dir)
     totals.start_daily_totals(stream, DataFolder(spark, data_dir).pricing).awaitTermination()
-    return stream.table(totals.DAILY_TOTALS_KEYS).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_rolling_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep tokens and cost per model current for six-hour windows that move hourly."""
     stream = _stream(spark, data_dir)
     totals.start_rolling_model_cost(stream, DataFolder(spark, data_dir).pricing).awaitTermination()
-    return stream.table(totals.MODEL_COST_KEYS).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise hourly alerts for agents that fail or are slow to their first token."""
     stream = _stream(spark, data_dir)
     totals.start_health_alerts(stream).awaitTermination()
-    return stream.table(totals.ALERT_KEYS).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of sessions with their extent, turns, errors, spending and latest step."""
     stream = _stream(spark, data_dir)
     sessions.start_live_sessions(stream, DataFolder(spark, data_dir).pricing).awaitTermination()
-    return stream.table(sessions.SESSION_KEYS).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split sessions into bursts of activity at pauses of more than thirty minutes."""
     stream = _stream(spark, data_dir)
     sessions.start_activity_bursts(stream).awaitTermination()
-    return stream.table(sessions.BURST_KEYS).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match tool starts with the completions that follow within ten minutes."""
     stream = _stream(spark, data_dir)
     turns.start_tool_usage(stream).awaitTermination()
-    return turns.read_tool_usage(stream)
+    return turns.read_tool_usage(spark, stream.target)
 
 
 def stream_final_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each turn's latest response for the live transcript."""
     stream = _stream(spark, data_dir)
     turns.start_final_answers(stream).awaitTermination()
-    return stream.table(TURN).read()
+    return read_keyed_table(spark, stream.target)
 
 
 def stream_unanswered_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect turns in which the user got no model response within ten seconds."""
     stream = _stream(spark, data_dir)
     turns.start_unanswered_turns(stream).awaitTermination()
-    return turns.read_unanswered_turns(stream)
+    return turns.read_unanswered_turns(spark, stream.target)

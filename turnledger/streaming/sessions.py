@@ -14,9 +14,6 @@ from turnledger.operators.joins import broadcast_if_small, with_keys_in
 from turnledger.sources.workspace import checkpointed
 from turnledger.streaming.runner import Stream, first_sightings
 
-SESSION_KEYS = ("session_id",)
-BURST_KEYS = ("session_id", "burst_start")
-
 
 def start_live_sessions(stream: Stream, pricing: DataFrame) -> StreamingQuery:
     """Keep every session's extent, turns, errors, spending and latest step, however long it pauses."""
@@ -36,7 +33,7 @@ def start_live_sessions(stream: Stream, pricing: DataFrame) -> StreamingQuery:
             F.expr("max(struct(event_time, event_type)).event_type AS last_event_type"),
         )
     )
-    return stream.start_upserts(sessions, SESSION_KEYS)
+    return stream.start_upserts(sessions, ["session_id"])
 
 
 def start_activity_bursts(stream: Stream, max_gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
@@ -46,7 +43,7 @@ def start_activity_bursts(stream: Stream, max_gap: timedelta = timedelta(minutes
     ``max_gap``, inside which no pause can be too long, and merged with its sessions' stored bursts.
     However busy a session is, it brings at most two rows per period to that merge.
     """
-    table = stream.table(BURST_KEYS)
+    table = stream.table(["session_id", "burst_start"])
 
     def merge(name: str, events: DataFrame) -> None:
         if table.has_applied(name):

@@ -11,10 +11,6 @@ from turnledger.operators.event_rows import with_call_cost, with_fields_if, with
 from turnledger.operators.frames import stacked
 from turnledger.streaming.runner import Stream, first_sightings
 
-DAILY_TOTALS_KEYS = ("day",)
-MODEL_COST_KEYS = ("window_start", "model")
-ALERT_KEYS = ("hour_start", "agent")
-
 
 def start_daily_totals(stream: Stream, pricing: DataFrame) -> StreamingQuery:
     """Keep each UTC day's active sessions, questions, tokens and cost; an event counts on its own day."""
@@ -32,7 +28,7 @@ def start_daily_totals(stream: Stream, pricing: DataFrame) -> StreamingQuery:
             F.sum("cost_usd").alias("cost_usd"),
         )
     )
-    return stream.start_upserts(days, DAILY_TOTALS_KEYS)
+    return stream.start_upserts(days, ["day"])
 
 
 def start_rolling_model_cost(stream: Stream, pricing: DataFrame, window_hours: int = 6) -> StreamingQuery:
@@ -47,7 +43,7 @@ def start_rolling_model_cost(stream: Stream, pricing: DataFrame, window_hours: i
         )
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
-    return stream.start_upserts(windows, MODEL_COST_KEYS)
+    return stream.start_upserts(windows, ["window_start", "model"])
 
 
 def start_health_alerts(stream: Stream, limits: Thresholds = Thresholds()) -> StreamingQuery:
@@ -70,4 +66,4 @@ def start_health_alerts(stream: Stream, limits: Thresholds = Thresholds()) -> St
         .withColumn("level", level)
         .where("level IS NOT NULL")
     )
-    return stream.start_upserts(alerts, ALERT_KEYS)
+    return stream.start_upserts(alerts, ["hour_start", "agent"])

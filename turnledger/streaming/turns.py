@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from turnledger.operators.joins import broadcast_if_small, with_keys_in
 from turnledger.operators.running import sum_before, with_running
 from turnledger.plans.views import FINAL_ANSWER_SQL
 from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import KeyedTable
+from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
 from turnledger.sources.workspace import checkpointed
 from turnledger.streaming.runner import Stream
 
@@ -67,8 +67,8 @@ def start_tool_usage(stream: Stream, max_wait: timedelta = timedelta(minutes=10)
     return stream.start(pairs.writeStream.format("parquet").option("path", stream.target))
 
 
-def read_tool_usage(stream: Stream) -> DataFrame:
-    return files.read_stored(stream.spark, stream.target, schemas.ddl(_TOOL_PAIRS))
+def read_tool_usage(spark: SparkSession, target: str) -> DataFrame:
+    return files.read_stored(spark, target, schemas.ddl(_TOOL_PAIRS))
 
 
 def start_final_answers(stream: Stream) -> StreamingQuery:
@@ -87,13 +87,13 @@ def start_unanswered_turns(stream: Stream, patience: timedelta = timedelta(secon
 
     Their ``state`` is ``never`` or ``slow``, or ``waiting`` until the newest event of the stream has
     passed the deadline. A late event can move a question back or bring the missing response, so the
-    times of both are kept under ``_marks``. Each batch judges its own turns and the waiting ones again
+    times of both are kept under ``_marks``. Each batch checks its own turns and the waiting ones again
     and withdraws those that turn out to have been answered in time.
     """
     table = stream.table(TURN)
     marks = KeyedTable(stream.spark, f"{stream.target}/_marks", _MARK)
 
-    def judge(name: str, events: DataFrame) -> None:
+    def check(name: str, events: DataFrame) -> None:
         if table.has_applied(name):
             return
         exchanges = events.where(in_turn() & is_type(USER_MESSAGE, LLM_RESPONSE))
@@ -112,12 +112,12 @@ def start_unanswered_turns(stream: Stream, patience: timedelta = timedelta(secon
         late = _first_responses(known).where(answered_at.isNull() | (answered_at > deadline))
         table.upsert(name, late.withColumn("state", state), replacing=earlier)
 
-    return stream.start_batches(stream.read().select(*_MARK), judge)
+    return stream.start_batches(stream.read().select(*_MARK), check)
 
 
-def read_unanswered_turns(stream: Stream) -> DataFrame:
+def read_unanswered_turns(spark: SparkSession, target: str) -> DataFrame:
     """The stored turns whose deadline has passed."""
-    return stream.table(TURN).read().where("state <> 'waiting'")
+    return read_keyed_table(spark, target).where("state <> 'waiting'")
 
 
 def _first_responses(marks: DataFrame) -> DataFrame:
