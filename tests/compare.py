@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from turnledger.crosscheck import duckdb_sql
 
-_SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp", "BIGINT[]": "bigint"}
+_SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,11 +32,8 @@ def _sort_key(row: Sequence, loose: Iterable[int]) -> tuple:
 
 
 def _agrees(actual, expected) -> bool:
-    """Floats agree closely; an expected list gives the least and the greatest value allowed."""
     if actual is None or expected is None:
         return actual is expected
-    if isinstance(expected, list):
-        return expected[0] <= actual <= expected[1]
     if isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-15)
     return actual == expected
@@ -45,7 +42,7 @@ def _agrees(actual, expected) -> bool:
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The two hold the same rows equally often, in any order."""
     actual, expected = list(actual), list(expected)
-    loose = {place for row in actual + expected for place, value in enumerate(row) if isinstance(value, float | list)}
+    loose = {place for row in actual + expected for place, value in enumerate(row) if isinstance(value, float)}
     actual, expected = (sorted(rows, key=lambda row: _sort_key(row, loose)) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agrees, got, wanted)), f"got {got}, expected {wanted}"

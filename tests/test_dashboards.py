@@ -20,7 +20,7 @@ FURTHER_PANELS = {
     home: ["daily_usage_trends", "user_questions", "recent_sessions"],
     finops: ["session_cost_trend", "turn_token_trend", "session_cost_breakdown", "usage_by_agent"],
     diagnostics: [
-        "latency_attribution_bounds",
+        "latency_attribution",
         "turn_latency_histogram",
         "latency_split_trend",
         "ttft_trend",
@@ -39,9 +39,8 @@ def test_a_refresh_stores_all_its_panels(spark, unruly_dir, tmp_path, dashboard)
     data = DataFolder(spark, unruly_dir)
     settings = Drilldowns(data.drilldowns) if dashboard in (traces, audit) else Selections(data.selections)
     dashboard.refresh(Telemetry(data.events, data.pricing), settings, str(tmp_path))
-    for statement in FURTHER_PANELS[dashboard]:
-        panel = read_panel(spark, str(tmp_path), statement.removesuffix("_bounds"))
-        assert_matches_sql(panel, statement, unruly_dir)
+    for name in FURTHER_PANELS[dashboard]:
+        assert_matches_sql(read_panel(spark, str(tmp_path), name), name, unruly_dir)
 
 
 def test_a_rerun_replaces_the_panels_and_a_failed_one_leaves_them(spark, tmp_path):

@@ -12,6 +12,7 @@ from tests.logs import at, frame
 from turnledger.operators import joins
 from turnledger.operators.graphs import connected_components, shortest_paths
 from turnledger.operators.markov import absorption_probability
+from turnledger.operators.percentiles import distribution, value_counts
 from turnledger.operators.range_join import Lanes
 from turnledger.operators.ranking import top_k
 from turnledger.operators.recency import latest_in_ranges
@@ -58,6 +59,18 @@ def test_top_k_is_exact_below_and_above_the_map_side_limit(spark, k):
     assert_same_rows(rows_of(top_k(values, ["key"], [F.desc("id")], k)), expected)
 
 
+def test_percentiles_are_the_smallest_values_that_reach_their_share(spark):
+    values = [*range(-50, 47), 10**6, 10**6, 10**15]
+    rows = [(None, value) for value in [*values, None]] + [("single", 3), ("empty", None)]
+    counts = value_counts(frame(spark, rows, {"key": "string", "ms": "bigint"}), ["key"], "ms")
+    expected = [
+        (None, 100, sum(values), 10**15, -50, -1, 10**6),
+        ("single", 1, 3, 3, 3, 3, 3),
+        ("empty", 0, None, None, None, None, None),
+    ]
+    assert_same_rows(rows_of(distribution(counts, ["key"], p1=1, p50=50, p99=99)), expected)
+
+
 def test_the_size_check_counts_rows_and_bytes(spark):
     assert joins.is_small(spark.range(1_000))
     assert not joins.is_small(spark.range(10**12))

@@ -25,7 +25,7 @@ from turnledger.operators.event_rows import distinct_events, with_call_cost
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.operators.range_join import FINE_LANES
 from turnledger.operators.ranking import top_k
-from turnledger.operators.running import in_sorted_blocks, row_number, sum_before, with_running
+from turnledger.operators.running import group_sum, in_sorted_blocks, row_number, sum_before, with_running
 from turnledger.plans.pricing import edition_prices, next_pricing
 from turnledger.sources.workspace import checkpointed
 
@@ -187,9 +187,9 @@ def user_cost_concentration(events: DataFrame, pricing: DataFrame) -> DataFrame:
         .withColumn("dearest_first", -comparable_cost("cost_usd"))
     )
     order = ["dearest_first", "user_id"]
-    users = in_sorted_blocks(spending, *order)
-    ranked = with_running(users, [], order, F.col("block"), position=row_number(), above=sum_before("cost_usd"))
-    share = F.try_divide(F.expr("above + cost_usd"), users.agg(F.sum("cost_usd")).scalar())
+    measures = {"position": row_number(), "above": sum_before("cost_usd"), "in_all": group_sum("cost_usd")}
+    ranked = with_running(in_sorted_blocks(spending, *order), [], order, F.col("block"), **measures)
+    share = F.expr("try_divide(above + cost_usd, in_all)")
     return ranked.select("user_id", "calls", "cost_usd", "position", share.alias("cumulative_share"))
 
 

@@ -9,7 +9,7 @@ from turnledger.functions import events as ev
 from turnledger.functions.clock import HOUR, micros, millis_between, time_slice, utc_date
 from turnledger.functions.events import TURN, in_turn, is_type
 from turnledger.functions.json_fields import with_fields
-from turnledger.functions.percentiles import percentiles
+from turnledger.operators.percentiles import distribution, value_counts
 from turnledger.operators.running import last_before, max_before, with_running
 from turnledger.plans.telemetry import Telemetry
 from turnledger.plans.views import TURN_ORDER
@@ -23,19 +23,17 @@ _WORK_STARTS = (ev.LLM_REQUEST, ev.TOOL_STARTING)
 
 
 def model_latency_percentiles(events: DataFrame) -> DataFrame:
-    """Approximate median and tails of each model's latencies, per UTC week and (null week) overall."""
-    calls = with_fields(events.where(is_type(ev.LLM_RESPONSE)), "model", "ttft_ms", "total_ms")
-    return (
-        calls.withColumn("week_start", F.trunc(utc_date("event_time"), "week"))
+    """The median and tails of each model's two latencies, per UTC week and (null week) overall."""
+    keys = ["model", "metric", "week_start"]
+    latencies = (
+        with_fields(events.where(is_type(ev.LLM_RESPONSE)), "model", "ttft_ms", "total_ms")
+        .withColumn("week_start", F.trunc(utc_date("event_time"), "week"))
         .selectExpr("model", "week_start", "stack(2, 'ttft', ttft_ms, 'total', total_ms) AS (metric, ms)")
         .where("ms IS NOT NULL")
-        .groupingSets([["model", "metric", "week_start"], ["model", "metric"]], "model", "metric", "week_start")
-        .agg(
-            F.count("*").alias("calls"),
-            F.max("ms").alias("max_ms"),
-            percentiles("ms", 0.5, 0.95, 0.99).alias("ranks"),
-        )
-        .selectExpr("* EXCEPT (ranks)", "ranks[0] AS p50_ms", "ranks[1] AS p95_ms", "ranks[2] AS p99_ms")
+    )
+    counts = value_counts(latencies, keys, "ms").withColumn("week_start", F.expr("explode(array(week_start, NULL))"))
+    return distribution(counts, keys, p50_ms=50, p95_ms=95, p99_ms=99).selectExpr(
+        *keys, "count AS calls", "max AS max_ms", "p50_ms", "p95_ms", "p99_ms"
     )
 
 

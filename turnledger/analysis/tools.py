@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from turnledger.functions.clock import millis_between, shifted, time_slice
 from turnledger.functions.events import TOOL_COMPLETED, TOOL_ERROR, TOOL_STARTING, TURN, in_turn, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
-from turnledger.functions.percentiles import percentiles
 from turnledger.operators.event_rows import distinct_events
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import join_totals
+from turnledger.operators.percentiles import distribution, value_counts
 from turnledger.operators.running import max_before, row_number, sum_before, with_running
 from turnledger.sources.workspace import checkpointed
 
@@ -131,16 +131,9 @@ def tool_payload_percentiles(events: DataFrame) -> DataFrame:
     """The size of each tool's results as compact JSON; large ones swell the context of later calls."""
     results = with_fields(events.where(is_type(TOOL_COMPLETED)), "tool_name", "output_result")
     sizes = results.selectExpr("tool_name", "bigint(octet_length(output_result)) AS bytes")
-    return (
-        where_present(sizes, "tool_name", "bytes")
-        .groupBy("tool_name")
-        .agg(
-            F.count("*").alias("results"),
-            F.sum("bytes").alias("total_bytes"),
-            F.max("bytes").alias("max_bytes"),
-            percentiles("bytes", 0.5, 0.95).alias("ranks"),
-        )
-        .selectExpr("* EXCEPT (ranks)", "ranks[0] AS p50_bytes", "ranks[1] AS p95_bytes")
+    counts = value_counts(where_present(sizes, "tool_name", "bytes"), ["tool_name"], "bytes")
+    return distribution(counts, ["tool_name"], p50_bytes=50, p95_bytes=95).withColumnsRenamed(
+        {"count": "results", "sum": "total_bytes", "max": "max_bytes"}
     )
 
 

@@ -11,8 +11,8 @@ from turnledger.dashboards.publish import publish_panels
 from turnledger.dashboards.selections import AGENT, SESSION, TOOL, USER, WANTED, Selections, passes
 from turnledger.functions.events import LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, TOOL_STARTING, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
-from turnledger.functions.percentiles import percentiles
 from turnledger.operators.frames import stacked
+from turnledger.operators.percentiles import distribution, value_counts
 from turnledger.operators.ranking import sorted_once, top_k, with_position
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
@@ -74,20 +74,12 @@ def health_totals(log: Telemetry, selections: Selections) -> DataFrame:
 
 
 def latency_attribution(log: Telemetry, selections: Selections) -> DataFrame:
-    """The mean and the approximate 95th percentile of model, tool and overhead time per turn."""
-    parts = (
-        F.struct(
-            F.lit(caption).alias("metric"),
-            F.round(F.try_divide(F.sum(column), F.count(column))).alias("avg_ms"),
-            percentiles(column, 0.95)[0].alias("p95_ms"),
-        )
-        for caption, column in LATENCY_PARTS.items()
-    )
-    return (
-        stacked(_selected_turns(log, selections), selections.ids)
-        .groupBy("selection_id")
-        .agg(F.array(*parts).alias("parts"))
-        .select("selection_id", F.inline("parts"))
+    """The mean and the 95th percentile of model, tool and overhead time per turn, for every selection."""
+    parts = [F.col(column).alias(caption) for caption, column in LATENCY_PARTS.items()]
+    times = stacked(_selected_turns(log, selections), selections.ids).unpivot("selection_id", parts, "metric", "ms")
+    keys = ["selection_id", "metric"]
+    return distribution(value_counts(times, keys, "ms"), keys, p95_ms=95).select(
+        *keys, F.round(F.try_divide("sum", "count")).alias("avg_ms"), "p95_ms"
     )
 
 

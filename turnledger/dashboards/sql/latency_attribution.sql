@@ -1,5 +1,4 @@
--- The exact mean, and the 94th and 96th percentiles between which the approximate 95th must lie.
-SELECT selection_id, metric, round(avg(ms)) AS avg_ms, quantile_disc(ms, [0.94, 0.96]) AS p95_ms
+SELECT selection_id, metric, round(avg(ms)) AS avg_ms, quantile_disc(ms, 0.95) AS p95_ms
 FROM (
     SELECT selection_id, unnest(['LLM Reasoning', 'Tool Execution', 'Agent Overhead']) AS metric,
         unnest([total_llm_latency_ms, total_tool_latency_ms, turn_overhead_ms]) AS ms

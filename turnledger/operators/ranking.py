@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this limit Spark cuts every group down inside each map task, before the shuffle.
-_MAP_SIDE_LIMIT = 1000
-_SALTS = 256
+_HEATS = 256
 
 
 def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -29,11 +27,14 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``position``; no task receives a whole group."""
-    if k > _MAP_SIDE_LIMIT:
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-        rows = _first_rows(salted, [*keys, "_salt"], order, k).drop("_salt")
-    return _first_rows(rows, keys, order, k).withColumn("position", F.col("position").cast("bigint"))
+    """The first ``k`` rows of each group with their ``position``; no task receives a whole group.
+
+    Spark cuts each input partition down to ``k`` rows per group. As there can be very many partitions,
+    their winners first meet in a fixed number of heats.
+    """
+    in_heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    finalists = _first_rows(in_heats, [*keys, "_heat"], order, k).drop("_heat")
+    return _first_rows(finalists, keys, order, k).withColumn("position", F.col("position").cast("bigint"))
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

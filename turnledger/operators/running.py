@@ -22,12 +22,14 @@ class Measure:
 
     ``fold`` aggregates ``value`` in a window and must also be able to combine its own results.
     ``reduce_block`` is the same figure for a whole block, given the order of its rows as one value.
+    With ``whole_group`` the figure is about all rows of the group instead.
     """
 
     value: Column
     fold: Callable[[str], Column]
     reduce_block: Callable[[str, Column], Column]
     finish: Callable[[Column], Column] = lambda folded: folded
+    whole_group: bool = False
 
 
 def sum_before(value: str) -> Measure:
@@ -40,6 +42,11 @@ def row_number() -> Measure:
     return Measure(F.lit(1), F.sum, lambda name, _: F.sum(name), lambda before: F.zeroifnull(before) + 1)
 
 
+def group_sum(value: str) -> Measure:
+    """The sum over the whole group, the same on all its rows."""
+    return Measure(F.col(value), F.sum, lambda name, _: F.sum(name), whole_group=True)
+
+
 def max_before(value: str) -> Measure:
     """The largest value of the earlier rows."""
     return Measure(F.col(value), F.max, lambda name, _: F.max(name))
@@ -62,21 +69,22 @@ def with_running(
     ``block`` must never decrease along the order; a time slice of the first order column is the
     usual choice. ``rows`` is read twice, the second time only for the columns that are named here.
     """
-    values = {name: measure.value for name, measure in measures.items()}
-    blocked = rows.withColumns({"_block": block, "_own": F.lit(True), **values})
-
     earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    inherited = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(measure.reduce_block(name, F.struct(*order)).alias(name) for name, measure in measures.items()))
-        .withColumns({name: measure.fold(name).over(earlier_blocks) for name, measure in measures.items()})
-        .dropna(how="all", subset=list(measures))
-    )
-
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy("_block").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy("_own", *order).rowsBetween(*earlier)
-    results = {name: measure.finish(measure.fold(name).over(earlier_rows)) for name, measure in measures.items()}
-    together = blocked.unionByName(inherited, allowMissingColumns=True)
+
+    values, reduced, inheritance, results = {}, [], {}, {}
+    for name, measure in measures.items():
+        values[name] = measure.value
+        reduced.append(measure.reduce_block(name, F.struct(*order)).alias(name))
+        inheritance[name] = measure.fold(name).over(group if measure.whole_group else earlier_blocks)
+        within_block = F.first(name) if measure.whole_group else measure.fold(name)
+        results[name] = measure.finish(within_block.over(earlier_rows))
+
+    own = rows.withColumns({"_block": block, "_own": F.lit(True), **values})
+    inherited = own.groupBy(*keys, "_block").agg(*reduced).withColumns(inheritance)
+    together = own.unionByName(inherited.dropna(how="all", subset=list(measures)), allowMissingColumns=True)
     return together.withColumns(results).where("_own").drop("_block", "_own")
 
 

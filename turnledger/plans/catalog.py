@@ -53,15 +53,17 @@ def replace_table(rows: DataFrame, namespace: str, name: str) -> None:
     """Write ``rows`` to a new folder and only then point the table at it.
 
     Running queries keep reading the files that they started with, and earlier contents stay on disk.
+    An earlier table of another format or shape is set aside under a new name.
     """
     spark, table = rows.sparkSession, f"{namespace}.{name}"
     folder = f"{spark.catalog.getDatabase(namespace).locationUri}/{unique_name(name)}"
     rows.write.parquet(folder)
-    if spark.catalog.tableExists(table) and _is_parquet_table_like(spark, table, rows):
+    if spark.catalog.tableExists(table) and not _is_parquet_table_like(spark, table, rows):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {unique_name(f'{table}_replaced')}")
+    if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, folder, "parquet", rows.schema)
 
 

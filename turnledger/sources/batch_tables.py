@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from turnledger.operators.frames import literal_frame, stacked
 from turnledger.operators.joins import with_keys_not_in
-from turnledger.operators.ranking import top_k
+from turnledger.operators.ranking import with_position
 from turnledger.sources import files, schemas
 from turnledger.sources.workspace import unique_name
 
@@ -137,7 +137,8 @@ class KeyedTable:
         rows = self._log.read(numbers[:1])
         if len(numbers) > 1:
             changes = self._log.read(numbers[1:])
-            newest = top_k(changes, self.keys, [F.desc("batch"), "_removed"], 1).drop("position")
+            versions = with_position(changes, self.keys, [F.desc("batch"), "_removed"])
+            newest = versions.where("position = 1").drop("position")
             rows = with_keys_not_in(rows, changes.select(*self.keys)).unionByName(newest)
         return rows.where("NOT _removed").drop("_removed", "batch")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable
+from turnledger.sources.workspace import is_single_machine
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,7 +53,11 @@ class Stream:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _STARTING, _unless_configured(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Every partition is a state store of its own, and Spark's default of 200 is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _STARTING, _unless_configured(self.spark, settings):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def start_batches(self, rows: DataFrame, apply: Callable[[str, DataFrame], None]) -> StreamingQuery:
