@@ -11,35 +11,41 @@ from turnledger.sources.workspace import checkpointed
 WEEK = 7
 
 # A trend is followed only as far as it explains more than this many times the noise.
-_TREND_EVIDENCE = 4
+_TREND_EVIDENCE = 8
 
 
 def daily_token_forecast(events: DataFrame) -> DataFrame:
     """For each of the last seven days: actual tokens, the mean of that weekday before, and the forecast.
 
-    The forecast is a level, a linear trend and a weekday effect, fitted to the square roots of the
-    earlier days' tokens so that single huge sessions weigh less. Trend and weekday effects are shrunk
-    by how much of them could be noise (James-Stein), which keeps a thin history from being overfitted.
+    The forecast is a level per weekday plus a linear trend, fitted to the square roots of the earlier
+    days' tokens so that single huge sessions weigh less. Both are shrunk by how much of them could be
+    noise (James-Stein): the trend toward none, the weekdays toward the rhythm of all orchestrators.
     """
-    agent = Window.partitionBy("root_agent")
+    week = _with_trend(_weekday_history(_daily_tokens(events)))
+    agent, fleet = Window.partitionBy("root_agent"), Window.partitionBy("day")
+
+    rhythm = F.nvl(F.try_divide(F.sum("own").over(fleet), F.sum("typical").over(fleet)), F.lit(1))
+    pooled = week.withColumn("typical", F.avg("own").over(agent)).withColumn("shared", F.col("typical") * rhythm)
+    departure = F.col("own") - F.col("shared")
+    trust = _signal_share(F.var_samp(departure).over(agent), F.col("level_noise"))
+    root = F.greatest(F.col("shared") + trust * F.zeroifnull(departure), F.lit(0))
+    forecast = F.round(root**2).alias("forecast_tokens")
+    return pooled.select("root_agent", "day", "actual_tokens", "baseline_tokens", forecast)
+
+
+def _with_trend(weekdays: DataFrame) -> DataFrame:
+    """Add ``own``, each weekday's level carried forward to its test day, and the variance of such a level."""
 
     def total(column: str) -> Column:
-        return F.sum(F.expr(column)).over(agent)
+        return F.sum(F.expr(column)).over(Window.partitionBy("root_agent"))
 
-    explained = F.zeroifnull(F.try_divide(total("comovement") ** 2, total("day_spread")))
+    slope = F.zeroifnull(F.try_divide(total("comovement"), total("day_spread")))
+    explained = slope * total("comovement")
     degrees_of_freedom = F.greatest(total("days - sign(days)") - 1, F.lit(0))
     noise = F.zeroifnull(F.try_divide(total("spread") - explained, degrees_of_freedom))
-    slope = F.try_divide(total("comovement"), total("day_spread")) * _signal_share(explained, _TREND_EVIDENCE * noise)
-    trended = _weekday_history(_daily_tokens(events)).withColumns(
-        {"noise": noise, "own": F.col("level") + F.zeroifnull(slope) * (F.unix_date("day") - F.col("mean_day"))}
-    )
-
-    typical = F.avg("own").over(agent)
-    trust = _signal_share(F.var_samp("own").over(agent), F.col("noise") * total("sign(days)") / total("days"))
-    root_forecast = F.greatest(typical + trust * F.zeroifnull(F.col("own") - typical), F.lit(0))
-    return trended.select(
-        "root_agent", "day", "actual_tokens", "baseline_tokens", F.round(root_forecast**2).alias("forecast_tokens")
-    )
+    drift = slope * _signal_share(explained, _TREND_EVIDENCE * noise) * (F.unix_date("day") - F.col("mean_day"))
+    level_noise = noise * total("sign(days)") / total("days")
+    return weekdays.withColumns({"own": F.col("level") + drift, "level_noise": level_noise})
 
 
 def _signal_share(variance: Column, noise: Column) -> Column:

@@ -19,7 +19,7 @@ _HASHED_TERMS = 2**13
 _SPECIALIST_WEIGHT = 3
 
 
-def question_topics(log: Telemetry, topics: int = 16, typical_words: int = 6, seed: int = 7) -> DataFrame:
+def question_topics(log: Telemetry, topics: int = 24, typical_words: int = 6, seed: int = 7) -> DataFrame:
     """One row per topic: typical words, its commonest wording, turns, tokens, cost and failure rate.
 
     Topics are k-means clusters of the questions' TF-IDF vectors. Questions are short and often share
