@@ -19,6 +19,7 @@ from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
 
 DAY = 86_400
+SUMMARIES = (summaries.StoredSessions, summaries.StoredTurns)
 
 
 @contextmanager
@@ -75,20 +76,28 @@ def test_a_stopped_merge_resumes_and_a_repeated_one_writes_nothing(spark, unruly
     assert set(tmp_path.rglob("*")) == written
 
 
-@pytest.mark.parametrize("view", summaries.SUMMARY_KEYS)
-def test_a_stored_summary_does_not_depend_on_batch_boundaries(spark, unruly_dir, tmp_path, view):
+@pytest.mark.parametrize("kind", SUMMARIES)
+def test_a_stored_summary_does_not_depend_on_batch_boundaries(spark, unruly_dir, tmp_path, kind):
     data = DataFolder(spark, unruly_dir)
-    summary = summaries.StoredSummary(spark, view, str(tmp_path), data.pricing)
+    summary = kind(spark, str(tmp_path), data.pricing)
     for batch in range(2):
         summary.apply(str(batch), data.events.where(F.pmod(F.hash("content"), F.lit(2)) == batch))
-    assert_matches_sql(summary.table.read().drop("written_by"), view, unruly_dir)
+    assert_matches_sql(summary.table.read().drop("written_by"), kind.view, unruly_dir)
+
+
+def test_a_late_turn_rewrites_only_itself_and_the_turns_behind_it(spark, tmp_path):
+    turns = summaries.StoredTurns(spark, str(tmp_path), frame(spark, PRICES, schemas.PRICING))
+    turns.apply("log", frame(spark, [ask(0, turn="a"), ask(DAY, turn="c"), ask(DAY, turn="x", session="other")]))
+    turns.apply("late", frame(spark, [ask(60, turn="b")]))
+    expected = [("a", 1, "log"), ("b", 2, "late"), ("c", 3, "late"), ("x", 1, "log")]
+    assert_same_rows(rows_of(turns.table.read().select("invocation_id", "turn_index", "written_by")), expected)
 
 
 def test_panels_can_read_stored_summaries_instead_of_the_log(spark, unruly_dir, tmp_path):
     data, stored = DataFolder(spark, unruly_dir), {}
-    for view in summaries.SUMMARY_KEYS:
-        summaries.StoredSummary(spark, view, f"{tmp_path}/{view}", data.pricing).apply("log", data.events)
-        stored[view] = read_keyed_table(spark, f"{tmp_path}/{view}")
+    for kind in SUMMARIES:
+        kind(spark, f"{tmp_path}/{kind.view}", data.pricing).apply("log", data.events)
+        stored[kind.view] = read_keyed_table(spark, f"{tmp_path}/{kind.view}")
     log = Telemetry(data.events.limit(0), **stored)
     for panel in (home.recent_sessions, finops.turn_token_trend):
         assert_matches_sql(panel(log, Selections(data.selections)), panel.__name__, unruly_dir)

@@ -1,90 +1,136 @@
 """Stored session and turn summaries that follow new and late events."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnledger.functions.events import TURN
+from turnledger.functions.clock import time_slice
+from turnledger.functions.events import TURN, USER_MESSAGE, is_type
 from turnledger.maintenance.deliveries import FIRST_BATCH, log_then_deliveries
+from turnledger.operators.event_rows import with_fields_if, with_usage
 from turnledger.operators.frames import stacked
-from turnledger.operators.joins import broadcast_if_small, with_keys_in
-from turnledger.plans.telemetry import Telemetry, evaluate_view
-from turnledger.plans.views import view_needs
+from turnledger.operators.joins import broadcast_if_small, with_keys_in, with_keys_not_in
+from turnledger.operators.running import row_number, with_running
+from turnledger.plans.telemetry import evaluate_view
+from turnledger.plans.views import TURN_ORDER
 from turnledger.sources.batch_tables import BatchLog, KeyedTable
 
-SUMMARY_KEYS = {"session_summary": ("session_id", "user_id"), "turn_summary": (*TURN, "user_id")}
-
-# The building blocks of the summaries, and how several rows of each combine into one.
-_BLOCKS = {
-    "activity": {
-        "first_at": F.min,
-        "last_at": F.max,
-        "ttft_ms": F.max,
-        **dict.fromkeys(("messages", "requests", "tool_calls", "errors", "llm_ms", "tool_ms"), F.sum),
-    },
-    "calls": dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "cost_usd"), F.sum),
-    "questions": {"text_summary": F.min},
+# What the summaries read of the views activity, calls and questions, and how several rows combine.
+_TOTALS = {
+    "first_at": F.min,
+    "last_at": F.max,
+    "ttft_ms": F.max,
+    "text_summary": F.min,
+    **dict.fromkeys(("messages", "requests", "tool_calls", "errors", "llm_ms", "tool_ms"), F.sum),
+    **dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "cost_usd"), F.sum),
 }
 
 
-class StoredSummary:
-    """``session_summary`` or ``turn_summary`` as a keyed table in ``path``.
+def _view_of_parts(view: str, parts: DataFrame) -> DataFrame:
+    return evaluate_view(view, {"activity": parts, "calls": parts, "questions": parts})
+
 
-    ``path/_parts`` keeps each batch's partial totals per turn and user. The sessions that a batch touches
-    are summarised again from their parts, by the very SQL of the view, so a late event can move a start,
-    finish a turn or renumber its successors without the log being read again.
+class StoredSummary(ABC):
+    """A summary view as a keyed table in ``path``.
+
+    ``path/_parts`` keeps each batch's partial totals per turn and user. What a batch touches is
+    summarised again from its parts, by the very SQL of the view, so the log is never read again.
     """
 
-    def __init__(self, spark: SparkSession, view: str, path: str, pricing: DataFrame):
-        self._view, self._pricing = view, pricing
-        self._blocks = sorted(view_needs(view, _BLOCKS)[0])
+    view: str
+    keys: tuple[str, ...]
+    unneeded_totals: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
+        self.table = KeyedTable(spark, path, self.keys)
         self._parts = BatchLog(spark, f"{path}/_parts")
-        self.table = KeyedTable(spark, path, SUMMARY_KEYS[view])
+        self._pricing = pricing
 
     def apply(self, name: str, events: DataFrame) -> None:
-        """Add a batch of events once. Every row records in ``written_by`` the last batch that touched it."""
+        """Add a batch of events once. Every row records in ``written_by`` the last batch that wrote it."""
         if self.table.has_applied(name):
             return
-        number = self._parts.append(name, self._partial_totals(Telemetry(events, self._pricing)))
-        parts = self._parts.read()
-        if not self.table.is_new:
-            touched = self._parts.read([number]).select("session_id").distinct()
-            parts = with_keys_in(parts, broadcast_if_small(touched))
-        summary = evaluate_view(self._view, {block: parts.where(F.col("block") == block) for block in self._blocks})
-        self.table.upsert(name, summary.withColumn("written_by", F.lit(name)))
-
-    def _partial_totals(self, log: Telemetry) -> DataFrame:
-        def combined(block: str) -> DataFrame:
-            totals = (combine(column).alias(column) for column, combine in _BLOCKS[block].items())
-            return log.view(block).groupBy(*TURN, "user_id").agg(*totals).withColumn("block", F.lit(block))
-
-        return stacked(*map(combined, self._blocks))
+        number = self._parts.append(name, self._partial_totals(events))
+        if self.table.is_new:
+            rows = _view_of_parts(self.view, self._parts.read())
+        else:
+            rows = self._changed_rows(self._parts.read(), self._parts.read([number]))
+        self.table.upsert(name, rows.withColumn("written_by", F.lit(name)))
+
+    def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
+        """Apply the log and the feed's days, as far as that has not been done."""
+        for name, batch in log_then_deliveries(events, deliveries):
+            self.apply(name, batch)
 
     def beside_first(self, column: str) -> DataFrame:
-        """The table, with ``column`` as it was after the first batch added as ``previous_<column>``."""
+        """The table, with ``column`` as it was after the log's batch added as ``previous_<column>``."""
         first = self.table.read(as_of=FIRST_BATCH).alias("first")
-        same_key = F.expr(" AND ".join(f"current.{key} <=> first.{key}" for key in self.table.keys))
+        same_key = F.expr(" AND ".join(f"current.{key} <=> first.{key}" for key in self.keys))
         joined = self.table.read().alias("current").join(first, same_key, "left")
         return joined.selectExpr("current.*", f"first.{column} AS previous_{column}")
 
+    def _partial_totals(self, events: DataFrame) -> DataFrame:
+        parsed = with_fields_if(with_usage(events, self._pricing), is_type(USER_MESSAGE), "text_summary")
+        totals = (combine(name).alias(name) for name, combine in _TOTALS.items() if name not in self.unneeded_totals)
+        return evaluate_view("activity", {"events": parsed}).groupBy(*TURN, "user_id").agg(*totals)
+
+    @abstractmethod
+    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
+        """The rows to upsert now that ``new_parts`` are among the ``parts``."""
+
+
+def _touched(new_parts: DataFrame, *keys: str) -> DataFrame:
+    return broadcast_if_small(new_parts.select(*keys).distinct())
+
+
+class StoredSessions(StoredSummary):
+    """The session summary. One user's new call changes the sums on all rows of that session."""
+
+    view = "session_summary"
+    keys = ("session_id", "user_id")
+    unneeded_totals = ("text_summary", "llm_ms", "tool_ms")
+
+    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
+        return _view_of_parts(self.view, with_keys_in(parts, _touched(new_parts, "session_id")))
+
+
+class StoredTurns(StoredSummary):
+    """The turn summary. A batch writes the turns that it touches and those whose number that moves."""
+
+    view = "turn_summary"
+    keys = (*TURN, "user_id")
+    unneeded_totals = ("ttft_ms", "messages", "prompt_tokens", "completion_tokens")
 
-def _merged(view: str, events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> StoredSummary:
-    summary = StoredSummary(events.sparkSession, view, path, pricing)
-    for name, batch in log_then_deliveries(events, deliveries):
-        summary.apply(name, batch)
-    return summary
+    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
+        turns = _touched(new_parts, *TURN)
+        recomputed = _view_of_parts("turns", with_keys_in(parts, turns))
+        neighbours = with_keys_not_in(with_keys_in(self.table.read(), _touched(new_parts, "session_id")), turns)
+        numbered = with_running(
+            stacked(neighbours.withColumnRenamed("turn_index", "stored_index"), recomputed),
+            keys=["session_id"],
+            order=TURN_ORDER,
+            block=time_slice("turn_start"),
+            turn_index=row_number(),
+        )
+        return numbered.where("turn_index IS DISTINCT FROM stored_index").select(*neighbours.columns)
 
 
 def merge_session_summary(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
     """Bring the stored session summary up to date; ``change`` says what the feed did to each row."""
-    rows = _merged("session_summary", events, deliveries, pricing, path).beside_first("session_start")
+    sessions = StoredSessions(events.sparkSession, path, pricing)
+    sessions.catch_up(events, deliveries)
     change = (
         F.when(F.isnull("previous_session_start"), "inserted")
         .when(F.col("written_by") != FIRST_BATCH, "refreshed")
         .otherwise("untouched")
     )
-    return rows.withColumn("change", change).drop("previous_session_start", "written_by")
+    compared = sessions.beside_first("session_start").withColumn("change", change)
+    return compared.drop("previous_session_start", "written_by")
 
 
 def merge_turn_summary(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
     """Bring the stored turn summary up to date; ``previous_turn_index`` is each turn's number before the feed."""
-    return _merged("turn_summary", events, deliveries, pricing, path).beside_first("turn_index").drop("written_by")
+    turns = StoredTurns(events.sparkSession, path, pricing)
+    turns.catch_up(events, deliveries)
+    return turns.beside_first("turn_index").drop("written_by")

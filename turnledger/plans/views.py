@@ -43,11 +43,11 @@ QUESTIONS = View(
     ("text_summary",),
 )
 
-# What each event adds to its turn and session. All columns combine by min, max or sum, so the
+# What each event adds to its turn and session. These columns combine by min, max or sum, so the
 # summaries give the same result on single events and on stored partial totals.
 ACTIVITY = View(
     f"""
-    SELECT session_id, invocation_id, user_id, event_time AS first_at, event_time AS last_at, ttft_ms,
+    SELECT *, event_time AS first_at, event_time AS last_at,
            IF({is_type_sql(ev.USER_MESSAGE)}, 1, 0) AS messages,
            IF({is_type_sql(ev.LLM_REQUEST)}, 1, 0) AS requests,
            IF({is_type_sql(ev.TOOL_COMPLETED)}, 1, 0) AS tool_calls,
