@@ -1,4 +1,4 @@
-"""Building small logs and data folders for tests."""
+"""Building small logs and data folders. Their events and prices are made up for the tests."""
 
 import json
 from collections.abc import Iterable, Mapping

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.logs import PRICES, at, call, frame, write_file
+from tests.logs import PRICES, at, call, frame, telemetry, write_file
 from turnledger import DataFolder, read_event_log
 from turnledger.plans.catalog import PUBLISHED_VIEWS, build_analytics_layer, replace_model_pricing
 from turnledger.sources import schemas
@@ -28,6 +28,12 @@ def test_the_catalog_views_return_what_their_sql_states(spark, namespace, unruly
         assert_matches_sql(spark.newSession().table(f"{namespace}.{view}"), view, unruly_dir)
 
 
+def test_any_frame_of_events_can_be_queried_through_temporary_views(spark):
+    session = spark.newSession()
+    telemetry(session, call(0), call(1, "large")).register_views()
+    assert rows_of(session.sql("SELECT turn_index, cost FROM turn_summary")) == [(1, 33.0)]
+
+
 def test_views_follow_new_events_and_new_prices(spark, namespace, tmp_path):
     write_file(tmp_path / "log/first.parquet", [call(0)])
     build_analytics_layer(spark, namespace, f"{tmp_path}/log", frame(spark, PRICES, schemas.PRICING))

@@ -1,4 +1,7 @@
-"""Refreshing dashboards, and the paths that their filters take when the settings are many."""
+"""Refreshing dashboards, and the paths that their filters take when the settings are many.
+
+The chat lines are made up for the tests.
+"""
 
 from itertools import pairwise
 

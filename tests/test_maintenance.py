@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.logs import PRICES, ask, call, frame, write_file
+from tests.logs import PRICES, ask, at, call, frame, write_file
 from turnledger import DataFolder, Telemetry, read_event_log
 from turnledger.dashboards import finops, home, traces
 from turnledger.dashboards.drilldowns import Drilldowns
@@ -113,6 +113,18 @@ def test_a_late_batch_rewrites_only_its_days(spark, tmp_path):
     assert_same_rows(rows_of(figures.days.read()), expected)
 
 
+def test_a_feed_day_that_was_still_filling_is_continued(spark, tmp_path):
+    def events_after(*message_ids):
+        feed = frame(spark, [(number, at(number), *ask(0)) for number in message_ids], schemas.DELIVERIES)
+        days = late_days.refresh_late_days(frame(spark, []), feed, frame(spark, [], schemas.PRICING), str(tmp_path))
+        return days.first().events
+
+    with stopped_at_commit(4):
+        events_after(1)
+    assert events_after(1, 2, 1) == 2
+    assert events_after(1, 2, 1, 3, 2) == 3
+
+
 def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):
     def materialize(copies, *days):
         events = frame(spark, [call(DAY / 2 - 1e-6), call(DAY / 2), call(1.5 * DAY)] * copies)

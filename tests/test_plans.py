@@ -92,6 +92,24 @@ def test_no_document_is_parsed_needlessly_and_no_join_is_a_loop(spark, sample_di
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "tool_calls_paired",
+        "tool_parallelism",
+        "tool_retry_recovery",
+        "token_budget_breaches",
+        "agent_handoff_edges",
+        "latency_attribution",
+        "model_latency_percentiles",
+    ],
+)
+def test_both_branches_of_a_running_measure_share_one_scan(spark, sample_dir, name):
+    result = QUERIES[name](session_with(spark), sample_dir)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("agent_events") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 1000, Partial", plan_of(QUERIES["list_sessions"](spark, sample_dir)))
 

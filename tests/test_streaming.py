@@ -1,5 +1,9 @@
-"""The streaming jobs under shuffled arrival, small batches, restarts and replayed batches."""
+"""The streaming jobs under shuffled arrival, small batches, restarts and replayed batches.
 
+The events and answers are made up for the tests.
+"""
+
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -10,7 +14,7 @@ from tests.unruly import unruly_tables
 from turnledger import DataFolder
 from turnledger.sources.batch_tables import read_keyed_table
 from turnledger.streaming import ingest, sessions, totals, turns
-from turnledger.streaming.runner import Stream
+from turnledger.streaming.runner import Stream, StreamMismatchError
 
 # For each statement: how its job starts, whether that needs prices, and how its table is read.
 JOBS = {
@@ -82,3 +86,24 @@ def test_an_alert_is_stored_by_the_batch_that_causes_it(tmp_path, stream):
     assert alerts_after("fine", call(0, latency={"time_to_first_token_ms": 2_999})) == []
     assert alerts_after("slow", call(1, latency={"time_to_first_token_ms": 3_000})) == [(2, "yellow")]
     assert alerts_after("failed", call(2, status="ERROR")) == [(3, "red")]
+
+
+def test_a_running_stream_picks_up_new_files(tmp_path, stream):
+    (tmp_path / "source").mkdir()
+    query = turns.start_final_answers(replace(stream, every="0 seconds"))
+    try:
+        for time, answer in enumerate(["draft", "final"]):
+            write_file(tmp_path / f"{answer}.parquet", [call(time, content={"text": answer})])
+            (tmp_path / f"{answer}.parquet").rename(tmp_path / f"source/{answer}.parquet")
+            query.processAllAvailable()
+            assert read_keyed_table(stream.spark, stream.target).first().message == answer
+    finally:
+        query.stop()
+
+
+def test_a_target_is_refused_with_another_progress_folder(tmp_path, stream):
+    write_file(tmp_path / "source/first.parquet", [ask(0)])
+    sessions.start_activity_bursts(stream).awaitTermination()
+    for changed in ("target", "progress"):
+        with pytest.raises(StreamMismatchError):
+            sessions.start_activity_bursts(replace(stream, **{changed: f"{tmp_path}/new"}))

@@ -85,11 +85,12 @@ def tool_parallelism(events: DataFrame) -> DataFrame:
     runs = distinct_events(timed.where("total_ms > 0"), *TURN, "event_time", "total_ms").selectExpr(
         "*", "-unix_micros(event_time) AS near", "near + CAST(total_ms AS DECIMAL(19)) * 1000 AS far"
     )
-    swept = with_running(runs, TURN, ["near"], -time_slice("event_time"), covered=max_before("far"))
+    # For a maximum alone Spark would skip the shared deduplication and parse the log a second time.
+    swept = with_running(runs, TURN, ["near"], -time_slice("event_time"), covered=max_before("far"), nth=row_number())
     return (
         swept.groupBy(*TURN)
         .agg(
-            F.count("*").alias("tool_calls"),
+            F.max("nth").alias("tool_calls"),
             F.sum("total_ms").alias("summed_ms"),
             F.max("total_ms").alias("longest_ms"),
             F.expr("sum(greatest(0, far - greatest(near, covered))) DIV 1000 AS waited_ms"),

@@ -21,7 +21,7 @@ from turnledger.sources.batch_tables import read_keyed_table
 from turnledger.sources.event_log import LogSchemaError, read_event_log, read_source
 from turnledger.streaming import ingest as stream_ingest
 from turnledger.streaming import sessions, totals, turns
-from turnledger.streaming.runner import Stream
+from turnledger.streaming.runner import Stream, StreamMismatchError
 
 logger = logging.getLogger(__name__)
 
@@ -58,7 +58,13 @@ STREAM_READERS = {
 }
 
 # Mistakes in the input, which need a message rather than a stack trace.
-_INPUT_ERRORS = (AnalysisException, FileNotFoundError, LogSchemaError, validation.BlockingRuleError)
+_INPUT_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    LogSchemaError,
+    StreamMismatchError,
+    validation.BlockingRuleError,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -119,7 +125,7 @@ def _materialize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring a stored summary up to date with the completed days of a message feed."""
+    """Bring a stored summary up to date with a message feed."""
     events, deliveries = read_event_log(spark, options.events), read_source(spark, options.deliveries)
     return MERGES[options.summary](events, deliveries, _pricing(spark, options), options.target)
 

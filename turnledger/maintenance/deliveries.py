@@ -1,25 +1,40 @@
 """Cutting the log and the message feed into the batches that stored summaries are built from."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnledger.functions.clock import utc_date
 from turnledger.sources import schemas
 
 FIRST_BATCH = "log"
+_FEED_BATCH = "feed-until-"
 
 
-def log_then_deliveries(events: DataFrame, deliveries: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+def log_then_deliveries(
+    events: DataFrame, deliveries: DataFrame, begun: Sequence[str]
+) -> Iterator[tuple[str, DataFrame]]:
     """Named batches of events: the log, then the feed's messages by UTC day of publication, oldest first.
 
-    A redelivery equals its message in all columns, so it falls into the same batch and is dropped
-    there. A batch is applied once under its name: pass only days that the feed has completed.
+    A batch is named after its last publication time. Given the names ``begun`` so far, the feed is cut
+    only from there on, so a day that was still filling is continued. The last begun batch is offered
+    again in case it was not finished. A redelivery equals its message in all columns, so it falls into
+    the same batch and is dropped there.
     """
+    cuts = [None, *(int(name.removeprefix(_FEED_BATCH)) for name in begun if name.startswith(_FEED_BATCH))][-2:]
+    days = _published(deliveries, after=cuts[-1]).groupBy(utc_date("published_at"))
+    cuts += sorted(last for _, last in days.agg(F.max(F.unix_micros("published_at"))).collect())
+
     yield FIRST_BATCH, events
-    days = deliveries.select(utc_date("published_at")).distinct().collect()
-    for (day,) in sorted(days):
-        published = deliveries.where(
-            f"published_at >= TIMESTAMP '{day} 00:00:00Z' AND published_at <= TIMESTAMP '{day} 23:59:59.999999Z'"
-        )
-        yield str(day), published.distinct().select(*schemas.EVENTS)
+    for after, until in pairwise(cuts):
+        yield f"{_FEED_BATCH}{until}", _published(deliveries, after, until).distinct().select(*schemas.EVENTS)
+
+
+def _published(deliveries: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+    if after is not None:
+        deliveries = deliveries.where(f"published_at > timestamp_micros({after})")
+    if until is not None:
+        deliveries = deliveries.where(f"published_at <= timestamp_micros({until})")
+    return deliveries

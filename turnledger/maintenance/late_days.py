@@ -60,6 +60,11 @@ class DailyFigures:
         )
         self.days.replace_days(name, figures)
 
+    def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
+        """Apply the log and the feed's days, as far as that has not been done."""
+        for name, batch in log_then_deliveries(events, deliveries, self._session_days.names):
+            self.apply(name, batch)
+
 
 def read_daily_figures(spark: SparkSession, path: str) -> DataFrame:
     return DayTable(spark, path, _DAYS).read()
@@ -67,7 +72,5 @@ def read_daily_figures(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_late_days(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
     """Build the daily figures from the log, unless that is done, and add the feed's outstanding days."""
-    figures = DailyFigures(events.sparkSession, path, pricing)
-    for name, batch in log_then_deliveries(events, deliveries):
-        figures.apply(name, batch)
+    DailyFigures(events.sparkSession, path, pricing).catch_up(events, deliveries)
     return read_daily_figures(events.sparkSession, path)

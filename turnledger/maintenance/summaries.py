@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.functions.clock import time_slice
-from turnledger.functions.events import TURN, USER_MESSAGE, is_type
+from turnledger.functions.events import TURN
 from turnledger.maintenance.deliveries import FIRST_BATCH, log_then_deliveries
-from turnledger.operators.event_rows import with_fields_if, with_usage
+from turnledger.operators.event_rows import with_usage
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import broadcast_if_small, with_keys_in, with_keys_not_in
 from turnledger.operators.running import row_number, with_running
@@ -16,19 +16,19 @@ from turnledger.plans.telemetry import evaluate_view
 from turnledger.plans.views import TURN_ORDER
 from turnledger.sources.batch_tables import BatchLog, KeyedTable
 
-# What the summaries read of the views activity, calls and questions, and how several rows combine.
+# What the summaries read of the views activity and calls, and how several rows combine.
 _TOTALS = {
     "first_at": F.min,
     "last_at": F.max,
     "ttft_ms": F.max,
-    "text_summary": F.min,
     **dict.fromkeys(("messages", "requests", "tool_calls", "errors", "llm_ms", "tool_ms"), F.sum),
     **dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "cost_usd"), F.sum),
 }
 
 
 def _view_of_parts(view: str, parts: DataFrame) -> DataFrame:
-    return evaluate_view(view, {"activity": parts, "calls": parts, "questions": parts})
+    totals, questions = parts.where("first_at IS NOT NULL"), parts.where("first_at IS NULL")
+    return evaluate_view(view, {"activity": totals, "calls": totals, "questions": questions})
 
 
 class StoredSummary(ABC):
@@ -60,7 +60,7 @@ class StoredSummary(ABC):
 
     def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
         """Apply the log and the feed's days, as far as that has not been done."""
-        for name, batch in log_then_deliveries(events, deliveries):
+        for name, batch in log_then_deliveries(events, deliveries, self._parts.names):
             self.apply(name, batch)
 
     def beside_first(self, column: str) -> DataFrame:
@@ -71,9 +71,9 @@ class StoredSummary(ABC):
         return joined.selectExpr("current.*", f"first.{column} AS previous_{column}")
 
     def _partial_totals(self, events: DataFrame) -> DataFrame:
-        parsed = with_fields_if(with_usage(events, self._pricing), is_type(USER_MESSAGE), "text_summary")
+        activity = evaluate_view("activity", {"events": with_usage(events, self._pricing)})
         totals = (combine(name).alias(name) for name, combine in _TOTALS.items() if name not in self.unneeded_totals)
-        return evaluate_view("activity", {"events": parsed}).groupBy(*TURN, "user_id").agg(*totals)
+        return activity.groupBy(*TURN, "user_id").agg(*totals)
 
     @abstractmethod
     def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ class StoredSessions(StoredSummary):
 
     view = "session_summary"
     keys = ("session_id", "user_id")
-    unneeded_totals = ("text_summary", "llm_ms", "tool_ms")
+    unneeded_totals = ("llm_ms", "tool_ms")
 
     def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
         return _view_of_parts(self.view, with_keys_in(parts, _touched(new_parts, "session_id")))
@@ -102,6 +102,11 @@ class StoredTurns(StoredSummary):
     keys = (*TURN, "user_id")
     unneeded_totals = ("ttft_ms", "messages", "prompt_tokens", "completion_tokens")
 
+    def _partial_totals(self, events: DataFrame) -> DataFrame:
+        # The questions get rows of their own: a text among the totals would have Spark sort all events.
+        questions = evaluate_view("questions", {"events": events}).select(*TURN, "text_summary")
+        return stacked(super()._partial_totals(events), questions)
+
     def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
         turns = _touched(new_parts, *TURN)
         recomputed = _view_of_parts("turns", with_keys_in(parts, turns))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnledger.functions.json_fields import with_fields_sql
 from turnledger.operators.frames import concurrently, literal_frame
 from turnledger.plans.pricing import default_pricing, latest_edition, next_pricing, price_changes, with_rejection
-from turnledger.plans.views import view_needs, view_sql
+from turnledger.plans.views import PUBLISHED_VIEWS, view_needs, view_sql
 from turnledger.sources import files, schemas
 from turnledger.sources.event_log import log_columns_sql, relation_sql
 from turnledger.sources.workspace import checkpointed, unique_name
@@ -21,16 +21,6 @@ logger = logging.getLogger(__name__)
 
 PRICE_TABLE = "model_pricing"
 REJECTED_PRICES_TABLE = "rejected_price_entries"
-PUBLISHED_VIEWS = (
-    "session_summary",
-    "turn_summary",
-    "llm_calls",
-    "tool_usage",
-    "agent_routing",
-    "user_intent",
-    "session_transcript",
-    "session_chronology",
-)
 _REPORT = {
     "object_name": "string",
     "position": "bigint",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.joins import broadcast_if_small
-from turnledger.plans.views import view_needs, view_sql
+from turnledger.plans.views import PUBLISHED_VIEWS, view_needs, view_sql
 from turnledger.sources import schemas
 from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import checkpointed
@@ -82,6 +82,11 @@ class Telemetry:
             frames["pricing"] = self._prices
         return evaluate_view(name, frames)
 
+    def register_views(self) -> None:
+        """Make the eight views readable by name in this session's SQL; ``plans.catalog`` stores them for good."""
+        for name in PUBLISHED_VIEWS:
+            self.view(name).createOrReplaceTempView(name)
+
     @property
     def calls(self) -> DataFrame:
         """One row per model response with its model, tokens and ``cost_usd``, but no text."""

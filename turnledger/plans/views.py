@@ -285,13 +285,7 @@ SESSION_CHRONOLOGY = View(
     (*_ACTOR_FIELDS, "total_ms", "user_text", "answer_text", "input_args", "output_result", "content_json"),
 )
 
-VIEWS = {
-    "calls": CALLS,
-    "questions": QUESTIONS,
-    "activity": ACTIVITY,
-    "turns": TURNS,
-    "turn_prompts": TURN_PROMPTS,
-    "looping_turns": LOOPING_TURNS,
+PUBLISHED_VIEWS = {
     "session_summary": SESSION_SUMMARY,
     "turn_summary": TURN_SUMMARY,
     "llm_calls": LLM_CALLS,
@@ -301,6 +295,15 @@ VIEWS = {
     "session_transcript": SESSION_TRANSCRIPT,
     "session_chronology": SESSION_CHRONOLOGY,
 }
+VIEWS = {
+    "calls": CALLS,
+    "questions": QUESTIONS,
+    "activity": ACTIVITY,
+    "turns": TURNS,
+    "turn_prompts": TURN_PROMPTS,
+    "looping_turns": LOOPING_TURNS,
+    **PUBLISHED_VIEWS,
+}
 
 
 def view_sql(name: str, relations: Mapping[str, str]) -> str:

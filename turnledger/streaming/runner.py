@@ -23,6 +23,10 @@ _STATE_SETTINGS = {
 _STARTING = Lock()
 
 
+class StreamMismatchError(ValueError):
+    """Only one of a stream's target and progress is new, so resuming would skip or lose batches."""
+
+
 @dataclass(frozen=True)
 class Stream:
     """One job's source (Parquet files), target and progress folder.
@@ -49,7 +53,12 @@ class Stream:
 
     def table(self, keys: Sequence[str]) -> KeyedTable:
         """The target of a job that upserts by ``keys``."""
-        return KeyedTable(self.spark, self.target, keys)
+        table = KeyedTable(self.spark, self.target, keys)
+        lost_target = table.is_new and files.list_names(self.spark, f"{self.progress}/commits")
+        lost_progress = not table.is_new and not files.exists(self.spark, self.progress)
+        if lost_target or lost_progress:
+            raise StreamMismatchError(f"{self.progress} is not the progress of {self.target}")
+        return table
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
