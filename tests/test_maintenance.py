@@ -67,7 +67,7 @@ def test_a_stopped_merge_resumes_and_a_repeated_one_writes_nothing(spark, unruly
     def run():
         return job(data.events, data.deliveries, data.pricing, str(tmp_path))
 
-    for commit in (3, 2):
+    for commit in (3, 2, 2):
         with stopped_at_commit(commit):
             run()
     run()
@@ -113,16 +113,16 @@ def test_a_late_batch_rewrites_only_its_days(spark, tmp_path):
     assert_same_rows(rows_of(figures.days.read()), expected)
 
 
-def test_a_feed_day_that_was_still_filling_is_continued(spark, tmp_path):
+def test_messages_that_turn_up_after_their_day_was_merged_count_once(spark, tmp_path):
     def events_after(*message_ids):
         feed = frame(spark, [(number, at(number), *ask(0)) for number in message_ids], schemas.DELIVERIES)
         days = late_days.refresh_late_days(frame(spark, []), feed, frame(spark, [], schemas.PRICING), str(tmp_path))
         return days.first().events
 
     with stopped_at_commit(4):
-        events_after(1)
-    assert events_after(1, 2, 1) == 2
-    assert events_after(1, 2, 1, 3, 2) == 3
+        events_after(5)
+    assert events_after(5, 6, 5) == 2
+    assert events_after(6, 4, 7, 4) == 4
 
 
 def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):

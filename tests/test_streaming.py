@@ -101,9 +101,12 @@ def test_a_running_stream_picks_up_new_files(tmp_path, stream):
         query.stop()
 
 
-def test_a_target_is_refused_with_another_progress_folder(tmp_path, stream):
-    write_file(tmp_path / "source/first.parquet", [ask(0)])
-    sessions.start_activity_bursts(stream).awaitTermination()
+@pytest.mark.parametrize("start", [sessions.start_activity_bursts, turns.start_tool_usage])
+def test_a_target_is_refused_with_another_progress_folder(tmp_path, stream, start):
+    for folder in ("source", "empty"):
+        (tmp_path / folder).mkdir()
+    for _ in range(2):
+        start(stream).awaitTermination()
     for changed in ("target", "progress"):
         with pytest.raises(StreamMismatchError):
-            sessions.start_activity_bursts(replace(stream, **{changed: f"{tmp_path}/new"}))
+            start(replace(stream, **{changed: f"{tmp_path}/empty"}))

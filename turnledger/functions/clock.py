@@ -3,7 +3,7 @@
 Arguments are column names or SQL expressions.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ def utc_date(time: str) -> Column:
     return F.expr(f"date_from_unix_date(CAST({time_slice_sql(time, DAY)} AS INT))")
 
 
+def on_utc_days(time: str, first: date | None, last: date | None) -> Column:
+    """Whether an instant lies in a run of days that may be open at either end, in a form that reaches the files."""
+    since = f"{time} >= TIMESTAMP '{first} 00:00:00Z'" if first else "true"
+    until = f"{time} <= TIMESTAMP '{last} 23:59:59.999999Z'" if last else "true"
+    return F.expr(f"{since} AND {until}")
+
+
 def utc_hour(time: str) -> Column:
     """The start of the UTC hour."""
     return F.expr(f"timestamp_micros({time_slice_sql(time, HOUR)} * {micros(HOUR)})")

@@ -3,7 +3,8 @@
 Several agent frameworks write the log, so one fact can live under several keys and a document
 can be cut off. The rules that every job shares:
 
-* A document that is not valid JSON as a whole, or not an object, has no fields.
+* A document that is not valid JSON as a whole, or not an object, has no fields. Spark also takes
+  a document for invalid if a payload that is read from it has a key twice.
 * A *value* is a decoded string, or a number or boolean as text. Objects and arrays have none.
 * An *integer* is digits with an optional minus, quoted or not, within 64 bits.
 * *JSON text* is compact, with sorted keys and no trailing zeros in fractions, so equal payloads

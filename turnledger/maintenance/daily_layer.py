@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnledger.functions.clock import utc_date
+from turnledger.functions.clock import on_utc_days, utc_date
 from turnledger.functions.events import LLM_RESPONSE, is_error, is_type
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.event_rows import with_call_cost
@@ -33,11 +33,7 @@ def materialize_daily_layer(
     The days change together at the very end, so a stopped run is simply repeated. Each is sorted by
     session and time, which lets a reader of one session skip most row groups.
     """
-    if first_day is not None:
-        events = events.where(f"event_time >= TIMESTAMP '{first_day} 00:00:00Z'")
-    if last_day is not None:
-        events = events.where(f"event_time <= TIMESTAMP '{last_day} 23:59:59.999999Z'")
-    priced = with_call_cost(flatten_event_log(events), pricing)
+    priced = with_call_cost(flatten_event_log(events.where(on_utc_days("event_time", first_day, last_day))), pricing)
     dated = priced.withColumns({"cost_usd": _of_calls("cost_usd"), "event_date": utc_date("event_time")})
     DayTable(events.sparkSession, path, _STORED).replace_days("days", dated, ["session_id", "event_time"])
 

@@ -1,40 +1,37 @@
 """Cutting the log and the message feed into the batches that stored summaries are built from."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from turnledger.functions.clock import utc_date
+from turnledger.functions.clock import on_utc_days, utc_date
 from turnledger.sources import schemas
+from turnledger.sources.batch_tables import BatchLog
 
 FIRST_BATCH = "log"
-_FEED_BATCH = "feed-until-"
 
 
-def log_then_deliveries(
-    events: DataFrame, deliveries: DataFrame, begun: Sequence[str]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Named batches of events: the log, then the feed's messages by UTC day of publication, oldest first.
+def log_then_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> Iterator[tuple[str, DataFrame]]:
+    """Named batches of events: the log, then the feed's new messages by UTC day of publication, oldest first.
 
-    A batch is named after its last publication time. Given the names ``begun`` so far, the feed is cut
-    only from there on, so a day that was still filling is continued. The last begun batch is offered
-    again in case it was not finished. A redelivery equals its message in all columns, so it falls into
-    the same batch and is dropped there.
+    A batch first claims its message ids in ``path/_messages``. So each message is in exactly one batch,
+    however late it turns up, and a day that was still filling gets a further batch in the next run. The
+    log and the last claimed batch are always offered again, in case they were not finished.
     """
-    cuts = [None, *(int(name.removeprefix(_FEED_BATCH)) for name in begun if name.startswith(_FEED_BATCH))][-2:]
-    days = _published(deliveries, after=cuts[-1]).groupBy(utc_date("published_at"))
-    cuts += sorted(last for _, last in days.agg(F.max(F.unix_micros("published_at"))).collect())
-
-    yield FIRST_BATCH, events
-    for after, until in pairwise(cuts):
-        yield f"{_FEED_BATCH}{until}", _published(deliveries, after, until).distinct().select(*schemas.EVENTS)
+    claims = BatchLog(events.sparkSession, f"{path}/_messages")
 
+    def last_claimed(candidates: DataFrame) -> tuple[str, DataFrame]:
+        messages = candidates.join(claims.read([-1]), "message_id", "semi")
+        # A redelivery equals its message in all columns.
+        return claims.names[-1], messages.distinct().select(*schemas.EVENTS)
 
-def _published(deliveries: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
-    if after is not None:
-        deliveries = deliveries.where(f"published_at > timestamp_micros({after})")
-    if until is not None:
-        deliveries = deliveries.where(f"published_at <= timestamp_micros({until})")
-    return deliveries
+    yield FIRST_BATCH, events
+    unclaimed = deliveries
+    if claims.names:
+        yield last_claimed(deliveries)
+        unclaimed = deliveries.join(claims.read(), "message_id", "anti")
+
+    for (day,) in sorted(unclaimed.select(utc_date("published_at")).distinct().collect()):
+        that_day = on_utc_days("published_at", day, day)
+        claims.append(f"feed-{len(claims.names)}-of-{day}", unclaimed.where(that_day).select("message_id"))
+        yield last_claimed(deliveries.where(that_day))

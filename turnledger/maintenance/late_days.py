@@ -62,7 +62,7 @@ class DailyFigures:
 
     def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
         """Apply the log and the feed's days, as far as that has not been done."""
-        for name, batch in log_then_deliveries(events, deliveries, self._session_days.names):
+        for name, batch in log_then_deliveries(events, deliveries, self.days.path):
             self.apply(name, batch)
 
 

@@ -45,7 +45,7 @@ class StoredSummary(ABC):
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
         self.table = KeyedTable(spark, path, self.keys)
         self._parts = BatchLog(spark, f"{path}/_parts")
-        self._pricing = pricing
+        self._path, self._pricing = path, pricing
 
     def apply(self, name: str, events: DataFrame) -> None:
         """Add a batch of events once. Every row records in ``written_by`` the last batch that wrote it."""
@@ -60,7 +60,7 @@ class StoredSummary(ABC):
 
     def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
         """Apply the log and the feed's days, as far as that has not been done."""
-        for name, batch in log_then_deliveries(events, deliveries, self._parts.names):
+        for name, batch in log_then_deliveries(events, deliveries, self._path):
             self.apply(name, batch)
 
     def beside_first(self, column: str) -> DataFrame:

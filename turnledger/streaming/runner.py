@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable
-from turnledger.sources.workspace import is_single_machine
+from turnledger.sources.workspace import is_single_machine, unique_name
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +24,7 @@ _STARTING = Lock()
 
 
 class StreamMismatchError(ValueError):
-    """Only one of a stream's target and progress is new, so resuming would skip or lose batches."""
+    """A stream's target and progress do not belong together, so resuming would skip or lose batches."""
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,10 @@ class Stream:
 
     def table(self, keys: Sequence[str]) -> KeyedTable:
         """The target of a job that upserts by ``keys``."""
-        table = KeyedTable(self.spark, self.target, keys)
-        lost_target = table.is_new and files.list_names(self.spark, f"{self.progress}/commits")
-        lost_progress = not table.is_new and not files.exists(self.spark, self.progress)
-        if lost_target or lost_progress:
-            raise StreamMismatchError(f"{self.progress} is not the progress of {self.target}")
-        return table
+        return KeyedTable(self.spark, self.target, keys)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._pair_target_with_progress()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         settings = dict(_STATE_SETTINGS)
         if is_single_machine(self.spark):
@@ -87,6 +83,17 @@ class Stream:
 
         return self.start_batches(aggregate, upsert)
 
+    def _pair_target_with_progress(self) -> None:
+        """Mark both with one name at the first start, and insist on that pair afterwards."""
+        folders = [f"{place}/_stream" for place in (self.target, self.progress)]
+        in_target, in_progress = (files.list_names(self.spark, folder) for folder in folders)
+        if in_target != in_progress:
+            raise StreamMismatchError(f"{self.progress} is not the progress of {self.target}")
+        if not in_target:
+            name = unique_name("stream")
+            for folder in folders:
+                files.create_marker(self.spark, f"{folder}/{name}")
+
 
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
