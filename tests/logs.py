@@ -14,15 +14,6 @@ from turnledger.sources import schemas
 
 START = datetime(2025, 3, 31, 12, tzinfo=UTC)
 
-TABLES = {
-    "agent_events": schemas.EVENTS,
-    "event_deliveries": schemas.DELIVERIES,
-    "event_lines": schemas.EVENT_LINES,
-    "model_pricing": schemas.PRICING,
-    "price_lists": schemas.PRICE_LISTS,
-    "saved_selections": schemas.SELECTIONS,
-    "drilldowns": schemas.DRILLDOWNS,
-}
 _ARROW_TYPES = {
     "string": pyarrow.string(),
     "bigint": pyarrow.int64(),
@@ -98,6 +89,6 @@ def write_file(path: Path, rows: Iterable[tuple], columns: Mapping[str, str] = s
 
 def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """A data folder with the given tables; the others are empty."""
-    for name, columns in TABLES.items():
+    for name, columns in schemas.TABLES.items():
         write_file(folder / f"{name}.parquet", tables.get(name, ()), columns)
     return str(folder)

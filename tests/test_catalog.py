@@ -8,7 +8,7 @@ from tests.logs import PRICES, at, call, frame, telemetry, write_file
 from turnledger import DataFolder, read_event_log
 from turnledger.plans.catalog import PUBLISHED_VIEWS, build_analytics_layer, replace_model_pricing
 from turnledger.sources import schemas
-from turnledger.sources.event_log import LogSchemaError
+from turnledger.sources.schemas import SchemaError
 from turnledger.sources.workspace import unique_name
 
 
@@ -86,5 +86,5 @@ def test_times_without_a_zone_are_read_as_utc(spark, tmp_path):
 
 def test_a_table_with_wrong_columns_is_refused(spark, namespace, tmp_path):
     frame(spark, [call(0)]).selectExpr("* EXCEPT (agent, user_id)", "7 AS user_id").write.parquet(f"{tmp_path}/log")
-    with pytest.raises(LogSchemaError, match="user_id is int, not string; agent is missing"):
+    with pytest.raises(SchemaError, match="user_id is int, not string; agent is missing"):
         build_analytics_layer(spark, namespace, f"{tmp_path}/log")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.logs import PRICES, ask, at, call, write_folder
+from tests.logs import PRICES, ask, at, call, write_file, write_folder
 from turnledger.cli import main
 from turnledger.registry import QUERIES
 
@@ -56,3 +56,9 @@ def test_a_stream_prints_its_table_once_it_has_caught_up(data, tmp_path, capsys)
 def test_bad_input_ends_with_a_message(data, tmp_path, table, message):
     with pytest.raises(SystemExit, match=message):
         main(f"validate --strict --events {data}/{table}.parquet --quarantine {tmp_path}/quarantine".split())
+
+
+def test_a_data_folder_with_a_misshapen_table_is_refused(data, tmp_path):
+    write_file(tmp_path / "data/model_pricing.parquet", [("small",)], {"model_version": "string"})
+    with pytest.raises(SystemExit, match="lacks input_cost_per_token double"):
+        main(["run", "session_summary", "--data", data])

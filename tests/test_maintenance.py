@@ -55,7 +55,7 @@ def test_a_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     table().upsert("fourth", rows(("", 4)), replacing=rows((None, 0)))
     assert_same_rows(rows_of(table().read()), [("b", 3), ("", 4)])
     assert_same_rows(rows_of(table().read(as_of="first")), [("a", 1), ("b", 1), (None, 1)])
-    assert len(table().superseded()) == 3
+    assert [folder.split("/")[-2] for folder in table().superseded()] == ["batch=1", "batch=2"]
 
 
 @pytest.mark.parametrize(
@@ -121,8 +121,8 @@ def test_messages_that_turn_up_after_their_day_was_merged_count_once(spark, tmp_
 
     with stopped_at_commit(4):
         events_after(5)
-    assert events_after(5, 6, 5) == 2
-    assert events_after(6, 4, 7, 4) == 4
+    assert events_after(6, 6) == 2
+    assert events_after(5, 6, 4, 7, 4) == 4
 
 
 def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):
@@ -140,13 +140,16 @@ def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):
     materialize(2, date(2025, 4, 1), date(2025, 4, 1))
     assert events_per_day() == [1, 2, 1]
     assert events_per_day(date(2025, 4, 1)) == [2, 1]
+    materialize(0, date(2025, 4, 2), date(2025, 4, 9))
+    assert events_per_day() == [1, 2]
+    assert events_per_day(date(2025, 4, 2)) == []
 
 
 def test_the_daily_layer_can_stand_in_for_the_log(spark, unruly_dir, tmp_path):
     data = DataFolder(spark, unruly_dir)
     daily_layer.materialize_daily_layer(data.events, data.pricing, str(tmp_path))
     layer = Telemetry(daily_layer.read_daily_layer(spark, str(tmp_path)), data.pricing)
-    for view in ("session_summary", "session_transcript", "agent_routing"):
+    for view in ("session_summary", "turn_summary", "user_intent", "session_transcript", "agent_routing"):
         assert_matches_sql(layer.view(view), view, unruly_dir)
 
 
@@ -165,12 +168,14 @@ def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):
 
     # What a killed append would leave behind must not come into the table with the next one.
     write_file(tmp_path / "target/events/_temporary/0/task_0/event_date=2025-04-01/stale.parquet", [ask(0)])
-    export.write_text(export.read_text() + line)
+    export.write_text(export.read_text() + line[:9])
+    assert outcomes() == [*first, "not_object"]
+    export.write_text(export.read_text() + line[9:])
     assert outcomes() == [*first, "accepted"]
-    assert list(files.day_folders(spark, f"{target}/events")) == [date(2025, 4, 1)]
+    assert list(files.day_folders(spark, f"{target}/events")) == ["2025-04-01"]
     loaded = read_event_log(spark, f"{target}/events").select("user_id", "content")
     assert rows_of(loaded) == [("7", '{"a":2,"b":1}')] * 3
-    quarantined = spark.read.parquet(f"{target}/quarantine").where("outcome = 'not_object'").first()
+    quarantined = spark.read.parquet(f"{target}/quarantine").where("line_id = 4").first()
     assert quarantined.raw_line == line[:-1] and quarantined.file_name.endswith("day.jsonl")
 
 

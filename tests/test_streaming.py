@@ -7,12 +7,14 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.logs import TABLES, ask, at, call, event, write_file
+from tests.logs import ask, at, call, event, write_file
 from tests.unruly import unruly_tables
 from turnledger import DataFolder
 from turnledger.sources.batch_tables import read_keyed_table
+from turnledger.sources.schemas import TABLES
 from turnledger.streaming import ingest, sessions, totals, turns
 from turnledger.streaming.runner import Stream, StreamMismatchError
 
@@ -110,3 +112,9 @@ def test_a_target_is_refused_with_another_progress_folder(tmp_path, stream, star
     for changed in ("target", "progress"):
         with pytest.raises(StreamMismatchError):
             start(replace(stream, **{changed: f"{tmp_path}/empty"}))
+
+
+def test_a_file_with_other_columns_stops_the_stream(tmp_path, stream):
+    write_file(tmp_path / "source/other.parquet", [(at(0),)], {"timestamp": "timestamp"})
+    with pytest.raises(StreamingQueryException, match="no event_time"):
+        totals.start_health_alerts(stream).awaitTermination()

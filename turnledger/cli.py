@@ -18,7 +18,9 @@ from turnledger.plans.telemetry import Telemetry
 from turnledger.registry import QUERIES
 from turnledger.session import build_session
 from turnledger.sources.batch_tables import read_keyed_table
-from turnledger.sources.event_log import LogSchemaError, read_event_log, read_source
+from turnledger.sources.data_folder import DataFolder
+from turnledger.sources.event_log import read_event_log, read_source
+from turnledger.sources.schemas import SchemaError
 from turnledger.streaming import ingest as stream_ingest
 from turnledger.streaming import sessions, totals, turns
 from turnledger.streaming.runner import Stream, StreamMismatchError
@@ -61,7 +63,7 @@ STREAM_READERS = {
 _INPUT_ERRORS = (
     AnalysisException,
     FileNotFoundError,
-    LogSchemaError,
+    SchemaError,
     StreamMismatchError,
     validation.BlockingRuleError,
 )
@@ -75,6 +77,7 @@ def _pricing(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Run one query on a data folder."""
+    DataFolder(spark, options.data).check()
     result = QUERIES[options.query](spark, options.data)
     if options.output is None:
         return result

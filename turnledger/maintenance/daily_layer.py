@@ -17,7 +17,7 @@ _EXTRACTED = {
     **dict.fromkeys(("model", "root_agent", "user_timezone", "tool_name", "user_text", "answer_text"), "string"),
     **dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "total_ms", "ttft_ms"), "bigint"),
 }
-_STORED = {**_COPIED, **_EXTRACTED, "cost_usd": "double", "event_date": "date"}
+_STORED = {**_COPIED, **_EXTRACTED, "text_summary": "string", "cost_usd": "double", "event_date": "date"}
 
 
 def flatten_event_log(events: DataFrame) -> DataFrame:
@@ -33,15 +33,17 @@ def materialize_daily_layer(
     The days change together at the very end, so a stopped run is simply repeated. Each is sorted by
     session and time, which lets a reader of one session skip most row groups.
     """
-    priced = with_call_cost(flatten_event_log(events.where(on_utc_days("event_time", first_day, last_day))), pricing)
+    chosen = events.where(on_utc_days("event_time", first_day, last_day))
+    priced = with_call_cost(with_fields(chosen, *_EXTRACTED, "text_summary"), pricing)
     dated = priced.withColumns({"cost_usd": _of_calls("cost_usd"), "event_date": utc_date("event_time")})
-    DayTable(events.sparkSession, path, _STORED).replace_days("days", dated, ["session_id", "event_time"])
+    run = (first_day, last_day) if first_day and last_day else None
+    DayTable(events.sparkSession, path, _STORED).replace_days("days", dated, ["session_id", "event_time"], run)
 
 
 def read_daily_layer(
     spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The stored days. ``Telemetry`` takes them in place of the log for views that show no payloads."""
+    """The stored days. ``Telemetry`` takes them for the log unless payloads or error messages are needed."""
     return DayTable(spark, path, _STORED).read(first_day, last_day)
 
 

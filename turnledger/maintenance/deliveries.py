@@ -14,24 +14,22 @@ FIRST_BATCH = "log"
 def log_then_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> Iterator[tuple[str, DataFrame]]:
     """Named batches of events: the log, then the feed's new messages by UTC day of publication, oldest first.
 
-    A batch first claims its message ids in ``path/_messages``. So each message is in exactly one batch,
+    A batch's messages are first copied to ``path/_messages``. So each message is in exactly one batch,
     however late it turns up, and a day that was still filling gets a further batch in the next run. The
-    log and the last claimed batch are always offered again, in case they were not finished.
+    log and the last copied batch are always offered again, in case they were not finished.
     """
-    claims = BatchLog(events.sparkSession, f"{path}/_messages")
+    taken = BatchLog(events.sparkSession, f"{path}/_messages")
 
-    def last_claimed(candidates: DataFrame) -> tuple[str, DataFrame]:
-        messages = candidates.join(claims.read([-1]), "message_id", "semi")
-        # A redelivery equals its message in all columns.
-        return claims.names[-1], messages.distinct().select(*schemas.EVENTS)
+    def last_taken() -> tuple[str, DataFrame]:
+        return taken.names[-1], taken.read([-1]).select(*schemas.EVENTS)
 
     yield FIRST_BATCH, events
-    unclaimed = deliveries
-    if claims.names:
-        yield last_claimed(deliveries)
-        unclaimed = deliveries.join(claims.read(), "message_id", "anti")
-
-    for (day,) in sorted(unclaimed.select(utc_date("published_at")).distinct().collect()):
-        that_day = on_utc_days("published_at", day, day)
-        claims.append(f"feed-{len(claims.names)}-of-{day}", unclaimed.where(that_day).select("message_id"))
-        yield last_claimed(deliveries.where(that_day))
+    if taken.names:
+        yield last_taken()
+        deliveries = deliveries.join(taken.read(), "message_id", "anti")
+
+    for (day,) in sorted(deliveries.select(utc_date("published_at")).distinct().collect()):
+        # A redelivery equals its message in all columns.
+        messages = deliveries.where(on_utc_days("published_at", day, day)).select(*schemas.DELIVERIES).distinct()
+        taken.append(f"feed-{len(taken.names)}-of-{day}", messages)
+        yield last_taken()

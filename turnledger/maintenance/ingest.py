@@ -59,17 +59,22 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame | str, target: str)
 
     Events go to ``target/events``, divided by UTC day, and the rest to ``target/quarantine``. Both keep
     the file name and line id, and only lines that neither holds are loaded. So a second run adds
-    nothing, and a run after a stop, or after a file grew, adds just what is missing.
+    nothing, and a run after a stop, or after a file grew, adds just what is missing. A rejected line is
+    tried again if its text has changed, as when it was caught half written.
     """
     events_path, quarantine_path = f"{target}/events", f"{target}/quarantine"
-    tables = {events_path: _ACCEPTED, quarantine_path: _QUARANTINED}
 
-    def stored(path: str) -> DataFrame:
-        return files.read_stored(spark, path, schemas.ddl(tables[path]))
+    def loaded() -> DataFrame:
+        return files.read_stored(spark, events_path, schemas.ddl(_ACCEPTED))
+
+    def quarantined() -> DataFrame:
+        return files.read_stored(spark, quarantine_path, schemas.ddl(_QUARANTINED))
 
     new_lines = read_line_files(spark, lines) if isinstance(lines, str) else lines
-    if loaded := [stored(path).select(*_LINE_KEY) for path in tables if files.exists(spark, path)]:
-        new_lines = new_lines.join(stacked(*loaded), _LINE_KEY, "anti")
+    if files.exists(spark, events_path):
+        new_lines = new_lines.join(loaded(), _LINE_KEY, "anti")
+    if had_quarantine := files.exists(spark, quarantine_path):
+        new_lines = new_lines.join(quarantined(), [*_LINE_KEY, "raw_line"], "anti")
 
     rejected_text = F.expr("IF(outcome = 'accepted', NULL, raw_line)")
     parsed = checkpointed(parse_lines(new_lines).withColumn("raw_line", rejected_text))
@@ -78,5 +83,8 @@ def ingest_event_lines(spark: SparkSession, lines: DataFrame | str, target: str)
     files.append_load(by_day, events_path, "event_date")
     files.append_load(parsed.where("outcome <> 'accepted'").select(*_QUARANTINED), quarantine_path)
 
-    everything = stacked(stored(events_path).withColumn("outcome", F.lit("accepted")), stored(quarantine_path))
+    rejected = quarantined()
+    if had_quarantine:
+        rejected = rejected.join(loaded(), _LINE_KEY, "anti").dropDuplicates(_LINE_KEY)
+    everything = stacked(loaded().withColumn("outcome", F.lit("accepted")), rejected)
     return everything.select("line_id", "outcome", *schemas.EVENTS)

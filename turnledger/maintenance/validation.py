@@ -58,7 +58,7 @@ def offending_rows(events: DataFrame) -> DataFrame:
 def validate_event_log(stored_log: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Count the violations of every rule per UTC day, and copy the offenders to the new path ``quarantine``.
 
-    Wrong columns raise ``LogSchemaError``. In strict mode a blocking rule raises ``BlockingRuleError``,
+    Wrong columns raise ``SchemaError``. In strict mode a blocking rule raises ``BlockingRuleError``,
     after the quarantine has been written. The log itself is only read. Finding repeats shuffles whole
     rows, but copies share their time, so it is enough to pass the days that are about to be published.
     """

@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.functions.clock import DAY, HOUR, MINUTE, micros
+from turnledger.operators.joins import broadcast_if_small
 from turnledger.operators.ranking import top_k
 
 _INSTANT = micros(timedelta(microseconds=1))
 _WIDTHS = (micros(MINUTE), micros(HOUR), micros(DAY))
 
+# Days have no wider slice to be found by, so they are dealt in turn onto this many lanes.
+_DAY_LANES = 64
+
 
 def latest_in_ranges(
     events: DataFrame, ranges: DataFrame, range_id: str, owner: str, item: str, k: int
@@ -35,8 +39,10 @@ def latest_in_ranges(
         top_k(by_slice, [owner, "width", "slice"], newest_first, k)
         .select(owner, item, "seen", "width")
         .unionByName(seen.withColumn("width", F.lit(_INSTANT)))
-        .withColumn("parent", _enclosing_slice("seen"))
+        .withColumn("parent", _parent("seen", _day("seen")))
     )
+    days_touched = F.least(_day("before") - _day("since"), F.lit(_DAY_LANES))
+    lanes_touched = F.when(F.col("width") == micros(DAY), days_touched).otherwise(1)
     pieces = (
         ranges.select(
             range_id,
@@ -45,11 +51,13 @@ def latest_in_ranges(
             (F.unix_micros("range_end") + _INSTANT).alias("end"),
             F.explode(F.lit([_INSTANT, *_WIDTHS])).alias("width"),
         )
-        .withColumns({"parent": _enclosing_slice("end"), "before": _floor("end", F.col("width"))})
+        .withColumn("before", _floor("end", F.col("width")))
         .where("since < before")
+        .withColumn("day", F.explode(F.sequence(_day("since"), _day("since") + lanes_touched - 1)))
+        .withColumn("parent", _parent("end", F.col("day")))
     )
     last_seen = (
-        candidates.join(pieces, [owner, "width", "parent"])
+        candidates.join(broadcast_if_small(pieces), [owner, "width", "parent"])
         .where("seen >= since AND seen < before")
         .groupBy(range_id, item)
         .agg(F.max("seen").alias("seen"))
@@ -62,9 +70,13 @@ def _floor(instant: str, width: Column) -> Column:
     return F.col(instant) - F.pmod(instant, width)
 
 
-def _enclosing_slice(instant: str) -> Column:
-    """The start of the next wider slice; all days share one."""
-    start = F.lit(0)
+def _day(instant: str) -> Column:
+    return F.expr(f"({instant} - pmod({instant}, {micros(DAY)})) DIV {micros(DAY)}")
+
+
+def _parent(instant: str, day: Column) -> Column:
+    """What neighbouring slices are found by: the start of the next wider slice, or the lane of a day."""
+    parent = F.pmod(day, F.lit(_DAY_LANES))
     for width, wider in zip((_INSTANT, *_WIDTHS), _WIDTHS):
-        start = F.when(F.col("width") == width, _floor(instant, F.lit(wider))).otherwise(start)
-    return start
+        parent = F.when(F.col("width") == width, _floor(instant, F.lit(wider))).otherwise(parent)
+    return parent

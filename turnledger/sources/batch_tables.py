@@ -78,15 +78,19 @@ class DayTable(Batches):
         super().__init__(spark, path)
         self._columns = columns
 
-    def replace_days(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def replace_days(
+        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), run: tuple[date, date] | None = None
+    ) -> None:
+        """Replace the days that occur in ``rows``, and all stored days of ``run`` even if they do not."""
         with self.adding(name) as folder:
             arranged = files.arranged_by_day(rows.select(*self._columns), sort_by)
             arranged.write.partitionBy("event_date").parquet(folder)
+            for day in self._current(*run) if run else ():
+                files.create_marker(self.spark, f"{folder}/event_date={day}/_replaced")
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a run of days, by default all. The files of other days are not even listed."""
-        first, last = first_day or date.min, last_day or date.max
-        folders = [folder for day, folder in dict(self._day_folders()).items() if first <= day <= last]
+        folders = self._current(first_day, last_day).values()
         if not folders:
             return literal_frame(self.spark, [], self._columns)
         reader = self.spark.read.option("basePath", self.path).schema(schemas.ddl(self._columns))
@@ -97,7 +101,11 @@ class DayTable(Batches):
         current = dict(written)
         return [folder for day, folder in written if folder != current[day]]
 
-    def _day_folders(self) -> list[tuple[date, str]]:
+    def _current(self, first_day: date | None, last_day: date | None) -> dict[str, str]:
+        folders = self._day_folders()
+        return {day: folder for day, folder in folders if str(first_day or day) <= day <= str(last_day or day)}
+
+    def _day_folders(self) -> list[tuple[str, str]]:
         return [entry for folder in self.folders for entry in files.day_folders(self.spark, folder).items()]
 
 
@@ -143,8 +151,8 @@ class KeyedTable:
         return rows.where("NOT _removed").drop("_removed", "batch")
 
     def superseded(self) -> list[str]:
-        """The folders before the last full copy, which only ``as_of`` still reads."""
-        return self._log.folders[: self._batches_in_force().start]
+        """The folders between the first batch, which is kept for comparison, and the last full copy."""
+        return self._log.folders[1 : self._batches_in_force().start]
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", F.lit(False).alias("_removed", metadata={"keys": self.keys}))

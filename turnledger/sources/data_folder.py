@@ -1,11 +1,10 @@
 """A folder that holds the input tables, each as ``<table>.parquet`` (one file or a folder of files)."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.sources import schemas
+from turnledger.sources import files, schemas
 
 
 @dataclass(frozen=True)
@@ -16,40 +15,48 @@ class DataFolder:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def _read(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(columns)).parquet(self.path(table))
+    def check(self) -> None:
+        """Raise ``SchemaError`` for a table that lacks a declared column, which would just read as nulls."""
+        for table, columns in schemas.TABLES.items():
+            if files.exists(self.spark, self.path(table)):
+                found = self.spark.read.parquet(self.path(table)).dtypes
+                if lacking := {name: kind for name, kind in columns.items() if (name, kind) not in found}:
+                    raise schemas.SchemaError(f"{self.path(table)} lacks {schemas.ddl(lacking)}")
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(schemas.TABLES[table])).parquet(self.path(table))
 
     @property
     def events(self) -> DataFrame:
         """The append-only log, one row per agent event."""
-        return self._read("agent_events", schemas.EVENTS)
+        return self._read("agent_events")
 
     @property
     def deliveries(self) -> DataFrame:
         """Events not yet in the log, as an at-least-once feed delivered them."""
-        return self._read("event_deliveries", schemas.DELIVERIES)
+        return self._read("event_deliveries")
 
     @property
     def lines(self) -> DataFrame:
         """The unparsed lines of exported JSON-lines files."""
-        return self._read("event_lines", schemas.EVENT_LINES)
+        return self._read("event_lines")
 
     @property
     def pricing(self) -> DataFrame:
         """The published USD prices per token, one row per model."""
-        return self._read("model_pricing", schemas.PRICING)
+        return self._read("model_pricing")
 
     @property
     def price_lists(self) -> DataFrame:
         """Hand-edited editions of the price list, in USD per million tokens."""
-        return self._read("price_lists", schemas.PRICE_LISTS)
+        return self._read("price_lists")
 
     @property
     def selections(self) -> DataFrame:
         """Filter settings of the summary dashboards."""
-        return self._read("saved_selections", schemas.SELECTIONS)
+        return self._read("saved_selections")
 
     @property
     def drilldowns(self) -> DataFrame:
         """Requests to open the forensic dashboards on one session."""
-        return self._read("drilldowns", schemas.DRILLDOWNS)
+        return self._read("drilldowns")

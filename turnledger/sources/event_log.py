@@ -5,10 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from turnledger.sources import files, schemas
 
 
-class LogSchemaError(ValueError):
-    """The table lacks a column of the event log or holds it in another type."""
-
-
 def log_columns_sql(stored: DataFrame) -> list[str]:
     """Expressions that give the log's eleven columns from a stored table.
 
@@ -32,12 +28,12 @@ def log_columns_sql(stored: DataFrame) -> list[str]:
         else:
             problems.append(f"{name} is {kind}, not {expected}")
     if problems:
-        raise LogSchemaError(f"Not an agent event log: {'; '.join(problems)}")
+        raise schemas.SchemaError(f"Not an agent event log: {'; '.join(problems)}")
     return columns
 
 
 def checked_log(stored: DataFrame) -> DataFrame:
-    """Exactly the log's columns, or a ``LogSchemaError`` that names everything wrong with them."""
+    """Exactly the log's columns, or a ``SchemaError`` that names everything wrong with them."""
     return stored.selectExpr(*log_columns_sql(stored))
 
 

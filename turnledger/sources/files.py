@@ -1,7 +1,6 @@
 """File system calls and Parquet helpers, for any file system that Spark can reach."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +44,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def day_folders(spark: SparkSession, table: str) -> dict[date, str]:
-    """The folder of each day of a table that is divided by ``event_date``."""
+def day_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder of each day, given as ISO text, of a table that is divided by ``event_date``."""
     days = (name.partition("event_date=")[2] for name in list_names(spark, table))
-    return {date.fromisoformat(day): f"{table}/event_date={day}" for day in days if day}
+    return {day: f"{table}/event_date={day}" for day in days if day}
 
 
 def arranged_by_day(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:

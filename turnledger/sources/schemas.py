@@ -28,6 +28,20 @@ _RANGE_AND_IDS = {
 SELECTIONS = {"selection_id": "bigint", **_RANGE_AND_IDS, "agent_name": "string", "tool_name": "string"}
 DRILLDOWNS = {"request_id": "bigint", **_RANGE_AND_IDS}
 
+TABLES = {
+    "agent_events": EVENTS,
+    "event_deliveries": DELIVERIES,
+    "event_lines": EVENT_LINES,
+    "model_pricing": PRICING,
+    "price_lists": PRICE_LISTS,
+    "saved_selections": SELECTIONS,
+    "drilldowns": DRILLDOWNS,
+}
+
+
+class SchemaError(ValueError):
+    """A table lacks a declared column or holds it in another type."""
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""

@@ -43,7 +43,7 @@ def _not_yet_stored(stream: Stream, messages: DataFrame) -> DataFrame:
     if not stored_days:
         return messages
     messages = checkpointed(messages)
-    extent = messages.agg(F.collect_set("event_date"), F.min("message_id"), F.max("message_id"))
+    extent = messages.agg(F.expr("collect_set(string(event_date))"), F.min("message_id"), F.max("message_id"))
     days, least, greatest = extent.first()
     folders = [stored_days[day] for day in days if day in stored_days]
     if not folders:

@@ -49,7 +49,9 @@ class Stream:
             folder, _, name = files.qualified(self.spark, source).rpartition("/")
             source = f"{folder}/{{{name}}}"
         reader = self.spark.readStream.schema(schemas.ddl(columns))
-        return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(source).select(*columns)
+        rows = reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(source).select(*columns)
+        # A file with other columns reads as nulls, which must stop the stream rather than be counted.
+        return rows.withColumn("event_time", F.expr("nvl(event_time, raise_error('A source row has no event_time'))"))
 
     def table(self, keys: Sequence[str]) -> KeyedTable:
         """The target of a job that upserts by ``keys``."""
