@@ -13,7 +13,7 @@ from turnledger.dashboards import finops, traces
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.selections import Selections
 from turnledger.operators import joins
-from turnledger.operators.running import in_sorted_blocks
+from turnledger.operators.running import in_sorted_blocks, row_number, time_blocks, with_running
 from turnledger.registry import QUERIES
 from turnledger.sources import workspace
 
@@ -126,6 +126,17 @@ def test_the_turns_of_one_huge_session_are_numbered_by_many_tasks(spark, sample_
     assert largest_partition_share(Telemetry(events).turn_summary.where("turn_index > 0")) < 0.25
 
 
+def test_a_runaway_burst_is_numbered_by_many_tasks(spark):
+    session = session_with(spark, adaptive_coalescePartitions_enabled=False)
+    # An event every millisecond for a minute, and then one every minute.
+    events = session.range(60_100).selectExpr(
+        "id", "timestamp_millis(IF(id < 60000, id, (id - 59999) * 60000)) AS event_time"
+    )
+    numbered = with_running(events, [], ["event_time"], time_blocks(events), number=row_number())
+    in_place = numbered.where("number = id + 1")
+    assert in_place.count() == 60_100 and largest_partition_share(in_place) < 0.25
+
+
 def test_sorted_blocks_spread_a_mass_of_equal_rows(spark):
     session = session_with(spark, adaptive_coalescePartitions_enabled=False)
     equal_rows = session.range(0, 8_000, numPartitions=16).selectExpr("id DIV 8000 AS cost")

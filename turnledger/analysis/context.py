@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnledger.functions.clock import time_slice
 from turnledger.functions.events import TURN
 from turnledger.operators.joins import join_totals
-from turnledger.operators.running import last_before, row_number, sum_before, with_running
+from turnledger.operators.running import last_before, row_number, sum_before, time_blocks, with_running
 from turnledger.plans.telemetry import Telemetry
 from turnledger.plans.views import TURN_ORDER
 from turnledger.sources.workspace import checkpointed
@@ -40,7 +39,7 @@ def context_growth(log: Telemetry) -> DataFrame:
         turns,
         keys=["session_id"],
         order=TURN_ORDER,
-        block=time_slice("turn_start"),
+        block=time_blocks(log.events, "turn_start"),
         turn_index=row_number(),
         previous_tokens=last_before("context_tokens"),
     )
@@ -69,7 +68,7 @@ def token_budget_breaches(log: Telemetry, budgets: Sequence[int] = (100_000, 1_0
         instants,
         keys=["session_id"],
         order=["event_time"],
-        block=time_slice("event_time"),
+        block=time_blocks(log.events),
         calls_before=sum_before("calls"),
         tokens_before=sum_before("tokens"),
     )

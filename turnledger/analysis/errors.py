@@ -12,7 +12,7 @@ from turnledger.functions.json_fields import with_fields
 from turnledger.functions.text import error_signature
 from turnledger.operators.event_rows import distinct_events, with_fields_if
 from turnledger.operators.markov import absorption_probability
-from turnledger.operators.running import last_before, sum_before, with_running
+from turnledger.operators.running import last_before, sum_before, time_blocks, with_running
 from turnledger.plans.views import ACTOR_SQL
 from turnledger.sources.workspace import checkpointed
 
@@ -141,7 +141,7 @@ def error_risk_by_step(events: DataFrame) -> DataFrame:
         steps.withColumns({"state": state, "failure": F.expr("int(NOT ok)")}),
         keys=TURN,
         order=order,
-        block=time_slice("event_time"),
+        block=time_blocks(events),
         failures_before=sum_before("failure"),
         previous=last_before("state"),
     )

@@ -10,7 +10,7 @@ from turnledger.functions.clock import HOUR, micros, millis_between, time_slice,
 from turnledger.functions.events import TURN, in_turn, is_type
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.percentiles import distribution, value_counts
-from turnledger.operators.running import last_before, max_before, with_running
+from turnledger.operators.running import last_before, max_before, time_blocks, with_running
 from turnledger.plans.telemetry import Telemetry
 from turnledger.plans.views import TURN_ORDER
 
@@ -75,7 +75,7 @@ def orchestration_gaps(events: DataFrame) -> DataFrame:
     )
     before = {"after_event": last_before("event_type"), "idle_since": max_before("event_time")}
     return (
-        with_running(steps, TURN, order, time_slice("event_time"), **before)
+        with_running(steps, TURN, order, time_blocks(events), **before)
         .where(F.col("is_start") & F.col("after_event").isin(*_WORK_ENDS))
         .withColumn("gap_us", F.unix_micros("event_time") - F.unix_micros("idle_since"))
         .groupBy("agent", "after_event", F.col("event_type").alias("before_event"))
@@ -94,7 +94,7 @@ def cold_start_overhead(log: Telemetry, cold_after: timedelta = timedelta(minute
         log.turns.where(in_turn()),
         keys=["session_id"],
         order=TURN_ORDER,
-        block=time_slice("turn_start"),
+        block=time_blocks(log.events, "turn_start"),
         busy_until=max_before("turn_end"),
     )
     idle = F.unix_micros("turn_start") - F.unix_micros("busy_until")

@@ -12,7 +12,7 @@ from turnledger.operators.event_rows import distinct_events
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import join_totals
 from turnledger.operators.percentiles import distribution, value_counts
-from turnledger.operators.running import max_before, row_number, sum_before, with_running
+from turnledger.operators.running import max_before, row_number, sum_before, time_blocks, with_running
 from turnledger.sources.workspace import checkpointed
 
 TOOL_IN_TURN = (*TURN, "tool_name")
@@ -28,9 +28,8 @@ def tool_calls_paired(events: DataFrame) -> DataFrame:
     parsed = tool_events(events.where(in_turn()), (TOOL_STARTING, TOOL_COMPLETED), "input_args", "total_ms")
     steps = parsed.withColumn("input_args", F.when(is_type(TOOL_STARTING), F.col("input_args")))
     side, order = [*TOOL_IN_TURN, "event_type"], ["event_time", "input_args", "status", "total_ms"]
-    numbered = with_running(
-        distinct_events(steps, *side, *order), side, order, time_slice("event_time"), call_no=row_number()
-    )
+    distinct = distinct_events(steps, *side, *order)
+    numbered = with_running(distinct, side, order, time_blocks(events), call_no=row_number())
     start, end = is_type(TOOL_STARTING), is_type(TOOL_COMPLETED)
     return (
         numbered.groupBy(*TOOL_IN_TURN, "call_no")
@@ -86,7 +85,7 @@ def tool_parallelism(events: DataFrame) -> DataFrame:
         "*", "-unix_micros(event_time) AS near", "near + CAST(total_ms AS DECIMAL(19)) * 1000 AS far"
     )
     # For a maximum alone Spark would skip the shared deduplication and parse the log a second time.
-    swept = with_running(runs, TURN, ["near"], -time_slice("event_time"), covered=max_before("far"), nth=row_number())
+    swept = with_running(runs, TURN, ["near"], -time_blocks(events), covered=max_before("far"), nth=row_number())
     return (
         swept.groupBy(*TURN)
         .agg(
@@ -109,7 +108,7 @@ def tool_retry_recovery(events: DataFrame) -> DataFrame:
     attempts = distinct_events(outcomes, *TOOL_IN_TURN, "event_time", "ok").withColumn("success", F.expr("int(ok)"))
     # Attempts with the same number of earlier successes are one run of failures and the success that ends it.
     numbered = with_running(
-        attempts, TOOL_IN_TURN, ["event_time", "ok"], time_slice("event_time"), run=sum_before("success")
+        attempts, TOOL_IN_TURN, ["event_time", "ok"], time_blocks(events), run=sum_before("success")
     )
     runs = numbered.groupBy(*TOOL_IN_TURN, "run").agg(
         F.expr("count(*) AS attempts"),

@@ -9,12 +9,19 @@ more than one block.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnledger.functions.clock import SLICE, micros, time_slice
 from turnledger.sources.workspace import checkpointed
 
+# A slice with more events than this is a burst. Only the busiest are cut finer, which bounds the blocks.
+BURST_EVENTS = 20_000
+_MAX_BURSTS = 100
+_BURST_SLICE = timedelta(milliseconds=100)
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -66,8 +73,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` along ``order`` (ascending, nulls first).
 
-    ``block`` must never decrease along the order; a time slice of the first order column is the
-    usual choice. ``rows`` is read twice, the second time only for the columns that are named here.
+    ``block`` must never decrease along the order; see ``time_blocks`` and ``in_sorted_blocks``.
+    ``rows`` is read twice, the second time only for the columns that are named here.
     """
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)
@@ -88,6 +95,17 @@ def with_running(
     return together.withColumns(results).where("_own").drop("_block", "_own")
 
 
+def time_blocks(events: DataFrame, time: str = "event_time") -> Column:
+    """Blocks for an order by ``time``: its slices, cut finer where the log has a burst, as from a runaway turn.
+
+    Finding the bursts reads the log's time column now.
+    """
+    sizes = events.groupBy(time_slice("event_time").alias("slice")).count().where(F.col("count") > BURST_EVENTS)
+    bursts = [row.slice for row in sizes.orderBy(F.desc("count")).head(_MAX_BURSTS)]
+    width = F.when(time_slice(time).isin(bursts), micros(_BURST_SLICE)).otherwise(micros(SLICE))
+    return F.unix_micros(time) - F.pmod(F.unix_micros(time), width)
+
+
 def in_sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``block``, which rises along ``order`` and holds similar numbers of rows.
 
