@@ -13,6 +13,7 @@ from turnledger.dashboards import finops, traces
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.selections import Selections
 from turnledger.operators import joins
+from turnledger.operators.ranking import in_order
 from turnledger.operators.running import in_sorted_blocks, row_number, time_blocks, with_running
 from turnledger.registry import QUERIES
 from turnledger.sources import workspace
@@ -137,10 +138,11 @@ def test_a_runaway_burst_is_numbered_by_many_tasks(spark):
     assert in_place.count() == 60_100 and largest_partition_share(in_place) < 0.25
 
 
-def test_sorted_blocks_spread_a_mass_of_equal_rows(spark):
+@pytest.mark.parametrize("arrange", [in_sorted_blocks, in_order])
+def test_sorting_spreads_a_mass_of_equal_rows(spark, arrange):
     session = session_with(spark, adaptive_coalescePartitions_enabled=False)
     equal_rows = session.range(0, 8_000, numPartitions=16).selectExpr("id DIV 8000 AS cost")
-    assert largest_partition_share(in_sorted_blocks(equal_rows, "cost")) < 0.3
+    assert largest_partition_share(arrange(equal_rows, "cost")) < 0.3
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_totals(spark):

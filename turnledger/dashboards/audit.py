@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnledger.analysis.context import turn_context
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
+from turnledger.operators.ranking import in_order
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
 
@@ -19,7 +20,7 @@ def refresh(log: Telemetry, requests: Drilldowns, output: str) -> DataFrame:
         audited_calls=audited_calls(log, requests).sortWithinPartitions(*_OLDEST_FIRST),
         context_inflation=context_inflation(log, requests),
     )
-    return stored["audited_calls"].orderBy(*_OLDEST_FIRST)
+    return in_order(stored["audited_calls"], *_OLDEST_FIRST)
 
 
 def _with_token_total(log: Telemetry, requests: Drilldowns) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 _HEATS = 256
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy`` in which ties go by source partition, so that a mass of equal rows is still spread."""
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 def sorted_once(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """``orderBy`` for rows that come straight from parsing the log.
+    """``in_order`` for rows that come straight from parsing the log.
 
     A sort runs its input twice, first to sample it. Behind a shuffle that rereads only the result.
     """
-    return rows.hint("rebalance").orderBy(*order)
+    return in_order(rows.hint("rebalance"), *order)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
