@@ -31,7 +31,8 @@ _STRICT_JSON = (
 def value_sql(node: str) -> str:
     """The scalar in a variant as text. Text that opens with a bracket counts only if it is a string."""
     text, only_string = f"CAST({node} AS STRING)", f"CAST(try_cast({node} AS BINARY) AS STRING)"
-    return f"IF(ascii({text}) IN ({ord('[')}, {ord('{')}), {only_string}, {text})"
+    # "[" and "{" differ in one bit. One comparison keeps wide projections short enough to be compiled.
+    return f"IF((ascii({text}) | 32) = {ord('{')}, {only_string}, {text})"
 
 
 def json_text_sql(node: str) -> str:
