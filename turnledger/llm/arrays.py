@@ -1,6 +1,6 @@
 """NumPy steps that tasks apply to whole Arrow batches of text."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +31,17 @@ def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def list_of_arrays(arrays: Sequence[np.ndarray]) -> pa.Array:
+    return lists(np.concatenate(arrays), offsets_of([len(array) for array in arrays]))
+
+
+def struct_lists(fields: Mapping[str, Sequence[np.ndarray]]) -> pa.Array:
+    """A list of structs per row, from one array per field and row."""
+    columns = [list_of_arrays(arrays) for arrays in fields.values()]
+    structs = pa.StructArray.from_arrays([column.values for column in columns], list(fields))
+    return pa.ListArray.from_arrays(columns[0].offsets, structs)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -41,10 +52,10 @@ def runs_of_size(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*firsts.tolist(), len(offsets) - 1])
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Batches cut to about ``size`` bytes of ``text``, which bounds a task's memory. Texts stay whole."""
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches cut to about ``size`` bytes of ``column``, which bounds a task's memory. Rows stay whole."""
     for batch in filter(len, batches):
-        for first, last in runs_of_size(text_bytes(batch["text"])[1], size):
+        for first, last in runs_of_size(text_bytes(batch[column])[1], size):
             yield batch.slice(first, last - first)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from turnledger.llm.arrays import in_chunks, mix, window_minima
 from turnledger.llm.bloom import BloomFilter
 from turnledger.llm.corpus import ROW_KEY, resample, row_key, utf8
+from turnledger.llm.expressions import common_prefix
 from turnledger.llm.shipping import broadcast
 from turnledger.llm.tables import join_on, stored
 from turnledger.llm.words import Words
@@ -45,8 +46,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     seeds = training.select(*ROW_KEY, F.inline("fingerprints"))
     hits = seeds.alias("doc").join(tests.alias("item"), ["hash", "window", "gram"])
-    start = F.col("place") - _agreeing(F.reverse("doc.before"), F.reverse("item.before"))
-    end = F.col("place") + F.size("gram") + _agreeing(F.col("doc.after"), F.col("item.after"))
+    start = F.col("place") - common_prefix(F.reverse("doc.before"), F.reverse("item.before"))
+    end = F.col("place") + F.size("gram") + common_prefix(F.col("doc.after"), F.col("item.after"))
     extended = hits.select(*ROW_KEY, "window", "items", F.struct(start.alias("start"), end.alias("end")).alias("span"))
     shared = extended.where("span.end - span.start >= window").groupBy(*ROW_KEY)
     found = shared.agg(F.collect_set("span").alias("spans"), F.flatten(F.collect_set("items")).alias("items"))
@@ -134,11 +135,6 @@ def _fingerprint_documents(docs: DataFrame, tests: DataFrame, gram: int) -> Data
     return texts.mapInArrow(fingerprint, f"doc_id long, row_digest long, n_words long, {_FINGERPRINTS}")
 
 
-def _agreeing(ours: Column, theirs: Column) -> Column:
-    """How many leading words two lists have in common."""
-    return F.array_position(F.array_append(F.zip_with(ours, theirs, lambda a, b: a.eqNullSafe(b)), False), False) - 1
-
-
 def _united(spans: Column) -> Column:
     """Sorted spans with those that touch or overlap made into one."""
 

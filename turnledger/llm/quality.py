@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnledger.llm.corpus import ROW_KEY, SPACED_WORD, resample, row_key, whole_text
+from turnledger.llm.expressions import once
 from turnledger.llm.tables import join_on, look_up, stored
 
 MIN_WORDS = 50
@@ -71,16 +72,11 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.col("n_symbols"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _once(F.col("words"), _words_in_repeats),
+        "n_repeat_words": once(F.col("words"), _words_in_repeats),
     }
     return parts.select(*ROW_KEY, *_GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once even where ``use`` reads it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _words_in_repeats(words: Column) -> Column:
     def window(word: Column, place: Column) -> Column:
         return F.struct(F.xxhash64(word, words[place + 1], words[place + 2]).alias("hash"), place.alias("place"))
@@ -92,7 +88,7 @@ def _words_in_repeats(words: Column) -> Column:
         return F.filter(ordered, has_twin)["place"]
 
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    places = _once(F.sort_array(windows), repeated)
+    places = once(F.sort_array(windows), repeated)
     return F.size(F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(place, place + 2)))))
 
 

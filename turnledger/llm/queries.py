@@ -4,15 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.llm.decontamination import find_contamination
+from turnledger.llm.licenses import scan_licenses
 from turnledger.llm.mixing import plan_mix
+from turnledger.llm.near_duplicates import near_duplicate_classes
 from turnledger.llm.quality import judge_quality
+from turnledger.llm.repeated_passages import remove_repeated_passages
+from turnledger.llm.tables import look_up, stored
 from turnledger.llm.token_files import read_token_files, write_token_files
 from turnledger.llm.tokenization import tokenizer_file
+from turnledger.llm.url_filters import is_junk_page, judge_urls, rule_table
+from turnledger.llm.warc import read_archives, write_archives
 from turnledger.sources.workspace import new_work_folder
 
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,6 +45,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of 400 bytes that occur twice, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    digests = ["bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC bundles and report each one's record from those bundles, with revisits resolved."""
+    folder = new_work_folder(spark, "web_archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    payload = ["bigint(length(payload)) AS payload_bytes", "sha2(payload, 256) AS payload_digest"]
+    holder = "nvl(refers_to_record, record_id) AS holder"
+    records = stored(read_archives(spark, folder).selectExpr("page_id", "record_type", holder, *payload))
+    responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    visited = responses.join(revisits.select("holder").distinct(), "holder", "semi").drop("record_type")
+    originals = stored(visited.withColumnRenamed("page_id", "refers_to").distinct())
+    resolved = look_up(revisits.select("page_id", "record_type", "holder"), originals, ["holder"])
+    pages = resolved.unionByName(responses, allowMissingColumns=True)
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("row_digest")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and from which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -39,6 +79,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by a rule, or else by how much junk its path template holds."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES), is_junk_page())
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names the four base ones."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("base", F.expr("filter(matches, match -> match.is_base)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_distinct(matches.label)), ',') AS labels",
+        "nvl(array_max(matches.score), 0D) AS score",
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report each one's place and checksum from those files."""
     return export_tokens(read_table(spark, data_dir, "documents"))

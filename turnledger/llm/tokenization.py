@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -13,7 +13,9 @@ from tokenizers import Tokenizer
 from turnledger.llm.arrays import binaries, lists, offsets_of, text_bytes
 
 CHUNK_BYTES = 2**22
-_MEMORY_BYTES = 40 * 2**20
+_MEMORY_BYTES = 2**25
+_BLANKS = b" \n"
+_STOPS = b".,;:!?)*#$%&"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -24,15 +26,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer never lets a token run from a visible character into white space. Texts are cut
-    there, and only pieces that were not seen lately go to the tokenizer, which saves most of its work.
-    Any other tokenizer gets whole texts. Broadcast an encoder, so that a worker remembers between tasks.
+    A byte-level tokenizer never lets a token run from a visible character into white space, or from a letter
+    into punctuation. Texts are cut there, and only pieces that were not seen before go to the tokenizer,
+    which saves most of its work. Any other tokenizer gets whole texts. Broadcast an encoder, so that a worker
+    remembers pieces between tasks.
     """
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cuts_at_blanks = _breaks_at_blanks(json.loads(self._definition))
-        self._forget()
+        self._cuts_words = _splits_into_words(json.loads(self._definition))
+        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,8 +48,8 @@ class Encoder:
         """The ids of all texts in a row, and the offsets at which the texts begin and the last one ends."""
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_blanks:
-            is_cut[2:-1] = _blank_after_visible(data)
+        if self._cuts_words:
+            is_cut[2:-1] = _starts_token(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = self._ids_of(binaries(data, cuts))
@@ -54,7 +57,9 @@ class Encoder:
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            # The pieces that came first are mostly the frequent ones.
+            remembered = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:remembered], self._ids[:remembered]
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         unseen = (piece.decode(errors="replace") for piece in coded.dictionary[known:].to_pylist())
@@ -63,11 +68,8 @@ class Encoder:
         self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, learned])
         return self._ids.take(coded.indices[known:])
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
 
-def _breaks_at_blanks(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
     return (
@@ -75,14 +77,19 @@ def _breaks_at_blanks(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token.get("rstrip") or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token.get("rstrip") or set(token["content"].encode()) & set(_BLANKS + _STOPS) for token in added)
     )
 
 
-def _blank_after_visible(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on: is it a space or line feed after a character that surely is no white space?
+def _starts_token(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on: is it a blank after a visible character, or a stop after a letter?
 
-    Those are printable ASCII and U+00C0 to U+07FF, whose first byte is 0xC3 or more.
+    Only characters whose kind is beyond doubt count: ASCII, and as letters also U+00E0 to U+00F6.
     """
+
+    def among(values: np.ndarray, members: bytes) -> np.ndarray:
+        return reduce(np.logical_or, (values == member for member in members))
+
     second_last, last, own = data[:-2], data[1:-1], data[2:]
-    return ((own == 0x20) | (own == 0x0A)) & (((last > 0x20) & (last < 0x7F)) | (second_last >= 0xC3))
+    after_letter = ((last | 0x20) - 0x61 < 26) | ((second_last == 0xC3) & (last - 0xA0 <= 0x16))
+    return (among(own, _BLANKS) & (after_letter | (last - 0x21 < 0x5E))) | (among(own, _STOPS) & after_letter)
