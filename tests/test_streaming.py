@@ -3,7 +3,9 @@
 The events and answers are made up for the tests.
 """
 
+import os
 from dataclasses import replace
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -38,22 +40,24 @@ def stream(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_restarts_and_replays_do_not_change_the_result(spark, unruly_dir, tmp_path, stream, name):
+def test_batches_restarts_replays_and_backfills_do_not_change_the_result(spark, unruly_dir, tmp_path, stream, name):
     start, priced, read = JOBS[name]
     table = "event_deliveries" if name == "stream_ingest_deliveries" else "agent_events"
     rows = unruly_tables()[table]
     Random(4).shuffle(rows)
 
-    def deliver(**files):
+    def deliver(age=timedelta(0), **files):
         for file, part in files.items():
-            write_file(tmp_path / f"source/{file}.parquet", part, TABLES[table])
+            path, modified = tmp_path / f"source/{file}.parquet", (datetime.now() - age).timestamp()
+            write_file(path, part, TABLES[table])
+            os.utime(path, (modified, modified))
         start(stream, *([DataFolder(spark, unruly_dir).pricing] if priced else [])).awaitTermination()
 
     deliver(first=rows[:30], second=rows[30:-10])
     # Without its commit record the last batch is run again, as after a crash just behind the write.
     for record in (tmp_path / "progress/commits").glob("*1*"):
         record.unlink()
-    deliver(third=rows[-10:])
+    deliver(timedelta(days=30), backfill=rows[-10:])
     assert_matches_sql(read(spark, stream.target), name, unruly_dir)
 
 

@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+_FOREVER = "365000d"
 
 
 class StreamMismatchError(ValueError):
@@ -48,7 +49,8 @@ class Stream:
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             folder, _, name = files.qualified(self.spark, source).rpartition("/")
             source = f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.schema(schemas.ddl(columns))
+        # By default Spark skips a file that is dated over a week before the newest, as a backfill would be.
+        reader = self.spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", _FOREVER)
         rows = reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(source).select(*columns)
         # A file with other columns reads as nulls, which must stop the stream rather than be counted.
         return rows.withColumn("event_time", F.expr("nvl(event_time, raise_error('A source row has no event_time'))"))
