@@ -7,8 +7,13 @@ from random import Random
 import pytest
 
 from tests.compare import rows_of
-from tests.logs import frame
-from turnledger.functions.json_fields import with_fields
+from tests.logs import at, event, frame, tool_end
+from turnledger import Telemetry
+from turnledger.dashboards import diagnostics
+from turnledger.dashboards.selections import Selections
+from turnledger.functions.json_fields import ALLOW_REPEATED_KEYS, with_fields
+from turnledger.maintenance import ingest, validation
+from turnledger.sources import schemas
 
 
 def read(spark, column, field, documents):
@@ -64,6 +69,28 @@ def test_a_fault_after_a_field_voids_it(spark, ending):
     assert read(spark, "content", "tool_name", ['{"tool": "a"' + ending]) == [None]
 
 
+@pytest.mark.parametrize(
+    ("ending", "input_args"),
+    [
+        (', "args": {"k": 1, "k": 2}}', '{"k":2}'),
+        (', "args": 1, "~": "x", "args": {"~": true}}', '{"~":true}'),
+        ('}],"x":[1', None),
+        ('},{"~":true}]}', None),
+        (r'}],"\u007e":[{"tool":"a"}', None),
+    ],
+)
+def test_all_jobs_agree_on_validity_in_a_session_that_was_not_prepared(spark, ending, input_args):
+    plain = spark.newSession()
+    plain.conf.set(ALLOW_REPEATED_KEYS, "false")
+    document, is_valid = '{"timestamp": "2025-03-31T00:00:00Z", "tool": "a"' + ending, input_args is not None
+    log = Telemetry(frame(plain, [event(0, "TOOL_STARTING", content=document), tool_end(1, "a")]))
+    assert rows_of(log.tool_usage.select("input_args")) == [(input_args,)] * is_valid
+    assert diagnostics.tool_pair_totals(log, Selections.single(plain, at(9))).count() == is_valid
+    assert validation.offending_rows(log.events).isEmpty() == is_valid
+    line = ingest.parse_lines(frame(plain, [(1, "export", document)], schemas.EVENT_LINES)).first()
+    assert line.outcome == ("accepted" if is_valid else "not_object")
+
+
 def test_a_key_of_unexpected_type_spoils_only_its_own_fields(spark):
     documents = [f'{{"usage_metadata": {odd}, "model_version": "m"}}' for odd in ('"n/a"', '""', "[{}]", "3")]
     parsed = with_fields(frame(spark, zip(documents), {"attributes": "string"}), "model", "total_tokens")

@@ -3,8 +3,8 @@
 Several agent frameworks write the log, so one fact can live under several keys and a document
 can be cut off. The rules that every job shares:
 
-* A document that is not valid JSON as a whole, or not an object, has no fields. Spark also takes
-  a document for invalid if a payload that is read from it has a key twice.
+* A document that is not valid JSON as a whole, or not an object, has no fields. Of a key that
+  comes twice the last value counts; reading fields turns on ``ALLOW_REPEATED_KEYS`` in the session.
 * A *value* is a decoded string, or a number or boolean as text. Objects and arrays have none.
 * An *integer* is digits with an optional minus, quoted or not, within 64 bits.
 * *JSON text* is compact, with sorted keys and no trailing zeros in fractions, so equal payloads
@@ -21,7 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end_of_text"
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+# The wrapper's only key, and what a document must contain in order to spell it.
+_MARK = "~"
+_MARK_SPELLINGS = ('"~"', r'"\u007')
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'fault')"
@@ -88,7 +92,7 @@ class _Document:
     """The SQL that parses one JSON column, decides whether it is valid and picks out its fields.
 
     Spark stops reading after the first complete value and keeps what came before a fault. So the
-    document is wrapped, and counts only if it is a single value followed by the end mark.
+    document is put in an array, and counts only if it is a single value followed there by the end mark.
     """
 
     def __init__(self, column: str, fields: Collection[Field]):
@@ -110,15 +114,17 @@ class _Document:
     def parse(self) -> str:
         """The wrapper, or null if the document is invalid.
 
-        A fault is bad syntax or merely a key of unexpected type; only such rows are read a second time.
+        A fault is bad syntax or merely a key of unexpected type. Only such rows, and those that could
+        imitate the mark, are read a second time, with their own hash as the mark.
         """
-        schema = f"body ARRAY<{_struct_of(self._leaves)}>, {_END_MARK} BOOLEAN, fault STRING"
-        wrapped = f"""concat('{{"body":[', {self._column}, '],"{_END_MARK}":true}}')"""
+        schema = f"`{_MARK}` ARRAY<{_struct_of(self._leaves | {_MARK: 'BOOLEAN'})}>, fault STRING"
+        wrapped = f"""concat('{{"{_MARK}":[', {self._column}, ',{{"{_MARK}":true}}]}}')"""
         typed = f"from_json(IF({self._worth_parsing()}, {wrapped}, NULL), '{schema}', {_STRICT_JSON})"
-        untyped = f"""try_parse_json(concat('[', {self._column}, ',"{_END_MARK}"]'))"""
+        untyped = f"try_parse_json(concat('[', {self._column}, ',', xxhash64({self._column}), ']'))"
         is_valid = (
-            f"IF(wrapper.fault IS NULL, wrapper.{_END_MARK} AND array_size(wrapper.body) = 1,"
-            f" try_variant_get({untyped}, '$[1]', 'string') = '{_END_MARK}')"
+            f"IF(wrapper IS NULL, false, IF(wrapper.fault IS NULL AND NOT ({self._contains(_MARK_SPELLINGS)}),"
+            f" get(wrapper.`{_MARK}`, 1).`{_MARK}`,"
+            f" try_variant_get({untyped}, '$[1]', 'bigint') = xxhash64({self._column})))"
         )
         return f"get(filter(array({typed}), wrapper -> {is_valid}), 0) AS {self._wrapper}"
 
@@ -127,10 +133,13 @@ class _Document:
         if self._needs_whole:
             return "true"
         signs = sorted({f'"{path.partition(".")[0]}"' for path in self._leaves})
-        return " OR ".join(f"contains({self._column}, r'{sign}')" for sign in (*signs, r"\u00"))
+        return self._contains([*signs, r"\u00"])
+
+    def _contains(self, signs: Iterable[str]) -> str:
+        return " OR ".join(f"contains({self._column}, r'{sign}')" for sign in signs)
 
     def unwrap(self) -> str:
-        return f"get({self._wrapper}.body, 0) AS {self._body}"
+        return f"get({self._wrapper}.`{_MARK}`, 0) AS {self._body}"
 
     def extract(self, name: str, field: Field) -> str:
         if not field.paths:
@@ -170,6 +179,7 @@ def read_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add one column for each field."""
     if not fields:
         return rows
+    rows.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     *steps, extract = _projections(fields)
     kept = [f"`{column}`" for column in rows.columns]
     for added in steps:

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.functions.json_fields import with_fields_sql
+from turnledger.functions.json_fields import ALLOW_REPEATED_KEYS, with_fields_sql
 from turnledger.operators.frames import concurrently, literal_frame
 from turnledger.plans.pricing import default_pricing, latest_edition, next_pricing, price_changes, with_rejection
 from turnledger.plans.views import PUBLISHED_VIEWS, view_needs, view_sql
@@ -74,6 +74,7 @@ def build_analytics_layer(
     The views store no rows, so later events and prices show in them at once. Returns one row per
     object with its outcome and size; an object that fails is logged and does not stop the others.
     """
+    spark.conf.set(ALLOW_REPEATED_KEYS, "true")
     source = relation_sql(spark, event_source)
     events = f"(SELECT {', '.join(log_columns_sql(spark.table(source)))} FROM {source})"
     prices = default_pricing(spark) if pricing is None else pricing
