@@ -17,7 +17,8 @@ _EXTRACTED = {
     **dict.fromkeys(("model", "root_agent", "user_timezone", "tool_name", "user_text", "answer_text"), "string"),
     **dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "total_ms", "ttft_ms"), "bigint"),
 }
-_STORED = {**_COPIED, **_EXTRACTED, "text_summary": "string", "cost_usd": "double", "event_date": "date"}
+_FOR_DASHBOARDS = {"error_message": "string", "text_summary": "string", "cost_usd": "double"}
+_STORED = {**_COPIED, **_EXTRACTED, **_FOR_DASHBOARDS, "event_date": "date"}
 
 
 def flatten_event_log(events: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def materialize_daily_layer(
     chosen = events.where(on_utc_days("event_time", first_day, last_day))
     priced = with_call_cost(with_fields(chosen, *_EXTRACTED, "text_summary"), pricing)
     dated = priced.withColumns({"cost_usd": _of_calls("cost_usd"), "event_date": utc_date("event_time")})
-    run = (first_day, last_day) if first_day and last_day else None
-    DayTable(events.sparkSession, path, _STORED).replace_days("days", dated, ["session_id", "event_time"], run)
+    table = DayTable(events.sparkSession, path, _STORED)
+    table.replace_days("days", dated, ["session_id", "event_time"], run=(first_day, last_day))
 
 
 def read_daily_layer(
     spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The stored days. ``Telemetry`` takes them for the log unless payloads or error messages are needed."""
+    """The stored days. ``Telemetry`` takes them for the log unless payloads are needed."""
     return DayTable(spark, path, _STORED).read(first_day, last_day)
 
 
