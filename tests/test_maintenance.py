@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.logs import PRICES, ask, at, call, frame, write_file
 from turnledger import DataFolder, Telemetry, read_event_log
-from turnledger.dashboards import finops, home, traces
+from turnledger.dashboards import diagnostics, finops, home, traces
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.selections import Selections
 from turnledger.maintenance import daily_layer, ingest, late_days, summaries, validation
 from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
+from turnledger.sources.batch_tables import KeyedTable, PartLog, read_keyed_table
 
 DAY = 86_400
 SUMMARIES = (summaries.StoredSessions, summaries.StoredTurns)
@@ -93,6 +93,33 @@ def test_a_late_turn_rewrites_only_itself_and_the_turns_behind_it(spark, tmp_pat
     assert_same_rows(rows_of(turns.table.read().select("invocation_id", "turn_index", "written_by")), expected)
 
 
+def test_a_price_edit_reaches_every_stored_cost(spark, tmp_path):
+    events = frame(spark, [call(0), call(1, "large"), call(2, prompt=None), call(DAY, "new", session="other")])
+    feed = frame(spark, [(1, at(DAY), *call(3, "new", 5, 5))], schemas.DELIVERIES)
+    jobs = {
+        late_days.refresh_late_days: "cost_usd",
+        summaries.merge_session_summary: "session_total_cost_usd",
+        summaries.merge_turn_summary: "cost",
+    }
+    listed = frame(spark, PRICES, schemas.PRICING)
+    edited = frame(spark, [("small", 2.0, 2.0), ("new", 100.0, 0.0)], schemas.PRICING)
+    for job, cost in jobs.items():
+        path = f"{tmp_path}/{cost}"
+        assert sorted(rows_of(job(events, feed, listed, path).select(cost))) == [(0,), (33,)]
+        assert sorted(rows_of(job(events.limit(0), feed, edited, path).select(cost))) == [(100,), (504,)]
+
+
+def test_a_part_log_is_compacted_and_read_by_bucket(spark, tmp_path):
+    parts = PartLog(spark, str(tmp_path), ["key"], compact_every=2)
+    for number, keys in enumerate([["a", None], ["b"], ["a"], [None]]):
+        rows = frame(spark, [(key, number) for key in keys], {"key": "string", "n": "bigint"})
+        batch = parts.append(str(number), rows)
+    touched = parts.with_keys_of(batch)
+    assert_same_rows(rows_of(touched.select("key", "n")), [(None, 0), (None, 3)])
+    assert "EqualTo(bucket," in touched._jdf.queryExecution().executedPlan().toString()
+    assert parts.read().count() == 5 and len({file.rpartition("/")[0] for file in parts.read().inputFiles()}) == 2
+
+
 def test_panels_can_read_stored_summaries_instead_of_the_log(spark, unruly_dir, tmp_path):
     data, stored = DataFolder(spark, unruly_dir), {}
     for kind in SUMMARIES:
@@ -145,12 +172,23 @@ def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):
     assert events_per_day(date(2025, 4, 2)) == []
 
 
+@pytest.mark.parametrize("days", [(None, None), (date(2025, 4, 1), None), (None, date(2025, 4, 1))])
+def test_a_day_that_left_the_log_leaves_the_layer_even_with_an_open_range(spark, tmp_path, days):
+    prices = frame(spark, PRICES, schemas.PRICING)
+    daily_layer.materialize_daily_layer(frame(spark, [call(0), call(DAY), call(2 * DAY)]), prices, str(tmp_path))
+    daily_layer.materialize_daily_layer(frame(spark, [call(0), call(2 * DAY)]), prices, str(tmp_path), *days)
+    stored = daily_layer.read_daily_layer(spark, str(tmp_path)).select("event_time")
+    assert_same_rows(rows_of(stored), [(at(0),), (at(2 * DAY),)])
+
+
 def test_the_daily_layer_can_stand_in_for_the_log(spark, unruly_dir, tmp_path):
     data = DataFolder(spark, unruly_dir)
     daily_layer.materialize_daily_layer(data.events, data.pricing, str(tmp_path))
     layer = Telemetry(daily_layer.read_daily_layer(spark, str(tmp_path)), data.pricing)
     for view in ("session_summary", "turn_summary", "user_intent", "session_transcript", "agent_routing"):
         assert_matches_sql(layer.view(view), view, unruly_dir)
+    health = diagnostics.refresh(layer, Selections(data.selections), f"{tmp_path}/_dashboard")
+    assert_matches_sql(health, "diagnostics_dashboard_refresh", unruly_dir)
 
 
 def test_loading_files_again_adds_only_their_new_lines(spark, tmp_path):

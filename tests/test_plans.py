@@ -7,21 +7,24 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tests.logs import at
+from tests.compare import assert_matches_sql
+from tests.logs import at, frame, tool_end, tool_start
 from turnledger import DataFolder, Telemetry
 from turnledger.dashboards import finops, traces
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.selections import Selections
+from turnledger.maintenance import validation
 from turnledger.operators import joins
 from turnledger.operators.ranking import in_order
-from turnledger.operators.running import in_sorted_blocks, row_number, time_blocks, with_running
+from turnledger.operators.running import in_sorted_blocks
+from turnledger.plans.telemetry import number_turns
 from turnledger.registry import QUERIES
-from turnledger.sources import workspace
+from turnledger.sources import schemas, workspace
 
 
-def plan_of(frame):
+def plan_of(rows):
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        rows.explain()
     return printed.getvalue()
 
 
@@ -32,8 +35,8 @@ def session_with(spark, **settings):
     return session
 
 
-def largest_partition_share(frame):
-    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+def largest_partition_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -72,7 +75,6 @@ def test_a_placeholder_request_reads_nothing(spark, sample_dir):
         ("list_users", 0),
         ("turn_latency_histogram", 0),
         ("session_summary", 2),
-        ("turn_summary", 3),
         ("flatten_event_log", 3),
         ("session_chronology", 3),
         ("llm_calls", 3),
@@ -80,7 +82,6 @@ def test_a_placeholder_request_reads_nothing(spark, sample_dir):
         ("slowest_tools", 3),
         ("top_questions", 2),
         ("transcript_search", 2),
-        ("cold_start_overhead", 1),
         ("routing_model_savings", 1),
         ("unpriced_models", 1),
         ("error_spikes", 1),
@@ -93,18 +94,42 @@ def test_no_document_is_parsed_needlessly_and_no_join_is_a_loop(spark, sample_di
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "tool_calls_paired",
-        "tool_parallelism",
-        "tool_retry_recovery",
-        "token_budget_breaches",
-        "agent_handoff_edges",
-        "latency_attribution",
-        "model_latency_percentiles",
-    ],
-)
+@pytest.mark.parametrize(("view", "scans"), [("session_summary", 1), ("turns", 2)])
+def test_a_summary_reads_each_document_once(spark, sample_dir, view, scans):
+    plan = plan_of(Telemetry.priced(session_with(spark), sample_dir).view(view))
+    assert (plan.count("agent_events"), plan.count("from_json")) == (scans, scans + 1)
+
+
+def test_many_selections_still_bound_the_scan(spark, sample_dir):
+    session = session_with(spark)
+    saved = [(number, at(number), at(number + 9), f"u{number + 10}", "All", "All", "All") for number in range(65)]
+    selections = Selections(frame(session, saved, schemas.SELECTIONS))
+    plan = plan_of(finops.usage_by_model(Telemetry.priced(session, sample_dir), selections))
+    (scan,) = [line for line in plan.splitlines() if "agent_events" in line]
+    assert "GreaterThanOrEqual(event_time" in scan and "LessThanOrEqual(user_id,u74)" in scan
+
+
+def test_unrequested_sessions_go_before_parsing_when_the_requests_are_too_many_to_broadcast(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
+    log, requests = Telemetry.unpriced(spark, sample_dir), Drilldowns(DataFolder(spark, sample_dir).drilldowns)
+    chronology = traces.drilldown_chronology(log, requests)
+    for panel in (chronology, requests.narrow(log).llm_calls, requests.narrow(log).session_transcript):
+        # From the top down: parsing, the exact join, the Bloom filter, the scan.
+        steps = " ".join(re.findall(r"from_json|\w+Join\b|content#\d+[^\]]*] Batched", plan_of(panel)))
+        assert 0 < steps.count("from_json SortMergeJoin BroadcastHashJoin content") == steps.count("Batched")
+    assert_matches_sql(chronology, "drilldown_chronology", sample_dir)
+    assert_matches_sql(traces.session_profile(log, requests), "session_profile", sample_dir)
+
+
+def test_repeats_are_found_without_shuffling_other_payloads(spark, sample_dir):
+    plan = plan_of(validation.offending_rows(DataFolder(session_with(spark), sample_dir).events))
+    (shuffle,) = re.finditer(r"Exchange hashpartitioning\([^\n]*content", plan)
+    assert "Filter (may_repeat" in plan[shuffle.end() :] and "hashpartitioning(digest" in plan
+
+
+@pytest.mark.parametrize("name", ["latency_attribution", "model_latency_percentiles"])
 def test_both_branches_of_a_running_measure_share_one_scan(spark, sample_dir, name):
     result = QUERIES[name](session_with(spark), sample_dir)
     result.collect()
@@ -127,15 +152,27 @@ def test_the_turns_of_one_huge_session_are_numbered_by_many_tasks(spark, sample_
     assert largest_partition_share(Telemetry(events).turn_summary.where("turn_index > 0")) < 0.25
 
 
-def test_a_runaway_burst_is_numbered_by_many_tasks(spark):
-    session = session_with(spark, adaptive_coalescePartitions_enabled=False)
-    # An event every millisecond for a minute, and then one every minute.
-    events = session.range(60_100).selectExpr(
-        "id", "timestamp_millis(IF(id < 60000, id, (id - 59999) * 60000)) AS event_time"
+@pytest.mark.parametrize("hot_time", ["id", "0"])
+def test_a_burst_of_turns_is_numbered_by_many_tasks_however_busy_the_rest_is(spark, hot_time):
+    session = session_with(spark, adaptive_coalescePartitions_enabled=False, shuffle_partitions=24)
+    # A third of the turns start in one session within 30 seconds or at one instant, the rest in 100 other slices.
+    turns = session.range(90_000).selectExpr(
+        "IF(id < 30000, 'hot', string(id)) AS session_id",
+        f"timestamp_millis(IF(id < 30000, {hot_time}, (1 + id % 100) * 300000)) AS turn_start",
+        "id AS invocation_id",
+        "'u' AS user_id",
+    )
+    in_place = number_turns(turns).where("session_id = 'hot' AND turn_index = invocation_id + 1")
+    assert in_place.count() == 30_000 and largest_partition_share(in_place) < 0.25
+
+
+def test_the_pairs_of_identical_tool_starts_are_made_by_many_tasks(spark):
+    session = session_with(
+        spark, adaptive_coalescePartitions_enabled=False, autoBroadcastJoinThreshold=-1, shuffle_partitions=24
     )
-    numbered = with_running(events, [], ["event_time"], time_blocks(events), number=row_number())
-    in_place = numbered.where("number = id + 1")
-    assert in_place.count() == 60_100 and largest_partition_share(in_place) < 0.25
+    events = frame(session, [tool_start(0)] * 10_000 + [tool_end(1)] * 3)
+    pairs = Telemetry(events).tool_usage
+    assert pairs.count() == 30_000 and largest_partition_share(pairs) < 0.25
 
 
 @pytest.mark.parametrize("arrange", [in_sorted_blocks, in_order])

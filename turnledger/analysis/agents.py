@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from turnledger.functions.events import LLM_REQUEST, TURN, is_type
 from turnledger.functions.json_fields import where_present, with_fields
 from turnledger.operators.graphs import shortest_paths
-from turnledger.operators.running import last_before, time_blocks, with_running
+from turnledger.operators.running import last_before, with_running
 
 
 def agent_handoff_edges(events: DataFrame) -> DataFrame:
     """The delegation graph: how often a turn's next model request comes from another agent."""
     order = ["event_time", "agent"]
     requests = events.where(is_type(LLM_REQUEST)).select(*TURN, *order).dropna().distinct()
-    followed = with_running(requests, TURN, order, time_blocks(events), from_agent=last_before("agent"))
+    followed = with_running(requests, TURN, order, from_agent=last_before("agent"))
     edges = (
         followed.where("from_agent <> agent")
         .groupBy("from_agent", F.col("agent").alias("to_agent"))

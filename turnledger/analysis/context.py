@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from turnledger.functions.events import TURN
 from turnledger.operators.joins import join_totals
-from turnledger.operators.running import last_before, row_number, sum_before, time_blocks, with_running
-from turnledger.plans.telemetry import Telemetry
+from turnledger.operators.running import last_before, row_number, sum_before, with_running
+from turnledger.plans.telemetry import Telemetry, number_turns
 from turnledger.plans.views import TURN_ORDER
-from turnledger.sources.workspace import checkpointed
 
 
 def _with_call_sizes(turns: DataFrame, log: Telemetry, how: str) -> DataFrame:
@@ -29,17 +28,16 @@ def _with_call_sizes(turns: DataFrame, log: Telemetry, how: str) -> DataFrame:
 
 def turn_context(log: Telemetry) -> DataFrame:
     """The numbered turns that have a model call, with their peak and billed token counts."""
-    return _with_call_sizes(log.turn_summary, log, "inner")
+    return _with_call_sizes(number_turns(log.turns.select("session_id", *TURN_ORDER)), log, "inner")
 
 
 def context_growth(log: Telemetry) -> DataFrame:
     """Each turn's context size and its change since the session's last known size; negative is a reset."""
-    turns = checkpointed(_with_call_sizes(log.turns.select("session_id", *TURN_ORDER), log, "left"))
+    turns = _with_call_sizes(log.turns.select("session_id", *TURN_ORDER), log, "left")
     followed = with_running(
         turns,
         keys=["session_id"],
         order=TURN_ORDER,
-        block=time_blocks(log.events, "turn_start"),
         turn_index=row_number(),
         previous_tokens=last_before("context_tokens"),
     )
@@ -68,7 +66,6 @@ def token_budget_breaches(log: Telemetry, budgets: Sequence[int] = (100_000, 1_0
         instants,
         keys=["session_id"],
         order=["event_time"],
-        block=time_blocks(log.events),
         calls_before=sum_before("calls"),
         tokens_before=sum_before("tokens"),
     )

@@ -25,7 +25,7 @@ from turnledger.operators.event_rows import distinct_events, with_call_cost
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.operators.range_join import FINE_LANES
 from turnledger.operators.ranking import top_k
-from turnledger.operators.running import group_sum, in_sorted_blocks, row_number, sum_before, with_running
+from turnledger.operators.running import group_sum, row_number, sum_before, with_running
 from turnledger.plans.pricing import edition_prices, next_pricing
 from turnledger.sources.workspace import checkpointed
 
@@ -188,7 +188,7 @@ def user_cost_concentration(events: DataFrame, pricing: DataFrame) -> DataFrame:
     )
     order = ["dearest_first", "user_id"]
     measures = {"position": row_number(), "above": sum_before("cost_usd"), "in_all": group_sum("cost_usd")}
-    ranked = with_running(in_sorted_blocks(spending, *order), [], order, F.col("block"), **measures)
+    ranked = with_running(spending, [], order, **measures)
     share = F.expr("try_divide(above + cost_usd, in_all)")
     return ranked.select("user_id", "calls", "cost_usd", "position", share.alias("cumulative_share"))
 
@@ -237,8 +237,12 @@ def routing_model_savings(events: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 def output_limit_savings(events: DataFrame, pricing: DataFrame, limits: Sequence[int] = (256, 512, 1_024)) -> DataFrame:
-    """For each model and limit on output tokens: the responses that it would cut off and what that saves."""
-    calls = where_present(with_fields(_responses(events), "model", "completion_tokens"), "completion_tokens")
+    """For each model and limit on output tokens: the responses that it would cut off and what that saves.
+
+    A call without a prompt count has no cost in any view, so it saves tokens but no money.
+    """
+    usage = with_fields(_responses(events), "model", "prompt_tokens", "completion_tokens")
+    calls = where_present(usage, "completion_tokens")
     excess = F.greatest(F.col("completion_tokens") - F.col("output_limit"), F.lit(0))
     savings = (
         calls.withColumn("output_limit", F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")))
@@ -247,7 +251,8 @@ def output_limit_savings(events: DataFrame, pricing: DataFrame, limits: Sequence
             F.count("*").alias("calls"),
             F.count_if(excess > 0).alias("cut_calls"),
             F.sum(excess).alias("saved_tokens"),
+            F.sum(F.when(F.isnotnull("prompt_tokens"), excess).otherwise(0)).alias("billed_tokens"),
         )
     )
     priced = savings.join(pricing, F.expr("model = model_version"), "left")
-    return priced.selectExpr(*savings.columns, "saved_tokens * nvl(output_cost_per_token, 0) AS saved_usd")
+    return priced.selectExpr(*savings.columns[:-1], "billed_tokens * nvl(output_cost_per_token, 0) AS saved_usd")

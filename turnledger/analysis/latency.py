@@ -9,17 +9,17 @@ from turnledger.functions import events as ev
 from turnledger.functions.clock import HOUR, micros, millis_between, time_slice, utc_date
 from turnledger.functions.events import TURN, in_turn, is_type
 from turnledger.functions.json_fields import with_fields
+from turnledger.operators.event_rows import distinct_events
 from turnledger.operators.percentiles import distribution, value_counts
-from turnledger.operators.running import last_before, max_before, time_blocks, with_running
+from turnledger.operators.running import last_before, max_before, sum_before, with_running
 from turnledger.plans.telemetry import Telemetry
 from turnledger.plans.views import TURN_ORDER
 
 # A response whose first token came at most this long before its last was not streamed.
 _BLOCKING_GAP_MS = 1
 
-# The events after which the framework is in charge, and those with which it hands work out again.
-_WORK_ENDS = (ev.USER_MESSAGE, ev.LLM_RESPONSE, ev.TOOL_COMPLETED, ev.TOOL_ERROR)
 _WORK_STARTS = (ev.LLM_REQUEST, ev.TOOL_STARTING)
+_WORK_ENDS = (ev.LLM_RESPONSE, ev.LLM_ERROR, ev.TOOL_COMPLETED, ev.TOOL_ERROR)
 
 
 def model_latency_percentiles(events: DataFrame) -> DataFrame:
@@ -63,22 +63,33 @@ def ttft_by_call_phase(events: DataFrame) -> DataFrame:
 def orchestration_gaps(events: DataFrame) -> DataFrame:
     """Where a turn's overhead arises: the waits between one piece of work and the next, per agent.
 
-    A gap runs from a user message, response or tool outcome to a model request or tool start that
-    follows it directly, and is charged to the agent that starts the new work. On a tie ends come first.
+    A gap is time in which no model call or tool is open, from a user message or the end of the last work
+    to the next start. It is charged to the agent that starts the new work. Each end closes one open start,
+    if there is any, so work that never ends hides the turn's later gaps. Repeated rows count once, and the
+    events of one instant count together.
     """
-    order = ["event_time", "is_start", "event_type", "agent"]
-    steps = (
-        events.where(in_turn() & is_type(*_WORK_ENDS, *_WORK_STARTS))
-        .withColumn("is_start", is_type(*_WORK_STARTS))
-        .select(*TURN, *order)
-        .distinct()
+    is_start = is_type(*_WORK_STARTS)
+    steps = events.where(in_turn() & is_type(ev.USER_MESSAGE, *_WORK_STARTS, *_WORK_ENDS))
+    instants = (
+        distinct_events(steps, *TURN, "event_time", "event_type", "agent")
+        .groupBy(*TURN, "event_time")
+        .agg(
+            (F.count_if(is_type(*_WORK_ENDS)) - F.count_if(is_start)).alias("net_ends"),
+            F.bool_or(is_type(ev.USER_MESSAGE)).alias("asked"),
+            F.max(F.when(~is_start, F.col("event_type"))).alias("outcome"),
+            F.min(F.when(is_start, F.struct("event_type", "agent"))).alias("start"),
+        )
     )
-    before = {"after_event": last_before("event_type"), "idle_since": max_before("event_time")}
+    summed = with_running(instants, TURN, ["event_time"], ends_before=sum_before("net_ends"))
+    summed = summed.withColumn("ends_so_far", F.col("ends_before") + F.col("net_ends"))
+    before = {"after_event": last_before("outcome"), "idle_since": max_before("event_time")}
+    # Nothing is open exactly when the ends lead the starts by as much as they ever have.
     return (
-        with_running(steps, TURN, order, time_blocks(events), **before)
-        .where(F.col("is_start") & F.col("after_event").isin(*_WORK_ENDS))
+        with_running(summed, TURN, ["event_time"], most_ends=max_before("ends_so_far"), **before)
+        .where("ends_before = greatest(most_ends, 0) AND idle_since IS NOT NULL")
+        .where("start IS NOT NULL AND net_ends <= 0 AND NOT asked")
         .withColumn("gap_us", F.unix_micros("event_time") - F.unix_micros("idle_since"))
-        .groupBy("agent", "after_event", F.col("event_type").alias("before_event"))
+        .groupBy("start.agent", "after_event", F.col("start.event_type").alias("before_event"))
         .agg(
             F.count("*").alias("gaps"),
             F.expr("sum(gap_us) DIV 1000 AS total_ms"),
@@ -94,7 +105,6 @@ def cold_start_overhead(log: Telemetry, cold_after: timedelta = timedelta(minute
         log.turns.where(in_turn()),
         keys=["session_id"],
         order=TURN_ORDER,
-        block=time_blocks(log.events, "turn_start"),
         busy_until=max_before("turn_end"),
     )
     idle = F.unix_micros("turn_start") - F.unix_micros("busy_until")

@@ -12,7 +12,7 @@ from turnledger.operators.event_rows import distinct_events
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import join_totals
 from turnledger.operators.percentiles import distribution, value_counts
-from turnledger.operators.running import max_before, row_number, sum_before, time_blocks, with_running
+from turnledger.operators.running import max_before, row_number, sum_before, with_running
 from turnledger.sources.workspace import checkpointed
 
 TOOL_IN_TURN = (*TURN, "tool_name")
@@ -29,7 +29,7 @@ def tool_calls_paired(events: DataFrame) -> DataFrame:
     steps = parsed.withColumn("input_args", F.when(is_type(TOOL_STARTING), F.col("input_args")))
     side, order = [*TOOL_IN_TURN, "event_type"], ["event_time", "input_args", "status", "total_ms"]
     distinct = distinct_events(steps, *side, *order)
-    numbered = with_running(distinct, side, order, time_blocks(events), call_no=row_number())
+    numbered = with_running(distinct, side, order, call_no=row_number())
     start, end = is_type(TOOL_STARTING), is_type(TOOL_COMPLETED)
     return (
         numbered.groupBy(*TOOL_IN_TURN, "call_no")
@@ -80,16 +80,15 @@ def tool_cache_savings(events: DataFrame, lifetime: timedelta = timedelta(hours=
 def tool_parallelism(events: DataFrame) -> DataFrame:
     """For turns with several tool calls: how long any tool ran, and what running all at once would save."""
     timed = where_present(with_fields(events.where(is_type(TOOL_COMPLETED) & in_turn()), "total_ms"), "total_ms")
-    # Walking back in time keeps the blocks inside the log's span, however long a run claims to be.
+    # The log gives the end of a run and its length, so time is walked backwards.
     runs = distinct_events(timed.where("total_ms > 0"), *TURN, "event_time", "total_ms").selectExpr(
         "*", "-unix_micros(event_time) AS near", "near + CAST(total_ms AS DECIMAL(19)) * 1000 AS far"
     )
-    # For a maximum alone Spark would skip the shared deduplication and parse the log a second time.
-    swept = with_running(runs, TURN, ["near"], -time_blocks(events), covered=max_before("far"), nth=row_number())
+    swept = with_running(runs, TURN, ["near"], covered=max_before("far"))
     return (
         swept.groupBy(*TURN)
         .agg(
-            F.max("nth").alias("tool_calls"),
+            F.count("*").alias("tool_calls"),
             F.sum("total_ms").alias("summed_ms"),
             F.max("total_ms").alias("longest_ms"),
             F.expr("sum(greatest(0, far - greatest(near, covered))) DIV 1000 AS waited_ms"),
@@ -107,9 +106,7 @@ def tool_retry_recovery(events: DataFrame) -> DataFrame:
     outcomes = tool_events(events.where(in_turn()), (TOOL_COMPLETED, TOOL_ERROR)).withColumn("ok", ~is_error())
     attempts = distinct_events(outcomes, *TOOL_IN_TURN, "event_time", "ok").withColumn("success", F.expr("int(ok)"))
     # Attempts with the same number of earlier successes are one run of failures and the success that ends it.
-    numbered = with_running(
-        attempts, TOOL_IN_TURN, ["event_time", "ok"], time_blocks(events), run=sum_before("success")
-    )
+    numbered = with_running(attempts, TOOL_IN_TURN, ["event_time", "ok"], run=sum_before("success"))
     runs = numbered.groupBy(*TOOL_IN_TURN, "run").agg(
         F.expr("count(*) AS attempts"),
         F.expr("count_if(NOT ok) AS failures"),

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from turnledger.analysis.context import turn_context
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
+from turnledger.functions.events import LLM_RESPONSE, is_type
+from turnledger.functions.json_fields import with_fields
 from turnledger.operators.ranking import in_order
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
@@ -24,7 +26,7 @@ def refresh(log: Telemetry, requests: Drilldowns, output: str) -> DataFrame:
 
 
 def _with_token_total(log: Telemetry, requests: Drilldowns) -> DataFrame:
-    calls = requests.match_range(requests.narrow_to_ranges(log).calls)
+    calls = with_fields(requests.requested_events(log).where(is_type(LLM_RESPONSE)), "total_tokens")
     totals = calls.groupBy("request_id").agg(F.sum("total_tokens").alias("session_tokens"))
     return requests.requests.join(totals, "request_id", "left")
 

@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.publish import publish_panels
 from turnledger.dashboards.selections import AGENT, SESSION, TOOL, USER, WANTED, Selections, passes
-from turnledger.functions.events import LLM_REQUEST, LLM_RESPONSE, TOOL_COMPLETED, TOOL_STARTING, is_error, is_type
+from turnledger.functions.events import (
+    LLM_REQUEST,
+    LLM_RESPONSE,
+    TOOL_COMPLETED,
+    TOOL_STARTING,
+    USAGE_FIELDS,
+    is_error,
+    is_type,
+)
 from turnledger.functions.json_fields import where_present, with_fields
+from turnledger.operators.event_rows import with_fields_if
 from turnledger.operators.frames import stacked
 from turnledger.operators.percentiles import distribution, value_counts
 from turnledger.operators.ranking import sorted_once, top_k, with_position
 from turnledger.plans.telemetry import Telemetry
-from turnledger.sources.workspace import checkpointed
+from turnledger.sources import schemas
+from turnledger.sources.workspace import checkpointed, stored
 
 # The three parts of a turn's time, under the captions that the panel shows.
 LATENCY_PARTS = {
@@ -26,10 +36,10 @@ LATENCY_PARTS = {
 
 
 def refresh(log: Telemetry, selections: Selections, output: str) -> DataFrame:
-    """Write the dashboard's panels under ``output`` and return its four health figures."""
-    log = log.sharing("turns", without=("user_query", "tokens", "cost"))
+    """Write the dashboard's panels under ``output`` and return its four health figures. The log is parsed once."""
+    log = log.with_events(_parsed_for_panels(log.events)).sharing("turns", without=("user_query", "tokens", "cost"))
     pairs = checkpointed(tool_pair_totals(log, selections))
-    stored = publish_panels(
+    published = publish_panels(
         output,
         health_totals=health_totals(log, selections),
         latency_attribution=latency_attribution(log, selections),
@@ -41,7 +51,17 @@ def refresh(log: Telemetry, selections: Selections, output: str) -> DataFrame:
         agent_tool_distribution=agent_tool_distribution(pairs),
         error_details=error_details(log, selections),
     )
-    return stored["health_totals"]
+    return published["health_totals"]
+
+
+def _parsed_for_panels(events: DataFrame) -> DataFrame:
+    """The events stored with the few fields that the panels read in place of their documents, as in the daily layer."""
+    if "content" not in events.columns:
+        return events
+    timed = with_fields_if(events, is_type(LLM_RESPONSE, TOOL_COMPLETED), "total_ms", "ttft_ms")
+    billed = with_fields_if(timed, is_type(LLM_RESPONSE), *USAGE_FIELDS)
+    named = with_fields_if(billed, is_type(TOOL_STARTING, TOOL_COMPLETED) | is_error(), "tool_name")
+    return stored(named.drop(*schemas.DOCUMENT_COLUMNS)).withColumn("text_summary", F.lit(None).cast("string"))
 
 
 def _selected_turns(log: Telemetry, selections: Selections) -> DataFrame:

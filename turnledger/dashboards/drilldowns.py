@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.selections import ALL, DEFAULT_RANGE, NO_SESSION, NO_USER
 from turnledger.operators.frames import literal_frame
-from turnledger.operators.joins import broadcast_if_small, is_small
-from turnledger.operators.range_join import COARSE_LANES, few_ranges, in_any_range
+from turnledger.operators.joins import broadcast_if_small, is_small, sieve_of, sifted
+from turnledger.operators.range_join import COARSE_LANES, few_ranges, in_any_range, overall_range
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources import schemas
 
@@ -21,7 +21,8 @@ class Drilldowns:
     """Requests, each with a session, a user and a time range that includes both ends.
 
     A handful of requests become plain filters that reach the files. In general their number grows with
-    the log, so they are joined, and broadcast only when measured to be small.
+    the log, so they are joined, and broadcast only when measured to be small. Beyond that, a Bloom filter
+    drops unrequested sessions ahead of the shuffle. At every size they go before any JSON is parsed.
     """
 
     def __init__(self, requests: DataFrame):
@@ -61,22 +62,26 @@ class Drilldowns:
     def _by_lane(self) -> DataFrame:
         return broadcast_if_small(COARSE_LANES.spread(self.requests.drop("user_id")))
 
-    def narrow(self, log: Telemetry) -> Telemetry:
-        """Spare the views the sessions that nobody asked for, if that can be done without a shuffle."""
+    def _probably_requested(self, rows: DataFrame) -> DataFrame:
+        """Drop other sessions without a shuffle. That is exact unless the requests are too many to broadcast."""
         if self._few is not None:
-            requested = F.col("session_id").isin(sorted({row.session_id for row in self._few}))
-            return log.restricted(lambda rows: rows.where(requested))
+            return rows.where(F.col("session_id").isin(sorted({row.session_id for row in self._few})))
         if self._broadcast_sessions is not None:
-            return log.restricted(lambda rows: rows.join(self._broadcast_sessions, "session_id", "semi"))
+            return rows.join(self._broadcast_sessions, "session_id", "semi")
+        return sifted(rows, sieve_of(self.requests, "session_id"), "session_id")
+
+    def narrow(self, log: Telemetry) -> Telemetry:
+        """Spare the views the sessions that nobody asked for."""
+        log = log.restricted(self._probably_requested)
+        if self._few is None and self._broadcast_sessions is None:
+            sessions = self.requests.select("session_id").hint("merge")
+            return log.restricted(lambda rows: rows.join(sessions, "session_id", "semi"))
         return log
 
-    def narrow_to_ranges(self, log: Telemetry) -> Telemetry:
-        """Only the events that some request covers; for views that treat each event by itself."""
-        if self._few is not None:
-            covered = self.narrow(log).events.where(in_any_range("event_time", self._few))
-        else:
-            covered = COARSE_LANES.join(log.events, self._by_lane, "event_time", ["session_id"], "semi")
-        return Telemetry(covered, log.pricing)
+    def requested_events(self, log: Telemetry) -> DataFrame:
+        """``match_range`` of the raw events, for readers that parse each event by itself afterwards."""
+        ranges = [overall_range(self.requests)] if self._few is None else self._few
+        return self.match_range(self._probably_requested(log.events.where(in_any_range("event_time", ranges))))
 
     def match_session(self, rows: DataFrame) -> DataFrame:
         """Each row once for every request for its session, whatever the range. Adds ``request_id``."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from turnledger.dashboards.diagnostics import tool_pair_totals
 from turnledger.dashboards.drilldowns import Drilldowns
-from turnledger.dashboards.selections import NO_SESSION, NO_USER, SESSION, USER, Selections
+from turnledger.dashboards.publish import publish_panels
+from turnledger.dashboards.selections import ALL, NO_SESSION, NO_USER, SESSION, USER, Selections
 from turnledger.functions.events import LLM_RESPONSE, is_type
 from turnledger.operators.frames import stacked
 from turnledger.operators.ranking import top_k, with_position
@@ -18,6 +19,18 @@ from turnledger.plans.telemetry import Telemetry
 LIST_LENGTH = 1_000
 
 
+def refresh(log: Telemetry, settings: Selections | Drilldowns, output: str) -> None:
+    """Write under ``output`` the lists of a summary dashboard, or those of a forensic one by request id."""
+    if isinstance(settings, Selections):
+        lists = {job.__name__: job(log, settings) for job in (list_users, list_sessions, list_tools_and_agents)}
+    else:
+        unfiltered = dict.fromkeys(("user_id", "session_id", "agent_name", "tool_name"), F.lit(ALL))
+        ranges = Selections(settings.requests.withColumnRenamed("request_id", "selection_id").withColumns(unfiltered))
+        users = list_users(log, ranges).withColumnRenamed("selection_id", "request_id")
+        lists = {"list_users": users, "list_user_sessions": list_user_sessions(log, settings)}
+    publish_panels(output, **lists)
+
+
 def _headed_by(placeholder: str, owners: DataFrame, entries: DataFrame, item: str) -> DataFrame:
     heads = owners.withColumns({"position": F.lit(0).cast("bigint"), item: F.lit(placeholder)})
     return stacked(heads, entries)

@@ -1,15 +1,15 @@
 """The filter settings of the summary dashboards."""
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from turnledger.operators.frames import literal_frame
 from turnledger.operators.joins import broadcast_if_small
-from turnledger.operators.range_join import FINE_LANES, few_ranges, in_any_range
+from turnledger.operators.range_join import FINE_LANES, few_ranges, in_any_range, overall_range
 from turnledger.sources import schemas
 
 USER, SESSION, AGENT, TOOL = "user_id", "session_id", "agent", "tool_name"
@@ -30,8 +30,8 @@ WANTED = {column: f"wanted_{column}" for column in _FILTERS}
 class Selections:
     """Saved selections: a time range, ends included, and optionally a user, session, agent and tool.
 
-    Rows meet their selections in a hash join on the hour. While there are few selections, their
-    ranges and values are also turned into plain filters, which Spark pushes down to the files.
+    Rows meet their selections in a hash join on the hour. Their ranges and values are also turned into
+    plain filters, which Spark pushes down to the files: one by one for a few, and as overall bounds for many.
     """
 
     def __init__(self, saved: DataFrame):
@@ -44,6 +44,8 @@ class Selections:
         self.ids = saved.select("selection_id")
 
         self._few = few_ranges(settings)
+        self._settings = settings
+        self._pushed_ranges = [overall_range(settings)] if self._few is None else self._few
         lanes = FINE_LANES.spread(settings)
         self._lanes = broadcast_if_small(lanes) if self._few is None else F.broadcast(lanes)
 
@@ -67,19 +69,27 @@ class Selections:
 
         Adds ``selection_id`` and the ``WANTED`` columns, by which ``passes`` can apply more filters later.
         """
-        if self._few is not None:
-            rows = self.candidates(rows, *filters).where(in_any_range(time, self._few))
+        rows = self.candidates(rows, *filters).where(in_any_range(time, self._pushed_ranges))
         return FINE_LANES.join(rows, self._lanes, time).where(passes(*filters))
 
     def candidates(self, rows: DataFrame, *filters: str) -> DataFrame:
         """Drop early the rows whose value no selection wants, where that is known without a join."""
-        if self._few is not None:
-            for column in filters:
-                values = {row[WANTED[column]] for row in self._few}
-                if None not in values:
-                    rows = rows.where(F.col(column).isin(sorted(values)))
+        for column in filters:
+            if self._few is None:
+                bounds = self._value_bounds[column]
+                rows = rows if bounds.passes_all else rows.where(F.col(column).between(bounds.least, bounds.greatest))
+            elif None not in (values := {row[WANTED[column]] for row in self._few}):
+                rows = rows.where(F.col(column).isin(sorted(values)))
         return rows
 
+    @cached_property
+    def _value_bounds(self) -> Row:
+        bounds = (
+            f"struct(bool_or({value} IS NULL) AS passes_all, min({value}) AS least, max({value}) AS greatest) {column}"
+            for column, value in WANTED.items()
+        )
+        return self._settings.selectExpr(*bounds).first()
+
 
 def passes(*filters: str) -> Column:
     """Whether a matched row has the wanted value in each of the filtered columns."""

@@ -1,13 +1,12 @@
 """The technical trace of a requested session."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
 from turnledger.operators.ranking import sorted_once
-from turnledger.operators.running import in_sorted_blocks, row_number, with_running
-from turnledger.plans.telemetry import Telemetry
+from turnledger.operators.running import row_number, with_running
+from turnledger.plans.telemetry import Telemetry, evaluate_view
 
 TURN_LABEL_LENGTH = 8
 
@@ -46,14 +45,12 @@ def session_profile(log: Telemetry, requests: Drilldowns) -> DataFrame:
         "total_tool_latency_ms AS tool_ms",
         "turn_overhead_ms AS overhead_ms",
     )
-    order = ["turn", "invocation_id", "user_id"]
-    blocks = in_sorted_blocks(turns, "request_id", *order)
-    numbered = with_running(blocks, ["request_id"], order, F.col("block"), position=row_number())
+    numbered = with_running(turns, ["request_id"], ["turn", "invocation_id", "user_id"], position=row_number())
     return numbered.select("request_id", "position", *turns.columns[1:])
 
 
 def drilldown_chronology(log: Telemetry, requests: Drilldowns) -> DataFrame:
     """The session's steps inside the range, oldest first."""
     details = ("step_type", "actor", "duration_ms", "message", "technical_details", "status", "error_message")
-    steps = requests.match_range(requests.narrow_to_ranges(log).session_chronology)
+    steps = evaluate_view("steps", {"events": requests.requested_events(log)})
     return sorted_once(steps.select("request_id", "event_time", *details), "request_id", "event_time")

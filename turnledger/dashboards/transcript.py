@@ -1,12 +1,11 @@
 """The chat replay of a requested session."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnledger.dashboards.drilldowns import Drilldowns
 from turnledger.dashboards.publish import publish_panels
 from turnledger.functions.clock import millis_between
-from turnledger.operators.running import in_sorted_blocks, max_before, row_number, with_running
+from turnledger.operators.running import max_before, row_number, with_running
 from turnledger.plans.telemetry import Telemetry
 
 
@@ -23,13 +22,6 @@ def chat_replay(log: Telemetry, requests: Drilldowns) -> DataFrame:
     messages = requests.match_range(requests.narrow(log).session_transcript)
     order = ["event_time", "is_answer", "message"]
     spoken = messages.selectExpr("request_id", "event_time", "speaker", "speaker = 'Agent' AS is_answer", "message")
-    lines = with_running(
-        in_sorted_blocks(spoken, "request_id", *order),
-        keys=["request_id"],
-        order=order,
-        block=F.col("block"),
-        line_no=row_number(),
-        previous_at=max_before("event_time"),
-    )
+    lines = with_running(spoken, ["request_id"], order, line_no=row_number(), previous_at=max_before("event_time"))
     pause = millis_between("previous_at", "event_time").alias("duration_ms")
     return lines.select("request_id", "line_no", "event_time", "speaker", "message", pause)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 USER_MESSAGE = "USER_MESSAGE_RECEIVED"
 LLM_REQUEST = "LLM_REQUEST"
 LLM_RESPONSE = "LLM_RESPONSE"
+LLM_ERROR = "LLM_ERROR"
 TOOL_STARTING = "TOOL_STARTING"
 TOOL_COMPLETED = "TOOL_COMPLETED"
 TOOL_ERROR = "TOOL_ERROR"

@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnledger.functions.clock import on_utc_days, utc_date
 from turnledger.sources import schemas
 from turnledger.sources.batch_tables import BatchLog
+from turnledger.sources.workspace import stored
 
 FIRST_BATCH = "log"
 
@@ -26,7 +28,9 @@ def log_then_deliveries(events: DataFrame, deliveries: DataFrame, path: str) ->
     yield FIRST_BATCH, events
     if taken.names:
         yield last_taken()
-        deliveries = deliveries.join(taken.read(), "message_id", "anti")
+        least, greatest = deliveries.selectExpr("min(message_id)", "max(message_id)").first()
+        taken_ids = taken.read().select("message_id").where(F.col("message_id").between(least, greatest))
+        deliveries = stored(deliveries.join(taken_ids, "message_id", "anti"))
 
     for (day,) in sorted(deliveries.select(utc_date("published_at")).distinct().collect()):
         # A redelivery equals its message in all columns.

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from turnledger.functions.clock import utc_date
 from turnledger.maintenance.deliveries import log_then_deliveries
-from turnledger.operators.event_rows import with_usage
-from turnledger.sources.batch_tables import BatchLog, DayTable
+from turnledger.maintenance.repricing import follow_prices
+from turnledger.operators.joins import broadcast_if_small
+from turnledger.plans.telemetry import evaluate_view
+from turnledger.sources.batch_tables import DayTable
+from turnledger.sources.workspace import checkpointed
 
 _DAYS = {
     "event_date": "date",
@@ -17,19 +20,24 @@ _DAYS = {
     "added_events": "bigint",
     "rewrites": "bigint",
 }
+_PART_KEYS = {"event_date": "date", "session_id": "string", "billed_model": "string"}
+_PART_SUMS = {"events": "bigint", "call_tokens": "bigint", "billed_input": "double", "billed_output": "double"}
+_PARTS = {**_PART_KEYS, **_PART_SUMS, "origin": "int"}
 
 
 class DailyFigures:
     """One row per UTC day in ``path``, divided by ``event_date``.
 
-    Distinct sessions cannot be added up, so ``path/_session_days`` keeps what each batch held per day
-    and session. A touched day is recomputed from those few rows, never from the log.
+    Distinct sessions cannot be added up, so ``path/_session_days`` keeps what each batch held per day, session
+    and model. A touched day is recomputed from its own folder there, never from the log. Opening the table
+    with other prices than last time rewrites it at the new ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
         self.days = DayTable(spark, path, _DAYS)
-        self._session_days = BatchLog(spark, f"{path}/_session_days")
-        self._pricing = pricing
+        self._parts = DayTable(spark, f"{path}/_session_days", _PARTS)
+        self._prices = broadcast_if_small(pricing)
+        follow_prices(path, pricing, lambda name: self._summarise(name, self._parts.read()))
 
     def apply(self, name: str, events: DataFrame) -> None:
         """Add a batch of events once, rewriting only its days.
@@ -38,25 +46,27 @@ class DailyFigures:
         """
         if name in self.days.names:
             return
-        sums = [F.sum(column).alias(column) for column in ("total_tokens", "cost_usd")]
-        session_days = (
-            with_usage(events, self._pricing)
-            .groupBy(utc_date("event_time").alias("event_date"), "session_id")
-            .agg(F.count("*").alias("events"), *sums)
+        new_parts = checkpointed(
+            evaluate_view("activity", {"events": events})
+            .withColumns({"event_date": utc_date("first_at"), "events": F.lit(1)})
+            .groupBy(*_PART_KEYS)
+            .agg(*(F.sum(column).alias(column) for column in _PART_SUMS))
+            .withColumn("origin", F.lit(len(self._parts.names)))
         )
-        number = self._session_days.append(name, session_days.sortWithinPartitions("event_date"))
-        touched = self._session_days.read([number]).select("event_date").distinct().collect()
-        figures = (
-            self._session_days.read()
-            .where(F.col("event_date").isin([row.event_date for row in touched]))
-            .groupBy("event_date")
-            .agg(
-                F.sum("events").alias("events"),
-                F.countDistinct("session_id").alias("sessions"),
-                *sums,
-                F.expr("sum(IF(batch > 0, events, 0)) AS added_events"),
-                F.expr("count(DISTINCT nullif(batch, 0)) AS rewrites"),
-            )
+        touched = [row.event_date for row in new_parts.select("event_date").distinct().collect()]
+        if name not in self._parts.names:
+            self._parts.replace_days(name, self._parts.read_days(touched).unionByName(new_parts))
+        self._summarise(name, self._parts.read_days(touched))
+
+    def _summarise(self, name: str, parts: DataFrame) -> None:
+        priced = evaluate_view("priced_activity", {"activity": parts, "pricing": self._prices})
+        figures = priced.groupBy("event_date").agg(
+            F.sum("events").alias("events"),
+            F.countDistinct("session_id").alias("sessions"),
+            F.sum("call_tokens").alias("total_tokens"),
+            F.sum("cost_usd").alias("cost_usd"),
+            F.expr("sum(IF(origin > 0, events, 0)) AS added_events"),
+            F.expr("count(DISTINCT nullif(origin, 0)) AS rewrites"),
         )
         self.days.replace_days(name, figures)
 

@@ -7,20 +7,19 @@ up to date.
 from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.maintenance import daily_layer, ingest, late_days, summaries, validation
-from turnledger.operators.frames import on_all_cores
 from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import new_work_folder
 
 
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load exported JSON lines into the typed log, setting aside those that cannot be loaded."""
-    lines = on_all_cores(DataFolder(spark, data_dir).lines)
+    lines = DataFolder(spark, data_dir).lines
     return ingest.ingest_event_lines(spark, lines, new_work_folder(spark, "ingest"))
 
 
 def flatten_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with typed columns in place of its JSON documents."""
-    return daily_layer.flatten_event_log(on_all_cores(DataFolder(spark, data_dir).events))
+    return daily_layer.flatten_event_log(DataFolder(spark, data_dir).events)
 
 
 def validate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def validate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_daily_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flattened, priced log by day; returns the totals of each stored day."""
     data, path = DataFolder(spark, data_dir), new_work_folder(spark, "daily_layer")
-    daily_layer.materialize_daily_layer(on_all_cores(data.events), data.pricing, path)
+    daily_layer.materialize_daily_layer(data.events, data.pricing, path)
     return daily_layer.daily_layer_totals(daily_layer.read_daily_layer(spark, path))
 
 

@@ -5,37 +5,34 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnledger.functions.clock import time_slice
 from turnledger.functions.events import TURN
 from turnledger.maintenance.deliveries import FIRST_BATCH, log_then_deliveries
-from turnledger.operators.event_rows import with_usage
+from turnledger.maintenance.repricing import follow_prices
 from turnledger.operators.frames import stacked
-from turnledger.operators.joins import broadcast_if_small, with_keys_in, with_keys_not_in
-from turnledger.operators.running import row_number, with_running
-from turnledger.plans.telemetry import evaluate_view
-from turnledger.plans.views import TURN_ORDER
-from turnledger.sources.batch_tables import BatchLog, KeyedTable
-
-# What the summaries read of the views activity and calls, and how several rows combine.
+from turnledger.operators.joins import broadcast_if_small, with_keys_not_in
+from turnledger.operators.running import sum_before, with_running
+from turnledger.plans.telemetry import evaluate_view, number_turns
+from turnledger.plans.views import TURN_ORDER, TURN_SUMMARY_COLUMNS
+from turnledger.sources.batch_tables import KeyedTable, PartLog
+from turnledger.sources.workspace import checkpointed
+
+# What the summaries read of the view activity, and how several rows combine.
 _TOTALS = {
     "first_at": F.min,
     "last_at": F.max,
     "ttft_ms": F.max,
     **dict.fromkeys(("messages", "requests", "tool_calls", "errors", "llm_ms", "tool_ms"), F.sum),
-    **dict.fromkeys(("prompt_tokens", "completion_tokens", "total_tokens", "cost_usd"), F.sum),
+    **dict.fromkeys(("call_tokens", "call_prompt_tokens", "call_completion_tokens"), F.sum),
+    **dict.fromkeys(("billed_input", "billed_output"), F.sum),
 }
 
 
-def _view_of_parts(view: str, parts: DataFrame) -> DataFrame:
-    totals, questions = parts.where("first_at IS NOT NULL"), parts.where("first_at IS NULL")
-    return evaluate_view(view, {"activity": totals, "calls": totals, "questions": questions})
-
-
 class StoredSummary(ABC):
     """A summary view as a keyed table in ``path``.
 
-    ``path/_parts`` keeps each batch's partial totals per turn and user. What a batch touches is
-    summarised again from its parts, by the very SQL of the view, so the log is never read again.
+    ``path/_parts`` keeps each batch's partial totals per turn, user and model. What a batch touches is
+    summarised again from its parts, by the very SQL of the view, so the log is never read again. The parts
+    hold tokens, not money: opening the table with other prices than last time rewrites it at the new ones.
     """
 
     view: str
@@ -44,19 +41,19 @@ class StoredSummary(ABC):
 
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
         self.table = KeyedTable(spark, path, self.keys)
-        self._parts = BatchLog(spark, f"{path}/_parts")
-        self._path, self._pricing = path, pricing
+        self._parts = PartLog(spark, f"{path}/_parts", [key for key in self.keys if key != "user_id"])
+        self._path, self._prices = path, broadcast_if_small(pricing)
+        follow_prices(path, pricing, self._reprice)
 
     def apply(self, name: str, events: DataFrame) -> None:
         """Add a batch of events once. Every row records in ``written_by`` the last batch that wrote it."""
         if self.table.has_applied(name):
             return
-        number = self._parts.append(name, self._partial_totals(events))
+        new_parts = self._parts.append(name, self._partial_totals(events))
         if self.table.is_new:
-            rows = _view_of_parts(self.view, self._parts.read())
+            self._write(name, self._all_rows(new_parts))
         else:
-            rows = self._changed_rows(self._parts.read(), self._parts.read([number]))
-        self.table.upsert(name, rows.withColumn("written_by", F.lit(name)))
+            self._write(name, self._changed_rows(self._parts.with_keys_of(new_parts)))
 
     def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
         """Apply the log and the feed's days, as far as that has not been done."""
@@ -70,18 +67,28 @@ class StoredSummary(ABC):
         joined = self.table.read().alias("current").join(first, same_key, "left")
         return joined.selectExpr("current.*", f"first.{column} AS previous_{column}")
 
+    def _reprice(self, name: str) -> None:
+        if not self.table.is_new:
+            self._write(name, self._all_rows(self._parts.read()))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        self.table.upsert(name, rows.withColumn("written_by", F.lit(name)))
+
     def _partial_totals(self, events: DataFrame) -> DataFrame:
-        activity = evaluate_view("activity", {"events": with_usage(events, self._pricing)})
         totals = (combine(name).alias(name) for name, combine in _TOTALS.items() if name not in self.unneeded_totals)
-        return activity.groupBy(*TURN, "user_id").agg(*totals)
+        return evaluate_view("activity", {"events": events}).groupBy(*TURN, "user_id", "billed_model").agg(*totals)
 
-    @abstractmethod
-    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
-        """The rows to upsert now that ``new_parts`` are among the ``parts``."""
+    def _view_of(self, view: str, parts: DataFrame) -> DataFrame:
+        totals, questions = parts.where("first_at IS NOT NULL"), parts.where("first_at IS NULL")
+        return evaluate_view(view, {"activity": totals, "questions": questions, "pricing": self._prices})
 
+    @abstractmethod
+    def _all_rows(self, parts: DataFrame) -> DataFrame:
+        """The summary of whole sessions."""
 
-def _touched(new_parts: DataFrame, *keys: str) -> DataFrame:
-    return broadcast_if_small(new_parts.select(*keys).distinct())
+    def _changed_rows(self, touched_parts: DataFrame) -> DataFrame:
+        """The rows to upsert, given all parts of the sessions or turns that a batch touches."""
+        return self._all_rows(touched_parts)
 
 
 class StoredSessions(StoredSummary):
@@ -91,8 +98,8 @@ class StoredSessions(StoredSummary):
     keys = ("session_id", "user_id")
     unneeded_totals = ("llm_ms", "tool_ms")
 
-    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
-        return _view_of_parts(self.view, with_keys_in(parts, _touched(new_parts, "session_id")))
+    def _all_rows(self, parts: DataFrame) -> DataFrame:
+        return self._view_of(self.view, parts)
 
 
 class StoredTurns(StoredSummary):
@@ -100,25 +107,28 @@ class StoredTurns(StoredSummary):
 
     view = "turn_summary"
     keys = (*TURN, "user_id")
-    unneeded_totals = ("ttft_ms", "messages", "prompt_tokens", "completion_tokens")
+    unneeded_totals = ("ttft_ms", "messages", "call_prompt_tokens", "call_completion_tokens")
 
     def _partial_totals(self, events: DataFrame) -> DataFrame:
         # The questions get rows of their own: a text among the totals would have Spark sort all events.
         questions = evaluate_view("questions", {"events": events}).select(*TURN, "text_summary")
         return stacked(super()._partial_totals(events), questions)
 
-    def _changed_rows(self, parts: DataFrame, new_parts: DataFrame) -> DataFrame:
-        turns = _touched(new_parts, *TURN)
-        recomputed = _view_of_parts("turns", with_keys_in(parts, turns))
-        neighbours = with_keys_not_in(with_keys_in(self.table.read(), _touched(new_parts, "session_id")), turns)
-        numbered = with_running(
-            stacked(neighbours.withColumnRenamed("turn_index", "stored_index"), recomputed),
-            keys=["session_id"],
-            order=TURN_ORDER,
-            block=time_slice("turn_start"),
-            turn_index=row_number(),
-        )
-        return numbered.where("turn_index IS DISTINCT FROM stored_index").select(*neighbours.columns)
+    def _all_rows(self, parts: DataFrame) -> DataFrame:
+        return number_turns(self._view_of("turns", parts)).select(*TURN_SUMMARY_COLUMNS)
+
+    def _changed_rows(self, touched_parts: DataFrame) -> DataFrame:
+        """Renumber each session from its earliest touched turn. The turns before that are only counted."""
+        touched = checkpointed(self._view_of("turns", touched_parts))
+        sessions = touched.groupBy(F.col("session_id").alias("session")).agg(F.min("turn_start").alias("since"))
+        known = self.table.read().join(broadcast_if_small(checkpointed(sessions)), F.expr("session_id <=> session"))
+        earlier = known.where("turn_start < since").groupBy("session_id").agg(F.count("*").alias("turns"))
+        later = with_keys_not_in(known.where("turn_start >= since"), touched.select(*TURN))
+        listed = stacked(later.withColumnRenamed("turn_index", "stored_index"), touched).withColumn("turns", F.lit(1))
+        # The count has no start, so it comes first in its session.
+        numbered = with_running(stacked(listed, earlier), ["session_id"], TURN_ORDER, before=sum_before("turns"))
+        numbered = numbered.where("turn_start IS NOT NULL").withColumn("turn_index", F.col("before") + 1)
+        return numbered.where("turn_index IS DISTINCT FROM stored_index").select(*TURN_SUMMARY_COLUMNS)
 
 
 def merge_session_summary(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from turnledger.functions.clock import utc_date
 from turnledger.functions.events import MAIN_EVENT_TYPES, is_type_sql
 from turnledger.functions.json_fields import FIELDS, Field, computed_once, integer_sql, read_fields, value_sql
+from turnledger.operators.event_rows import event_digest
+from turnledger.operators.joins import sieve_of, sifted
 from turnledger.sources import schemas
 from turnledger.sources.event_log import checked_log
 from turnledger.sources.files import read_stored
@@ -29,7 +31,7 @@ _BAD_NUMBERS = {
     if field.read is integer_sql
 }
 
-RULES = {
+ROW_RULES = {
     "bad_content": "content IS NOT NULL AND valid_content IS NULL",
     "bad_attributes": "attributes IS NOT NULL AND valid_attributes IS NULL",
     "bad_latency": "latency_ms IS NOT NULL AND valid_latency_ms IS NULL",
@@ -38,29 +40,40 @@ RULES = {
     "no_turn": "invocation_id IS NULL",
     "no_user": "user_id IS NULL",
     "other_type": f"({is_type_sql(*MAIN_EVENT_TYPES)}) IS NOT TRUE",
-    "repeated_row": "copies > 1",
 }
+RULES = (*ROW_RULES, "repeated_row")
 
 # An unreadable number takes a call out of every cost figure without leaving a trace.
 BLOCKING_RULES = ("bad_number",)
 
 
 def offending_rows(events: DataFrame) -> DataFrame:
-    """Each distinct event that breaks a rule, with the number of its ``copies`` and the list of ``rules``."""
-    distinct = events.groupBy(*schemas.EVENTS).agg(F.count("*").alias("copies"))
-    broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
-    checked = read_fields(distinct, _VALID | _BAD_NUMBERS).selectExpr(
-        *distinct.columns, f"array_compact(array({broken})) AS rules"
+    """Each distinct event that breaks a rule, with the number of its ``copies`` and the list of ``rules``.
+
+    The rules about single rows are checked in the scan, and repeats are found by digest. Payloads are
+    shuffled only for the rows that break a rule or pass a Bloom filter of the repeated digests.
+    """
+    digested = events.withColumn("digest", event_digest())
+    repeats = sieve_of(digested.groupBy("digest").count().where("count > 1"), "digest")
+    broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in ROW_RULES.items())
+    checked = read_fields(sifted(digested, repeats, "digest", "left"), _VALID | _BAD_NUMBERS).selectExpr(
+        *schemas.EVENTS, "sieve_cell IS NOT NULL AS may_repeat", f"array_compact(array({broken})) AS rules"
+    )
+    suspects = computed_once(checked, "rules").where("may_repeat OR size(rules) > 0")
+    return (
+        suspects.groupBy(*schemas.EVENTS, "rules")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(*schemas.EVENTS, "copies", "IF(copies > 1, array_append(rules, 'repeated_row'), rules) AS rules")
+        .where("size(rules) > 0")
     )
-    return computed_once(checked, "rules").where("size(rules) > 0")
 
 
 def validate_event_log(stored_log: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Count the violations of every rule per UTC day, and copy the offenders to the new path ``quarantine``.
 
     Wrong columns raise ``SchemaError``. In strict mode a blocking rule raises ``BlockingRuleError``,
-    after the quarantine has been written. The log itself is only read. Finding repeats shuffles whole
-    rows, but copies share their time, so it is enough to pass the days that are about to be published.
+    after the quarantine has been written. The log itself is only read. Copies share their time,
+    so it is enough to pass the days that are about to be published.
     """
     events = checked_log(stored_log)
     event_date = utc_date("event_time").alias("event_date")

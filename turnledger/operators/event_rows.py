@@ -11,16 +11,20 @@ from turnledger.operators.joins import broadcast_if_small
 from turnledger.sources import schemas
 
 
+def event_digest(*without: str) -> Column:
+    """A SHA-256 digest of an event's columns, less the named texts."""
+    texts = (name for name, kind in schemas.EVENTS.items() if kind == "string" and name not in without)
+    parts = ["unix_micros(event_time)", *(f"nvl(octet_length({name}), -1), {name}" for name in texts)]
+    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")
+
+
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of every distinct event once, with the number of its ``copies``.
 
     The log has no event id, so only equality in all columns tells a repeat. The columns that are
     not asked for are shuffled as one SHA-256 digest instead of kilobytes of payload.
     """
-    texts = (name for name, kind in schemas.EVENTS.items() if kind == "string" and name not in columns)
-    parts = ["unix_micros(event_time)", *(f"nvl(octet_length({name}), -1), {name}" for name in texts)]
-    digest = F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")
-    counted = events.groupBy(*columns, digest.alias("_digest")).agg(F.count("*").alias("copies"))
+    counted = events.groupBy(*columns, event_digest(*columns).alias("_digest")).agg(F.count("*").alias("copies"))
     return counted.drop("_digest")
 
 

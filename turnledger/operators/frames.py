@@ -31,12 +31,6 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: M
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for the cluster, ahead of work that parses all of it."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
-
-
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

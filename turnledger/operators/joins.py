@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 32 * 2**20
+SIEVE_CELLS = 2**21
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -23,6 +24,26 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
+def _sieve_cell_sql(key: str) -> str:
+    return f"pmod(xxhash64({key}), {SIEVE_CELLS})"
+
+
+def _sieve_bits_sql(key: str) -> str:
+    return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 48, 56))
+
+
+def sieve_of(keys: DataFrame, key: str) -> DataFrame:
+    """A Bloom filter of a column, as a table of at most ``SIEVE_CELLS`` rows however many keys there are."""
+    cells = keys.groupBy(F.expr(_sieve_cell_sql(key)).alias("sieve_cell"))
+    return cells.agg(F.expr(f"bit_or({_sieve_bits_sql(key)}) AS sieve_bits"))
+
+
+def sifted(rows: DataFrame, sieve: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """Join rows to a sieve without a shuffle. All its keys match, and a few others, so an exact join must follow."""
+    passes = f"{_sieve_cell_sql(key)} = sieve_cell AND (~sieve_bits & ({_sieve_bits_sql(key)})) = 0"
+    return rows.join(F.broadcast(sieve), F.expr(passes), how)
+
+
 def splittable_on_sql(rows: str, totals: str, keys: Sequence[str]) -> str:
     """The equality of ``keys`` between some rows and totals that were grouped by those keys.
 

@@ -19,6 +19,12 @@ def few_ranges(ranges: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= MAX_PUSHED_RANGES else None
 
 
+def overall_range(ranges: DataFrame) -> Row:
+    """One range, in the form of ``few_ranges``, from the earliest start to the latest end of some ranges."""
+    ends = ["unix_micros(min(range_start)) AS range_start", "unix_micros(max(range_end)) AS range_end"]
+    return ranges.selectExpr(*ends).first()
+
+
 def in_any_range(time: str, ranges: Iterable[Row]) -> Column:
     """Whether ``time`` lies in one of ``few_ranges``. Unlike a join, Spark pushes this down to the files."""
     tests = (

@@ -9,19 +9,12 @@ more than one block.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnledger.functions.clock import SLICE, micros, time_slice
 from turnledger.sources.workspace import checkpointed
 
-# A slice with more events than this is a burst. Only the busiest are cut finer, which bounds the blocks.
-BURST_EVENTS = 20_000
-_MAX_BURSTS = 100
-_BURST_SLICE = timedelta(milliseconds=100)
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -69,13 +62,16 @@ def last_before(value: str) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` along ``order`` (ascending, nulls first).
 
-    ``block`` must never decrease along the order; see ``time_blocks`` and ``in_sorted_blocks``.
-    ``rows`` is read twice, the second time only for the columns that are named here.
+    By default the rows are computed now and cut by ``in_sorted_blocks``, and each block gets a task of its own.
+    Where an expression is known to give blocks of bounded size, pass it as ``block``. It must never decrease
+    along the order, and ``rows`` is then read twice, the second time only for the columns that are named here.
     """
+    sampled = block is None
+    blocked = in_sorted_blocks(rows, *keys, *order, name="_block") if sampled else rows.withColumn("_block", block)
     earlier = (Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy("_block").rowsBetween(*earlier)
@@ -89,29 +85,19 @@ def with_running(
         within_block = F.first(name) if measure.whole_group else measure.fold(name)
         results[name] = measure.finish(within_block.over(earlier_rows))
 
-    own = rows.withColumns({"_block": block, "_own": F.lit(True), **values})
+    own = blocked.withColumns({"_own": F.lit(True), **values})
     inherited = own.groupBy(*keys, "_block").agg(*reduced).withColumns(inheritance)
     together = own.unionByName(inherited.dropna(how="all", subset=list(measures)), allowMissingColumns=True)
+    if sampled:
+        together = together.repartitionById(max(1, blocked.rdd.getNumPartitions()), "_block")
     return together.withColumns(results).where("_own").drop("_block", "_own")
 
 
-def time_blocks(events: DataFrame, time: str = "event_time") -> Column:
-    """Blocks for an order by ``time``: its slices, cut finer where the log has a burst, as from a runaway turn.
-
-    Finding the bursts reads the log's time column now.
-    """
-    sizes = events.groupBy(time_slice("event_time").alias("slice")).count().where(F.col("count") > BURST_EVENTS)
-    bursts = [row.slice for row in sizes.orderBy(F.desc("count")).head(_MAX_BURSTS)]
-    width = F.when(time_slice(time).isin(bursts), micros(_BURST_SLICE)).otherwise(micros(SLICE))
-    return F.unix_micros(time) - F.pmod(F.unix_micros(time), width)
-
-
-def in_sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``block``, which rises along ``order`` and holds similar numbers of rows.
+def in_sorted_blocks(rows: DataFrame, *order: str, name: str = "block") -> DataFrame:
+    """Add a block number that rises along ``order``. The blocks hold similar numbers of rows.
 
-    This serves orders that have no natural slices, such as by cost or by label. The boundaries come
-    from a sample, so the result is checkpointed to give all its readers the same blocks. The source
-    partition is the last sort key so that even a mass of equal rows is spread.
+    The boundaries come from a sample, so the result is checkpointed to give all its readers the same
+    blocks. The source partition is the last sort key so that even a mass of equal rows is spread.
     """
-    spread = rows.withColumn("block", F.spark_partition_id()).repartitionByRange(*order, "block")
-    return checkpointed(spread.withColumn("block", F.spark_partition_id()))
+    spread = rows.withColumn(name, F.spark_partition_id()).repartitionByRange(*order, name)
+    return checkpointed(spread.withColumn(name, F.spark_partition_id()))

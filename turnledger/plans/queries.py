@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.operators.frames import on_all_cores
 from turnledger.plans import catalog
-from turnledger.plans.telemetry import Telemetry
+from turnledger.plans.telemetry import Telemetry, number_turns
+from turnledger.plans.views import TURN_SUMMARY_COLUMNS
 from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import new_work_folder, unique_name
 
@@ -33,7 +33,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question, position, tokens, cost and time split of every turn."""
-    return Telemetry.priced(spark, data_dir).turn_summary
+    return number_turns(Telemetry.priced(spark, data_dir).turns).select(*TURN_SUMMARY_COLUMNS)
 
 
 def llm_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def session_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
     """A step-by-step audit trail of all sessions."""
-    return Telemetry(on_all_cores(DataFolder(spark, data_dir).events)).session_chronology
+    return Telemetry.unpriced(spark, data_dir).session_chronology

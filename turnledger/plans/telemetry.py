@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.joins import broadcast_if_small
-from turnledger.plans.views import PUBLISHED_VIEWS, view_needs, view_sql
+from turnledger.operators.running import row_number, with_running
+from turnledger.plans.views import PUBLISHED_VIEWS, TURN_ORDER, view_needs, view_sql
 from turnledger.sources import schemas
 from turnledger.sources.data_folder import DataFolder
 from turnledger.sources.workspace import checkpointed
@@ -23,6 +24,11 @@ def evaluate_view(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return spark.sql(view_sql(name, {relation: f"{{{relation}}}" for relation in inputs}), **inputs)
 
 
+def number_turns(turns: DataFrame) -> DataFrame:
+    """Compute ``turns`` now and add ``turn_index``, in even tasks even if a session starts all its turns at once."""
+    return with_running(turns, ["session_id"], TURN_ORDER, turn_index=row_number())
+
+
 class Telemetry:
     """An event log with its price table, and the views derived from them.
 
@@ -60,6 +66,10 @@ class Telemetry:
         computed = {view: checkpointed(self.view(view).drop(*without))}
         return Telemetry(self.events, self.pricing, **self._stored, **computed)
 
+    def with_events(self, events: DataFrame) -> "Telemetry":
+        """A copy that reads another form of the same log."""
+        return Telemetry(events, self.pricing, **self._stored)
+
     def restricted(self, keep_sessions: Callable[[DataFrame], DataFrame]) -> "Telemetry":
         """A copy with only the whole sessions that a filter on ``session_id`` keeps."""
         stored = {name: keep_sessions(rows) for name, rows in self._stored.items()}
@@ -116,7 +126,8 @@ class Telemetry:
         """One row per turn and user: question, position, tokens, cost and where the time went.
 
         Overhead is the part of the turn's duration that neither models nor tools account for.
-        Question, tokens and cost are those of the whole turn, whoever the user.
+        Question, tokens and cost are those of the whole turn, whoever the user. A filter on the session
+        reaches the files; for all sessions ``number_turns(log.turns)`` reads less.
         """
         return self.view("turn_summary")
 

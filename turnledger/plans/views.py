@@ -43,62 +43,90 @@ QUESTIONS = View(
     ("text_summary",),
 )
 
-# What each event adds to its turn and session. These columns combine by min, max or sum, so the
-# summaries give the same result on single events and on stored partial totals.
+_IS_CALL = is_type_sql(ev.LLM_RESPONSE)
+
+# What each event adds to its turn and session. Per billed model these columns combine by min, max or
+# sum, so the summaries give the same result on single events and on stored partial totals.
 ACTIVITY = View(
     f"""
-    SELECT *, event_time AS first_at, event_time AS last_at,
+    SELECT session_id, invocation_id, user_id, event_time AS first_at, event_time AS last_at, ttft_ms,
            IF({is_type_sql(ev.USER_MESSAGE)}, 1, 0) AS messages,
            IF({is_type_sql(ev.LLM_REQUEST)}, 1, 0) AS requests,
            IF({is_type_sql(ev.TOOL_COMPLETED)}, 1, 0) AS tool_calls,
            IF(status = 'ERROR', 1, 0) AS errors,
-           IF({is_type_sql(ev.LLM_RESPONSE)}, total_ms, 0) AS llm_ms,
-           IF({is_type_sql(ev.TOOL_COMPLETED)}, total_ms, 0) AS tool_ms
+           IF({_IS_CALL}, total_ms, 0) AS llm_ms,
+           IF({is_type_sql(ev.TOOL_COMPLETED)}, total_ms, 0) AS tool_ms,
+           IF({_IS_CALL}, total_tokens, NULL) AS call_tokens,
+           IF({_IS_CALL}, prompt_tokens, NULL) AS call_prompt_tokens,
+           IF({_IS_CALL}, completion_tokens, NULL) AS call_completion_tokens,
+           IF({_IS_CALL}, model, NULL) AS billed_model,
+           IF({_IS_CALL} AND completion_tokens IS NOT NULL, double(prompt_tokens), NULL) AS billed_input,
+           IF({_IS_CALL} AND prompt_tokens IS NOT NULL, double(completion_tokens), NULL) AS billed_output
     FROM {{events}}
     """,
-    ("total_ms", "ttft_ms"),
+    ("total_ms", "ttft_ms", *USAGE_FIELDS),
+)
+
+# Grouping tells Spark that a model has one price, so that readers of no cost skip the join and its parsing.
+PRICED_ACTIVITY = View(
+    """
+    SELECT *, billed_input * nvl(input_price, 0) + billed_output * nvl(output_price, 0) AS cost_usd
+    FROM {activity} LEFT JOIN (
+        SELECT model_version AS billed_model, max(input_cost_per_token) AS input_price,
+               max(output_cost_per_token) AS output_price
+        FROM {pricing} GROUP BY model_version
+    ) USING (billed_model)
+    """
 )
 
+# The windows of both summaries run over one row per user. Rows without an id belong to no whole, so
+# their user keeps them apart.
 SESSION_SUMMARY = View(
     f"""
-    SELECT seen.session_id, user_id, session_start, session_end,
+    SELECT session_id, user_id, session_start, session_end,
            {millis_between_sql("session_start", "session_end")} AS session_duration_ms,
            total_turns, human_messages, total_llm_calls, total_tools_executed, total_errors,
-           session_total_tokens, session_prompt_tokens, session_completion_tokens,
-           session_total_cost_usd, max_ttft_ms
+           sum(IF(has_id, tokens, NULL)) OVER whole AS session_total_tokens,
+           sum(IF(has_id, prompt_tokens, NULL)) OVER whole AS session_prompt_tokens,
+           sum(IF(has_id, completion_tokens, NULL)) OVER whole AS session_completion_tokens,
+           sum(IF(has_id, cost_usd, NULL)) OVER whole AS session_total_cost_usd, max_ttft_ms
     FROM (
-        SELECT session_id, user_id, min(first_at) AS session_start, max(last_at) AS session_end,
+        SELECT session_id, user_id, session_id IS NOT NULL AS has_id, nvl2(session_id, NULL, user_id) AS apart,
+               min(first_at) AS session_start, max(last_at) AS session_end,
                count(DISTINCT invocation_id) AS total_turns, sum(messages) AS human_messages,
                sum(requests) AS total_llm_calls, sum(tool_calls) AS total_tools_executed,
-               sum(errors) AS total_errors, max(ttft_ms) AS max_ttft_ms
-        FROM {{activity}} GROUP BY session_id, user_id
-    ) seen
-    LEFT JOIN (
-        SELECT session_id, sum(total_tokens) AS session_total_tokens,
-               sum(prompt_tokens) AS session_prompt_tokens,
-               sum(completion_tokens) AS session_completion_tokens, sum(cost_usd) AS session_total_cost_usd
-        FROM {{calls}} GROUP BY session_id
-    ) spent ON {splittable_on_sql("seen", "spent", ["session_id"])}
+               sum(errors) AS total_errors, max(ttft_ms) AS max_ttft_ms,
+               sum(call_tokens) AS tokens, sum(call_prompt_tokens) AS prompt_tokens,
+               sum(call_completion_tokens) AS completion_tokens, sum(cost_usd) AS cost_usd
+        FROM {{priced_activity}} GROUP BY session_id, user_id
+    )
+    WINDOW whole AS (PARTITION BY session_id, apart)
     """
 )
 
+# The questions are read apart: a text among the totals would have Spark sort all events.
 TURNS = View(
     f"""
-    SELECT seen.*, user_query, tokens, cost,
+    SELECT seen.*, user_query,
            {millis_between_sql("turn_start", "turn_end")} AS turn_duration_ms,
            IF(turn_duration_ms < total_llm_latency_ms + total_tool_latency_ms, 0,
               turn_duration_ms - total_llm_latency_ms - total_tool_latency_ms) AS turn_overhead_ms
     FROM (
-        SELECT session_id, invocation_id, user_id, min(first_at) AS turn_start, max(last_at) AS turn_end,
-               sum(requests) AS llm_calls_in_turn, sum(tool_calls) AS tools_in_turn,
-               sum(errors) AS errors_in_turn,
-               sum(llm_ms) AS total_llm_latency_ms, sum(tool_ms) AS total_tool_latency_ms
-        FROM {{activity}} GROUP BY session_id, invocation_id, user_id
+        SELECT * EXCEPT (has_id, apart, own_tokens, own_cost),
+               sum(IF(has_id, own_tokens, NULL)) OVER whole AS tokens,
+               sum(IF(has_id, own_cost, NULL)) OVER whole AS cost
+        FROM (
+            SELECT session_id, invocation_id, user_id, session_id || invocation_id IS NOT NULL AS has_id,
+                   nvl2(session_id || invocation_id, NULL, user_id) AS apart,
+                   min(first_at) AS turn_start, max(last_at) AS turn_end,
+                   sum(requests) AS llm_calls_in_turn, sum(tool_calls) AS tools_in_turn,
+                   sum(errors) AS errors_in_turn,
+                   sum(llm_ms) AS total_llm_latency_ms, sum(tool_ms) AS total_tool_latency_ms,
+                   sum(call_tokens) AS own_tokens, sum(cost_usd) AS own_cost
+            FROM {{priced_activity}} GROUP BY session_id, invocation_id, user_id
+        )
+        WINDOW whole AS (PARTITION BY session_id, invocation_id, apart)
     ) seen
-    LEFT JOIN (
-        SELECT session_id, invocation_id, sum(total_tokens) AS tokens, sum(cost_usd) AS cost
-        FROM {{calls}} GROUP BY session_id, invocation_id
-    ) spent ON {splittable_on_sql("seen", "spent", TURN)}
     LEFT JOIN (
         SELECT session_id, invocation_id, min(text_summary) AS user_query
         FROM {{questions}} GROUP BY session_id, invocation_id
@@ -123,11 +151,13 @@ _TURN_FIGURES = (
     "turn_overhead_ms",
 )
 
-# Turns are numbered slice by slice, as in ``operators.running``: a row without a start opens each
-# slice with the number of the session's earlier turns.
+TURN_SUMMARY_COLUMNS = ("session_id", *_TURN_LABELS, "turn_index", *_TURN_FIGURES)
+
+# A view cannot sample its rows, so it numbers turns by time slice: a row without a start opens each
+# slice with the number of the session's earlier turns. Jobs use ``telemetry.number_turns`` instead.
 TURN_SUMMARY = View(
     f"""
-    SELECT session_id, {", ".join(_TURN_LABELS)}, turn_index, {", ".join(_TURN_FIGURES)}
+    SELECT {", ".join(TURN_SUMMARY_COLUMNS)}
     FROM (
         SELECT *, sum(counted) OVER (
                    PARTITION BY session_id, slice ORDER BY {", ".join(TURN_ORDER)}
@@ -182,39 +212,40 @@ LLM_CALLS = View(
 )
 
 _STARTS_PER_LANE = 256
-_MAX_LANES = 1024
-_MAX_LOOPING_TURNS = 10_000
 
-# Turns that start tools so often that their pairs are worth spreading over several tasks. The
-# limit bounds the broadcast; a turn beyond it is paired just the same, in one lane.
+# Turns that start tools so often that their pairs are worth spreading over several tasks.
 LOOPING_TURNS = View(
     f"""
-    SELECT invocation_id, least(ceil(count(*) / {_STARTS_PER_LANE}), {_MAX_LANES}) AS lanes
+    SELECT invocation_id, int(ceil(count(*) / {_STARTS_PER_LANE})) AS lanes
     FROM {{events}} WHERE {is_type_sql(ev.TOOL_STARTING)} AND invocation_id IS NOT NULL
     GROUP BY invocation_id HAVING count(*) > {_STARTS_PER_LANE}
-    ORDER BY lanes DESC, invocation_id LIMIT {_MAX_LOOPING_TURNS}
     """
 )
+_WITH_LANES = f"LEFT JOIN {{looping_turns}} looping ON {splittable_on_sql('step', 'looping', ['invocation_id'])}"
 
+# Starts are dealt onto their turn's lanes, equal ones in bundles, and every completion visits each lane.
 # The tool name passes through a generator for the reason given at ``json_fields.computed_once``.
 TOOL_USAGE = View(
     f"""
     SELECT event_time, session_id, invocation_id, user_id, agent, tool AS tool_name,
            status, error_message, total_ms AS latency_ms, input_args, output_result
     FROM (
-        SELECT /*+ BROADCAST(looping) */ invocation_id, tool, session_id, user_id, agent, input_args,
-               pmod(xxhash64(event_time, input_args), nvl(lanes, 1)) AS lane
-        FROM {{events}} LEFT JOIN {{looping_turns}} looping USING (invocation_id)
-        LATERAL VIEW explode(array(tool_name)) named AS tool
-        WHERE {is_type_sql(ev.TOOL_STARTING)}
+        SELECT step.*, int(least(copies - bundle * {_STARTS_PER_LANE}, {_STARTS_PER_LANE})) AS bundled,
+               pmod(hash(session_id, user_id, agent, input_args) + bundle, nvl(lanes, 1)) AS lane
+        FROM (
+            SELECT invocation_id, tool, session_id, user_id, agent, input_args, count(*) AS copies
+            FROM {{events}} LATERAL VIEW explode(array(tool_name)) named AS tool
+            WHERE {is_type_sql(ev.TOOL_STARTING)} GROUP BY ALL
+        ) step {_WITH_LANES}
+        LATERAL VIEW explode(sequence(0L, (copies - 1) DIV {_STARTS_PER_LANE})) bundles AS bundle
     )
     JOIN (
-        SELECT /*+ BROADCAST(looping) */ invocation_id, tool, lane,
-               event_time, status, error_message, total_ms, output_result
-        FROM {{events}} LEFT JOIN {{looping_turns}} looping USING (invocation_id)
-        LATERAL VIEW posexplode(array_repeat(tool_name, CAST(nvl(lanes, 1) AS INT))) spread AS lane, tool
+        SELECT step.invocation_id, tool, lane, event_time, status, error_message, total_ms, output_result
+        FROM {{events}} step {_WITH_LANES}
+        LATERAL VIEW posexplode(array_repeat(tool_name, nvl(lanes, 1))) spread AS lane, tool
         WHERE {is_type_sql(ev.TOOL_COMPLETED)}
     ) USING (invocation_id, tool, lane)
+    LATERAL VIEW explode(array_repeat(true, bundled)) unbundled
     """,
     ("tool_name", "input_args", "output_result", "total_ms"),
 )
@@ -267,11 +298,9 @@ _IS_AGENT_OUTPUT = is_type_sql(ev.LLM_RESPONSE, ev.AGENT_COMPLETED)
 _ACTOR_FIELDS = ("tool_name", "root_agent")
 ACTOR_SQL = "coalesce(tool_name, agent, root_agent, 'System')"
 
-SESSION_CHRONOLOGY = View(
+STEPS = View(
     f"""
-    SELECT event_time, session_id, user_id, invocation_id, event_type,
-           {_STEP_LABEL_MAP}[event_type] AS step_type, actor, nvl(total_ms, 0) AS duration_ms,
-           status, error_message,
+    SELECT *, {_STEP_LABEL_MAP}[event_type] AS step_type, nvl(total_ms, 0) AS duration_ms,
            IF({is_type_sql(ev.USER_MESSAGE)}, user_text, IF({_IS_AGENT_OUTPUT}, answer_text, NULL)) AS message,
            CASE
                WHEN {is_type_sql(ev.TOOL_STARTING)} THEN nvl(input_args, content_json)
@@ -285,6 +314,14 @@ SESSION_CHRONOLOGY = View(
     (*_ACTOR_FIELDS, "total_ms", "user_text", "answer_text", "input_args", "output_result", "content_json"),
 )
 
+SESSION_CHRONOLOGY = View(
+    """
+    SELECT event_time, session_id, user_id, invocation_id, event_type, step_type, actor, duration_ms,
+           status, error_message, message, technical_details, full_details
+    FROM {steps}
+    """
+)
+
 PUBLISHED_VIEWS = {
     "session_summary": SESSION_SUMMARY,
     "turn_summary": TURN_SUMMARY,
@@ -299,9 +336,11 @@ VIEWS = {
     "calls": CALLS,
     "questions": QUESTIONS,
     "activity": ACTIVITY,
+    "priced_activity": PRICED_ACTIVITY,
     "turns": TURNS,
     "turn_prompts": TURN_PROMPTS,
     "looping_turns": LOOPING_TURNS,
+    "steps": STEPS,
     **PUBLISHED_VIEWS,
 }
 

@@ -5,7 +5,7 @@ it. Readers therefore never see half a batch, and after a stop the markers say w
 No file is overwritten or deleted; ``superseded`` lists the folders that a retention job may remove.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnledger.operators.frames import literal_frame, stacked
-from turnledger.operators.joins import with_keys_not_in
-from turnledger.operators.ranking import with_position
+from turnledger.operators.joins import broadcast_if_small, with_keys_in, with_keys_not_in
+from turnledger.operators.ranking import in_order, with_position
 from turnledger.sources import files, schemas
 from turnledger.sources.workspace import unique_name
 
+_FULL_COPY = "full-copy"
+
 
 class Batches:
     """The batches applied under a path, oldest first: their ``names`` and their ``folders``."""
@@ -39,6 +41,11 @@ class Batches:
         files.create_marker(self.spark, f"{self.path}/_applied/{len(self.names):010d}.{attempt}.{name}")
         self._record(name, attempt)
 
+    def note(self, name: str) -> None:
+        """Add a batch without files."""
+        with self.adding(name):
+            pass
+
     def _next_folder(self, attempt: str) -> str:
         return f"{self.path}/batch={len(self.names)}/attempt={attempt}"
 
@@ -79,9 +86,9 @@ class DayTable(Batches):
         self._columns = columns
 
     def replace_days(
-        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), run: tuple[date, date] | None = None
+        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), run: Sequence[date | None] = ()
     ) -> None:
-        """Replace the days that occur in ``rows``, and all stored days of ``run`` even if they do not."""
+        """Replace the days that occur in ``rows``, and all stored days of ``run``, whose two ends may be open."""
         with self.adding(name) as folder:
             arranged = files.arranged_by_day(rows.select(*self._columns), sort_by)
             arranged.write.partitionBy("event_date").parquet(folder)
@@ -90,7 +97,14 @@ class DayTable(Batches):
 
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a run of days, by default all. The files of other days are not even listed."""
-        folders = self._current(first_day, last_day).values()
+        return self._read(list(self._current(first_day, last_day).values()))
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given days."""
+        current = self._current(None, None)
+        return self._read([current[day] for day in map(str, days) if day in current])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], self._columns)
         reader = self.spark.read.option("basePath", self.path).schema(schemas.ddl(self._columns))
@@ -109,6 +123,42 @@ class DayTable(Batches):
         return [entry for folder in self.folders for entry in files.day_folders(self.spark, folder).items()]
 
 
+class PartLog:
+    """A table that only grows and is read by key.
+
+    Rows are sorted by a hash bucket of their key, so a reader of few keys skips the other Parquet pages.
+    Every ``compact_every`` batches the log is sorted into one, which bounds the files that a reader opens.
+    """
+
+    _BUCKETS = 4096
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
+        self._log = BatchLog(spark, path)
+        self._keys, self._compact_every = keys, compact_every
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a batch once and give its rows as stored."""
+        bucket = F.pmod(F.hash(*self._keys), F.lit(self._BUCKETS))
+        number = self._log.append(name, rows.withColumn("bucket", bucket).sortWithinPartitions("bucket"))
+        if len(_since_full_copy(self._log.names)) > self._compact_every:
+            self._log.append(f"{_FULL_COPY}-{name}", in_order(self.read(), "bucket"))
+        return self._log.read([number])
+
+    def read(self) -> DataFrame:
+        return self._log.read(_since_full_copy(self._log.names)).drop("batch")
+
+    def with_keys_of(self, batch: DataFrame) -> DataFrame:
+        """All rows that share their key with a row of a stored batch."""
+        buckets = ", ".join(str(row.bucket) for row in batch.select("bucket").distinct().collect())
+        nearby = self.read().where(f"bucket IN ({buckets or 'NULL'})")
+        return with_keys_in(nearby, broadcast_if_small(batch.select(*self._keys)))
+
+
+def _since_full_copy(names: Sequence[str]) -> range:
+    copies = (number for number, name in enumerate(names) if name.startswith(_FULL_COPY))
+    return range(max(copies, default=0), len(names))
+
+
 class KeyedTable:
     """A table with one row per key, null being a value, that takes upserts.
 
@@ -116,8 +166,6 @@ class KeyedTable:
     ``compact_every`` batches a new full copy is written, which bounds the work of reading.
     """
 
-    _FULL_COPY = "full-copy"
-
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
         self.keys = list(keys)
         self._log = BatchLog(spark, path)
@@ -137,7 +185,7 @@ class KeyedTable:
             changes = stacked(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
         self._log.append(name, changes)
         if len(self._batches_in_force()) > self._compact_every:
-            self._log.append(f"{self._FULL_COPY}-{name}", self._present(self.read()))
+            self._log.append(f"{_FULL_COPY}-{name}", self._present(self.read()))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was after the named batch."""
@@ -159,9 +207,7 @@ class KeyedTable:
 
     def _batches_in_force(self, as_of: str | None = None) -> range:
         names = self._log.names
-        count = len(names) if as_of is None else names.index(as_of) + 1
-        copies = (number for number in range(count) if names[number].startswith(self._FULL_COPY))
-        return range(max(copies, default=0), count)
+        return _since_full_copy(names if as_of is None else names[: names.index(as_of) + 1])
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:

@@ -37,3 +37,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, for several readers or a long loop."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Compute a frame now into a new Parquet folder and read it from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` for large frames: compressed, and readable column by column."""
+    return written(frame, new_work_folder(frame.sparkSession, "table"))

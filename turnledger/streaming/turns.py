@@ -20,7 +20,7 @@ from turnledger.functions.events import (
 from turnledger.functions.json_fields import with_fields
 from turnledger.operators.frames import stacked
 from turnledger.operators.joins import broadcast_if_small, with_keys_in
-from turnledger.operators.running import sum_before, time_blocks, with_running
+from turnledger.operators.running import sum_before, with_running
 from turnledger.plans.views import FINAL_ANSWER_SQL
 from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
@@ -127,7 +127,7 @@ def _first_responses(marks: DataFrame) -> DataFrame:
     )
     order = ["event_time", "is_response"]
     return (
-        with_running(exchanges, TURN, order, time_blocks(exchanges), asked_before=sum_before("questions"))
+        with_running(exchanges, TURN, order, asked_before=sum_before("questions"))
         .groupBy(*TURN)
         .agg(
             F.expr("min(event_time) FILTER (WHERE NOT is_response) AS asked_at"),
