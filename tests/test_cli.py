@@ -4,6 +4,7 @@ import pytest
 
 from tests.logs import PRICES, ask, at, call, write_file, write_folder
 from turnledger.cli import main
+from turnledger.dashboards.publish import read_panel
 from turnledger.registry import QUERIES
 
 
@@ -43,6 +44,19 @@ def test_a_job_prints_its_result(data, tmp_path, capsys, command):
     assert "44.0" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("dashboard", "sessions"), [("finops", "list_sessions"), ("audit", "list_user_sessions")])
+def test_one_selection_is_refreshed_with_its_filter_lists(spark, data, tmp_path, capsys, dashboard, sessions):
+    tables = f"--events {data}/agent_events.parquet --pricing {data}/model_pricing.parquet --target {tmp_path}/out"
+    main(f"refresh {dashboard} --until 2025-03-31T14:30+02:00 --user u --session s {tables}".split())
+    assert "44.0" in capsys.readouterr().out
+    offered = {name: read_panel(spark, f"{tmp_path}/out/filters", name) for name in ("list_users", sessions)}
+    assert {row.user_id for row in offered["list_users"].collect()} == {"Select_User", "u"}
+    assert {row.session_id for row in offered[sessions].collect()} == {"Select_Session", "s"}
+
+    with pytest.raises(SystemExit, match="cannot be combined"):
+        main(f"refresh {dashboard} --user u --settings {data}/saved_selections.parquet {tables}".split())
+
+
 def test_a_stream_prints_its_table_once_it_has_caught_up(data, tmp_path, capsys):
     places = f"--source {data}/agent_events.parquet --target {tmp_path}/table --progress {tmp_path}/progress"
     main(f"stream daily-totals --pricing {data}/model_pricing.parquet {places}".split())

@@ -3,14 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from turnledger.dashboards import audit, diagnostics, finops, home, traces, transcript
+from turnledger.dashboards import audit, diagnostics, filter_lists, finops, home, traces, transcript
 from turnledger.dashboards.drilldowns import Drilldowns
-from turnledger.dashboards.selections import Selections
+from turnledger.dashboards.selections import ALL, Selections
 from turnledger.maintenance import daily_layer, ingest, late_days, summaries, validation
 from turnledger.plans import catalog
 from turnledger.plans.pricing import default_pricing
@@ -101,11 +101,31 @@ def _publish_prices(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return catalog.replace_model_pricing(read_source(spark, options.price_lists), options.namespace)
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace, kind: type) -> Selections | Drilldowns:
+    """The table of settings, or else the one selection that the options describe."""
+    chosen = [options.since, options.until, options.user, options.session, options.agent, options.tool]
+    if options.settings:
+        if any(chosen):
+            raise SystemExit("turnledger: --settings cannot be combined with a range or a filter")
+        return kind(read_source(spark, options.settings))
+    common = {
+        "range_end": options.until or datetime.now(UTC),
+        "range_start": options.since,
+        "user_id": options.user or ALL,
+        "session_id": options.session or ALL,
+    }
+    if kind is Drilldowns:
+        return Drilldowns.single(spark, **common)
+    return Selections.single(spark, **common, agent_name=options.agent or ALL, tool_name=options.tool or ALL)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Write a dashboard's panels for a table of saved selections or drill-down requests."""
-    refresh, settings = DASHBOARDS[options.dashboard]
+    """Write a dashboard's panels and filter lists, for one selection or for a table of them."""
+    refresh, kind = DASHBOARDS[options.dashboard]
+    settings = _settings(spark, options, kind)
     log = Telemetry(read_event_log(spark, options.events), _pricing(spark, options))
-    return refresh(log, settings(read_source(spark, options.settings)), options.target)
+    filter_lists.refresh(log, settings, f"{options.target}/filters")
+    return refresh(log, settings, options.target)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -169,8 +189,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new Parquet folder for the whole result")
     add("build-layer", _build_layer, "namespace", "events", priced=True).add_argument("--location")
     add("publish-prices", _publish_prices, "namespace", "price-lists")
-    refresh = add("refresh", _refresh, "events", "settings", "target", priced=True)
+    refresh = add("refresh", _refresh, "events", "target", priced=True)
     refresh.add_argument("dashboard", choices=DASHBOARDS)
+    refresh.add_argument("--settings", help="table of saved selections or drill-down requests")
+    for option, default in {"--since": "six hours before the end", "--until": "now"}.items():
+        refresh.add_argument(option, type=datetime.fromisoformat, help=f"ISO time, UTC unless given; default {default}")
+    for option in ("--user", "--session", "--agent", "--tool"):
+        refresh.add_argument(option)
     add("ingest", _ingest, "lines", "target")
     add("validate", _validate, "events", "quarantine").add_argument("--strict", action="store_true")
     materialize = add("materialize", _materialize, "events", "target", priced=True)
