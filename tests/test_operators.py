@@ -130,13 +130,13 @@ def test_shortest_paths_ignore_cycles_and_prefer_the_least_predecessor(spark):
     assert_same_rows(rows_of(found), [("lone", "lone", 0, None), *(("a", *path) for path in from_a)])
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 1])
-def test_absorption_with_a_cycle_and_a_safe_state(spark, max_dense_states):
-    states = frame(spark, [("a", 0.0), ("b", 0.5), ("safe", 0.0)], {"state": "string", "direct": "double"})
+def test_absorption_with_slow_loops_and_a_safe_state(spark):
+    direct = {"a": 0.0, "b": 0.0004, "loop": 0.00025, "safe": 0.0}
+    states = frame(spark, direct.items(), {"state": "string", "direct": "double"})
     moves = frame(
         spark,
-        [("a", "b", 0.1), ("b", "a", 0.01), ("a", "safe", 0.5), ("safe", "safe", 0.01)],
+        [("a", "b", 1.0), ("b", "a", 0.999), ("b", "safe", 0.0006), ("loop", "loop", 0.999), ("safe", "safe", 0.999)],
         {"state": "string", "next_state": "string", "chance": "double"},
     )
-    found = dict(rows_of(absorption_probability(states, moves, max_dense_states)))
-    assert found == {"a": pytest.approx(0.05 / 0.999, 1e-9), "b": pytest.approx(0.5 / 0.999, 1e-9), "safe": 0.0}
+    found = dict(rows_of(absorption_probability(states, moves, tile=2)))
+    assert found == pytest.approx({"a": 0.4, "b": 0.4, "loop": 0.25, "safe": 0}, rel=1e-9, abs=0)

@@ -1,57 +1,61 @@
 """The chance that a random walk over counted moves ends in a given outcome."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.operators.frames import literal_frame, stacked
+from turnledger.operators.running import row_number, with_running
 from turnledger.sources.workspace import checkpointed
 
-MAX_DENSE_STATES = 2_000
 TOLERANCE = 1e-12
+_TILES = "tile_row long, tile_column long, chances array<double>"
 
 
-def absorption_probability(
-    states: DataFrame, moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def absorption_probability(states: DataFrame, moves: DataFrame, tile: int = 256) -> DataFrame:
     """Solve ``probability = direct + moves x probability``; gives ``state`` and ``probability``.
 
-    ``states`` has a string ``state`` and ``direct``, the chance to end in the outcome at once.
-    ``moves`` has ``state``, ``next_state`` and ``chance``. Every walk must be able to end. A chain
-    with few states is solved as one linear system; a larger one is iterated with joins.
+    ``states`` has ``state`` and ``direct``, the chance to end in the outcome at once. ``moves`` has
+    ``state``, ``next_state`` and ``chance``. Every walk must be able to end.
+
+    The outcome is node 0, which a walk never leaves. Squaring the transition matrix doubles the length of
+    the walks, and the chance of still walking bounds the remaining error. The matrix soon fills up, so it is
+    held as dense tiles, of which Spark joins the pairs and NumPy takes the products.
     """
-    few = states.select("state", "direct").head(max_dense_states + 1)
-    if len(few) <= max_dense_states:
-        return _solve_dense(dict(few), moves)
-    return _iterate(checkpointed(states), checkpointed(moves))
-
-
-def _solve_dense(direct: dict[str, float], moves: DataFrame) -> DataFrame:
-    index = {state: position for position, state in enumerate(direct)}
-    edges = moves.select("state", "next_state", "chance").toArrow().to_pydict()
-    chances = np.zeros((len(index), len(index)))
-    for state, next_state, chance in zip(*edges.values()):
-        chances[index[state], index[next_state]] = chance
-    exits = np.array(list(direct.values()))
-
-    # Leaving out the states that cannot reach the outcome keeps their answer exactly zero.
-    live = exits > 0
-    while (wider := live | (chances @ live > 0)).sum() > live.sum():
-        live = wider
-    probability = np.zeros(len(index))
-    probability[live] = np.linalg.solve(np.eye(live.sum()) - chances[np.ix_(live, live)], exits[live])
-    solved = zip(index, probability.clip(0, 1).tolist())
-    return literal_frame(moves.sparkSession, solved, {"state": "string", "probability": "double"})
-
-
-def _iterate(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Lengthen the walks step by step. The chance of still walking bounds the remaining error."""
-    exits = states.selectExpr("state", "direct AS probability", "0D AS walking")
-    walks = states.selectExpr("state", "0D AS probability", "1D AS walking")
-    while not walks.where(F.col("walking") > TOLERANCE).isEmpty():
-        onward = moves.join(walks.withColumnRenamed("state", "next_state"), "next_state").selectExpr(
-            "state", "chance * probability AS probability", "chance * walking AS walking"
-        )
-        sums = (F.sum(name).alias(name) for name in ("probability", "walking"))
-        walks = checkpointed(stacked(exits, onward).groupBy("state").agg(*sums))
-    return walks.select("state", "probability")
+    nodes = checkpointed(with_running(states.select("state", "direct"), [], ["state"], node=row_number()))
+    steps = moves.join(nodes, "state").join(nodes.selectExpr("state AS next_state", "node AS end"), "next_state")
+    exits = nodes.selectExpr("node", "0L AS end", "direct AS chance")
+    stay = literal_frame(states.sparkSession, [(0, 0, 1.0)], dict(exits.dtypes))
+    tiles = checkpointed(_tiled(stacked(steps.select(*exits.columns), exits, stay), tile))
+
+    cells = ["tile_row", "tile_column", "posexplode(chances) AS (cell, chance)"]
+    is_outcome = F.expr(f"tile_column = 0 AND cell % {tile} = 0")
+    while tiles.selectExpr(*cells).where(~is_outcome).agg(F.sum("chance")).first()[0] > TOLERANCE:
+        tiles = checkpointed(_squared(tiles, tile))
+    ended = tiles.selectExpr(*cells).where(is_outcome).selectExpr(f"tile_row * {tile} + cell DIV {tile} node", "chance")
+    return nodes.join(ended, "node").selectExpr("state", "least(chance, 1) AS probability")
+
+
+def _tiled(steps: DataFrame, tile: int) -> DataFrame:
+    def fill(key: tuple, cells: pa.Table) -> pa.Table:
+        chances = np.zeros((tile, tile))
+        chances[cells["node"].to_numpy() % tile, cells["end"].to_numpy() % tile] = cells["chance"].to_numpy()
+        return pa.table({"tile_row": key[:1], "tile_column": key[1:], "chances": [chances.ravel()]})
+
+    placed = steps.selectExpr("*", f"node DIV {tile} AS tile_row", f"end DIV {tile} AS tile_column")
+    return placed.groupBy("tile_row", "tile_column").applyInArrow(fill, _TILES)
+
+
+def _squared(tiles: DataFrame, tile: int) -> DataFrame:
+    def multiply(key: tuple[pa.Scalar, ...], pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = np.zeros((tile, tile))
+        for batch in pairs:
+            left, right = (batch[side].flatten().to_numpy().reshape(-1, tile, tile) for side in ("left", "right"))
+            chances += (left @ right).sum(axis=0)
+        yield pa.record_batch({"tile_row": key[:1], "tile_column": key[1:], "chances": [chances.ravel()]})
+
+    pairs = tiles.toDF("tile_row", "via", "left").join(tiles.toDF("via", "tile_column", "right").hint("merge"), "via")
+    return pairs.groupBy("tile_row", "tile_column").applyInArrow(multiply, _TILES)
