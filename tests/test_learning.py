@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.logs import PRICES, ask, at, call, event, frame, telemetry, tool_end
 from turnledger import DataFolder
 from turnledger.learning import anomalies, classifiers, forecast, latency_model, queries, topics
-from turnledger.learning.questions import asked_turns
+from turnledger.learning.questions import asked_turns, with_failed
 from turnledger.sources import schemas
 
 DAY = 86_400
@@ -36,6 +36,14 @@ def test_failure_risk_ranks_and_is_calibrated_on_later_turns(spark, large_sample
     assert scored.risk.mean() == pytest.approx(scored.failed.mean(), abs=0.02)
 
 
+def test_the_failure_model_is_fitted_until_its_loss_stops_falling(spark, large_sample_dir):
+    events = DataFolder(spark, large_sample_dir).events
+    model = classifiers.train_failure_model(with_failed(asked_turns(events), events))
+    regression = model.stages[-1]
+    losses = regression.summary.objectiveHistory
+    assert losses[-3] - losses[-1] < regression.getTol() * losses[-1]
+
+
 def test_most_later_turns_go_to_the_predicted_specialist(spark, large_sample_dir):
     predicted = queries.specialist_prediction(spark, large_sample_dir)
     turns, accuracy = predicted.selectExpr("count(*)", "avg(int(specialist <=> predicted_specialist))").first()
@@ -129,6 +137,15 @@ def test_topics_separate_two_subjects_and_count_every_turn(spark):
     assert rows_of(found) == [("order, refund", 6, 18.0, 1.0), ("password, reset", 5, 15.0, 0.0), (None, 2, 6.0, 0.0)]
 
 
+def test_subjects_in_several_languages_get_topics_of_their_own(spark):
+    subjects = ["refund order", "reset password", "Rechnung fehlt", "factura perdida", "colis abîmé", "вернуть деньги"]
+    fillers = ["{}", "what about my {}?", "und die {}", "por qué la {}", "avec le {}"]
+    questions = [filler.format(subject) for subject in subjects for filler in fillers]
+    log = telemetry(spark, *(row for number, text in enumerate(questions) for row in turn(number, text, None)))
+    found = topics.question_topics(log, topics=2).select("typical_words", "turns")
+    assert_same_rows(rows_of(found), [(", ".join(sorted(subject.lower().split())), 5) for subject in subjects])
+
+
 def test_planted_anomalies_come_first_with_their_cause(spark):
     random = Random(7)
 
@@ -140,6 +157,7 @@ def test_planted_anomalies_come_first_with_their_cause(spark):
     usual = [row for number in range(200) for row in session(f"s{number}")]
     planted = session("stuck", tool_ms=10**7) + session("failing", failures=4)
     events = frame(spark, [*usual, *planted, ask(0, session=None)])
-    ranked = anomalies.anomalous_sessions(events, frame(spark, PRICES, schemas.PRICING), limit=2)
-    causes = ranked.select("session_id", "unusual_figure")
+    ranked = anomalies.anomalous_sessions(events, frame(spark, PRICES, schemas.PRICING))
+    assert sorted(rows_of(ranked.select("position", "unusual"))) == [(place, place <= 2) for place in range(1, 203)]
+    causes = ranked.where("unusual").select("session_id", "unusual_figure")
     assert_same_rows(rows_of(causes), [("stuck", "slowest_step_ms"), ("failing", "errors")])

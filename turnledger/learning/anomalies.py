@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnledger.functions.clock import millis_between
 from turnledger.functions.events import LLM_RESPONSE, TOOL_COMPLETED, is_error, is_type
 from turnledger.operators.event_rows import with_fields_if, with_usage
-from turnledger.operators.ranking import top_k
+from turnledger.operators.running import row_number, with_running
 from turnledger.sources.workspace import checkpointed
 
 # What describes a session, each with the amount below which differences should not matter.
@@ -28,9 +28,12 @@ _UNITS = {
 # Added to each variance, so that constant or perfectly correlated figures leave the distance finite.
 _VARIANCE_FLOOR = 0.01
 
+# The distance that a Gaussian in eight dimensions exceeds once in a thousand draws.
+UNUSUAL_SCORE = 5.11
 
-def anomalous_sessions(events: DataFrame, pricing: DataFrame, limit: int = 100) -> DataFrame:
-    """The sessions furthest from the usual, with the figure that is most out of line.
+
+def anomalous_sessions(events: DataFrame, pricing: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
+    """Every session, ranked by how far it is from the usual, with the figure that is most out of line.
 
     The usual is a Gaussian over the logarithms of a session's figures, and ``anomaly_score`` is the
     Mahalanobis distance from it. A long session with matching tokens is thus less odd than a short one
@@ -58,7 +61,9 @@ def anomalous_sessions(events: DataFrame, pricing: DataFrame, limit: int = 100)
         F.round(worst["deviation"], 2).alias("deviation"),
         *_UNITS,
     )
-    return top_k(scored, [], [F.desc("anomaly_score"), "session_id"], limit).select("position", *scored.columns)
+    descending = scored.withColumn("likeness", -F.col("anomaly_score"))
+    ranked = with_running(descending, [], ["likeness", "session_id"], position=row_number())
+    return ranked.select("position", *scored.columns, (F.col("anomaly_score") > unusual_score).alias("unusual"))
 
 
 def _session_figures(events: DataFrame, pricing: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from turnledger.functions.events import TURN
 from turnledger.functions.text import words
-from turnledger.learning.questions import asked_turns, with_failed, with_specialist
+from turnledger.learning.questions import UNTIL_CONVERGED, asked_turns, with_failed, with_specialist
 from turnledger.sources.workspace import checkpointed
 
 # Hashing bounds the size of a model however large the vocabulary grows, and copes with unseen words.
@@ -44,7 +44,7 @@ def train_failure_model(turns: DataFrame) -> PipelineModel:
     if share in (None, 0, 1):
         return _constant_model(f"{_UNINFORMED_RISK if share is None else share}D AS risk")
     examples = _with_terms(turns).groupBy("terms", F.col("failed").cast("double").alias("label")).count()
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=25)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=UNTIL_CONVERGED)
     return Pipeline(stages=[_hashing(), regression]).fit(examples)
 
 

@@ -40,6 +40,6 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomalous_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred sessions that are least like the others in steps, latency, tokens and cost."""
+    """All sessions, ranked by how unlike the others they are in steps, latency, tokens and cost."""
     data = DataFolder(spark, data_dir)
     return anomalies.anomalous_sessions(data.events, data.pricing)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from turnledger.functions.events import LLM_REQUEST, TURN, USER_MESSAGE, in_turn, is_error, is_type
 from turnledger.functions.json_fields import where_present, with_fields
 
+# Spark ML demands a limit on iterations. With this one, only convergence ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def asked_turns(events: DataFrame) -> DataFrame:
     """One row per turn with a user message: ``asked_at``, ``question`` and ``root_agent`` of the first."""

@@ -1,14 +1,16 @@
 """The topics that people ask about."""
 
-from pyspark.ml import Pipeline
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.functions.events import TURN
 from turnledger.functions.text import words
-from turnledger.learning.questions import asked_turns, with_failed, with_specialist
+from turnledger.learning.questions import UNTIL_CONVERGED, asked_turns, with_failed, with_specialist
 from turnledger.operators.ranking import top_k
 from turnledger.plans.telemetry import Telemetry
 from turnledger.sources.workspace import checkpointed
@@ -18,15 +20,30 @@ _HASHED_TERMS = 2**13
 # The specialist counts as this many words, enough to outweigh a shared turn of phrase.
 _SPECIALIST_WEIGHT = 3
 
+# The languages, as Spark ML names them, whose stop words say nothing about a subject.
+LANGUAGES = ("english", "french", "german", "spanish", "portuguese", "russian")
+
+_MIN_TOPICS = 8
+# A smaller cluster may be a mixture, as the rarest questions have to go somewhere.
+_CATCH_ALL_SHARE = 0.03
 
-def question_topics(log: Telemetry, topics: int = 24, typical_words: int = 6, seed: int = 7) -> DataFrame:
+
+def question_topics(
+    log: Telemetry,
+    topics: int | None = None,
+    typical_words: int = 6,
+    languages: Sequence[str] = LANGUAGES,
+    seed: int = 7,
+) -> DataFrame:
     """One row per topic: typical words, its commonest wording, turns, tokens, cost and failure rate.
 
-    Topics are k-means clusters of the questions' TF-IDF vectors. Questions are short and often share
-    more phrasing than subject, so the specialist that a question was routed to is added to its words.
-    Every turn counts once; those without a meaningful word form the topic null.
+    Topics are spherical k-means clusters of the questions' TF-IDF vectors, at first ``topics`` of them, by
+    default one per specialist. A catch-all, a large cluster most of whose turns share no term, is clustered
+    again. Questions are short and often share more phrasing than subject, so the specialist that a question
+    was routed to is added to its words. Every turn counts once; those without a meaningful word form the
+    topic null.
     """
-    wordings = checkpointed(_wordings(log))
+    wordings = checkpointed(_wordings(log, languages))
     assigned = _with_topic(wordings, topics, seed)
     totals = assigned.groupBy("topic").agg(
         F.expr("max(struct(turns, example)).example AS example"),
@@ -39,34 +56,56 @@ def question_topics(log: Telemetry, topics: int = 24, typical_words: int = 6, se
     return described.select("topic", "typical_words", *totals.columns[1:]).orderBy(F.desc("turns"), "topic")
 
 
-def _wordings(log: Telemetry) -> DataFrame:
+def _wordings(log: Telemetry, languages: Sequence[str]) -> DataFrame:
     """Turns combined by their meaningful words and specialist, so that a common question is clustered once."""
     sums = [F.sum(name).alias(name) for name in ("total_tokens", "cost_usd")]
     turns = with_specialist(with_failed(asked_turns(log.events), log.events), log.events)
     priced = turns.join(log.calls.groupBy(*TURN).agg(*sums), list(TURN), "left")
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    listed = (word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
+    stop_words = F.split(F.lit(" ".join(listed)), " ")
     return priced.groupBy(F.array_except(words("question"), stop_words).alias("words"), "specialist").agg(
         F.count("*").alias("turns"), F.count_if("failed").alias("failures"), F.min("question").alias("example"), *sums
     )
 
 
-def _with_topic(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
-    has_words = F.size("words") > 0
-    if wordings.where(has_words).isEmpty():
-        return wordings.withColumn("topic", F.lit(None).cast("bigint"))
+def _with_topic(wordings: DataFrame, topics: int | None, seed: int) -> DataFrame:
+    assigned = wordings.where("size(words) = 0").withColumn("topic", F.lit(None).cast("bigint"))
+    worded = wordings.where("size(words) > 0")
+    n_turns, n_specialists = worded.agg(F.sum("turns"), F.countDistinct("specialist")).first()
+    if not n_turns:
+        return assigned
+    k = topics or max(_MIN_TOPICS, n_specialists)
+    # Unlike the block solver, the row solver copes with fewer distinct wordings than topics.
+    clustering = KMeans(k=k, weightCol="turns", distanceMeasure="cosine", seed=seed, solver="row")
+    unassigned = checkpointed(_with_features(worded))
+    for first_topic in count(1, k):
+        model = clustering.setMaxIter(UNTIL_CONVERGED).fit(unassigned)
+        clustered = checkpointed(model.transform(unassigned))
+        was_split = sum(map(bool, model.summary.clusterSizes)) > 1
+        mixed = _catch_alls(clustered, _CATCH_ALL_SHARE * n_turns) if was_split else []
+        topic = (F.col("prediction") + first_topic).cast("bigint")
+        assigned = assigned.union(clustered.where(~F.col("prediction").isin(mixed)).select(*wordings.columns, topic))
+        if not mixed:
+            return assigned
+        unassigned = clustered.where(F.col("prediction").isin(mixed)).drop("prediction")
+
+
+def _with_features(wordings: DataFrame) -> DataFrame:
     routing = F.array_compact(F.array_repeat(F.concat(F.lit("specialist="), "specialist"), _SPECIALIST_WEIGHT))
-    described = wordings.withColumn("terms", F.concat("words", routing))
-    clustering = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_TERMS),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-            # Unlike the block solver, the row solver copes with fewer distinct wordings than topics.
-            KMeans(k=topics, weightCol="turns", maxIter=10, seed=seed, solver="row"),
-        ]
-    )
-    clustered = clustering.fit(described.where(has_words)).transform(described)
-    return clustered.select(*wordings.columns, F.when(has_words, F.col("prediction") + 1).cast("bigint").alias("topic"))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASHED_TERMS)
+    counted = hashing.transform(wordings.withColumn("terms", F.concat("words", routing)))
+    # Adding one keeps a word that every wording has from vanishing, and with it a whole vector.
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted).idf + 1
+    return ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
+
+
+def _catch_alls(clustered: DataFrame, min_turns: float) -> list[int]:
+    """The clusters of over ``min_turns`` in which no term is found in more than half of the turns."""
+    uses = clustered.select("prediction", "turns", F.explode(F.array_distinct("terms")).alias("term"))
+    per_term = uses.groupBy("prediction", "term").agg(F.sum("turns").alias("turns"))
+    commonest = dict(per_term.groupBy("prediction").agg(F.max("turns")).collect())
+    sizes = clustered.groupBy("prediction").agg(F.sum("turns")).collect()
+    return [cluster for cluster, turns in sizes if turns > min_turns and 2 * commonest[cluster] <= turns]
 
 
 def _typical_words(assigned: DataFrame, limit: int) -> DataFrame:
