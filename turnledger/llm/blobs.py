@@ -5,7 +5,6 @@ or speculative task leaves behind is never read.
 """
 
 import uuid
-from collections.abc import Iterable
 from urllib.parse import quote
 
 import pyarrow as pa

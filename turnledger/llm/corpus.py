@@ -1,7 +1,7 @@
 """How operators tell the rows of a corpus apart, and how their decisions are applied to it.
 
-A corpus has ``doc_id`` and ``text``, and for some operators ``lang`` and ``source``. Ids may be null or
-repeated, so a result names its row by ``ROW_KEY``: the id and a digest of the other three columns.
+A corpus has an integer ``doc_id`` and ``text``, and for some operators ``lang`` and ``source``. Ids may be
+null or repeated, so a result names its row by ``ROW_KEY``: the id and a digest of the other three columns.
 Operators read only those four columns, so further ones may have any name.
 """
 

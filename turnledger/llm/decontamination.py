@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from turnledger.llm.arrays import in_chunks, mix, window_minima
 from turnledger.llm.bloom import BloomFilter
 from turnledger.llm.corpus import ROW_KEY, resample, row_key, utf8
-from turnledger.llm.expressions import common_prefix
+from turnledger.llm.expressions import common_prefix, once
 from turnledger.llm.shipping import broadcast
 from turnledger.llm.tables import join_on, stored
 from turnledger.llm.words import Words
@@ -54,7 +54,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     report = join_on(training.drop("fingerprints"), found, ROW_KEY).withColumns(
         {
-            "spans": _united(F.sort_array(F.coalesce("spans", F.array()))),
+            "spans": _united(F.coalesce("spans", F.array())),
             "items": F.sort_array(F.array_distinct(F.coalesce("items", F.array()))),
         }
     )
@@ -136,12 +136,13 @@ def _fingerprint_documents(docs: DataFrame, tests: DataFrame, gram: int) -> Data
 
 
 def _united(spans: Column) -> Column:
-    """Sorted spans with those that touch or overlap made into one."""
+    """Spans with those that touch or overlap made into one. In sorted order, a gap is a start after the end before."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(done, span))
+    def at_gaps(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+        opening = F.filter(starts, lambda start, rank: F.coalesce(start > F.get(ends, rank - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, rank: F.coalesce(end < F.get(starts, rank + 1), F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(_SPANS)
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+    edges = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends"))
+    return once(edges, at_gaps)

@@ -46,7 +46,7 @@ def near_duplicate_classes(
     band_size: int = 6,
     tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
-    """For every row its ``class_id`` (the least id in its class), the ``class_size`` and whether it is the one ``kept``.
+    """For every row its ``class_id`` (the least id in the class), ``class_size`` and whether it is ``kept``.
 
     Documents are linked if the probability Jaccard similarity of their shingles is ``threshold`` or more,
     whatever their case and punctuation, and a class is all that links connect. The default bands miss
@@ -177,7 +177,8 @@ def _links_in_tiles(contenders: DataFrame, bags: DataFrame, threshold: float, ti
     )
     partners = F.sequence(F.when(is_guest, -F.col("host_blocks")).otherwise(0), F.col("guest_blocks") - 1)
     tiled = blocked.join(bags.select("node", "bag"), "node").withColumn("partner", F.explode(partners))
-    tiled = tiled.selectExpr("host", "greatest(block, partner) upper", "least(block, partner) lower", "block", "root", "bag")
+    corners = ["greatest(block, partner) AS upper", "least(block, partner) AS lower"]
+    tiled = tiled.selectExpr("host", *corners, "block", "root", "bag")
 
     def link(key: tuple, tile: pa.Table) -> pa.Table:
         left, right = (tile.filter(tile["block"].to_numpy() == block.as_py()) for block in key[1:])

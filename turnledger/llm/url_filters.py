@@ -10,7 +10,7 @@ import string
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnledger.llm.corpus import SPACED_WORD, whole_text
@@ -56,7 +56,9 @@ def is_junk_page(html: str = "html") -> Column:
     return once(F.regexp_replace(F.col(html).cast("string"), _MARKUP, " "), is_junk)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, is_bad: Column, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """For every page (``page_id``, ``url``) its ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict``.
 
     A rule fits its host and all subdomains if the path starts with the rule's. The longest fitting rule
@@ -106,9 +108,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _steps(leaves: DataFrame) -> DataFrame:
-    """One row for each ``segment`` on the way to each leaf, with a hash of the way so far as ``parent``."""
-    steps = leaves.select("*", F.posexplode("segments").alias("depth", "segment"))
-    return steps.withColumn("parent", F.xxhash64("depth", F.slice("segments", 1, F.col("depth")))).drop("segments")
+    """One row for each ``segment`` on the way to each leaf."""
+    return leaves.select(*_SHAPE, *_COUNTS, F.posexplode("segments").alias("depth", "segment"))
 
 
 def _with_wildcards(steps: DataFrame, variable: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def _generalise_rare_segments(leaves: DataFrame, min_pages: int) -> DataFrame:
 
 def _merge_similar_branches(leaves: DataFrame, min_z: float) -> DataFrame:
     """Test each branch against all its siblings, by the two-proportion z-test. Without labels it stays apart."""
-    steps = _steps(leaves)
+    above = Window.partitionBy(*_SHAPE).orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
+    steps = _steps(leaves).withColumn("parent", F.zeroifnull(F.bit_xor(F.xxhash64("depth", "segment")).over(above)))
     branches = steps.groupBy("host", "parent", "segment").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("bad"))
     families = branches.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
     difference = F.expr("try_divide(bad, n) - try_divide(all_bad - bad, all_n - n)")
