@@ -63,7 +63,8 @@ def test_classes_match_brute_force_when_buckets_need_many_tiles(spark):
     for _ in range(20):
         texts.append(edited(rng, texts[-1], 3))
     # Eight of ten shingles are shared, which is exactly the threshold; seven of ten are too few.
-    texts += ["a b c d e f g h i j k l m n", "A, b c d e f g h i j k l!", "1 2 3 4 5 6 7 8 9 0 p q r s", "1 2 3 4 5 6 7 8 9 0 p"]
+    texts += ["a b c d e f g h i j k l m n", "A, b c d e f g h i j k l!"]
+    texts += ["1 2 3 4 5 6 7 8 9 0 p q r s", "1 2 3 4 5 6 7 8 9 0 p"]
     rng.shuffle(texts)
 
     found = near_duplicate_classes(corpus(spark, numbered_documents(texts)), tile_bytes=12_000)

@@ -53,7 +53,8 @@ def test_planted_passages_are_cut_to_the_byte(spark):
     rng = random.Random(2)
     passage, original = prose(rng, 400), prose(rng, 900)
     letters = "".join(rng.choices("abcdefgh", k=1_200))
-    texts = [f"{prose(rng, 30)}{passage[rng.randrange(900) :][: rng.randrange(900)]}{prose(rng, 30)}" for _ in range(30)]
+    excerpts = [passage[rng.randrange(900) :][: rng.randrange(900)] for _ in range(30)]
+    texts = [prose(rng, 30) + excerpt + prose(rng, 30) for excerpt in excerpts]
     texts += [edited(rng, original, rng.randint(1, 25)) for _ in range(8)]
     texts += [f"1{letters[:399]}2", f"3{letters[:399]}4", f"5{letters[400:800]}6", letters[400:800]]
     # A passage in two halves, in neighbouring documents, is no repeat of the whole.
