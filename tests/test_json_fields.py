@@ -47,6 +47,23 @@ def test_json_text_does_not_depend_on_spelling(spark):
     assert read(spark, "content", "input_args", documents) == ['{"a":"é","b":[1,null]}'] * 2
 
 
+def test_json_text_keeps_huge_numbers_and_sorts_keys_by_code_point(spark):
+    long = "1234567890" * 4
+    cases = {
+        f'[{long}, -{long} ,"{long},", " {long}]", 1e400, 2]': f'[{long},-{long},"{long},"," {long}]",1e400,2]',
+        long: long,
+        '{"😀": 1, "Ａ": 2, "a": 3}': '{"a":3,"Ａ":2,"😀":1}',
+        r'{"\ud83d\ude00": 1, "\uFF21": "\\uFF21"}': r'{"Ａ":"\\uFF21","😀":1}',
+        '["\ud7ff#1", "\\ud7ff#1"]': '["\ud7ff#1","\ud7ff#1"]',
+        f'["{"x" * 10**6}", {"1, " * 10**5}{long}]': f'["{"x" * 10**6}",{"1," * 10**5}{long}]',
+        f"0{long}": None,
+        f"{{{long}: 1}}": None,
+    }
+    assert read(spark, "content", "input_args", [f'{{"args": {node}}}' for node in cases]) == list(cases.values())
+    both = frame(spark, [('{"tool": "Ａ", "args": 1}',)], {"content": "string"})
+    assert rows_of(with_fields(both, "tool_name", "input_args").drop("content")) == [("Ａ", "1")]
+
+
 def test_fallbacks_skip_missing_null_and_container_values(spark):
     documents = [
         '{"response": {"text": "a"}, "text": "b"}',

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnledger.functions.json_shield import shielded_sql, unshielded_sql
+
 ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 # The wrapper's only key, and what a document must contain in order to spell it.
@@ -96,7 +98,8 @@ class _Document:
     """
 
     def __init__(self, column: str, fields: Collection[Field]):
-        self._column = column
+        self._source, self._column = column, f"_text_{column}"
+        self._is_shielded = any(field.read in (json_text_sql, document_text_sql) for field in fields)
         self._wrapper, self._body = f"_wrapper_{column}", f"_body_{column}"
         self._needs_whole = not all(field.paths for field in fields)
         # Integers are read as text, which keeps 12.0 apart from 12.
@@ -111,6 +114,9 @@ class _Document:
             if not any(path.startswith(f"{parent}.") for parent in types)
         }
 
+    def prepare(self) -> str:
+        return f"{shielded_sql(self._source) if self._is_shielded else self._source} AS {self._column}"
+
     def parse(self) -> str:
         """The wrapper, or null if the document is invalid.
 
@@ -143,8 +149,12 @@ class _Document:
 
     def extract(self, name: str, field: Field) -> str:
         if not field.paths:
-            return f"IF({self._wrapper} IS NULL, NULL, {field.read(self._column)}) AS {name}"
-        return f"coalesce({', '.join(field.read(self._node(path)) for path in field.paths)}) AS {name}"
+            return f"IF({self._wrapper} IS NULL, NULL, {field.read(self._column)}) AS _read_{name}"
+        return f"coalesce({', '.join(field.read(self._node(path)) for path in field.paths)}) AS _read_{name}"
+
+    def finish(self, name: str, field: Field) -> str:
+        is_text = field.read in (value_sql, json_text_sql, document_text_sql)
+        return f"{unshielded_sql(f'_read_{name}') if self._is_shielded and is_text else f'_read_{name}'} AS {name}"
 
     def _node(self, path: str) -> str:
         leaf = next(leaf for leaf in self._leaves if f"{path}.".startswith(f"{leaf}."))
@@ -169,9 +179,11 @@ def _projections(fields: Mapping[str, Field]) -> tuple[list[str], ...]:
         for column in sorted({field.document for field in fields.values()})
     }
     return (
+        [document.prepare() for document in documents.values()],
         [document.parse() for document in documents.values()],
         [document.unwrap() for document in documents.values()],
         [documents[field.document].extract(name, field) for name, field in fields.items()],
+        [documents[field.document].finish(name, field) for name, field in fields.items()],
     )
 
 
