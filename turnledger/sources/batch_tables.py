@@ -135,11 +135,11 @@ class PartLog:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
         self._log = BatchLog(spark, path)
         self._keys, self._compact_every = keys, compact_every
+        self._bucket = F.pmod(F.hash(*keys), F.lit(self._BUCKETS))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a batch once and give its rows as stored."""
-        bucket = F.pmod(F.hash(*self._keys), F.lit(self._BUCKETS))
-        number = self._log.append(name, rows.withColumn("bucket", bucket).sortWithinPartitions("bucket"))
+        number = self._log.append(name, rows.withColumn("bucket", self._bucket).sortWithinPartitions("bucket"))
         if len(_since_full_copy(self._log.names)) > self._compact_every:
             self._log.append(f"{_FULL_COPY}-{name}", in_order(self.read(), "bucket"))
         return self._log.read([number])
@@ -147,11 +147,11 @@ class PartLog:
     def read(self) -> DataFrame:
         return self._log.read(_since_full_copy(self._log.names)).drop("batch")
 
-    def with_keys_of(self, batch: DataFrame) -> DataFrame:
-        """All rows that share their key with a row of a stored batch."""
-        buckets = ", ".join(str(row.bucket) for row in batch.select("bucket").distinct().collect())
+    def with_keys_of(self, wanted: DataFrame) -> DataFrame:
+        """All rows that share their key with a row of ``wanted``, which is read several times."""
+        buckets = ", ".join(str(bucket) for (bucket,) in wanted.select(self._bucket).distinct().collect())
         nearby = self.read().where(f"bucket IN ({buckets or 'NULL'})")
-        return with_keys_in(nearby, broadcast_if_small(batch.select(*self._keys)))
+        return with_keys_in(nearby, broadcast_if_small(wanted.select(*self._keys)))
 
 
 def _since_full_copy(names: Sequence[str]) -> range:
@@ -163,13 +163,16 @@ class KeyedTable:
     """A table with one row per key, null being a value, that takes upserts.
 
     A batch writes only its own rows, and ``read`` lays the batches over the last full copy. Every
-    ``compact_every`` batches a new full copy is written, which bounds the work of reading.
+    ``compact_every`` batches a new full copy is written, which bounds the work of reading. It is sorted
+    by ``sort_by``, so that a filter on those columns skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32, sort_by: Sequence[str] = ()
+    ):
         self.keys = list(keys)
         self._log = BatchLog(spark, path)
-        self._compact_every = compact_every
+        self._compact_every, self._sort_by = compact_every, sort_by
 
     @property
     def is_new(self) -> bool:
@@ -185,7 +188,8 @@ class KeyedTable:
             changes = stacked(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
         self._log.append(name, changes)
         if len(self._batches_in_force()) > self._compact_every:
-            self._log.append(f"{_FULL_COPY}-{name}", self._present(self.read()))
+            whole = in_order(self.read(), *self._sort_by) if self._sort_by else self.read()
+            self._log.append(f"{_FULL_COPY}-{name}", self._present(whole))
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The table now, or as it was after the named batch."""

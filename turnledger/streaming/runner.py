@@ -55,9 +55,9 @@ class Stream:
         # A file with other columns reads as nulls, which must stop the stream rather than be counted.
         return rows.withColumn("event_time", F.expr("nvl(event_time, raise_error('A source row has no event_time'))"))
 
-    def table(self, keys: Sequence[str]) -> KeyedTable:
+    def table(self, keys: Sequence[str], sort_by: Sequence[str] = ()) -> KeyedTable:
         """The target of a job that upserts by ``keys``."""
-        return KeyedTable(self.spark, self.target, keys)
+        return KeyedTable(self.spark, self.target, keys, sort_by=sort_by)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         self._pair_target_with_progress()

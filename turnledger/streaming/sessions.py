@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnledger.functions.clock import shifted, time_slice
+from turnledger.functions.clock import micros, shifted, time_slice
 from turnledger.functions.events import TURN, USER_MESSAGE, in_turn, is_error, is_type
 from turnledger.operators.event_rows import with_usage
 from turnledger.operators.frames import stacked
@@ -40,10 +40,10 @@ def start_activity_bursts(stream: Stream, max_gap: timedelta = timedelta(minutes
     """Keep every session split into bursts wherever it pauses for more than ``max_gap``.
 
     The stored bursts are the state. A batch is reduced to one span per session and period of
-    ``max_gap``, inside which no pause can be too long, and merged with its sessions' stored bursts.
-    However busy a session is, it brings at most two rows per period to that merge.
+    ``max_gap``, inside which no pause can be too long, and merged with its sessions' stored bursts near
+    its own time. However busy a session is, it brings at most two rows per period to that merge.
     """
-    table = stream.table(["session_id", "burst_start"])
+    table = stream.table(["session_id", "burst_start"], sort_by=["burst_end"])
 
     def merge(name: str, events: DataFrame) -> None:
         if table.has_applied(name):
@@ -59,7 +59,12 @@ def start_activity_bursts(stream: Stream, max_gap: timedelta = timedelta(minutes
             table.upsert(name, _join_spans(spans, max_gap))
         else:
             spans = checkpointed(spans)
-            earlier = checkpointed(with_keys_in(table.read(), broadcast_if_small(spans.select("session_id"))))
+            first, last = spans.selectExpr("unix_micros(min(burst_start))", "unix_micros(max(burst_end))").first()
+            nearby = table.read().where(
+                (F.col("burst_end") >= F.timestamp_micros(F.lit(first).cast("long") - micros(max_gap)))
+                & (F.col("burst_start") <= F.timestamp_micros(F.lit(last).cast("long") + micros(max_gap)))
+            )
+            earlier = checkpointed(with_keys_in(nearby, broadcast_if_small(spans.select("session_id"))))
             table.upsert(name, _join_spans(stacked(earlier, spans), max_gap), replacing=earlier)
 
     in_session = stream.read().where("session_id IS NOT NULL")

@@ -23,7 +23,7 @@ from turnledger.operators.joins import broadcast_if_small, with_keys_in
 from turnledger.operators.running import sum_before, with_running
 from turnledger.plans.views import FINAL_ANSWER_SQL
 from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import KeyedTable, read_keyed_table
+from turnledger.sources.batch_tables import PartLog, read_keyed_table
 from turnledger.sources.workspace import checkpointed
 from turnledger.streaming.runner import Stream
 
@@ -90,22 +90,22 @@ def start_unanswered_turns(stream: Stream, patience: timedelta = timedelta(secon
     times of both are kept under ``_marks``. Each batch checks its own turns and the waiting ones again
     and withdraws those that turn out to have been answered in time.
     """
-    table = stream.table(TURN)
-    marks = KeyedTable(stream.spark, f"{stream.target}/_marks", _MARK)
+    table = stream.table(TURN, sort_by=["state"])
+    marks = PartLog(stream.spark, f"{stream.target}/_marks", TURN)
 
     def check(name: str, events: DataFrame) -> None:
         if table.has_applied(name):
             return
         exchanges = events.where(in_turn() & is_type(USER_MESSAGE, LLM_RESPONSE))
         clock_reading = events.agg(F.max("event_time").alias("event_time"))
-        marks.upsert(name, stacked(exchanges.distinct(), clock_reading))
-
-        known, earlier = marks.read(), None
-        now = known.where("event_type IS NULL").agg(F.max("event_time")).scalar()
+        # The clock's rows have no turn, so they are looked up like one more turn.
+        known, earlier = marks.append(name, stacked(exchanges.distinct(), clock_reading)), None
         if not table.is_new:
             waiting = table.read().where("state = 'waiting'")
-            in_question = broadcast_if_small(checkpointed(stacked(waiting, exchanges).select(*TURN).distinct()))
-            known, earlier = with_keys_in(known, in_question), with_keys_in(table.read(), in_question)
+            in_question = checkpointed(stacked(waiting, known).select(*TURN).distinct())
+            known = marks.with_keys_of(in_question)
+            earlier = with_keys_in(table.read(), broadcast_if_small(in_question))
+        now = known.agg(F.max("event_time")).scalar()
 
         deadline, answered_at = shifted("asked_at", patience), F.col("first_response_at")
         state = F.when(deadline >= now, "waiting").when(answered_at.isNull(), "never").otherwise("slow")
