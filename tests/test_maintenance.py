@@ -146,7 +146,8 @@ def test_messages_that_turn_up_after_their_day_was_merged_count_once(spark, tmp_
         days = late_days.refresh_late_days(frame(spark, []), feed, frame(spark, [], schemas.PRICING), str(tmp_path))
         return days.first().events
 
-    with stopped_at_commit(4):
+    # The prices, the log's parts and days, and the copy of the message are committed first.
+    with stopped_at_commit(5):
         events_after(5)
     assert events_after(6, 6) == 2
     assert events_after(5, 6, 4, 7, 4) == 4

@@ -1,6 +1,7 @@
 """A Spark session with settings that suit the library. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +29,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or fetch a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("turnledger").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those settings that the user has left open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -1,7 +1,6 @@
 """Where a streaming job reads, writes and records its progress."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from turnledger.session import unless_configured
 from turnledger.sources import files, schemas
 from turnledger.sources.batch_tables import KeyedTable
 from turnledger.sources.workspace import is_single_machine, unique_name
@@ -66,7 +66,8 @@ class Stream:
         if is_single_machine(self.spark):
             # Every partition is a state store of its own, and Spark's default of 200 is meant for a cluster.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with _STARTING, _unless_configured(self.spark, settings):
+        # A stream keeps the settings with which it started.
+        with _STARTING, unless_configured(self.spark, settings):
             return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def start_batches(self, rows: DataFrame, apply: Callable[[str, DataFrame], None]) -> StreamingQuery:
@@ -99,19 +100,6 @@ class Stream:
                 files.create_marker(self.spark, f"{folder}/{name}")
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left open. A stream keeps those with which it started."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, with ``is_new`` set, for exact distinct counts.
 
