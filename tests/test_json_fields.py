@@ -64,6 +64,13 @@ def test_json_text_keeps_huge_numbers_and_sorts_keys_by_code_point(spark):
     assert rows_of(with_fields(both, "tool_name", "input_args").drop("content")) == [("Ａ", "1")]
 
 
+def test_very_long_and_deep_payloads_are_read_whole(spark):
+    payloads = [f'"{"x" * 21_000_000}"', "[" * 1_100 + "]" * 1_100]
+    documents = frame(spark, [(f'{{"args": {payload}, "tool": "a"}}',) for payload in payloads], {"content": "string"})
+    parsed = with_fields(documents, "tool_name", "input_args").selectExpr("tool_name", "length(input_args)")
+    assert rows_of(parsed) == [("a", len(payload)) for payload in payloads]
+
+
 def test_fallbacks_skip_missing_null_and_container_values(spark):
     documents = [
         '{"response": {"text": "a"}, "text": "b"}',

@@ -28,8 +28,10 @@ ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # The wrapper's only key, and what a document must contain in order to spell it.
 _MARK = "~"
 _MARK_SPELLINGS = ('"~"', r'"\u007')
+# Strings may have any length. Nesting needs a limit, because Spark walks a payload recursively.
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '2000',"
     " 'columnNameOfCorruptRecord', 'fault')"
 )
 
