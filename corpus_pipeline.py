@@ -1,6 +1,6 @@
 """From raw documents to the token files of a training mix, in five stages.
 
-Each stage takes ``(spark, docs, data_dir)``. Its result is written as Parquet and is the next one's ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and is the next one's ``docs``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +14,27 @@ from turnledger.llm.tables import written
 from turnledger.sources.workspace import new_work_folder
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the quality rules, which null and empty texts do not. Repeated rows share their fate."""
     return drop_low_quality(docs)
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies, and one of rows that are repeated."""
     return drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a passage of the folder's benchmark. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to twice, under its own id, to meet its source's target. Wordless ones go."""
     return mix_sources(docs, **MIX)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files in the shared folder, and list each one's place and checksum from them."""
     return export_tokens(docs)
 
@@ -48,9 +48,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Extra columns pass through, and no rows give no rows."""
-    docs, folder = read_table(spark, data_dir, "documents"), new_work_folder(spark, "corpus_pipeline")
+    docs, folder = read_table(spark, sf_dir, "documents"), new_work_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"{folder}/{name}")
+        docs = written(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
