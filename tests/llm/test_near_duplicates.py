@@ -73,6 +73,15 @@ def test_classes_match_brute_force_when_buckets_need_many_tiles(spark):
     assert tally(found, "doc_id", "class_id", "class_size", "kept") == Counter(expected)
 
 
+def test_twins_are_linked_although_their_only_bucket_has_an_unrelated_pivot(spark):
+    rng = random.Random(3)
+    boilerplate = prose(rng, 700)
+    originals = [f"{boilerplate} {prose(rng, 150)}" for _ in range(12)]
+    texts = [text for original in originals for text in (original, f"{original} more")]
+    found = near_duplicate_classes(corpus(spark, numbered_documents(texts)), bands=1, band_size=1, tile_bytes=30_000)
+    assert tally(found, "doc_id", "class_id") == Counter((number, number - number % 2) for number in range(24))
+
+
 def test_one_row_of_each_group_of_odd_rows_stays(spark):
     copy = prose(random.Random(2), 100)
     rows = odd_documents() + numbered_documents([copy] * 300 + ["Two words", "two, WORDS", "words two", "?!", "!?"])
