@@ -7,15 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnledger.operators.joins import broadcast_if_small
+from turnledger.session import unless_configured
+from turnledger.sources import workspace
 from turnledger.sources.workspace import new_work_folder, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
+# A batch on its way to Python is held several times over outside the JVM's heap, and Spark's default is 64 MB.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def written(frame: DataFrame, path: str) -> DataFrame:
     """Compute a frame now into a new Parquet folder and read it from there."""
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    with unless_configured(frame.sparkSession, _SMALL_ARROW_BATCHES):
+        return workspace.written(frame, path)
 
 
 def stored(frame: DataFrame) -> DataFrame:
