@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from turnledger.llm.arrays import binaries, lists, offsets_of, text_bytes
 
-CHUNK_BYTES = 2**22
-_MEMORY_BYTES = 2**25
+CHUNK_BYTES = 2**21
+_MEMORY_BYTES = 2**24
 _BLANKS = b" \n"
 _STOPS = b".,;:!?)*#$%&"
 
@@ -53,6 +53,8 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = self._ids_of(binaries(data, cuts))
+        # An idle worker would otherwise keep the memory of the last hash table.
+        pa.default_memory_pool().release_unused()
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
