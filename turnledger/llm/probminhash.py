@@ -15,7 +15,7 @@ from turnledger.llm.words import Words
 
 # Covers the rounding of sums, so that a pair exactly on the threshold is linked.
 TOLERANCE = 1e-9
-_SLAB = 2048
+_SLAB = 512
 
 
 def shingle_bags(texts: pa.Array, length: int) -> list[np.ndarray]:
