@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnledger.functions.json_fields import with_fields
-from turnledger.operators.joins import broadcast_if_small
+from turnledger.operators.joins import is_small
 from turnledger.operators.running import row_number, with_running
 from turnledger.plans.views import PUBLISHED_VIEWS, TURN_ORDER, view_needs, view_sql
 from turnledger.sources import schemas
@@ -78,7 +79,8 @@ class Telemetry:
     @cached_property
     def _prices(self) -> DataFrame:
         if self.pricing is not None:
-            return broadcast_if_small(self.pricing)
+            # In one partition the prices are grouped without a shuffle.
+            return F.broadcast(self.pricing.coalesce(1)) if is_small(self.pricing) else self.pricing.hint("merge")
         columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schemas.PRICING.items())
         return self.events.sparkSession.sql(f"SELECT {columns} LIMIT 0")
 
