@@ -21,7 +21,7 @@ from turnledger.llm.arrays import in_chunks, list_of_arrays, ranges, struct_list
 from turnledger.llm.corpus import utf8
 from turnledger.llm.phrases import Phrases, lie_within, united
 from turnledger.llm.suffix_array import longest_repeats, suffix_array
-from turnledger.llm.tables import look_up, scratch, stored
+from turnledger.llm.tables import Store, look_up, scratch, stored
 from turnledger.operators.joins import join_totals
 
 _NOTHING = np.empty(0, np.int64)
@@ -29,7 +29,7 @@ _WINDOWS_PER_BATCH = 2**17
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int = 9) -> DataFrame:
-    """For every row its ``n_bytes``, the maximal removed byte ``spans``, their total ``n_removed``, and what is ``kept``.
+    """For every row its ``n_bytes``, the removed byte ``spans``, their total ``n_removed``, and what is ``kept``.
 
     A byte goes if it lies in ``min_bytes`` bytes of UTF-8 that also start anywhere else, in the same
     document or another; overlapping occurrences count, and all occurrences go. ``kept`` is binary, because a
@@ -45,18 +45,17 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int =
     long_texts = texts.drop("doc_id").where(F.length("text") >= min_bytes)
 
     with scratch(docs.sparkSession) as store:
-        parsed = store(_parsed(long_texts, min_bytes))
-        equal = parsed.groupBy("digest").agg(F.min("text_id").alias("original"), F.count("*").alias("copies"))
-        copied = store(equal.where("copies > 1").drop("copies"))
-        distinct = look_up(parsed, copied, ["digest"]).where("text_id = nvl(original, text_id)")
-
-        phrases = store(_repeated_phrases(distinct, Phrases.shortest_core(min_bytes)))
-        suffixes = suffix_array(phrases.select("string", "position", "symbol"), depth, store)
-        repeats = longest_repeats(suffixes, depth).where("shared > 0").join(phrases, ["string", "position"])
-        matches = store(repeats.groupBy("text_id").agg(F.collect_list(F.struct("phrase", "shared")).alias("matches")))
-
-        wanted = distinct.join(matches, "text_id", "semi").selectExpr("digest", "text_id", "isnotnull(original) copied")
-        suspects = look_up(long_texts, store(wanted), ["digest"], "inner").dropDuplicates(["text_id"])
+        # The tables of the sort are gone before the check of the windows makes its own.
+        with scratch(docs.sparkSession) as store_for_sort:
+            parsed = store_for_sort(_parsed(long_texts, min_bytes))
+            equal = parsed.groupBy("digest").agg(F.min("text_id").alias("original"), F.count("*").alias("copies"))
+            copied = store(equal.where("copies > 1").drop("copies"))
+            distinct = look_up(parsed, copied, ["digest"]).where("text_id = nvl(original, text_id)")
+            matches = store(_phrase_matches(distinct, Phrases.shortest_core(min_bytes), depth, store_for_sort))
+            wanted = distinct.join(matches, "text_id", "semi")
+            wanted = store(wanted.selectExpr("digest", "text_id", "original IS NOT NULL AS copied"))
+
+        suspects = look_up(long_texts, wanted, ["digest"], "inner").dropDuplicates(["text_id"])
         suspects = store(_located(suspects.join(matches, "text_id"), min_bytes, depth))
         checked = store(_windows_to_check(suspects))
         unique = store(_unique_windows(checked.join(suspects.select("text_id", "text"), "text_id"), min_bytes))
@@ -79,6 +78,14 @@ def _parsed(texts: DataFrame, min_bytes: int) -> DataFrame:
     return parsed.withColumn("text_id", F.monotonically_increasing_id())
 
 
+def _phrase_matches(parsed: DataFrame, shortest_core: int, depth: int, store: Store) -> DataFrame:
+    """Per text, each ``phrase`` from which some phrases, as many as ``shared``, also start elsewhere."""
+    phrases = store(_repeated_phrases(parsed, shortest_core))
+    suffixes = suffix_array(phrases.select("string", "position", "symbol"), depth, store)
+    repeats = longest_repeats(suffixes, depth).where("shared > 0").join(phrases, ["string", "position"])
+    return repeats.groupBy("text_id").agg(F.collect_list(F.struct("phrase", "shared")).alias("matches"))
+
+
 def _repeated_phrases(parsed: DataFrame, shortest_core: int) -> DataFrame:
     """The runs of phrases that each occur twice or more, as far as they can hold a core. A run is a ``string``."""
     phrases = parsed.select("text_id", F.posexplode("phrases").alias("phrase", "own")).select("*", "own.*").drop("own")
@@ -173,7 +180,8 @@ def _cut(texts: DataFrame) -> DataFrame:
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
-            sizes, starts, ends, kept = zip(*map(cut, *(batch[name].to_pylist() for name in ("text", "bounds", "whole"))))
+            columns = (batch[name].to_pylist() for name in ("text", "bounds", "whole"))
+            sizes, starts, ends, kept = zip(*map(cut, *columns))
             spans = struct_lists({"start": starts, "end": ends})
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": spans, "kept": kept})
 
