@@ -79,24 +79,30 @@ def _parsed(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _phrase_matches(parsed: DataFrame, shortest_core: int, depth: int, store: Store) -> DataFrame:
-    """Per text, each ``phrase`` from which some phrases, as many as ``shared``, also start elsewhere."""
-    phrases = store(_repeated_phrases(parsed, shortest_core))
-    suffixes = suffix_array(phrases.select("string", "position", "symbol"), depth, store)
-    repeats = longest_repeats(suffixes, depth).where("shared > 0").join(phrases, ["string", "position"])
-    return repeats.groupBy("text_id").agg(F.collect_list(F.struct("phrase", "shared")).alias("matches"))
+    """Per text, for each ``phrase`` of its runs, how many phrases from there on (``shared``) also start elsewhere.
+
+    Equal runs are sorted as one string, all of which is known to repeat.
+    """
+    runs = store(_repeated_runs(parsed, shortest_core))
+    strings = store(runs.groupBy("symbols").count().withColumn("string", F.monotonically_increasing_id()))
+    suffixes = suffix_array(strings.select("string", F.posexplode("symbols").alias("position", "symbol")), depth, store)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "shared")))["shared"]
+    repeats = strings.join(longest_repeats(suffixes, depth).groupBy("string").agg(in_order.alias("shared")), "string")
+
+    match = "struct(first + at AS phrase, IF(count > 1, size(shared) - at, found) AS shared)"
+    matches = F.flatten(F.collect_list(F.expr(f"transform(shared, (found, at) -> {match})")))
+    return runs.join(repeats, "symbols").groupBy("text_id").agg(matches.alias("matches"))
 
 
-def _repeated_phrases(parsed: DataFrame, shortest_core: int) -> DataFrame:
-    """The runs of phrases that each occur twice or more, as far as they can hold a core. A run is a ``string``."""
+def _repeated_runs(parsed: DataFrame, shortest_core: int) -> DataFrame:
+    """The runs of phrases that each occur twice or more, if they can hold a core: ``first`` phrase and ``symbols``."""
     phrases = parsed.select("text_id", F.posexplode("phrases").alias("phrase", "own")).select("*", "own.*").drop("own")
     recurring = phrases.groupBy("symbol").count().where("count > 1").drop("count")
     in_text = Window.partitionBy("text_id").orderBy("phrase")
     runs = join_totals(phrases, recurring, ["symbol"]).withColumn("run", F.col("phrase") - F.row_number().over(in_text))
-    members = F.sort_array(F.collect_list(F.struct("phrase", "symbol"))).alias("members")
-    strings = runs.groupBy("text_id", "run").agg(members, F.sum("length").alias("length"))
-    strings = strings.where(F.col("length") >= shortest_core).withColumn("string", F.monotonically_increasing_id())
-    listed = strings.select("text_id", "string", F.posexplode("members").alias("position", "member"))
-    return listed.select("text_id", "string", "position", "member.*")
+    symbols = F.sort_array(F.collect_list(F.struct("phrase", "symbol")))["symbol"].alias("symbols")
+    whole = runs.groupBy("text_id", "run").agg(F.min("phrase").alias("first"), symbols, F.sum("length").alias("length"))
+    return whole.where(F.col("length") >= shortest_core).select("text_id", "first", "symbols")
 
 
 def _fields(structs: pa.ListScalar, *names: str) -> list[np.ndarray]:

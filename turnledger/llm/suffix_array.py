@@ -5,7 +5,7 @@ Every step is a Spark sort, a join or a window over one string. Sorts end in the
 mass of equal suffixes is spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnledger.llm.expressions import common_prefix
@@ -15,16 +15,6 @@ _PLACE = ("string", "position")
 _TRIPLE = ("symbol", "second", "third")
 _SUFFIXES_PER_BLOCK = 1024
 
-# What compares suffixes of the given residues: leading symbols up to a point where both are in the sample.
-_MERGE_KEYS = {
-    (0,): ("symbol", "next_rank"),
-    (1,): ("rank",),
-    (2,): ("rank",),
-    (0, 1): ("symbol", "next_rank"),
-    (0, 2): ("symbol", "second", "rank_after_next"),
-    (1, 2): ("rank",),
-}
-
 
 def suffix_array(symbols: DataFrame, depth: int, store: Store) -> DataFrame:
     """Add each suffix's ``number`` in sorted order, from 0.
@@ -44,39 +34,35 @@ def _ranks(symbols: DataFrame, depth: int, stride: int, store: Store) -> DataFra
     sizes = {0: 0, 1: 0, 2: 0} | dict(triples.groupBy("residue").count().collect())
 
     sample = triples.where("residue != 0").select(*_PLACE, F.struct(*_TRIPLE).alias("triple"))
-    names = numbered(sample.select("triple.*").distinct(), _TRIPLE, _TRIPLE, store)
-    named = sample.join(names.select(F.struct(*_TRIPLE).alias("triple"), "number"), "triple")
+    # A triple's name is the number of smaller ones in the sample, so that names can also serve as ranks.
+    names = numbered(sample.select("triple.*").groupBy(*_TRIPLE).count(), _TRIPLE, _TRIPLE, store, weight="count")
+    named = sample.join(names.select(F.struct(*_TRIPLE).alias("triple"), F.expr("weight_before AS name")), "triple")
     if 3 * stride < depth and names.count() < sizes[1] + sizes[2]:
-        sample_ranks = _ranks(named.selectExpr(*_PLACE, "number AS symbol"), depth, 3 * stride, store).drop("symbol")
+        sample_ranks = _ranks(named.selectExpr(*_PLACE, "name AS symbol"), depth, 3 * stride, store).drop("symbol")
     else:
-        sample_ranks = named.selectExpr(*_PLACE, "number AS rank")
+        sample_ranks = named.selectExpr(*_PLACE, "name AS rank")
 
     ahead = {"next_rank": F.lead("rank").over(strand), "rank_after_next": F.lead("rank", 2).over(strand)}
     return _merged(triples.drop("third").join(sample_ranks, list(_PLACE), "left").withColumns(ahead), sizes, store)
 
 
 def _merged(suffixes: DataFrame, sizes: dict[int, int], store: Store) -> DataFrame:
-    """Merge the three residues, for which no single sort key exists.
+    """Merge the suffixes of residue 0 into the ranked sample, although no single key orders them all.
 
-    Any two of them can be sorted together. A suffix's overall rank is its place when sorted with one other
-    residue, plus its place with the other, less its place among its own. All six lists are made in one sort.
+    After one symbol, suffixes of residues 0 and 1 are both in the sample; after two, those of 0 and 2 are.
+    So residue 0 is sorted together with each other ``side``, and every suffix counts those that pass it.
     """
-
-    def entry(number: int, residues: tuple[int, ...]) -> Column:
-        keys = [*map(F.col, _MERGE_KEYS[residues]), F.lit(None), F.lit(None)][:3]
-        fields = [key.cast("long").alias(f"key{place}") for place, key in enumerate(keys)]
-        return F.when(F.col("residue").isin(*residues), F.struct(F.lit(number).alias("list"), *fields))
-
-    entries = F.inline(F.array(*(entry(number, residues) for number, residues in enumerate(_MERGE_KEYS))))
-    listed = suffixes.select(*_PLACE, "symbol", entries).where("list IS NOT NULL")
-    signs = F.lit([1 if len(residues) == 2 else -1 for residues in _MERGE_KEYS])[F.col("list")]
-    listed = listed.withColumn("symbol", F.when(signs < 0, F.col("symbol")))
-    placed = numbered(listed, ["list", "key0", "key1", "key2", *_PLACE], [*_PLACE, "symbol", "list"], store)
-
-    lengths = [sum(sizes[residue] for residue in residues) for residues in _MERGE_KEYS]
-    starts = F.lit([sum(lengths[:number]) for number in range(len(lengths))])[F.col("list")]
-    rank = F.sum(signs * (F.col("number") - starts))
-    return placed.groupBy(*_PLACE).agg(F.max("symbol").alias("symbol"), rank.alias("rank"))
+    is_rest = F.col("residue") == 0
+    sided = suffixes.withColumn("side", F.explode(F.when(is_rest, F.lit([1, 2])).otherwise(F.array("residue"))))
+    keys = {"middle": "IF(side = 1, next_rank, second)", "last": "IF(side = 1, NULL, rank_after_next)"}
+    listed = sided.withColumns({"is_rest": is_rest, **{name: F.expr(key) for name, key in keys.items()}})
+    placed = numbered(listed, ["side", "symbol", *keys, *_PLACE], [*_PLACE, "symbol", "side", "rank"], store, "is_rest")
+
+    rest_before = F.expr(f"weight_before - IF(side = 2, {sizes[0]}L, 0)")
+    sample_before = F.expr(f"number - weight_before - IF(side = 2, {sizes[1]}L, 0)")
+    sample = placed.where("rank IS NOT NULL").select(*_PLACE, "symbol", (F.col("rank") + rest_before).alias("rank"))
+    rest = placed.where("rank IS NULL").groupBy(*_PLACE, "symbol").agg(F.sum(sample_before) + F.min(rest_before))
+    return sample.union(rest)
 
 
 def longest_repeats(suffixes: DataFrame, depth: int) -> DataFrame:

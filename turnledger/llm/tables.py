@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnledger.llm.arrays import offsets_of
 from turnledger.operators.joins import broadcast_if_small
 from turnledger.session import unless_configured
 from turnledger.sources import workspace
@@ -55,15 +57,42 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return join_on(rows, broadcast_if_small(table), keys, how)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str], store: Store = stored) -> DataFrame:
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    keep: Sequence[str],
+    store: Store = stored,
+    weight: str | None = None,
+) -> DataFrame:
     """The ``keep`` columns with each row's ``number`` along a total ``order``, from 0.
 
-    Rows are sorted in ranges and counted there. Only one row per range meets in a single task.
+    With a ``weight`` column, ``weight_before`` is its sum over the earlier rows. Rows are sorted in ranges
+    and counted there. Only one row per range meets in a single task.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counters = [F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("number")]
-    counted = store(ordered.select(*keep, *counters))
-    sizes = counted.groupBy("_range").agg(F.count("*").alias("size"), F.min("number").alias("first"))
-    earlier = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = store(sizes.select("_range", (earlier - F.col("first")).alias("_shift")))
-    return counted.join(F.broadcast(shifts), "_range").select(*keep, F.expr("number + _shift AS number"))
+    counters = {"number": F.count("*")}
+    if weight is not None:
+        ordered = _with_weight_before(ordered.select(*keep, F.col(weight).cast("long").alias("_weight")))
+        counters["weight_before"] = F.sum("_weight")
+    local = {"_range": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    counted = store((ordered.select(*keep) if weight is None else ordered).withColumns(local))
+
+    extents = (F.struct(size.alias("size"), F.min(name).alias("first")).alias(name) for name, size in counters.items())
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = {name: F.zeroifnull(F.sum(f"{name}.size").over(before)) - F.col(f"{name}.first") for name in counters}
+    ranges = store(counted.groupBy("_range").agg(*extents).withColumns(shifts))
+    shifted = counted.join(F.broadcast(ranges.select("_range", F.struct(*counters).alias("_shift"))), "_range")
+    return shifted.select(*keep, *(F.expr(f"{name} + _shift.{name} AS {name}") for name in counters))
+
+
+def _with_weight_before(rows: DataFrame) -> DataFrame:
+    """A running sum within each partition, which a window would shuffle and sort again."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            sums = total + offsets_of(batch["_weight"].to_numpy())
+            total = sums[-1]
+            yield batch.append_column("weight_before", pa.array(sums[:-1]))
+
+    return rows.mapInArrow(add, f"{rows.schema.toDDL()}, weight_before long")
