@@ -10,9 +10,10 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.logs import ask, at, call, event, write_file
+from tests.logs import ask, at, call, event, tool_end, tool_start, write_file
 from tests.unruly import unruly_tables
 from turnledger import DataFolder
 from turnledger.sources.batch_tables import read_keyed_table
@@ -61,6 +62,19 @@ def test_batches_restarts_replays_and_backfills_do_not_change_the_result(spark,
     assert_matches_sql(read(spark, stream.target), name, unruly_dir)
 
 
+@pytest.mark.parametrize(("starts", "ends"), [(10_000, 3), (3, 10_000), (2_100, 2_100)])
+def test_the_pairs_of_a_looping_tool_are_made_by_many_tasks(spark, tmp_path, stream, starts, ends):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    write_file(tmp_path / "source/ends.parquet", [tool_end(1)] * ends)
+    write_file(tmp_path / "source/starts.parquet", [tool_start(0)] * starts)
+    turns.start_tool_usage(replace(stream, spark=session)).awaitTermination()
+    per_task = turns.read_tool_usage(session, stream.target).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == starts * ends and max(sizes) < sum(sizes) / 4
+
+
 def test_an_overdue_turn_is_inserted_updated_and_withdrawn(tmp_path, stream):
     def overdue_after(file, *events):
         write_file(tmp_path / f"source/{file}.parquet", events)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +18,12 @@ from turnledger.functions.events import (
     is_type,
 )
 from turnledger.functions.json_fields import with_fields
-from turnledger.operators.frames import stacked
+from turnledger.operators.frames import literal_frame, stacked
 from turnledger.operators.joins import broadcast_if_small, with_keys_in
 from turnledger.operators.running import sum_before, with_running
+from turnledger.operators.tiled_join import tiled_join
 from turnledger.plans.views import FINAL_ANSWER_SQL
-from turnledger.sources import files, schemas
-from turnledger.sources.batch_tables import PartLog, read_keyed_table
+from turnledger.sources.batch_tables import BatchLog, PartLog, read_keyed_table
 from turnledger.sources.workspace import checkpointed
 from turnledger.streaming.runner import Stream
 
@@ -37,38 +37,62 @@ _TOOL_PAIRS = {
     "status": "string",
     "latency_ms": "bigint",
 }
+_MEETING = ("invocation_id", "tool_name", "period")
 _MARK = (*TURN, "event_type", "event_time")
 
 
 def start_tool_usage(stream: Stream, max_wait: timedelta = timedelta(minutes=10)) -> StreamingQuery:
     """Append each tool start with every completion of that tool and turn id up to ``max_wait`` after it.
 
-    Either may arrive first. The period of the completion is part of the join key, which spreads a hot
-    turn id and keeps a start from being compared with completions far away in time.
+    Either may arrive first, so both are kept under ``_steps``, by the period in which they can meet. A batch
+    reads only the periods that it touches. Unlike the state of a stream-stream join, whose partitions are
+    fixed by key, those rows can be dealt anew each time, so the pairs of a looping tool are made by many tasks.
     """
+    table = BatchLog(stream.spark, stream.target)
+    steps = PartLog(stream.spark, f"{stream.target}/_steps", ["period"])
+
+    def pair(name: str, events: DataFrame) -> None:
+        if name in table.names:
+            return
+        step_id = F.struct(F.lit(name).alias("batch"), F.monotonically_increasing_id().alias("row"))
+        arrived = steps.append(name, _tool_steps(events, max_wait).withColumn("step_id", step_id))
+        nearby = steps.with_keys_of(checkpointed(arrived.select("period").distinct()))
+        table.append(name, _new_pairs(nearby, F.col("step_id.batch") == name, max_wait))
+
+    return stream.start_batches(stream.read(), pair)
+
+
+def read_tool_usage(spark: SparkSession, target: str) -> DataFrame:
+    table = BatchLog(spark, target)
+    return table.read().select(*_TOOL_PAIRS) if table.names else literal_frame(spark, [], _TOOL_PAIRS)
+
+
+def _tool_steps(events: DataFrame, max_wait: timedelta) -> DataFrame:
+    """Each completion in its own period, and each start in the one or two periods that its wait reaches."""
     period = max(4 * max_wait, MINUTE)
-    events = stream.read().where("invocation_id IS NOT NULL")
-    starts = (
-        tool_events(events, (TOOL_STARTING,))
-        .selectExpr("session_id", "invocation_id", "agent", "tool_name", "event_time AS started_at")
-        .withColumn("deadline", shifted("started_at", max_wait))
-        .withColumn("period", F.explode(F.sequence(time_slice("started_at", period), time_slice("deadline", period))))
-    )
-    completions = (
-        tool_events(events, (TOOL_COMPLETED,), "total_ms")
-        .selectExpr("invocation_id", "tool_name", "event_time AS completed_at", "status", "total_ms AS latency_ms")
-        .withColumn("period", time_slice("completed_at", period))
-    )
-    pairs = (
-        starts.join(completions, ["invocation_id", "tool_name", "period"])
-        .where("completed_at >= started_at AND completed_at <= deadline")
-        .select(*_TOOL_PAIRS)
+    until = F.when(is_type(TOOL_STARTING), shifted("event_time", max_wait)).otherwise(F.col("event_time"))
+    return (
+        tool_events(events.where("invocation_id IS NOT NULL"), (TOOL_STARTING, TOOL_COMPLETED), "total_ms")
+        .withColumn("until", until)
+        .withColumn("period", F.explode(F.sequence(time_slice("event_time", period), time_slice("until", period))))
+        .select(*_MEETING, "event_type", "event_time", "session_id", "agent", "status", "total_ms")
     )
-    return stream.start(pairs.writeStream.format("parquet").option("path", stream.target))
 
 
-def read_tool_usage(spark: SparkSession, target: str) -> DataFrame:
-    return files.read_stored(spark, target, schemas.ddl(_TOOL_PAIRS))
+def _new_pairs(steps: DataFrame, is_new: Column, max_wait: timedelta) -> DataFrame:
+    """New starts with all completions, and earlier starts with new completions."""
+    starts = steps.where(is_type(TOOL_STARTING)).withColumn("new_start", is_new)
+    partners = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
+    completions = steps.where(is_type(TOOL_COMPLETED)).withColumn("new_start", F.explode(partners))
+    keys = [*_MEETING, "new_start"]
+    pairs = tiled_join(
+        starts.selectExpr(*keys, "step_id", "event_time AS started_at", "session_id", "agent"),
+        completions.selectExpr(*keys, "step_id", "event_time AS completed_at", "status", "total_ms AS latency_ms"),
+        keys,
+        "step_id",
+    )
+    in_time = F.col("completed_at").between(F.col("started_at"), shifted("started_at", max_wait))
+    return pairs.where(in_time).select(*_TOOL_PAIRS)
 
 
 def start_final_answers(stream: Stream) -> StreamingQuery:
