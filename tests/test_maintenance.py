@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from itertools import count
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,29 @@ def test_messages_that_turn_up_after_their_day_was_merged_count_once(spark, tmp_
     assert events_after(5, 6, 4, 7, 4) == 4
 
 
+def test_only_the_ids_of_merged_messages_are_kept(spark, tmp_path):
+    feed = frame(spark, [(number, at(number * DAY), *ask(0)) for number in (1, 2, 2)], schemas.DELIVERIES)
+    for _ in range(2):
+        days = late_days.refresh_late_days(frame(spark, []), feed, frame(spark, [], schemas.PRICING), str(tmp_path))
+        assert days.first().events == 2
+    kept = [pyarrow.parquet.read_schema(file).names for file in (tmp_path / "_messages").rglob("*.parquet")]
+    assert kept and all(columns == ["message_id"] for columns in kept)
+
+
+def test_turns_are_added_to_a_session_without_reading_its_earlier_ones(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    turns = summaries.StoredTurns(session, str(tmp_path), frame(session, PRICES, schemas.PRICING))
+    for name, times in {"log": (10, 20, 40), "appended": (50,), "nothing": (), "late": (30,)}.items():
+        turns.apply(name, frame(session, [ask(time, turn=str(time)) for time in times]))
+    written = rows_of(turns.table.read().orderBy("turn_start").select("turn_index", "written_by"))
+    assert written == [(1, "log"), (2, "log"), (3, "late"), (4, "late"), (5, "late")]
+
+    recent = turns.stored_since(frame(session, [("s", at(45))], {"session_id": "string", "since": "timestamp"}))
+    (scan,) = [line for line in recent._jdf.queryExecution().toString().splitlines() if "batch=0" in line]
+    assert "GreaterThanOrEqual(turn_start" in scan and recent.count() == 1
+
+
 def test_materializing_a_range_replaces_only_those_days(spark, tmp_path):
     def materialize(copies, *days):
         events = frame(spark, [call(DAY / 2 - 1e-6), call(DAY / 2), call(1.5 * DAY)] * copies)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnledger.functions.clock import on_utc_days, utc_date
-from turnledger.sources import schemas
-from turnledger.sources.batch_tables import BatchLog
-from turnledger.sources.workspace import stored
+from turnledger.sources import files, schemas
+from turnledger.sources.batch_tables import Batches
+from turnledger.sources.workspace import stored, written
 
 FIRST_BATCH = "log"
 
@@ -16,24 +16,29 @@ FIRST_BATCH = "log"
 def log_then_deliveries(events: DataFrame, deliveries: DataFrame, path: str) -> Iterator[tuple[str, DataFrame]]:
     """Named batches of events: the log, then the feed's new messages by UTC day of publication, oldest first.
 
-    A batch's messages are first copied to ``path/_messages``. So each message is in exactly one batch,
-    however late it turns up, and a day that was still filling gets a further batch in the next run. The
-    log and the last copied batch are always offered again, in case they were not finished.
+    The ids of a batch's messages are first recorded under ``path/_messages``. So each message is in exactly
+    one batch, however late it turns up, and a day that was still filling gets a further batch in the next run.
+    The messages themselves are kept beside them only until the caller has applied the batch and asks for the
+    next. The log is always offered again, and so is a batch at which an earlier run stopped.
     """
-    taken = BatchLog(events.sparkSession, f"{path}/_messages")
-
-    def last_taken() -> tuple[str, DataFrame]:
-        return taken.names[-1], taken.read([-1]).select(*schemas.EVENTS)
+    spark = events.sparkSession
+    taken = Batches(spark, f"{path}/_messages")
 
     yield FIRST_BATCH, events
     if taken.names:
-        yield last_taken()
+        if files.exists(spark, unfinished := f"{taken.folders[-1]}/pending"):
+            yield taken.names[-1], spark.read.schema(schemas.ddl(schemas.EVENTS)).parquet(unfinished)
         least, greatest = deliveries.selectExpr("min(message_id)", "max(message_id)").first()
-        taken_ids = taken.read().select("message_id").where(F.col("message_id").between(least, greatest))
-        deliveries = stored(deliveries.join(taken_ids, "message_id", "anti"))
+        taken_ids = spark.read.schema("message_id bigint").parquet(*(f"{folder}/ids" for folder in taken.folders))
+        nearby_ids = taken_ids.where(F.col("message_id").between(least, greatest))
+        deliveries = stored(deliveries.join(nearby_ids, "message_id", "anti"))
 
     for (day,) in sorted(deliveries.select(utc_date("published_at")).distinct().collect()):
         # A redelivery equals its message in all columns.
         messages = deliveries.where(on_utc_days("published_at", day, day)).select(*schemas.DELIVERIES).distinct()
-        taken.append(f"feed-{len(taken.names)}-of-{day}", messages)
-        yield last_taken()
+        with taken.adding(f"feed-{len(taken.names)}-of-{day}") as folder:
+            pending = written(messages, f"{folder}/pending")
+            pending.select("message_id").write.parquet(f"{folder}/ids")
+        yield taken.names[-1], pending.select(*schemas.EVENTS)
+        own_copy = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/pending")
+        own_copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_copy, True)

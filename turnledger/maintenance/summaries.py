@@ -38,9 +38,10 @@ class StoredSummary(ABC):
     view: str
     keys: tuple[str, ...]
     unneeded_totals: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
-        self.table = KeyedTable(spark, path, self.keys)
+        self.table = KeyedTable(spark, path, self.keys, sort_by=self.sort_by)
         self._parts = PartLog(spark, f"{path}/_parts", [key for key in self.keys if key != "user_id"])
         self._path, self._prices = path, broadcast_if_small(pricing)
         follow_prices(path, pricing, self._reprice)
@@ -50,10 +51,8 @@ class StoredSummary(ABC):
         if self.table.has_applied(name):
             return
         new_parts = self._parts.append(name, self._partial_totals(events))
-        if self.table.is_new:
-            self._write(name, self._all_rows(new_parts))
-        else:
-            self._write(name, self._changed_rows(self._parts.with_keys_of(new_parts)))
+        touched_parts = new_parts if self.table.is_new else self._parts.with_keys_of(new_parts)
+        self._write(name, self._changed_rows(name, touched_parts))
 
     def catch_up(self, events: DataFrame, deliveries: DataFrame) -> None:
         """Apply the log and the feed's days, as far as that has not been done."""
@@ -86,8 +85,8 @@ class StoredSummary(ABC):
     def _all_rows(self, parts: DataFrame) -> DataFrame:
         """The summary of whole sessions."""
 
-    def _changed_rows(self, touched_parts: DataFrame) -> DataFrame:
-        """The rows to upsert, given all parts of the sessions or turns that a batch touches."""
+    def _changed_rows(self, name: str, touched_parts: DataFrame) -> DataFrame:
+        """The rows to upsert, given all parts of the sessions or turns that the named batch touches."""
         return self._all_rows(touched_parts)
 
 
@@ -103,11 +102,20 @@ class StoredSessions(StoredSummary):
 
 
 class StoredTurns(StoredSummary):
-    """The turn summary. A batch writes the turns that it touches and those whose number that moves."""
+    """The turn summary. A batch writes the turns that it touches and those whose number that moves.
+
+    The files are sorted by ``turn_start`` and ``path/_turn_counts`` keeps how many turns each batch added to a
+    session. So turns are numbered back from a session's end, and those older than the batch's are not read.
+    """
 
     view = "turn_summary"
     keys = (*TURN, "user_id")
     unneeded_totals = ("ttft_ms", "messages", "call_prompt_tokens", "call_completion_tokens")
+    sort_by = ("turn_start",)
+
+    def __init__(self, spark: SparkSession, path: str, pricing: DataFrame):
+        super().__init__(spark, path, pricing)
+        self._counts = PartLog(spark, f"{path}/_turn_counts", ["session_id"])
 
     def _partial_totals(self, events: DataFrame) -> DataFrame:
         # The questions get rows of their own: a text among the totals would have Spark sort all events.
@@ -117,19 +125,40 @@ class StoredTurns(StoredSummary):
     def _all_rows(self, parts: DataFrame) -> DataFrame:
         return number_turns(self._view_of("turns", parts)).select(*TURN_SUMMARY_COLUMNS)
 
-    def _changed_rows(self, touched_parts: DataFrame) -> DataFrame:
-        """Renumber each session from its earliest touched turn. The turns before that are only counted."""
-        touched = checkpointed(self._view_of("turns", touched_parts))
-        sessions = touched.groupBy(F.col("session_id").alias("session")).agg(F.min("turn_start").alias("since"))
-        known = self.table.read().join(broadcast_if_small(checkpointed(sessions)), F.expr("session_id <=> session"))
-        earlier = known.where("turn_start < since").groupBy("session_id").agg(F.count("*").alias("turns"))
-        later = with_keys_not_in(known.where("turn_start >= since"), touched.select(*TURN))
-        listed = stacked(later.withColumnRenamed("turn_index", "stored_index"), touched).withColumn("turns", F.lit(1))
+    def _changed_rows(self, name: str, touched_parts: DataFrame) -> DataFrame:
+        if not self.table.is_new:
+            return self._renumbered(name, checkpointed(self._view_of("turns", touched_parts)))
+        turns = self._all_rows(touched_parts)
+        self._count(name, turns)
+        return turns
+
+    def _count(self, name: str, new_turns: DataFrame) -> None:
+        self._counts.append(name, new_turns.groupBy("session_id").agg(F.count("*").alias("turns")))
+
+    def _renumbered(self, name: str, touched: DataFrame) -> DataFrame:
+        """The touched turns with their numbers, and the later ones of their sessions whose number that moves."""
+        if self._counts.is_new:
+            raise FileNotFoundError(f"{self._path} has no turn counts; build the summary again in a new folder")
+        sessions = checkpointed(touched.groupBy("session_id").agg(F.min("turn_start").alias("since")))
+        later = checkpointed(self.stored_since(sessions))
+        self._count(name, with_keys_not_in(touched, later.select(*self.keys)))
+
+        untouched = with_keys_not_in(later, touched.select(*TURN)).withColumnRenamed("turn_index", "stored_index")
+        listed = stacked(untouched, touched).withColumn("turns", F.lit(1))
+        balance = stacked(self._counts.with_keys_of(sessions), listed.selectExpr("session_id", "-turns AS turns"))
+        earlier = balance.groupBy("session_id").agg(F.sum("turns").alias("turns"))
         # The count has no start, so it comes first in its session.
         numbered = with_running(stacked(listed, earlier), ["session_id"], TURN_ORDER, before=sum_before("turns"))
         numbered = numbered.where("turn_start IS NOT NULL").withColumn("turn_index", F.col("before") + 1)
         return numbered.where("turn_index IS DISTINCT FROM stored_index").select(*TURN_SUMMARY_COLUMNS)
 
+    def stored_since(self, sessions: DataFrame) -> DataFrame:
+        """The stored turns of each ``session_id`` from its time ``since`` on."""
+        (earliest,) = sessions.selectExpr("unix_micros(min(since))").first()
+        recent = self.table.read().where(F.col("turn_start") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        wanted = broadcast_if_small(sessions.withColumnRenamed("session_id", "session"))
+        return recent.join(wanted, F.expr("session_id <=> session AND turn_start >= since"), "semi")
+
 
 def merge_session_summary(events: DataFrame, deliveries: DataFrame, pricing: DataFrame, path: str) -> DataFrame:
     """Bring the stored session summary up to date; ``change`` says what the feed did to each row."""

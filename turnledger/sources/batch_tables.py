@@ -137,6 +137,10 @@ class PartLog:
         self._keys, self._compact_every = keys, compact_every
         self._bucket = F.pmod(F.hash(*keys), F.lit(self._BUCKETS))
 
+    @property
+    def is_new(self) -> bool:
+        return not self._log.names
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a batch once and give its rows as stored."""
         number = self._log.append(name, rows.withColumn("bucket", self._bucket).sortWithinPartitions("bucket"))
@@ -163,8 +167,8 @@ class KeyedTable:
     """A table with one row per key, null being a value, that takes upserts.
 
     A batch writes only its own rows, and ``read`` lays the batches over the last full copy. Every
-    ``compact_every`` batches a new full copy is written, which bounds the work of reading. It is sorted
-    by ``sort_by``, so that a filter on those columns skips most of it.
+    ``compact_every`` batches a new full copy is written, which bounds the work of reading. All files are sorted
+    by ``sort_by``, so that a filter on those columns skips most of their pages.
     """
 
     def __init__(
@@ -186,7 +190,7 @@ class KeyedTable:
         changes = self._present(rows)
         if replacing is not None:
             changes = stacked(changes, replacing.select(*self.keys, F.lit(True).alias("_removed")))
-        self._log.append(name, changes)
+        self._log.append(name, changes.sortWithinPartitions(*self._sort_by) if self._sort_by else changes)
         if len(self._batches_in_force()) > self._compact_every:
             whole = in_order(self.read(), *self._sort_by) if self._sort_by else self.read()
             self._log.append(f"{_FULL_COPY}-{name}", self._present(whole))
