@@ -3,14 +3,14 @@
 import json
 import os
 from functools import cached_property, reduce
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from turnledger.llm.arrays import binaries, lists, offsets_of, text_bytes
+from turnledger.llm.arrays import binaries, lists, text_bytes
+from turnledger.llm.piece_cache import PieceCache
 
 CHUNK_BYTES = 2**21
 _MEMORY_BYTES = 2**24
@@ -35,7 +35,10 @@ class Encoder:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cuts_words = _splits_into_words(json.loads(self._definition))
-        self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(_MEMORY_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,23 +55,17 @@ class Encoder:
             is_cut[2:-1] = _starts_token(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        encoded = self._ids_of(binaries(data, cuts))
+        encoded = self._cache.ids_of(binaries(data, cuts), self._encode_each)
         # An idle worker would otherwise keep the memory of the last hash table.
         pa.default_memory_pool().release_unused()
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            # The pieces that came first are mostly the frequent ones.
-            remembered = len(self._pieces) // 2
-            self._pieces, self._ids = self._pieces[:remembered], self._ids[:remembered]
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        unseen = (piece.decode(errors="replace") for piece in coded.dictionary[known:].to_pylist())
-        ids = [self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in unseen]
-        learned = lists(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids]))
-        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, learned])
-        return self._ids.take(coded.indices[known:])
+    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
+        ids, offsets = [], [0]
+        for piece in pieces.to_pylist():
+            ids += self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return lists(np.array(ids, np.uint32), np.array(offsets))
 
 
 def _splits_into_words(definition: dict) -> bool:
