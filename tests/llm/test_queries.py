@@ -65,11 +65,19 @@ def test_the_passage_report_digests_what_is_kept(spark, odd_dir):
     report = queries.repeated_passages(spark, odd_dir).where("doc_id IN (0, 2)").orderBy("doc_id")
     copied, unique = CLEAN[0].encode(), CLEAN[2].encode()
     assert rows_of(report) == [
-        (0, len(copied), len(copied), 1, hashlib.sha256().hexdigest()),
-        (2, len(unique), 0, 0, hashlib.sha256(unique).hexdigest()),
+        (0, len(copied), len(copied), 1, hashlib.sha256().hexdigest(), len(CLEAN[0].split())),
+        (2, len(unique), 0, 0, hashlib.sha256(unique).hexdigest(), 0),
     ]
 
 
+def test_the_passage_report_counts_shared_passages_too_short_to_remove(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{number}" for number in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    texts = [f"{CLEAN[0]} {over} {CLEAN[1]}", over, f"{CLEAN[2]} {under}", f"{under} {CLEAN[3]}"]
+    report = queries.repeated_passages(spark, data_folder(spark, tmp_path, numbered_documents(texts), []))
+    found = rows_of(report.select("doc_id", "n_removed", "n_shared_words").orderBy("doc_id"))
+    assert found == [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0)]
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, odd_dir):
     docs = queries.read_table(spark, odd_dir, "documents")
     results = []

@@ -6,7 +6,7 @@ from os.path import commonprefix
 import pytest
 
 from tests.compare import rows_of
-from tests.llm.corpora import corpus, edited, numbered_documents, odd_documents, prose
+from tests.llm.corpora import corpus, edited, folded_words, numbered_documents, odd_documents, prose
 from turnledger.llm.repeated_passages import remove_repeated_passages
 from turnledger.llm.suffix_array import longest_repeats, suffix_array
 from turnledger.llm.tables import scratch
@@ -25,10 +25,23 @@ def brute_force(rows, length):
         yield row[0], len(text), sum(removed), spans, bytes(byte for byte, gone in zip(text, removed) if not gone)
 
 
+def shared_by_brute_force(rows, length):
+    texts = [folded_words(row[1]) for row in rows]
+    windows = [[hash(tuple(text[at : at + length])) for at in range(len(text) - length + 1)] for text in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    for row, text, own in zip(rows, texts, windows):
+        shared = bytearray(len(text))
+        for at, window in enumerate(own):
+            if holders[window] > 1:
+                shared[at : at + length] = b"\1" * length
+        yield row[0], tuple(run.span() for run in re.finditer(b"\1+", shared))
+
+
 def assert_exact(spark, rows, length, **settings):
     cut = remove_repeated_passages(corpus(spark, rows), length, **settings).collect()
     found = [(row.doc_id, row.n_bytes, row.n_removed, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cut]
     assert Counter(found) == Counter(brute_force(rows, length))
+    return cut
 
 
 def test_suffixes_are_sorted_and_compared_with_their_neighbours(spark):
@@ -74,5 +87,23 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, length, depth):
     assert_exact(spark, numbered_documents(texts), length, depth=depth)
 
 
+@pytest.mark.parametrize("min_words", [9, 51])
+def test_words_shared_with_other_documents_are_reported_and_not_removed(spark, min_words):
+    rng = random.Random(min_words)
+    passage, original, refrain = prose(rng, 200).split(), prose(rng, 900), prose(rng, 70)
+    excerpts = [" ".join(passage[rng.randrange(120) :][: rng.randint(40, 70)]) for _ in range(20)]
+    texts = [f"{prose(rng, 30)} {excerpt} {prose(rng, 30)}" for excerpt in excerpts]
+    texts += [original, original, *(edited(rng, original, rng.randint(1, 25)) for _ in range(8))]
+    texts += [" ".join(rng.choices("ab", k=rng.randint(0, 60))) for _ in range(20)]
+    # The refrain repeats within one document, and no other has more than 50 words of it in a row.
+    texts += [f"{refrain} {refrain} {refrain}", " ".join(refrain.split()[:50]), " ".join(refrain.split()[50:])]
+    texts += ["x " * 51, "X, " * 200, "y " * 50, "y " * 50, "z " * 51, "z " * 51]
+    rows = numbered_documents(texts) + odd_documents()
+    cut = assert_exact(spark, rows, 400, min_words=min_words)
+    found = Counter((row.doc_id, tuple(map(tuple, row.shared_spans))) for row in cut)
+    assert found == Counter(shared_by_brute_force(rows, min_words))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
+    assert remove_repeated_passages(corpus(spark, []), min_words=51).isEmpty()

@@ -11,6 +11,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_NOTHING = np.empty(0, np.int64)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +43,11 @@ def struct_lists(fields: Mapping[str, Sequence[np.ndarray]]) -> pa.Array:
     return pa.ListArray.from_arrays(columns[0].offsets, structs)
 
 
+def fields_of(structs: pa.ListScalar, *names: str) -> list[np.ndarray]:
+    """The named fields of one row of ``struct_lists``. A null row is empty."""
+    return [structs.values.field(name).to_numpy() if structs.is_valid else _NOTHING for name in names]
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -46,10 +46,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 400 bytes that occur twice, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    """What each document loses to passages of 400 bytes that occur twice, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=51)
     digests = ["bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"]
-    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+    shared = "aggregate(shared_spans, 0L, (total, span) -> total + span.end - span.start) AS n_shared_words"
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests, shared)
 
 
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,32 +17,42 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnledger.llm.arrays import in_chunks, list_of_arrays, ranges, struct_lists
+from turnledger.llm.arrays import fields_of, in_chunks, list_of_arrays, ranges, struct_lists
 from turnledger.llm.corpus import utf8
 from turnledger.llm.phrases import Phrases, lie_within, united
+from turnledger.llm.shared_words import shared_word_bounds
 from turnledger.llm.suffix_array import longest_repeats, suffix_array
 from turnledger.llm.tables import Store, look_up, scratch, stored
 from turnledger.operators.joins import join_totals
 
-_NOTHING = np.empty(0, np.int64)
 _WINDOWS_PER_BATCH = 2**17
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, depth: int = 9) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 400, depth: int = 9, min_words: int | None = None
+) -> DataFrame:
     """For every row its ``n_bytes``, the removed byte ``spans``, their total ``n_removed``, and what is ``kept``.
 
     A byte goes if it lies in ``min_bytes`` bytes of UTF-8 that also start anywhere else, in the same
     document or another; overlapping occurrences count, and all occurrences go. ``kept`` is binary, because a
     repeat can end inside a character. ``depth``, the number of phrases to sort by, only changes the cost.
 
+    A long passage of short words can stay under ``min_bytes``. With ``min_words``, ``shared_spans`` therefore lists
+    where the input has that many consecutive words of another row, as half-open spans of ``words.Words``.
+    They are only reported, and change nothing of what is removed.
+
     Null text is empty, and a text shorter than ``min_bytes`` stays whole. Long texts are searched whole.
     Repeated rows are repeats of each other. Ids are only passed on, null or not. An empty table gives no rows.
     """
     if min_bytes < 3:
         raise ValueError("A passage needs at least 3 bytes")
+    if min_words is not None and min_words < 1:
+        raise ValueError("A passage needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), utf8())
     texts = texts.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     long_texts = texts.drop("doc_id").where(F.length("text") >= min_bytes)
+    if min_words is not None:
+        texts = look_up(texts, shared_word_bounds(texts.drop("doc_id"), min_words), ["digest"])
 
     with scratch(docs.sparkSession) as store:
         # The tables of the sort are gone before the check of the windows makes its own.
@@ -105,10 +115,6 @@ def _repeated_runs(parsed: DataFrame, shortest_core: int) -> DataFrame:
     return whole.where(F.col("length") >= shortest_core).select("text_id", "first", "symbols")
 
 
-def _fields(structs: pa.ListScalar, *names: str) -> list[np.ndarray]:
-    return [structs.values.field(name).to_numpy() if structs.is_valid else _NOTHING for name in names]
-
-
 def _located(suspects: DataFrame, min_bytes: int, depth: int) -> DataFrame:
     """Turn matches into the ``sure`` spans and the ranges of ``windows`` that may repeat.
 
@@ -118,7 +124,7 @@ def _located(suspects: DataFrame, min_bytes: int, depth: int) -> DataFrame:
     def locate(text: bytes, matches: pa.ListScalar, copied: bool) -> tuple:
         phrases = Phrases(text, min_bytes)
         shared = np.zeros(len(phrases.symbols), np.int64)
-        np.put(shared, *_fields(matches, "phrase", "shared"))
+        np.put(shared, *fields_of(matches, "phrase", "shared"))
         sure = np.array([[0, len(text)]]) if copied else phrases.repeated_spans(shared)
         firsts, ends, cores = phrases.possible_repeats(shared, depth)
         return sure.ravel(), firsts, ends, cores, ~lie_within(sure, firsts, ends - 1 + min_bytes)
@@ -148,7 +154,7 @@ def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             texts = batch["text"].to_pylist()
-            windows = list_of_arrays([ranges(*_fields(own, "first", "end")) for own in batch["checked"]])
+            windows = list_of_arrays([ranges(*fields_of(own, "first", "end")) for own in batch["checked"]])
             listed = pa.table({"owner": windows.value_parent_indices(), "start": windows.values})
             for part in listed.to_batches(_WINDOWS_PER_BATCH):
                 places = zip(part["owner"].to_numpy().tolist(), part["start"].to_numpy().tolist())
@@ -166,7 +172,8 @@ def _removals(findings: DataFrame, min_bytes: int) -> DataFrame:
     """Per text with a repeat, the ``bounds`` of its spans as packed 64-bit integers."""
 
     def bounds(sure: pa.ListScalar, checked: pa.ListScalar, unique: pa.ListScalar) -> bytes:
-        starts = np.setdiff1d(ranges(*_fields(checked, "first", "end")), *_fields(unique, "start"), assume_unique=True)
+        windows = ranges(*fields_of(checked, "first", "end"))
+        starts = np.setdiff1d(windows, *fields_of(unique, "start"), assume_unique=True)
         known = sure.values.to_numpy()
         return united(np.append(known[0::2], starts), np.append(known[1::2], starts + min_bytes)).tobytes()
 
@@ -179,6 +186,8 @@ def _removals(findings: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _cut(texts: DataFrame) -> DataFrame:
+    with_words = "word_bounds" in texts.columns
+
     def cut(text: bytes, bounds: bytes | None, whole: bool | None) -> tuple:
         edges = np.array([0, len(text)]) if whole else np.frombuffer(bounds or b"", np.int64)
         limits = [0, *edges.tolist(), len(text)]
@@ -189,8 +198,17 @@ def _cut(texts: DataFrame) -> DataFrame:
             columns = (batch[name].to_pylist() for name in ("text", "bounds", "whole"))
             sizes, starts, ends, kept = zip(*map(cut, *columns))
             spans = struct_lists({"start": starts, "end": ends})
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": spans, "kept": kept})
-
-    spans = "spans array<struct<start long, end long>>"
-    result = texts.mapInArrow(cut_all, f"doc_id long, n_bytes long, {spans}, kept binary")
+            report = {"doc_id": batch["doc_id"], "n_bytes": sizes, "spans": spans, "kept": kept}
+            if with_words:
+                report["shared_spans"] = _unpacked(batch["word_bounds"])
+            yield pa.record_batch(report)
+
+    spans = "array<struct<start long, end long>>"
+    shared = f", shared_spans {spans}" if with_words else ""
+    result = texts.mapInArrow(cut_all, f"doc_id long, n_bytes long, spans {spans}, kept binary{shared}")
     return result.withColumn("n_removed", F.col("n_bytes") - F.length("kept"))
+
+
+def _unpacked(bounds: pa.Array) -> pa.Array:
+    edges = [np.frombuffer(own or b"", np.int64) for own in bounds.to_pylist()]
+    return struct_lists({"start": [own[0::2] for own in edges], "end": [own[1::2] for own in edges]})
