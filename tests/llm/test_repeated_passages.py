@@ -79,6 +79,14 @@ def test_planted_passages_are_cut_to_the_byte(spark):
     assert_exact(spark, rows, 400)
 
 
+def test_a_passage_that_many_documents_quote_is_cut_as_exactly_as_a_rare_one(spark):
+    rng = random.Random(3)
+    common, rare = prose(rng, 90), prose(rng, 90)
+    texts = [prose(rng, 30) + common[rng.randrange(9) :] + prose(rng, 30) for _ in range(900)]
+    texts += [f"{prose(rng, 30)}{common}{prose(rng, 90)}{rare}{prose(rng, 30)}" for _ in range(3)]
+    assert_exact(spark, numbered_documents([*texts, "z" * 400, f"1{'z' * 9_000}2"]), 400)
+
+
 @pytest.mark.parametrize("length, depth", [(14, 9), (40, 3)])
 def test_texts_full_of_chance_repeats_match_brute_force(spark, length, depth):
     rng = random.Random(length)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnledger.llm.arrays import fields_of, in_chunks, list_of_arrays, ranges, struct_lists
+from turnledger.llm.arrays import fields_of, in_chunks, list_of_arrays, lists, offsets_of, ranges, struct_lists
 from turnledger.llm.corpus import utf8
 from turnledger.llm.phrases import Phrases, lie_within, united
 from turnledger.llm.shared_words import shared_word_bounds
@@ -25,7 +25,9 @@ from turnledger.llm.suffix_array import longest_repeats, suffix_array
 from turnledger.llm.tables import Store, look_up, scratch, stored
 from turnledger.operators.joins import join_totals
 
+_EXCERPTS_PER_BATCH = 2**13
 _WINDOWS_PER_BATCH = 2**17
+_WINDOWS_PER_CORE = 2**13
 
 
 def remove_repeated_passages(
@@ -67,8 +69,8 @@ def remove_repeated_passages(
 
         suspects = look_up(long_texts, wanted, ["digest"], "inner").dropDuplicates(["text_id"])
         suspects = store(_located(suspects.join(matches, "text_id"), min_bytes, depth))
-        checked = store(_windows_to_check(suspects))
-        unique = store(_unique_windows(checked.join(suspects.select("text_id", "text"), "text_id"), min_bytes))
+        checked = store(_windows_to_check(suspects, store))
+        unique = store(_unique_windows(checked, suspects.select("text_id", "text"), min_bytes))
 
         findings = suspects.where("NOT copied").select("text_id", "digest", "sure")
         findings = findings.join(checked, "text_id", "left").join(unique, "text_id", "left")
@@ -141,16 +143,78 @@ def _located(suspects: DataFrame, min_bytes: int, depth: int) -> DataFrame:
     )
 
 
-def _windows_to_check(suspects: DataFrame) -> DataFrame:
-    """Per text, its open ranges and those that could hold the other occurrence of an open window."""
+def _windows_to_check(suspects: DataFrame, store: Store) -> DataFrame:
+    """Per text, its open ranges and those that could hold the other occurrence of an open window.
+
+    A range is ``crowded`` if its core has too many windows to gather them in one task.
+    """
     windows = suspects.select("text_id", F.inline("windows"))
-    asked = join_totals(windows, windows.where("open").select("core").distinct(), ["core"])
-    return asked.groupBy("text_id").agg(F.collect_list(F.struct("first", "end")).alias("checked"))
+    asked = store(join_totals(windows.drop("open"), windows.where("open").select("core").distinct(), ["core"]))
+    cores = asked.groupBy("core").agg(F.expr(f"sum(end - first) > {_WINDOWS_PER_CORE} AS crowded"))
+    marked = join_totals(asked, cores.where("crowded"), ["core"], "left").fillna({"crowded": False})
+    return marked.groupBy("text_id").agg(F.collect_list(F.struct("first", "end", "core", "crowded")).alias("checked"))
 
 
-def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
+def _unique_windows(checked: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per text, the starts of the checked windows that occur only once."""
 
+    def ranges_with_text(crowded: bool) -> DataFrame:
+        chosen = checked.withColumn("checked", F.filter("checked", lambda own: own["crowded"] == crowded))
+        return chosen.where("size(checked) > 0").join(texts.hint("merge"), "text_id")
+
+    by_core = _unique_by_core(_excerpts(ranges_with_text(crowded=False), min_bytes), min_bytes)
+    found = by_core.unionByName(_unique_by_digest(ranges_with_text(crowded=True), min_bytes))
+    return found.groupBy("text_id").agg(F.flatten(F.collect_list("unique")).alias("unique"))
+
+
+def _excerpts(checked: DataFrame, min_bytes: int) -> DataFrame:
+    """One row per checked range, with the ``text`` that its windows cover."""
+
+    def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches):
+            texts = batch["text"].to_pylist()
+            listed = pa.Table.from_struct_array(batch["checked"].flatten())
+            listed = listed.append_column("owner", batch["checked"].value_parent_indices())
+            for part in listed.to_batches(_EXCERPTS_PER_BATCH):
+                places = zip(*(part[name].to_numpy().tolist() for name in ("owner", "first", "end")))
+                covered = [texts[own][first : end - 1 + min_bytes] for own, first, end in places]
+                owners = batch["text_id"].take(part["owner"])
+                yield pa.record_batch({"core": part["core"], "text_id": owners, "at": part["first"], "text": covered})
+
+    return checked.mapInArrow(excerpt, "core long, text_id long, at long, text binary")
+
+
+def _unique_by_core(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """Compare the windows of each core in one task, which shuffles a row per range instead of one per window."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            text_ids, firsts, texts = batch["excerpts"].flatten().flatten()
+            encoded = texts.dictionary_encode()
+            different = encoded.dictionary.to_pylist()
+            _, rows, copies = np.unique(encoded.indices.to_numpy(), return_index=True, return_counts=True)
+            sizes = [len(text) - min_bytes + 1 for text in different]
+            windows = (text[at : at + min_bytes] for text, size in zip(different, sizes) for at in range(size))
+            once = _occur_once(b"".join(map(xxhash.xxh3_128_digest, windows))) & np.repeat(copies == 1, sizes)
+
+            starts, bounds = firsts.to_numpy()[rows], offsets_of(once)[offsets_of(sizes)]
+            unique = lists(ranges(starts, starts + sizes)[once], bounds)
+            yield pa.record_batch({"text_id": text_ids.take(rows), "unique": unique}).filter(np.diff(bounds) > 0)
+
+    cores = excerpts.groupBy("core").agg(F.collect_list(F.struct("text_id", "at", "text")).alias("excerpts"))
+    return cores.mapInArrow(compare, "text_id long, unique array<long>")
+
+
+def _occur_once(digests: bytes) -> np.ndarray:
+    """Which of the joined 128-bit digests equal no other."""
+    values = pa.Array.from_buffers(pa.binary(16), len(digests) // 16, [None, pa.py_buffer(digests)])
+    numbers = values.dictionary_encode().indices.to_numpy()
+    return np.bincount(numbers)[numbers] == 1
+
+
+def _unique_by_digest(checked: DataFrame, min_bytes: int) -> DataFrame:
+    """Spread the windows over all tasks by their digests, however many share a core."""
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches):
             texts = batch["text"].to_pylist()
@@ -165,7 +229,7 @@ def _unique_windows(checked: DataFrame, min_bytes: int) -> DataFrame:
 
     windows = checked.mapInArrow(digests, "high long, low long, text_id long, start long").groupBy("high", "low")
     counted = windows.agg(F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("start").alias("start"))
-    return counted.where("n = 1").groupBy("text_id").agg(F.collect_list(F.struct("start")).alias("unique"))
+    return counted.where("n = 1").groupBy("text_id").agg(F.collect_list("start").alias("unique"))
 
 
 def _removals(findings: DataFrame, min_bytes: int) -> DataFrame:
@@ -173,7 +237,7 @@ def _removals(findings: DataFrame, min_bytes: int) -> DataFrame:
 
     def bounds(sure: pa.ListScalar, checked: pa.ListScalar, unique: pa.ListScalar) -> bytes:
         windows = ranges(*fields_of(checked, "first", "end"))
-        starts = np.setdiff1d(windows, *fields_of(unique, "start"), assume_unique=True)
+        starts = np.setdiff1d(windows, unique.values.to_numpy(), assume_unique=True) if unique.is_valid else windows
         known = sure.values.to_numpy()
         return united(np.append(known[0::2], starts), np.append(known[1::2], starts + min_bytes)).tobytes()
 
